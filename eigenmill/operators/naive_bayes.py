@@ -24,31 +24,37 @@ _WEIGHT_STEP = 2.0**-38
 class TextFilter:
     """What each token (`_token`) adds to the log odds (`_weight`) of the positive class."""
 
-    def __init__(self, weights: DataFrame):
+    def __init__(self, weights: DataFrame, count_repeats: bool):
         self.weights = Lookup(weights, ["_token"])
+        self.count_repeats = count_repeats
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
-        return cls(folder.read_table("token_weights"))
+        return cls(folder.read_table("token_weights"), **folder.read_document("text_filter"))
 
     def save(self, folder: Folder) -> None:
         folder.write_table("token_weights", self.weights.table)
+        folder.write_document("text_filter", {"count_repeats": self.count_repeats})
 
     def transform(self, df: DataFrame, text: str) -> DataFrame:
         """Replace the text with its `log_odds` and `probability`. The other columns must identify a row."""
         require_columns(df, [text])
         others = [quote(name) for name in df.columns if name != text]
-        weighted = self.weights.attach(df.select(*others, _occurrences(text)), "inner")
+        weighted = self.weights.attach(df.select(*others, _occurrences(text, self.count_repeats)), "inner")
         scored = weighted.groupBy(*others).agg(F.sum("_weight").alias("log_odds"))
         return scored.withColumn("probability", F.expr("1 / (1 + exp(-log_odds))"))
 
 
-def fit_text_filter(df: DataFrame, text: str, label: str) -> TextFilter:
-    """Learn from the rows whose boolean label is not null."""
+def fit_text_filter(df: DataFrame, text: str, label: str, count_repeats: bool = True) -> TextFilter:
+    """Learn from the rows whose boolean label is not null.
+
+    Without `count_repeats` a token counts once per text (Metsis, Androutsopoulos and Paliouras 2006), which
+    keeps one very long text from outweighing the rest of its class.
+    """
     require_columns(df, [text, label])
     counts = checkpoint(
         df.where(column(label).isNotNull())
-        .select(column(label).alias("label"), _occurrences(text))
+        .select(column(label).alias("label"), _occurrences(text, count_repeats))
         .groupBy("_token")
         .agg(F.expr("count_if(label) AS positive"), F.expr("count_if(NOT label) AS negative"))
     )
@@ -65,8 +71,9 @@ def fit_text_filter(df: DataFrame, text: str, label: str) -> TextFilter:
     prior = [("", math.log((positive_texts + 1) / (negative_texts + 1)))]
     weights = words.union(local_table(df.sparkSession, prior, "_token string, _weight double"))
     step = number(_WEIGHT_STEP)
-    return TextFilter(weights.selectExpr("_token", f"rint(_weight / {step}) * {step} AS _weight"))
+    return TextFilter(weights.selectExpr("_token", f"rint(_weight / {step}) * {step} AS _weight"), count_repeats)
 
 
-def _occurrences(text: str) -> Column:
-    return F.explode(F.array_append(tokens(column(text)), "")).alias("_token")
+def _occurrences(text: str, count_repeats: bool) -> Column:
+    words = tokens(column(text))
+    return F.explode(F.array_append(words if count_repeats else F.array_distinct(words), "")).alias("_token")

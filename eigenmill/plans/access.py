@@ -10,6 +10,8 @@ from eigenmill.operators.anomalies import far_above_usual, unlike_any_other
 from eigenmill.sources.storage import checkpoint
 from eigenmill.sources.tables import load_table
 
+__all__ = ["detect_access_density_outliers", "detect_unusual_access", "profile_columns_approx"]
+
 TABLE = "access_log"
 FAILED = "status_code >= 400"
 VISITOR_DAY = ("visitor_id", "visit_date")

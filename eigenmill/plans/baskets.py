@@ -8,6 +8,8 @@ from eigenmill.operators.pca import VARIANCE_SHARE, fit_pca
 from eigenmill.sources.storage import checkpoint
 from eigenmill.sources.tables import load_table
 
+__all__ = ["order_basket_pca"]
+
 BASKET_MEASURES = {
     "n_lines": "count(*)",
     "quantity_sum": "sum(l_quantity)",

@@ -7,6 +7,8 @@ from eigenmill.operators.key_terms import key_terms, summarize_texts
 from eigenmill.operators.topics import discover_topics
 from eigenmill.sources.tables import load_table
 
+__all__ = ["blog_key_terms", "discover_blog_topics", "summarize_blog_posts"]
+
 KEY = "post_id"
 TEXT = "body"
 TOPICS = 6

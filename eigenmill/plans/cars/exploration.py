@@ -16,6 +16,16 @@ from eigenmill.plans.cars.inputs import (
 from eigenmill.sources.storage import cached
 from eigenmill.sources.tables import load_table
 
+__all__ = [
+    "boxplot_stats",
+    "histograms",
+    "profile_columns",
+    "scatter_bins",
+    "screen_features",
+    "skewness_report",
+    "two_way_anova",
+]
+
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each raw column's kind, and whether predicting it would be regression or classification."""

@@ -23,6 +23,16 @@ from eigenmill.plans.cars.inputs import (
 )
 from eigenmill.sources.storage import Folder, cached
 
+__all__ = [
+    "derive_features",
+    "log_transform_skewed",
+    "one_hot_encode",
+    "ordinal_encode",
+    "prepare_regression_table",
+    "target_encode_out_of_fold",
+    "train_test_split",
+]
+
 CONDITION = OrdinalColumn("condition_grade", CONDITION_ORDER, "condition_code")
 ENCODING_FOLDS = 5
 

@@ -30,6 +30,19 @@ from eigenmill.plans.cars.regression import LASSO_ALPHA
 from eigenmill.session import concurrently
 from eigenmill.sources.storage import Folder, checkpoint
 
+__all__ = [
+    "bagging_regression",
+    "boosted_regression",
+    "categorical_boosting",
+    "compare_regressors",
+    "estimate_car_prices",
+    "knn_regression",
+    "random_forest_regression",
+    "svr_kernel",
+    "tree_regression",
+    "voting_regression",
+]
+
 RIDGE_ALPHA = 100
 SVR_MARGIN = 0.1
 NEIGHBOUR_PREDICTORS = ("age_months", "mileage_km", "power_kw")

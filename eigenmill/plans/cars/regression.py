@@ -28,6 +28,24 @@ from eigenmill.plans.cars.inputs import (
 from eigenmill.sources.storage import Folder, cached
 from eigenmill.sources.tables import local_table
 
+__all__ = [
+    "assumption_checks",
+    "durbin_watson",
+    "fit_statistics",
+    "interaction_regression",
+    "lasso_regression",
+    "overfit_check",
+    "predict_residuals",
+    "regression_coefficients",
+    "regression_from_saved_table",
+    "regression_report",
+    "regression_through_origin",
+    "ridge_regression",
+    "sgd_regression",
+    "svr_linear",
+    "tune_ridge",
+]
+
 RIDGE_ALPHAS = (1, 100, 10_000)
 LASSO_ALPHA = 0.02
 # These weigh the penalty against the mean squared residual, where RIDGE_ALPHAS weigh it against the sum.

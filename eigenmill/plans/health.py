@@ -11,6 +11,8 @@ from eigenmill.operators.imputation import fit_imputer
 from eigenmill.session import concurrently
 from eigenmill.sources.tables import load_table
 
+__all__ = ["diagnose_disease"]
+
 KEY = "exam_id"
 LABEL = "diseased"
 FEATURES = ("age_years", "sex", "smoker", "bmi", "systolic_bp", "glucose", "cholesterol", "resting_pulse")

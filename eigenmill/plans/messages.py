@@ -6,17 +6,26 @@ from eigenmill.operators.features import SPLIT, select_features, train_test_spli
 from eigenmill.operators.naive_bayes import fit_text_filter
 from eigenmill.sources.tables import load_table
 
+__all__ = ["spam_filter"]
+
 TABLE = "inbox_messages"
 KEY = "message_id"
+TEXT = "body"
+LABEL = "is_spam"
 
 
-def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's body and label, once. Equal bodies under different ids are different messages."""
-    return select_features(load_table(spark, data_dir, TABLE), [KEY, "body", "is_spam"]).dropDuplicates([KEY])
+def inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's key, body and label. A message can arrive more than once, as identical rows."""
+    return select_features(load_table(spark, data_dir, TABLE), [KEY, TEXT, LABEL])
 
 
 def spam_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a naive Bayes filter from the labelled training messages, and classify every message."""
-    messages = train_test_split(distinct_messages(spark, data_dir), KEY)
-    scored = fit_text_filter(training_rows(messages), "body", "is_spam").transform(messages, "body")
-    return scored.selectExpr(KEY, SPLIT, "is_spam", "probability", "probability > 0.5 AS predicted")
+    """Learn a naive Bayes filter from the labelled training messages, and classify every message.
+
+    A body teaches once, however many messages a campaign sends it in, and so does a word within a body.
+    """
+    messages = train_test_split(inbox(spark, data_dir), KEY)
+    examples = training_rows(messages).select(TEXT, LABEL).distinct()
+    model = fit_text_filter(examples, TEXT, LABEL, count_repeats=False)
+    scored = model.transform(messages.dropDuplicates([KEY]), TEXT)
+    return scored.selectExpr(KEY, SPLIT, LABEL, "probability", "probability > 0.5 AS predicted")

@@ -8,6 +8,8 @@ from eigenmill.operators.segments import segment_customers
 from eigenmill.sources.storage import Folder
 from eigenmill.sources.tables import load_table
 
+__all__ = ["segment_shoppers_by_taste"]
+
 SEGMENTS = 5
 
 

@@ -6,6 +6,8 @@ from eigenmill.operators import biplot
 from eigenmill.operators.pca import fit_pca
 from eigenmill.plans.wine.inputs import FEATURES, KEY, TARGET, complete, fit_components
 
+__all__ = ["arrow_geometry", "arrow_similarity", "biplot_arrows", "biplot_points", "sample_alignment"]
+
 
 def biplot_points(spark: SparkSession, data_dir: str, x: str = "PC1", y: str = "PC2") -> DataFrame:
     """Place every complete wine on two components, scaled for display and tagged with its quality."""

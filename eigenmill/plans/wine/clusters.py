@@ -26,6 +26,19 @@ from eigenmill.plans.wine.inputs import FEATURES, KEY, TARGET, complete, samples
 from eigenmill.sources.storage import Folder
 from eigenmill.sources.tables import local_table
 
+__all__ = [
+    "cluster_profile",
+    "dbscan_clusters",
+    "hierarchical_cut",
+    "hierarchical_merge",
+    "hierarchical_split",
+    "kmeans_choose_k",
+    "kmeans_clusters",
+    "kmeans_given_centres",
+    "pca_clustering",
+    "wine_cluster_study",
+]
+
 CLUSTERS = 4
 CLUSTER_COUNTS = range(2, 9)
 

@@ -13,6 +13,17 @@ from eigenmill.sources import lab_csv
 from eigenmill.sources.storage import Folder
 from eigenmill.sources.tables import load_table
 
+__all__ = [
+    "apply_row_function",
+    "boxplot_stats_approx",
+    "column_moments",
+    "correlation_matrix",
+    "load_lab_dataset",
+    "preview_rows",
+    "select_features",
+    "standardize_features",
+]
+
 # The pKa of sulfurous acid, which sets how much free sulfur dioxide is in its active, molecular form.
 SULFUROUS_ACID_PKA = 1.81
 

@@ -10,6 +10,8 @@ from eigenmill.operators.neighbours import knn_regression
 from eigenmill.operators.pca import VARIANCE_SHARE, fit_pca
 from eigenmill.plans.wine.inputs import FEATURES, KEY, TARGET, complete
 
+__all__ = ["knn_regression_approx", "pca_quality_classifier", "pca_regression"]
+
 # In 11 dimensions, searching this share of the distance to the fifth neighbour finds about nine in ten.
 NEIGHBOUR_REACH = 0.4
 

@@ -8,6 +8,8 @@ from eigenmill.plans.wine.inputs import KEY, TARGET, samples
 from eigenmill.sources.storage import Folder
 from eigenmill.sources.tables import load_table, local_table
 
+__all__ = ["attach_target", "pca_wide_approx", "pca_wide_compression"]
+
 TABLE = "wine_spectra"
 SPECTRUM = "absorbance"
 BANDS = 128

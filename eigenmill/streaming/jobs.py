@@ -25,6 +25,15 @@ from eigenmill.sources.storage import Folder
 from eigenmill.streaming.runner import append_to_table, for_each_batch, read_stream
 from eigenmill.streaming.tables import BatchTable, UpsertTable, newest_rows
 
+__all__ = [
+    "stream_access_alerts",
+    "stream_lab_score_upsert",
+    "stream_pca_scores",
+    "stream_price_residuals",
+    "stream_running_moments",
+    "stream_spam_filter",
+]
+
 MIN_ALERT_ERRORS = 10
 
 
@@ -116,12 +125,16 @@ def stream_access_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_spam_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify each arriving message once with the saved naive Bayes filter."""
     folder = Folder.for_output(spark, output_dir)
-    saved = _saved_model(folder, lambda: fit_text_filter(messages.distinct_messages(spark, data_dir), "body", "is_spam"))
-    model = TextFilter.load(saved)
-    arriving = read_stream(spark, data_dir, messages.TABLE).select(messages.KEY, "body").dropDuplicates([messages.KEY])
+    key, text = messages.KEY, messages.TEXT
+
+    def fit() -> TextFilter:
+        return fit_text_filter(messages.inbox(spark, data_dir).distinct(), text, messages.LABEL)
+
+    model = TextFilter.load(_saved_model(folder, fit))
+    arriving = read_stream(spark, data_dir, messages.TABLE).select(key, text).dropDuplicates([key])
 
     def judged(batch: DataFrame) -> DataFrame:
-        return model.transform(batch, "body").selectExpr(messages.KEY, "log_odds", "log_odds > 0 AS predicted")
+        return model.transform(batch, text).selectExpr(key, "log_odds", "log_odds > 0 AS predicted")
 
     verdicts = BatchTable(folder.child("verdicts"), judged(spark.createDataFrame([], arriving.schema)).schema)
     for_each_batch(arriving, folder, lambda batch, batch_id: verdicts.write(judged(batch), batch_id))
