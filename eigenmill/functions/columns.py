@@ -5,6 +5,7 @@ building the same tree with one JVM call per operator.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,13 +71,34 @@ def null_if_negative(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def linear(names: Sequence[str], weights: Iterable[float], intercept: float = 0.0) -> Column:
     """The weighted sum of the named columns plus a constant; null if any of them is null."""
-    terms = [f"{quote(name)} * {number(weight)}" for name, weight in zip(names, weights, strict=True)]
-    return F.expr(" + ".join([*terms, number(intercept)]))
+    return F.expr(_linear_sql(names, weights, intercept))
+
+
+def dense_sql(name: str, origin: float = 0.0) -> str:
+    """SQL for a column less `origin` as a double that is never null: NaN stands in.
+
+    Arithmetic on such values compiles without a null check per operator.
+    """
+    return f"coalesce(double({quote(name)}){f' - {number(origin)}' if origin else ''}, double('nan'))"
 
 
-def squared_distance_sql(names: Sequence[str], point: Iterable[float]) -> str:
-    """SQL for the squared Euclidean distance from a row to a fixed point."""
-    return " + ".join(f"pow({quote(name)} - {number(x)}, 2D)" for name, x in zip(names, point, strict=True))
+def affine(
+    df: DataFrame,
+    inputs: Sequence[str],
+    matrix: Iterable[Iterable[float]],
+    outputs: Sequence[str],
+    origin: Iterable[float] | None = None,
+    offsets: Iterable[float] | None = None,
+) -> DataFrame:
+    """Add `outputs` = `matrix` x (`inputs` - `origin`) + `offsets`; all null unless every input is finite."""
+    terms = [f"_term{i}" for i in range(len(inputs))]
+    origin, offsets = repeat(0.0) if origin is None else origin, repeat(0.0) if offsets is None else offsets
+    lines = (_linear_sql(terms, row, offset) for row, offset in zip(matrix, offsets))
+    # Adding zero times a sum turns infinity into NaN. It also makes the sum a common subexpression, which
+    # Spark generates as a method of its own; the JVM would not compile one method with the whole product.
+    results = (F.expr(f"nanvl(({line}) + 0D * ({line}), NULL)") for line in lines)
+    shifted = df.selectExpr("*", *(f"{dense_sql(name, x)} AS {t}" for name, x, t in zip(inputs, origin, terms)))
+    return shifted.withColumns(dict(zip(outputs, results, strict=True))).drop(*terms)
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
@@ -102,3 +124,8 @@ def require_integer_key(df: DataFrame, key: str) -> None:
     require_columns(df, [key])
     if not isinstance(df.schema[key].dataType, IntegralType):
         raise SchemaError(f"the key {key!r} is not an integer column")
+
+
+def _linear_sql(names: Sequence[str], weights: Iterable[float], intercept: float) -> str:
+    terms = [f"{quote(name)} * {number(weight)}" for name, weight in zip(names, weights, strict=True)]
+    return " + ".join([*terms, number(intercept)])

@@ -10,7 +10,6 @@ from eigenmill.functions.blocks import squared_distances
 _MARGIN = 1e-11
 _MATRIX_ENTRIES = 2**17
 _QUERIES_AT_ONCE = 2**15
-_PAIRS_AT_ONCE = 2**19
 
 
 class KdTree:
@@ -67,30 +66,35 @@ class KdTree:
                 radius[rows] = np.sqrt(np.partition(squared, k - 1, axis=1)[:, k - 1])
         return radius
 
-    def candidates(
-        self, queries: np.ndarray, radius: np.ndarray, reach: float = 1.0
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Every (query position, point position) within the query's radius, give or take a rounding margin.
+    def shortlist(
+        self, queries: np.ndarray, k: int, bound: np.ndarray, reach: float = 1.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """(query positions, point positions): each query's `k` nearest within its bound, and any that nearly tie.
 
-        Pairs come in one or more bounded batches. Only leaves within `reach` times the radius are searched.
+        Only the leaves within `reach` times the `enclosing_radius` are searched.
         """
-        # With these extra coordinates, a dot product is the squared radius less the squared distance.
-        lifted = np.column_stack([2 * self.points, -np.square(self.points).sum(axis=1), np.ones(len(self.points))])
-        spare = _widened(queries, radius) - np.square(queries).sum(axis=1)
-        probes = np.column_stack([queries, np.ones(len(queries)), np.minimum(spare, 1e300)])
+        radius = np.minimum(bound, self.enclosing_radius(queries, k))
         by_leaf = np.argsort(self.locate(queries))
-        nothing = np.empty((2, 0), dtype=np.int64)
-        pairs, pending = [nothing], 0
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            batch = by_leaf[start : start + _QUERIES_AT_ONCE]
-            near, leaves = self.leaves_within(queries[batch], radius[batch] * reach)
-            for rows, members in self._visits(batch[near], leaves):
-                i, j = np.divmod(np.flatnonzero(probes[rows] @ lifted[members].T >= 0), len(members))
-                pairs.append(np.stack([rows[i], members[j]]))
-                if (pending := pending + len(i)) >= _PAIRS_AT_ONCE:
-                    yield tuple(np.concatenate(pairs, axis=1))
-                    pairs, pending = [nothing], 0
-        yield tuple(np.concatenate(pairs, axis=1))
+        found = []
+        for batch in np.array_split(by_leaf, len(queries) // _QUERIES_AT_ONCE + 1):
+            rows, members = self._search(queries[batch], k, radius[batch], reach)
+            found.append((batch[rows], members))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _search(self, queries: np.ndarray, k: int, radius: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+        # With two extra coordinates on each side, a dot product is a squared distance.
+        lifted = np.column_stack([-2 * self.points, np.square(self.points).sum(axis=1), np.ones(len(self.points))])
+        probes = np.column_stack([queries, np.ones(len(queries)), np.square(queries).sum(axis=1)])
+        limits = _widened(queries, radius)
+        found, pending = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+        for rows, members in self._visits(*self.leaves_within(queries, radius * reach)):
+            squared = lifted[members] @ probes[rows].T
+            close = np.flatnonzero(squared <= limits[rows])
+            j, i = np.divmod(close, len(rows))
+            found.append((rows[i], members[j], squared.ravel()[close]))
+            if (pending := pending + len(close)) > 4 * k * len(queries):
+                found, pending = [_keep_best(queries, found, k, limits)], 0
+        return _keep_best(queries, found, k, limits)[:2]
 
     def _visits(self, rows: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Group (query, leaf) pairs into query and point positions whose distance matrix is small."""
@@ -106,10 +110,23 @@ def _widened(queries: np.ndarray, radius: np.ndarray) -> np.ndarray:
     return np.square(radius) * (1 + _MARGIN) + _MARGIN * np.square(queries).sum(axis=1)
 
 
+def _keep_best(queries: np.ndarray, found: list[tuple], k: int, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Lower each query's limit to its k-th smallest squared distance found, and drop the finds beyond it."""
+    rows, members, squared = map(np.concatenate, zip(*found))
+    # One integer sort orders by query and then by distance, since positive floats order as their bits do.
+    bits = np.maximum(squared, 0).astype(np.float32).view(np.int32)
+    ordered, counts = np.sort(rows << 32 | bits), np.bincount(rows, minlength=len(queries))
+    full = np.flatnonzero(counts >= k)
+    kth = (ordered[(np.cumsum(counts) - counts)[full] + k - 1] + 1).astype(np.int32).view(np.float32)
+    limits[full] = np.minimum(limits[full], _widened(queries[full], np.sqrt(kth, dtype=float)))
+    kept = np.flatnonzero(squared <= limits[rows])
+    return rows[kept], members[kept], squared[kept]
+
+
 def _median_cut(points: np.ndarray, min_size: int) -> tuple[int, float] | None:
     """The most spread axis that can be cut next to its median with enough points on both sides."""
     middle = len(points) // 2
-    for axis in np.argsort(-points.var(axis=0)):
+    for axis in np.argsort(-points[:: len(points) // 256 + 1].var(axis=0)):
         values = points[:, axis]
         median = np.partition(values, middle)[middle]
         lower_sizes = {median: (values <= median).sum(), np.nextafter(median, -np.inf): (values < median).sum()}

@@ -27,7 +27,7 @@ from eigenmill.functions.columns import (
     require_integer_key,
     require_numeric,
 )
-from eigenmill.functions.kdtree import KdTree
+from eigenmill.functions.proximity import any_within, pairs_within
 from eigenmill.operators.components import connected_components, merge_labels
 from eigenmill.operators.joins import BLOCK, Blocks, Lookup
 from eigenmill.operators.kmeans import CLUSTER
@@ -39,7 +39,6 @@ _TILE_RADII = 16
 _TILED_FEATURES = 3
 _MIN_PROBES_PER_CELL = 32
 _MARGIN = 1e-6
-_DIRECT_PAIRS = 2**14
 
 
 class _Grid:
@@ -55,7 +54,7 @@ class _Grid:
         self.cells = {f"cell_{x}": F.expr(f"floor({x} / {cell_side})") for x in self.names}
 
         coordinates = (f"double({quote(source)}) AS {x}" for source, x in zip(features, self.names))
-        points = df.where(all_finite(features)).selectExpr(f"{identity} AS id", *coordinates)
+        points = checkpoint(df.selectExpr(f"{identity} AS id", *coordinates)).where(all_finite(self.names))
         home = ", ".join(self._tile(x, 0) for x in self.names[:_TILED_FEATURES])
         self.points = points.selectExpr("*", f"xxhash64({home}) AS {BLOCK}")
 
@@ -117,14 +116,14 @@ def dbscan(df: DataFrame, key: str, features: Sequence[str], radius: float, min_
     """The `key` (a unique integer), `point_kind` and `cluster_id` of each complete row.
 
     Kinds are those of `density_kinds`. A cluster is named by its smallest core key, a border point joins the
-    smallest-named cluster among its core neighbours, and noise gets -1. The table is read several times.
+    smallest-named cluster among its core neighbours, and noise gets -1.
     """
     require_integer_key(df, key)
     probes_per_cell = max(min_samples, _MIN_PROBES_PER_CELL)
     grid = _Grid(df, f"bigint({quote(key)})", features, radius, probes_per_cell)
-    non_core = grid.non_core(min_samples)
-    probes = grid.probes.join(non_core, "id", "left").selectExpr("id", *grid.names, "neighbours IS NULL AS core")
-    core = grid.points.join(non_core, "id", "left_anti")
+    non_core = Lookup(grid.non_core(min_samples), ["id"])
+    probes = non_core.attach(grid.probes).selectExpr("id", *grid.names, "neighbours IS NULL AS core")
+    core = non_core.attach(grid.points, "anti")
     kernel = partial(_cluster_tile, grid.names, radius)
     local = checkpoint(grid.tiles.cogroup(grid.around(probes), core, kernel, "id bigint, core boolean, label bigint"))
 
@@ -177,12 +176,7 @@ def _links_between_crowds(grid: _Grid, crowded: DataFrame) -> DataFrame:
 def _neighbour_pairs(
     names: Sequence[str], radius: float, probes: pa.Table, points: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of (probe position, point position) that lie within the radius."""
-    if len(probes) and len(points):
-        a, b = blocks.from_columns(probes, names), blocks.from_columns(points, names)
-        for i, j in KdTree(b - b[0], 128).candidates(a - b[0], np.full(len(a), radius)):
-            within = np.sqrt(np.square(a[i] - b[j]).sum(axis=1)) <= radius
-            yield i[within], j[within]
+    return pairs_within(blocks.from_columns(probes, names), blocks.from_columns(points, names), radius)
 
 
 def _count_in_tile(names: Sequence[str], radius: float, probes: pa.Table, points: pa.Table) -> pa.Table:
@@ -200,9 +194,9 @@ def _cluster_tile(names: Sequence[str], radius: float, probes: pa.Table, core: p
     ids, nodes = np.unique(np.concatenate([probes["id"], core["id"]]), return_inverse=True)
     probe_nodes, core_nodes = np.split(nodes, [len(probes)])
     probe_is_core = np.asarray(probes["core"], dtype=bool)
-    labels = np.arange(len(ids))
+    inner, labels = probe_nodes[probe_is_core], np.arange(len(ids))
     for i, j in _neighbour_pairs(names, radius, probes.filter(probe_is_core), core):
-        labels = merge_labels(labels, probe_nodes[probe_is_core][i], core_nodes[j])
+        labels = merge_labels(labels, inner[i], core_nodes[j])
     members = np.flatnonzero(np.isin(labels, labels[core_nodes]))
 
     outer, touches = probe_nodes[~probe_is_core], [np.empty(0, dtype=np.int64)]
@@ -217,19 +211,5 @@ def _cluster_tile(names: Sequence[str], radius: float, probes: pa.Table, core: p
 
 
 def _link_if_touching(names: Sequence[str], radius: float, left: pa.Table, right: pa.Table) -> pa.Table:
-    touching = _touch(blocks.from_columns(left, names), blocks.from_columns(right, names), radius)
+    touching = any_within(blocks.from_columns(left, names), blocks.from_columns(right, names), radius)
     return pa.table({"label": left["label"][: int(touching)], "other_label": right["label"][: int(touching)]})
-
-
-def _touch(a: np.ndarray, b: np.ndarray, radius: float) -> bool:
-    """Whether some point of `a` is within the radius of some point of `b`, pruning by bounding boxes."""
-    for _ in range(2):
-        if not len(a) or not len(b):
-            return False
-        gaps = a - np.clip(a, b.min(axis=0), b.max(axis=0))
-        a, b = b, a[np.sqrt(np.square(gaps).sum(axis=1)) <= radius]
-    if len(a) * len(b) <= _DIRECT_PAIRS:
-        return bool((np.sqrt(np.square(a[:, None] - b).sum(axis=2)) <= radius).any())
-    larger, smaller = (a, b) if len(a) >= len(b) else (b, a)
-    ordered = larger[np.argsort(larger[:, np.ptp(larger, axis=0).argmax()])]
-    return any(_touch(half, smaller, radius) for half in np.array_split(ordered, 2))

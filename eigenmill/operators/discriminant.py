@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigenmill.errors import FitError
-from eigenmill.functions.columns import column, linear, require_columns, require_numeric
+from eigenmill.functions.columns import affine, as_array, column, require_columns, require_numeric
 from eigenmill.operators.linear import PREDICTED, pseudo_inverse
 from eigenmill.operators.moments import pooled, summarize_groups
 
@@ -29,9 +29,10 @@ class DiscriminantClassifier:
     def transform(self, df: DataFrame, output: str = PREDICTED) -> DataFrame:
         """Add the class with the highest score; null where a feature is null."""
         require_numeric(df, self.features)
-        scores = F.array(*(linear(self.features, *line) for line in zip(self.weights, self.intercepts)))
-        best = F.expr("int(array_position(_scores, array_max(_scores))) - 1")
-        return df.withColumn("_scores", scores).withColumn(output, F.get(F.lit(list(self.classes)), best)).drop("_scores")
+        scores = [f"_score{i}" for i in range(len(self.classes))]
+        best = F.array_position(as_array(scores), F.array_max(as_array(scores))).cast("int")
+        scored = affine(df, self.features, self.weights, scores, offsets=self.intercepts)
+        return scored.withColumn(output, F.element_at(F.lit(list(self.classes)), best)).drop(*scores)
 
 
 def fit_discriminant(df: DataFrame, features: Sequence[str], label: str) -> DiscriminantClassifier:

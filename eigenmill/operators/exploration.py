@@ -68,7 +68,7 @@ def boxplot_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def boxplot_stats_approx(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.002
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.005
 ) -> DataFrame:
     """Exact counts and extremes with sketched quartiles, per group and column that has a finite value.
 

@@ -41,7 +41,7 @@ class Lookup:
         self.broadcast = size <= settings.broadcast_bytes(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join `rows` to the table; `how` is 'left' or 'inner'."""
+        """Join `rows` to the table; `how` is 'left', 'inner' or 'anti'."""
         if self.broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
         key = F.xxhash64(*map(column, self.on))
@@ -89,9 +89,13 @@ class Blocks:
     ) -> DataFrame:
         """Apply `kernel` to each pair of pieces. The caller merges the partial answers of a split block."""
         left, right, salts = self.spread(left, right)
-        # Fresh column identities let both sides derive from one table.
-        right = right.toDF(*right.columns)
-        pairs = left.groupBy(BLOCK, *salts).cogroup(right.groupBy(BLOCK, *salts))
+        # Kernels cost far more per byte than adaptive execution assumes when it merges small partitions.
+        spark = left.sparkSession
+        tasks = max(settings.shuffle_partitions(spark), 3 * spark.sparkContext.defaultParallelism)
+        # Renaming gives the columns fresh identities, so that both sides may derive from one table.
+        sides = (df.toDF(*df.columns).repartition(tasks, BLOCK, *salts) for df in (left, right))
+        left_groups, right_groups = (side.groupBy(BLOCK, *salts) for side in sides)
+        pairs = left_groups.cogroup(right_groups)
         return pairs.applyInArrow(lambda left_piece, right_piece: kernel(left_piece, right_piece), schema)
 
     def _salted(self, df: DataFrame, own: str, other: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigenmill.functions.blocks import squared_distances
-from eigenmill.functions.columns import require_numeric, squared_distance_sql
+from eigenmill.functions.columns import dense_sql, number, require_numeric
 from eigenmill.operators.point_cloud import PointCloud
 from eigenmill.settings import SEED
 
@@ -48,17 +48,23 @@ class KMeansModel:
     def transform(self, df: DataFrame, from_means: bool = False) -> DataFrame:
         """Add `cluster_id`, the nearest centre (ties: the lower number), and the `distance` to it.
 
-        With `from_means`, the distance is to the cluster's mean instead.
+        With `from_means`, the distance is to the cluster's mean instead. Both are null for an incomplete row.
         """
         require_numeric(df, self.features)
-        to_centres = ", ".join(squared_distance_sql(self.features, centre) for centre in self.centres)
-        to_means = (f"WHEN {i} THEN {squared_distance_sql(self.features, m)}" for i, m in enumerate(self.means))
-        squared = f"CASE {CLUSTER} {' '.join(to_means)} END" if from_means else "array_min(_squared)"
+        coordinates = [f"_x{i}" for i in range(len(self.features))]
+
+        def squared_distance(point: Iterable[str]) -> str:
+            return " + ".join(f"pow({x} - {value}, 2D)" for x, value in zip(coordinates, point))
+
+        to_centres = ", ".join(squared_distance(map(number, centre)) for centre in self.centres)
+        own_mean = (f"get(array({', '.join(map(number, values))}), {CLUSTER})" for values in self.means.T)
         return (
-            df.withColumn("_squared", F.expr(f"array({to_centres})"))
-            .withColumn(CLUSTER, F.expr("int(array_position(_squared, array_min(_squared))) - 1"))
-            .withColumn("distance", F.expr(f"sqrt({squared})"))
-            .drop("_squared")
+            df.selectExpr("*", *(f"{dense_sql(name)} AS {x}" for name, x in zip(self.features, coordinates)))
+            .selectExpr("*", f"array({to_centres}) AS _squared")
+            .selectExpr("*", "nanvl(array_min(_squared), NULL) AS _least")
+            .withColumn(CLUSTER, F.expr("int(array_position(_squared, _least)) - 1"))
+            .withColumn("distance", F.expr(f"sqrt({squared_distance(own_mean) if from_means else '_least'})"))
+            .drop(*coordinates, "_squared", "_least")
         )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eigenmill.errors import FitError
 from eigenmill.functions import blocks
-from eigenmill.functions.columns import number, pick, quote, require_numeric
+from eigenmill.functions.columns import dense_sql, pick, quote, require_numeric
 from eigenmill.sources.tables import collect_bounded
 
 MAX_GROUPS = 10_000
@@ -132,10 +132,7 @@ def summarize_groups(
         shifted = df.selectExpr(
             f"{quote(by) if by else 0} AS part",
             f"double({quote(weight) if weight else 1}) AS weight",
-            *(
-                f"coalesce(double({quote(source)}) - {number(x)}, double('nan')) AS {name}"
-                for source, x, name in zip(columns, point, names)
-            ),
+            *(f"{dense_sql(source, x)} AS {name}" for source, x, name in zip(columns, point, names)),
         )
         return add_up(shifted, names, grouped=by is not None, weighted=weight is not None)
 

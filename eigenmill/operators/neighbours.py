@@ -23,7 +23,7 @@ from eigenmill.functions.kdtree import KdTree
 from eigenmill.functions.sampling import uniform
 from eigenmill.operators.joins import BLOCK, Blocks
 from eigenmill.operators.linear import PREDICTED
-from eigenmill.operators.moments import summarize
+from eigenmill.operators.moments import rough_centre, summarize
 from eigenmill.operators.pca import principal_axes
 from eigenmill.operators.scaling import Scaler
 from eigenmill.session import concurrently
@@ -74,19 +74,12 @@ class _Search:
         wanted, offered, ids = self.raw(queries), self.raw(candidates), np.asarray(candidates["id"])
         tree, points = KdTree(self.placed(offered), max(_LEAF_POINTS, 4 * self.k), self.k), self.placed(wanted)
         bound = np.where(np.asarray(queries["home"]), np.inf, np.asarray(queries["bound"]))
-        radius = np.minimum(bound, tree.enclosing_radius(points, self.k))
-
-        def best(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            # Scaling the raw differences makes rows with equal absolute differences tie exactly.
-            distance = np.sqrt(np.square((wanted[i] - offered[j]) / self.scale).sum(axis=1))
-            order = np.lexsort((ids[j], distance, i))
-            kept = order[np.arange(len(order)) - np.searchsorted(i[order], i[order]) < self.k]
-            return i[kept], j[kept], distance[kept]
-
-        found = [best(*pairs) for pairs in tree.candidates(points, radius, self.reach)]
-        i, j, distance = map(np.concatenate, zip(*found))
-        if len(found) > 1:
-            i, j, distance = best(i, j)
+        i, j = tree.shortlist(points, self.k, bound, self.reach)
+        # Scaling the raw differences makes rows with equal absolute differences tie exactly.
+        distance = np.sqrt(np.square((wanted[i] - offered[j]) / self.scale).sum(axis=1))
+        order = np.lexsort((ids[j], distance, i))
+        best = order[np.arange(len(order)) - np.searchsorted(i[order], i[order]) < self.k]
+        i, j, distance = i[best], j[best], distance[best]
         starts = np.flatnonzero(np.diff(i, prepend=-1))
         fields = {"distance": distance, "id": ids[j], "value": np.asarray(candidates["value"])[j]}
         offsets = np.append(starts, len(i)).astype(np.int32)
@@ -126,7 +119,7 @@ def nearest_neighbours(
     wanted = complete.selectExpr(*shared, row, "double('inf') AS bound", "true AS home")
     usable = train.where(all_finite([*features, target]))
     with cached(usable.selectExpr(*shared, f"double({quote(target)}) AS value")) as offered:
-        moments = summarize(offered, names)
+        moments = summarize(offered, names, rough_centre(offered, names))
         if not moments.count:
             return carried.withColumn("neighbours", F.array().cast(_NEIGHBOURS))
         axes = principal_axes(moments.correlation)[1]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigenmill.errors import FitError, SchemaError
-from eigenmill.functions.columns import all_finite, column, linear, quote, require_columns, require_numeric
+from eigenmill.functions.columns import affine, all_finite, column, number, quote, require_columns, require_numeric
 from eigenmill.functions.numeric import TIE, first_largest
 from eigenmill.operators.moments import Moments, rough_centre, summarize
 from eigenmill.operators.scaling import Scaler
@@ -108,9 +108,8 @@ class PcaModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the scores PC1..PCk; all are null for a row with a null, NaN or infinite feature."""
-        scaled = [f"_scaled{i}" for i in range(len(self.features))]
-        scores = {name: linear(scaled, axis) for name, axis in zip(self.names, self.axes)}
-        return self.scaler.transform(df, scaled).withColumns(scores).drop(*scaled)
+        require_numeric(df, self.features)
+        return affine(df, self.features, self.kept_axes / self.scaler.scale, self.names, self.scaler.mean)
 
 
 def fit_pca(
@@ -134,14 +133,18 @@ def pca_scores(model: PcaModel, df: DataFrame, key: str, target: str) -> DataFra
 def pca_reconstruct(model: PcaModel, df: DataFrame) -> DataFrame:
     """Add the features as `rebuilt` from the kept scores, in original units, and the `squared_error`.
 
-    The error, in standardized units, is the squared length of the dropped scores.
+    Both follow from what is lost: the standardized row's projection on the dropped axes.
     """
-    every = model.keep(None)
-    dropped = every.names[model.n_components :]
-    weights = (model.kept_axes * model.scaler.std).T
-    rebuilt = F.array(*(linear(model.names, row, mean) for row, mean in zip(weights, model.scaler.mean)))
-    error = F.expr(" + ".join(["0D * abs(PC1)", *(f"pow({quote(name)}, 2D)" for name in dropped)]))
-    return every.transform(df).withColumns({"rebuilt": rebuilt, "squared_error": error}).drop(*dropped)
+    require_numeric(df, model.features)
+    dropped, scale = model.axes[model.n_components :], model.scaler.scale
+    lost = [f"_lost{i}" for i in range(len(scale))]
+    rebuilt = (f"{quote(name)} - {part} * {number(unit)}" for name, part, unit in zip(model.features, lost, scale))
+    error = " + ".join(f"{part} * {part}" for part in lost)
+    return (
+        affine(df, model.features, dropped.T @ dropped / scale, lost, model.scaler.mean)
+        .withColumns({"rebuilt": F.expr(f"array({', '.join(rebuilt)})"), "squared_error": F.expr(error)})
+        .drop(*lost)
+    )
 
 
 def component_name(index: int) -> str:

@@ -98,9 +98,9 @@ def fit_preparation(
         "n": "count(*)",
         "skewness": SKEWNESS,
         "low": "double(min({x}))",
-        "mean": "if(min({x}) = max({x}), min({x}), avg(double({x})))",
+        "mean": "if(min({x}) = max({x}), min({x}), sum(double({x})) / count(*))",
         "std": STD_DEV,
-        "log_mean": "avg(log1p({x}))",
+        "log_mean": "sum(log1p({x})) / count(*)",
         "log_std": "stddev_pop(log1p({x}))",
     }
     rows = per_column(complete, columns, figures).collect()

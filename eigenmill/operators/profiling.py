@@ -89,12 +89,25 @@ def skewness_report(df: DataFrame, columns: Sequence[str], threshold: float = SK
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Each column's nulls, exact distinct count and kind, and the learning task it would be as a target."""
-    figures = {"n_rows": "count(*)", "n_null": "count(*) - count({x})", "n_distinct": "count(DISTINCT {x})"}
+    # One count(DISTINCT) per column would copy each row once per column at full width. Stacking the columns
+    # with one slot per data type makes the same copies a few fields wide.
+    types = list(dict.fromkeys(field.dataType for field in df.schema))
+    slots = [f"slot{i}" for i in range(len(types))]
+    cells = (
+        f"{index}, {quote(field.name)} IS NULL, "
+        + ", ".join(quote(field.name) if field.dataType == kind else "NULL" for kind in types)
+        for index, field in enumerate(df.schema)
+    )
+    values = df.selectExpr(f"stack({len(df.columns)}, {', '.join(cells)})").toDF("position", "missing", *slots)
+    figures = map(F.expr, ["sum(count)", "sum(if(missing, count, 0))", "count_if(NOT missing)"])
+    totals = values.groupBy(values.columns).count().groupBy("position").agg(*figures)
+    counts = {row.position: row[1:] for row in totals.collect()}
     tasks = {"continuous": "regression", "categorical": "classification"}
     rows = []
-    for index, counts in enumerate(per_column(df, df.columns, figures).collect()):
-        kind = _kind(df.schema[index], counts.n_distinct)
-        rows.append((counts.column_name, index, *counts[1:], kind, tasks.get(kind)))
+    for index, field in enumerate(df.schema):
+        n_rows, n_null, n_distinct = counts.get(index, (0, 0, 0))
+        kind = _kind(field, n_distinct)
+        rows.append((field.name, index, n_rows, n_null, n_distinct, kind, tasks.get(kind)))
     return local_table(
         df.sparkSession,
         rows,

@@ -27,7 +27,7 @@ _COMMON = {"featuresCol": _VECTOR, "labelCol": _LABEL, "predictionCol": _OUTPUT,
 _CLASSIFIERS = {
     "tree": (DecisionTreeClassifier, {"maxDepth": 7, "minInstancesPerNode": 20}),
     "forest": (RandomForestClassifier, {"numTrees": 20, "maxDepth": 7, "minInstancesPerNode": 5}),
-    "boosting": (GBTClassifier, {"maxIter": 20, "maxDepth": 3, "stepSize": 0.3}),
+    "boosting": (GBTClassifier, {"maxIter": 20, "maxDepth": 2, "stepSize": 0.4}),
 }
 _MIN_TASK_ROWS = 10_000
 _CONDITION = re.compile(r"(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
@@ -148,10 +148,10 @@ def tree_regression(data: TrainingSet, max_depth: int = 5, max_bins: int = 64, m
 def random_forest_regression(
     data: TrainingSet,
     n_trees: int = 20,
-    max_depth: int = 8,
+    max_depth: int = 7,
     max_bins: int = 32,
     min_leaf_rows: int = 5,
-    feature_share: float = 0.5,
+    feature_share: float = 0.6,
 ) -> TreeModel:
     """The mean of trees that each see a bootstrap resample, and a random share of the features per split."""
     learner = RandomForestRegressor(

@@ -8,7 +8,7 @@ from eigenmill.functions.sampling import TRAIN
 from eigenmill.functions.text import clean_label
 from eigenmill.operators import ensembles, neighbours, trees
 from eigenmill.operators.encoding import target_encode
-from eigenmill.operators.features import SPLIT, held_out_rows, train_test_split, training_rows
+from eigenmill.operators.features import SPLIT, derive_features, held_out_rows, train_test_split, training_rows
 from eigenmill.operators.imputation import fit_imputer
 from eigenmill.operators.linear import PREDICTED, best_linear_model
 from eigenmill.operators.moments import summarize
@@ -45,6 +45,9 @@ __all__ = [
 
 RIDGE_ALPHA = 100
 SVR_MARGIN = 0.1
+MAX_PRICE = 2**31 - 1
+# Effects on the log price are nearly additive, so shallow trees do as well as deep ones in fewer passes.
+BOOSTING = {"max_depth": 2, "rate": 0.7}
 NEIGHBOUR_PREDICTORS = ("age_months", "mileage_km", "power_kw")
 ENCODED = tuple(f"{name}_encoded" for name in CATEGORIES)
 
@@ -67,7 +70,7 @@ def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict prices with 20 boosted trees, and show the estimate after the first one and the first ten."""
     cars = priced_with_split(spark, data_dir)
-    model = trees.boosted_regression(_training_set(cars))
+    model = trees.boosted_regression(_training_set(cars), **BOOSTING)
     return _predictions(model.transform(model.with_stages(cars, [1, 10])), "after_1", "after_10", PREDICTED)
 
 
@@ -75,21 +78,26 @@ def categorical_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict prices with boosted trees that also use the five categories, each encoded out of fold."""
     cars = _with_encoded_categories(priced_with_split(spark, data_dir, CATEGORIES))
     data = trees.training_set(training_rows(cars), KEY, [*PREDICTORS, *ENCODED], LOG_PRICE)
-    return _predictions(trees.boosted_regression(data).transform(cars), PREDICTED)
+    return _predictions(trees.boosted_regression(data, **BOOSTING).transform(cars), PREDICTED)
 
 
 def estimate_car_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a price for every listing, unpriced and incomplete ones included.
 
-    The model is that of `categorical_boosting`, with the training mean standing in for an unknown number.
+    The model is a ridge regression of the log price on the encoded categories and on each number, its root and
+    its logarithm, which lets every effect bend. The training mean stands in for an unknown value.
     """
     everything = null_if_negative(listings(spark, data_dir, [*NUMBERS, *CATEGORIES]), PREDICTORS)
     target = F.when(F.col(PRICE) > 0, F.log1p(PRICE))
     cars = _with_encoded_categories(train_test_split(everything, KEY).withColumn(LOG_PRICE, target))
-    filled = fit_imputer(training_rows(cars), PREDICTORS).transform(cars)
-    data = trees.training_set(training_rows(filled), KEY, [*PREDICTORS, *ENCODED], LOG_PRICE)
-    estimated = trees.boosted_regression(data).transform(filled)
-    return estimated.select(KEY, SPLIT, PRICE, F.exp(PREDICTED).alias("estimate"))
+    bends = {f"{function}_{name}": f"{function}({name})" for name in PREDICTORS for function in ("sqrt", "log1p")}
+    curved = derive_features(cars, bends)
+    filled = fit_imputer(training_rows(curved), [*PREDICTORS, *bends]).transform(curved)
+    terms = [*PREDICTORS, *bends, *ENCODED]
+    moments = summarize(training_rows(filled).where(F.col(PRICE) > 0), [*terms, LOG_PRICE])
+    estimate = F.expm1(ridge(moments, terms, LOG_PRICE, alpha=1).model.prediction())
+    # A listing with absurd numbers still gets an amount that the price column could hold.
+    return filled.select(KEY, SPLIT, PRICE, F.least(F.greatest(estimate, F.lit(1)), F.lit(MAX_PRICE)).alias("estimate"))
 
 
 def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +149,7 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: summarize(training_rows(cars), MODEL_COLUMNS),
         lambda: trees.tree_regression(data),
         lambda: trees.random_forest_regression(data),
-        lambda: trees.boosted_regression(data),
+        lambda: trees.boosted_regression(data, **BOOSTING),
     )
     models = {
         "linear": best_linear_model(moments, PREDICTORS, LOG_PRICE),

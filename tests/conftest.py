@@ -1,5 +1,6 @@
 import os
 
+import hypothesis
 import pytest
 
 from eigenmill import settings
@@ -7,6 +8,9 @@ from eigenmill.session import build_session
 from tests import made_up
 from tests.support import configured
 
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("repeatable")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="run the job tests on the tables in this folder instead")

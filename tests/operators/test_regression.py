@@ -29,7 +29,7 @@ def five(spark):
 def test_a_regression_worked_by_hand(five):
     fit = linear_regression(five, ["x"], "y")
     assert [term.term for term in fit.terms] == ["const", "x"]
-    assert fit.terms[0][1:] == approx((2.2, 0.938083, 2.345208, 0.100743, None))
+    assert fit.terms[0][1:5] == approx((2.2, 0.938083, 2.345208, 0.100743)) and fit.terms[0].beta is None
     assert fit.terms[1][1:] == approx((0.6, 0.282843, 2.121320, 0.124027, 0.774597))
     assert fit.summary == approx((5, 0.774597, 0.6, 0.466667, 0.48, 0.8, 4.5, 0.124027))
     assert_close(fetch(predict_residuals(fit.model, five)).residual, [-0.8, 0.6, 1.0, -0.6, -0.2])

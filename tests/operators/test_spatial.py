@@ -8,19 +8,29 @@ from hypothesis.extra.numpy import arrays
 
 from eigenmill import settings
 from eigenmill.functions.kdtree import KdTree
+from eigenmill.functions.proximity import any_within, pairs_within
 from eigenmill.operators.components import connected_components
 from eigenmill.operators.dbscan import dbscan, density_kinds
 from eigenmill.operators.neighbours import knn_regression
 from tests.support import brute_dbscan, configured, distances, fetch, frame
 
-LATTICE_POINTS = arrays(float, st.tuples(st.integers(0, 60), st.just(2)), elements=st.integers(-6, 6))
+LATTICE_POINTS = arrays(float, st.tuples(st.integers(0, 60), st.just(4)), elements=st.integers(-6, 6))
 
 
-@given(LATTICE_POINTS, LATTICE_POINTS, st.integers(0, 5))
-def test_the_tree_finds_exactly_the_pairs_within_a_radius(queries, points, radius):
-    batches = KdTree(points, 4, 2).candidates(queries, np.full(len(queries), float(radius)))
-    found = sorted(pair for i, j in batches for pair in zip(i, j))
+@given(LATTICE_POINTS, LATTICE_POINTS, st.integers(1, 4), st.integers(1, 5))
+def test_exactly_the_pairs_within_a_radius_are_found(queries, points, width, radius):
+    queries, points = queries[:, :width], points[:, :width]
+    found = sorted(pair for i, j in pairs_within(queries, points, radius) for pair in zip(i, j))
     assert found == list(zip(*np.nonzero(distances(queries, points) <= radius)))
+    assert any_within(queries, points, radius) == bool(found)
+
+
+@given(LATTICE_POINTS, LATTICE_POINTS.filter(len), st.integers(1, 4), st.integers(1, 5))
+def test_the_shortlist_is_the_nearest_points_and_their_ties(queries, points, width, k):
+    queries, points = queries[:, :width], points[:, :width]
+    away = distances(queries, points)
+    found = KdTree(points, 2 * k, k).shortlist(queries, k, np.full(len(queries), np.inf))
+    assert sorted(zip(*found)) == list(zip(*np.nonzero(away <= np.sort(away)[:, :k][:, -1:])))
 
 
 def test_neighbours_are_exact_when_a_third_of_the_rows_coincide(spark, any_limits):
