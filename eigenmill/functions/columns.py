@@ -101,6 +101,15 @@ def affine(
     return shifted.withColumns(dict(zip(outputs, results, strict=True))).drop(*terms)
 
 
+def bin_sql(name: str, low: float, high: float, bins: int) -> str:
+    """SQL for the equal-width bin, from 0, of a value in [low, high]. The maximum goes to the last bin.
+
+    Multiplying before dividing keeps the edges exact for 32-bit integers.
+    """
+    position = f"int({number(bins)} * ({quote(name)} - {number(low)}) / {number(high - low or 1)})"
+    return f"if({position} < {bins:d}, {position}, {position} - 1)"
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Raise `SchemaError` unless every name is a column."""
     present = df.columns

@@ -78,7 +78,7 @@ class _Grid:
         """(`id`, `neighbours`) for each probe that has a neighbour among the points."""
         schema = f"{probes.select('id').schema.toDDL()}, neighbours bigint"
         kernel = partial(_count_in_tile, self.names, self.radius)
-        counts = self.tiles.cogroup(self.around(probes.select("id", *self.names)), points.drop("id"), kernel, schema)
+        counts = self.tiles.cogroup(self.around(probes.select("id", *self.names)), points, kernel, schema)
         return counts.groupBy("id").agg(F.sum("neighbours").alias("neighbours"))
 
     def non_core(self, min_samples: int) -> DataFrame:

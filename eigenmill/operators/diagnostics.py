@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenmill.errors import FitError
-from eigenmill.functions.columns import column, number, quote, require_columns
+from eigenmill.functions.columns import bin_sql, column, number, quote, require_columns
 from eigenmill.functions.distributions import SIGNIFICANCE, chi2_tail, reported
 from eigenmill.functions.numeric import divide
 from eigenmill.functions.sampling import TEST, TRAIN
@@ -23,9 +23,12 @@ from eigenmill.operators.linear import (
     predict_residuals,
 )
 from eigenmill.operators.moments import Moments, rough_centre, summarize, summarize_groups
+from eigenmill.operators.profiling import column_ranges
 from eigenmill.sources.tables import local_table
 
 MAX_R2_GAP = 0.05
+# By convention, a variance inflation factor above this marks a collinear feature.
+MAX_INFLATION = 10
 
 
 class Generalization(NamedTuple):
@@ -124,6 +127,39 @@ def assumption_table(spark: SparkSession, checks: Iterable[Assumption]) -> DataF
     return local_table(spark, checks, "assumption string, statistic double, df int, p_value double, holds boolean")
 
 
+def residual_trend(fit: LeastSquares, df: DataFrame, bins: int = 20) -> DataFrame:
+    """The data behind a residual plot: the residuals' mean and spread in equal-width bins of the fitted value.
+
+    `trend` is the parabola through all residuals, at the bin's mean. A bend in it suggests a missed curve, and
+    a widening spread unequal variance.
+    """
+    rows = predict_residuals(fit.model, df)
+    centre = number(fit.moments.mean[-1])
+    curved = rows.selectExpr(f"{PREDICTED} - {centre} AS f", f"pow({PREDICTED} - {centre}, 2D) AS f2", "residual")
+    parabola = best_linear_model(summarize(curved, curved.columns), ["f", "f2"], "residual")
+    low, high = column_ranges(rows, [PREDICTED])[PREDICTED]
+    binned = rows.groupBy(F.expr(bin_sql(PREDICTED, low, high, bins)).alias("bin")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(PREDICTED).alias("mean_fitted"),
+        F.avg("residual").alias("mean_residual"),
+        F.stddev_pop("residual").alias("residual_std"),
+    )
+    placed = binned.selectExpr("*", f"mean_fitted - {centre} AS f", f"pow(mean_fitted - {centre}, 2D) AS f2")
+    return parabola.transform(placed, "trend").drop("f", "f2")
+
+
+def variance_inflation(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """How well the other features explain each one (`r2`), and the factor by which that inflates the variance of
+    its weight. The factor is null, and the feature `collinear`, if it is constant or fully explained."""
+    moments = summarize(df, features)
+    rows = []
+    for name in features:
+        r2 = best_linear_model(moments, [other for other in features if other != name], name).r2(moments)
+        inflation = None if r2 is None else divide(1, 1 - r2)
+        rows.append((name, r2, inflation, inflation is None or inflation > MAX_INFLATION))
+    return local_table(df.sparkSession, rows, "feature string, r2 double, inflation double, collinear boolean")
+
+
 def durbin_watson(df: DataFrame, residual: str, order_by: Sequence[str]) -> float | None:
     """Summed squared differences of neighbouring residuals over summed squared residuals.
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from eigenmill.functions.columns import (
     all_finite,
-    name_literal,
+    bin_sql,
     null_if_not_finite,
-    number,
     quote,
     require_numeric,
 )
@@ -95,7 +94,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFram
     ranges = column_ranges(df, columns)
     counts = {}
     if ranges:
-        cells = ", ".join(_bin_sql(quote(name), *span, bins) for name, span in ranges.items())
+        cells = ", ".join(bin_sql(name, *span, bins) for name, span in ranges.items())
         binned = null_if_not_finite(df, ranges).selectExpr(f"posexplode(array({cells})) AS (position, bin)")
         counts = {(row[0], row[1]): row[2] for row in binned.groupBy("position", "bin").count().collect()}
     rows = (
@@ -113,7 +112,7 @@ def scatter_bins(df: DataFrame, predictors: Sequence[str], target: str, bins: in
     require_numeric(df, columns)
     complete = df.where(all_finite(columns))
     ranges = column_ranges(complete, columns)
-    bin_of = {name: _bin_sql(quote(name), *ranges.get(name, (0, 0)), bins) for name in columns}
+    bin_of = {name: bin_sql(name, *ranges.get(name, (0, 0)), bins) for name in columns}
     points = ", ".join(f"struct({bin_of[name]} AS x_bin, double({quote(name)}) AS x)" for name in predictors)
     return (
         complete.selectExpr("*", f"{bin_of[target]} AS _y_bin")
@@ -125,12 +124,6 @@ def scatter_bins(df: DataFrame, predictors: Sequence[str], target: str, bins: in
     )
 
 
-def _bin_sql(value: str, low: float, high: float, bins: int) -> str:
-    """The bin of a value in [low, high]. Multiplying first keeps it exact for 32-bit integers."""
-    position = f"int({number(bins)} * ({value} - {number(low)}) / {number(high - low or 1)})"
-    return f"if({value} = {number(high)}, {bins - 1 if high > low else 0}, {position})"
-
-
 def _values_at_ranks(
     counts: DataFrame, searches: Mapping[tuple[int, int], _Search]
 ) -> dict[tuple[int, int], float]:

@@ -45,12 +45,11 @@ class Lookup:
         if self.broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
         key = F.xxhash64(*map(column, self.on))
-        rows, table = rows.withColumn(BLOCK, key), self.table.withColumn(BLOCK, key)
         share = min(1.0, _SAMPLED_PER_BLOCK / settings.block_rows(rows.sparkSession))
-        counts = rows.select(BLOCK).sample(share, seed=settings.SEED).groupBy(BLOCK).count()
+        counts = rows.select(key.alias(BLOCK)).sample(share, seed=settings.SEED).groupBy(BLOCK).count()
         sizes = counts.select(BLOCK, (F.col("count") / share).alias("left"), F.lit(1).alias("right"))
-        rows, table, salts = Blocks(sizes).spread(rows, table)
-        return rows.drop(BLOCK).join(table.drop(BLOCK).hint("merge"), [*self.on, *salts], how).drop(*salts)
+        rows, table, salts = Blocks(sizes).spread(rows, self.table, key)
+        return rows.join(table.hint("merge"), [*self.on, *salts], how).drop(*salts)
 
 
 class Blocks:
@@ -63,7 +62,7 @@ class Blocks:
         larger = F.greatest("left", "right")
         heavy = sizes.where(larger > limit).orderBy(larger.desc()).take(MAX_HEAVY_KEYS)
         pieces = [(block, *(max(math.ceil(size / limit), 1) for size in both)) for block, *both in heavy]
-        schema = f"{BLOCK} bigint, _left_pieces int, _right_pieces int"
+        schema = "_heavy bigint, _left_pieces int, _right_pieces int"
         self._pieces = local_table(spark, pieces, schema) if pieces else None
 
     @classmethod
@@ -74,11 +73,15 @@ class Blocks:
         counts = F.count_if(from_left).alias("left"), F.count_if(~from_left).alias("right")
         return cls(sides.groupBy(BLOCK).agg(*counts))
 
-    def spread(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Add salt columns under which each left row meets each right row of its block exactly once."""
+    def spread(self, left: DataFrame, right: DataFrame, block: Column) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Add salt columns under which each left row meets each right row of its block exactly once.
+
+        Identical rows get the same salt, so rows that can repeat without bound must carry a key.
+        """
         if self._pieces is None:
             return left, right, []
-        return self._salted(left, "left", "right"), self._salted(right, "right", "left"), ["_left", "_right"]
+        salts = ["_left", "_right"]
+        return self._salted(left, block, *salts), self._salted(right, block, *reversed(salts)), salts
 
     def cogroup(
         self,
@@ -88,7 +91,7 @@ class Blocks:
         schema: StructType | str,
     ) -> DataFrame:
         """Apply `kernel` to each pair of pieces. The caller merges the partial answers of a split block."""
-        left, right, salts = self.spread(left, right)
+        left, right, salts = self.spread(left, right, F.col(BLOCK))
         # Kernels cost far more per byte than adaptive execution assumes when it merges small partitions.
         spark = left.sparkSession
         tasks = max(settings.shuffle_partitions(spark), 3 * spark.sparkContext.defaultParallelism)
@@ -98,12 +101,12 @@ class Blocks:
         pairs = left_groups.cogroup(right_groups)
         return pairs.applyInArrow(lambda left_piece, right_piece: kernel(left_piece, right_piece), schema)
 
-    def _salted(self, df: DataFrame, own: str, other: str) -> DataFrame:
+    def _salted(self, df: DataFrame, block: Column, own: str, other: str) -> DataFrame:
         names = list(map(quote, df.columns))
-        return df.join(F.broadcast(self._pieces), BLOCK, "left").selectExpr(
+        return df.join(F.broadcast(self._pieces), block == F.col("_heavy"), "left").selectExpr(
             *names,
-            f"int(pmod(xxhash64({', '.join(names)}), coalesce(_{own}_pieces, 1))) AS _{own}",
-            f"explode(sequence(0, coalesce(_{other}_pieces, 1) - 1)) AS _{other}",
+            f"int(pmod(xxhash64({', '.join(names)}), coalesce({own}_pieces, 1))) AS {own}",
+            f"explode(sequence(0, coalesce({other}_pieces, 1) - 1)) AS {other}",
         )
 
 

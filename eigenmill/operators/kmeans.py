@@ -7,7 +7,7 @@ the summary and every pass.
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +43,7 @@ class KMeansModel:
     inertia: float
     silhouette: float
     iterations: int
-    converged: bool
+    converged: bool = False
 
     def transform(self, df: DataFrame, from_means: bool = False) -> DataFrame:
         """Add `cluster_id`, the nearest centre (ties: the lower number), and the `distance` to it.
@@ -68,14 +68,11 @@ class KMeansModel:
         )
 
 
-class _Assignment(NamedTuple):
-    """What one pass finds for one set of centres; `moved` counts rows that the previous set put elsewhere."""
+class _Step(NamedTuple):
+    """Centres to assign the rows to next, and the model that they were moved from."""
 
-    sizes: np.ndarray
-    means: np.ndarray
-    inertia: float
-    silhouette: float
-    moved: int
+    centres: np.ndarray
+    previous: KMeansModel | None = None
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, **options: float) -> KMeansModel:
@@ -100,25 +97,23 @@ def fit_kmeans_range(
     ks = sorted(ks)
     with PointCloud.from_columns(df, features) as cloud:
         seeds = cloud.distinct_points(max(_MIN_SUMMARY_POINTS, _SUMMARY_POINTS_PER_CLUSTER * ks[-1]), seed)
-        totals = cloud.total(_summary_sums, seeds)
-        weights = np.maximum(totals[:, 0], 1)
-        points = np.where(totals[:, :1] > 0, totals[:, 1:] / weights[:, None], seeds)
-        centres = {k: _best_start(points, weights, k, seed) for k in sorted({min(k, len(seeds)) for k in ks})}
-        models: dict[int, KMeansModel] = {}
-        for iteration in range(max_iterations):
-            earlier = [models[k].centres if k in models else None for k in centres]
-            for k, found in zip(list(centres), _assign(cloud, list(centres.values()), earlier)):
-                if k in models and _has_converged(models[k], found.moved, tolerance):
-                    models[k] = KMeansModel(**{**vars(models[k]), "converged": True})
-                    del centres[k]
+        sizes, points = _sizes_and_means(cloud.total(_summary_sums, seeds), seeds)
+        feasible = sorted({min(k, len(seeds)) for k in ks})
+        pending = [_Step(_best_start(points, np.maximum(sizes, 1), k, seed)) for k in feasible]
+        finished = []
+        while pending:
+            steps, pending = pending, []
+            for step, (model, moved) in zip(steps, _assign(cloud, features, steps)):
+                if moved == 0 and model.sizes.all():
+                    finished.append(replace(model, converged=True))
+                elif moved is not None and _close_enough(step.previous, moved, tolerance):
+                    finished.append(replace(step.previous, converged=True))
+                elif model.iterations == max_iterations:
+                    log.warning("k-means with %d centres did not converge", len(model.centres))
+                    finished.append(model)
                 else:
-                    models[k] = KMeansModel(tuple(features), centres[k], *found[:-1], iteration + 1, False)
-                    centres[k] = _refilled(found.means, found.sizes, seeds)
-            if not centres:
-                break
-        else:
-            log.warning("k-means stopped after %d iterations without converging for k in %s", iteration + 1, list(centres))
-    return list(models.values())
+                    pending.append(_Step(_refilled(model.means, model.sizes, seeds), model))
+    return sorted(finished, key=lambda model: len(model.centres))
 
 
 def refine_centres(
@@ -128,15 +123,12 @@ def refine_centres(
 
     A centre without rows stays where it is.
     """
-    centres, earlier = np.array(centres, dtype=float), None
     with PointCloud.from_columns(df, features) as cloud:
-        for done in range(max_iterations + 1):
-            (found,) = _assign(cloud, [centres], [earlier])
-            settled = earlier is not None and not found.moved
-            if settled or done == max_iterations:
-                break
-            centres, earlier = found.means, centres
-    return KMeansModel(tuple(features), centres, *found[:-1], min(done + 1, max_iterations), settled)
+        [(model, moved)] = _assign(cloud, features, [_Step(np.array(centres, dtype=float))])
+        while moved != 0 and model.iterations <= max_iterations:
+            [(model, moved)] = _assign(cloud, features, [_Step(model.means, model)])
+    # A pass after the last iteration only measures the final centres.
+    return replace(model, iterations=min(model.iterations, max_iterations), converged=moved == 0)
 
 
 def best_by_silhouette(models: Iterable[KMeansModel]) -> KMeansModel:
@@ -144,37 +136,51 @@ def best_by_silhouette(models: Iterable[KMeansModel]) -> KMeansModel:
     return min(models, key=lambda model: (-model.silhouette, len(model.centres)))
 
 
-def cluster_sums(block: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    """For each label below `k`, its number of points followed by their coordinate sums."""
-    counts = np.bincount(labels, minlength=k)
-    return np.column_stack([counts, *(np.bincount(labels, values, k) for values in block.T)])
-
-
 def _assign(
-    cloud: PointCloud, centre_sets: Sequence[np.ndarray], earlier_sets: Sequence[np.ndarray | None]
-) -> list[_Assignment]:
-    """One pass that assigns every row under each set of centres."""
+    cloud: PointCloud, features: Sequence[str], steps: Sequence[_Step]
+) -> list[tuple[KMeansModel, int | None]]:
+    """One pass for all steps. Gives each one's model, and how many rows left their previous cluster."""
+    centre_sets = [(step.centres, step.previous.centres if step.previous else None) for step in steps]
 
     def sums(block: np.ndarray) -> np.ndarray:
         coordinates = np.ascontiguousarray(block.T)
-        return np.concatenate([_assignment_sums(coordinates, *pair) for pair in zip(centre_sets, earlier_sets)])
+        return np.vstack([_assignment_sums(coordinates, *pair) for pair in centre_sets])
 
-    totals, found = cloud.total(sums), []
-    for centres in centre_sets:
-        (inertia, silhouette, moved), clusters, totals = np.split(totals, [3, 3 + centres.size + len(centres)])
-        sizes, coordinate_sums = np.split(clusters.reshape(len(centres), -1), [1], axis=1)
-        means = np.where(sizes > 0, coordinate_sums / np.maximum(sizes, 1), centres)
-        figures = float(inertia), float(silhouette / cloud.count), int(moved)
-        found.append(_Assignment(sizes.ravel().astype(int), means, *figures))
-    return found
+    boundaries = np.cumsum([len(step.centres) for step in steps])
+    results = []
+    for (centres, previous), totals in zip(steps, np.split(cloud.total(sums), boundaries)):
+        sizes, means = _sizes_and_means(totals[:, :-3], centres)
+        inertia, silhouette, moved = totals[:, -3:].sum(axis=0).tolist()
+        iterations = previous.iterations + 1 if previous else 1
+        model = KMeansModel(tuple(features), centres, sizes, means, inertia, silhouette / cloud.count, iterations)
+        results.append((model, int(moved) if previous else None))
+    return results
 
 
-def _assignment_sums(coordinates: np.ndarray, centres: np.ndarray, earlier: np.ndarray | None) -> np.ndarray:
+def _assignment_sums(coordinates: np.ndarray, centres: np.ndarray, previous: np.ndarray | None) -> np.ndarray:
+    """Per cluster: its size, coordinate sums, squared distances, silhouettes and newly arrived points."""
     labels, nearest, second = _two_nearest(coordinates, centres)
-    moved = 0 if earlier is None else np.count_nonzero(labels != _two_nearest(coordinates, earlier)[0])
+    moved = labels != (labels if previous is None else _two_nearest(coordinates, previous)[0])
     ratios = np.divide(nearest, second, out=np.ones_like(nearest), where=(second > 0) & (second < np.inf))
-    figures = [nearest.sum(), (1 - np.sqrt(ratios)).sum(), moved]
-    return np.concatenate([figures, cluster_sums(coordinates.T, labels, len(centres)).ravel()])
+    return _sums_by_label(labels, len(centres), [*coordinates, nearest, 1 - np.sqrt(ratios), moved])
+
+
+def _summary_sums(block: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Per seed: the number and coordinate sums of the points nearest to it, found by one matrix product."""
+    origin = seeds.mean(axis=0)
+    planes = np.column_stack([seeds - origin, -np.square(seeds - origin).sum(axis=1) / 2])
+    closeness = np.column_stack([block - origin, np.ones(len(block))]) @ planes.T
+    return _sums_by_label(closeness.argmax(axis=1), len(seeds), block.T)
+
+
+def _sums_by_label(labels: np.ndarray, k: int, figures: Iterable[np.ndarray]) -> np.ndarray:
+    return np.column_stack([np.bincount(labels, values, minlength=k) for values in (None, *figures)])
+
+
+def _sizes_and_means(totals: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From counts and coordinate sums. A cluster without rows keeps its centre as its mean."""
+    counts, sums = totals[:, :1], totals[:, 1:]
+    return counts.ravel().astype(int), np.where(counts > 0, sums / np.maximum(counts, 1), centres)
 
 
 def _two_nearest(coordinates: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,20 +200,11 @@ def _two_nearest(coordinates: np.ndarray, centres: np.ndarray) -> tuple[np.ndarr
     return labels, nearest, second
 
 
-def _summary_sums(block: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    origin = seeds.mean(axis=0)
-    shifted = seeds - origin
-    closeness = np.column_stack([block - origin, np.ones(len(block))]) @ np.vstack(
-        [shifted.T, -np.square(shifted).sum(axis=1) / 2]
-    )
-    return cluster_sums(block, closeness.argmax(axis=1), len(seeds))
-
-
-def _has_converged(model: KMeansModel, moved: int, tolerance: float) -> bool:
+def _close_enough(model: KMeansModel, moved: int, tolerance: float) -> bool:
     n_rows = model.sizes.sum()
     shift = np.linalg.norm(model.means - model.centres, axis=1).max()
-    close = not moved or shift <= 5 * tolerance * np.sqrt(model.inertia / n_rows)
-    return bool(model.sizes.all() and moved <= tolerance * n_rows and close)
+    radius = np.sqrt(model.inertia / n_rows)
+    return bool(model.sizes.all() and moved <= tolerance * n_rows and shift <= 5 * tolerance * radius)
 
 
 def _refilled(centres: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:

@@ -62,29 +62,33 @@ class _Search:
     def route_queries(self, table: pa.Table, regions: KdTree, sampled: float) -> pa.Table:
         """Copy each query to every region that can hold a neighbour, or is likely to if `reach` is below 1."""
         points = self.placed(self.raw(table))
-        bound = np.minimum(np.asarray(table["bound"]), regions.enclosing_radius(points, self.k))
-        # Among all rows, neighbours lie closer than in the sample by the root of the sampled share.
-        share = 1.0 if self.reach == 1 else self.reach * sampled ** (1 / len(self.mean))
-        rows, leaves = regions.leaves_within(points, bound * share)
+        # Among all rows, neighbours usually lie closer than in the sample by the root of the sampled share.
+        shrink = 1.0 if self.reach == 1 else sampled ** (1 / len(self.mean))
+        bound = np.minimum(np.asarray(table["bound"]), shrink * regions.enclosing_radius(points, self.k))
+        rows, leaves = regions.leaves_within(points, bound * self.reach)
         home = np.asarray(table["home"])[rows] & (leaves == regions.locate(points)[rows])
         return _replaced(_subdivided(table.take(rows), leaves), bound=bound[rows], home=home)
 
     def answer(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Each query's `k` best candidates of one region. In its home region a query always finds some."""
+        copy_of = queries["point"].combine_chunks().dictionary_encode().indices
+        distinct = queries.take(np.unique(copy_of, return_index=True)[1])
+        neighbours = self._best(distinct, candidates).take(copy_of)
+        answered = np.asarray(neighbours.value_lengths()) > 0
+        return queries.select(["id", "row"]).append_column("neighbours", neighbours).filter(answered)
+
+    def _best(self, queries: pa.Table, candidates: pa.Table) -> pa.ListArray:
         wanted, offered, ids = self.raw(queries), self.raw(candidates), np.asarray(candidates["id"])
-        tree, points = KdTree(self.placed(offered), max(_LEAF_POINTS, 4 * self.k), self.k), self.placed(wanted)
+        tree = KdTree(self.placed(offered), max(_LEAF_POINTS, 4 * self.k), self.k)
         bound = np.where(np.asarray(queries["home"]), np.inf, np.asarray(queries["bound"]))
-        i, j = tree.shortlist(points, self.k, bound, self.reach)
+        i, j = tree.shortlist(self.placed(wanted), self.k, bound, self.reach)
         # Scaling the raw differences makes rows with equal absolute differences tie exactly.
         distance = np.sqrt(np.square((wanted[i] - offered[j]) / self.scale).sum(axis=1))
         order = np.lexsort((ids[j], distance, i))
         best = order[np.arange(len(order)) - np.searchsorted(i[order], i[order]) < self.k]
-        i, j, distance = i[best], j[best], distance[best]
-        starts = np.flatnonzero(np.diff(i, prepend=-1))
-        fields = {"distance": distance, "id": ids[j], "value": np.asarray(candidates["value"])[j]}
-        offsets = np.append(starts, len(i)).astype(np.int32)
-        neighbours = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
-        return queries.select(["id", "row"]).take(i[starts]).append_column("neighbours", neighbours)
+        found = candidates.select(["id", "value"]).take(j[best]).add_column(0, "distance", [distance[best]])
+        offsets = np.searchsorted(i[best], np.arange(len(queries) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, found.to_struct_array().combine_chunks())
 
 
 def nearest_neighbours(

@@ -10,7 +10,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import chain
-from typing import Any, Self
+from typing import Any, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from eigenmill.errors import FitError
 from eigenmill.functions import blocks
 from eigenmill.functions.columns import quote, require_numeric
 
+T = TypeVar("T")
+
 # Values of about this many numbers make Arrow batches that are large but still stream.
 _NUMBERS_PER_VALUE = 256
 # Functions see blocks of at most this many points, so their temporaries stay in the processor's cache.
@@ -71,7 +73,7 @@ class PointCloud:
     def __exit__(self, *error: object) -> None:
         self._packed.unpersist()
 
-    def aggregate[T](self, per_task: Callable[[Iterator[np.ndarray]], T], merge: Callable[[T, T], T]) -> T:
+    def aggregate(self, per_task: Callable[[Iterator[np.ndarray]], T], merge: Callable[[T, T], T]) -> T:
         """One pass: `per_task` consumes a task's blocks, and the results are merged up a tree."""
         width = self.width
 

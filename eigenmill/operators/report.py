@@ -58,10 +58,10 @@ class RegressionReport:
         folder.write_document("preparation", asdict(self.preparation))
         self.fit.model.save(folder)
         folder.write_tables(
-            variables=self.variable_table(spark).coalesce(1),
-            summary=self.summary_table(spark).coalesce(1),
-            terms=self.fit.term_table(spark).coalesce(1),
-            assumptions=assumption_table(spark, self.assumptions).coalesce(1),
+            variables=self.variable_table(spark),
+            summary=self.summary_table(spark),
+            terms=self.fit.term_table(spark),
+            assumptions=assumption_table(spark, self.assumptions),
         )
 
     def _with_checks(self, table: DataFrame) -> DataFrame:

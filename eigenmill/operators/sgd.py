@@ -7,6 +7,7 @@ start the next epoch. That is thousands of steps per Spark job, with traffic lin
 import logging
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 
 # A task with few rows sweeps them repeatedly to take this many steps in an epoch.
 _MIN_TASK_STEPS = 1000
+# A change in error below this share of the target's variance is rounding noise.
+_PERFECT_FIT = 1e-20
 
 
 def sgd_regression(
@@ -40,8 +43,8 @@ def sgd_regression(
     """Minimize the mean squared residual over standardized features; the fit's `objective` is that mean.
 
     Rows are dealt to tasks by a hash of `key`, so that each sees a fair share however the table is sorted.
-    The fit has converged when an epoch changes the error by less than the relative `tolerance`; an epoch
-    that raises it is undone and the rate lowered.
+    The fit has converged when an epoch changes the error by less than the relative `tolerance`. An epoch that
+    raises the error lowers the rate, and the best weights seen are returned.
     """
     columns = [*features, target]
     require_columns(df, [key, *columns])
@@ -51,48 +54,49 @@ def sgd_regression(
         mean, std = cloud.mean_and_std()
         scaler = Scaler(tuple(features), cloud.count, mean[:-1], std[:-1])
         sweeps = math.ceil(_MIN_TASK_STEPS / math.ceil(cloud.count / cloud.tasks / batch_size))
-        proposal = best = np.append(np.zeros(len(features)), mean[-1])
-        best_error, steps, converged = math.inf, 0, False
-        for epoch in range(max_epochs):
-            descend = partial(_epoch, scaler, proposal, rate / len(columns), batch_size, sweeps, (seed, epoch))
-            squared_error, taken, *weighted = cloud.aggregate(descend, np.add)
-            error = squared_error / cloud.count
-            converged = bool(abs(best_error - error) <= tolerance * error + 1e-20 * std[-1] ** 2)
-            if error <= best_error:
-                best, best_error, proposal = proposal, error, np.array(weighted) / (cloud.count * sweeps)
-            else:
-                proposal, best_error, rate = best, math.inf, rate / 4
-            if converged:
-                break
-            steps += int(taken)
-        if math.isinf(best_error):
-            best_error = cloud.aggregate(partial(_epoch, scaler, best, 0, 1, 0, (seed,)), np.add)[0] / cloud.count
+        descent = _Descent(scaler, rate / len(columns), batch_size, sweeps)
+        weights = np.append(np.zeros(len(features)), mean[-1])
+        history, last_error, steps, converged = [], math.inf, 0, False
+        while not converged and len(history) < max_epochs:
+            totals = cloud.aggregate(partial(descent.epoch, weights, [seed, len(history)]), np.add)
+            error = float(totals[0] / cloud.count)
+            history.append((error, weights))
+            converged = bool(abs(last_error - error) <= tolerance * error + _PERFECT_FIT * std[-1] ** 2)
+            if error > last_error:
+                descent = replace(descent, rate=descent.rate / 4)
+            weights, last_error = totals[2:] / (cloud.count * sweeps), error
+            steps += int(totals[1])
     if not converged:
         log.warning("gradient descent stopped after %d epochs without converging", max_epochs)
-    return ScaledFit(scaler, target, float(best[-1]), best[:-1], float(best_error), steps, converged)
+    error, best = min(history, key=lambda entry: entry[0])
+    return ScaledFit(scaler, target, float(best[-1]), best[:-1], error, steps, converged)
 
 
-def _epoch(
-    scaler: Scaler,
-    start: np.ndarray,
-    rate: float,
-    batch_size: int,
-    sweeps: int,
-    seed: tuple[int, ...],
-    pieces: Iterator[np.ndarray],
-) -> np.ndarray:
-    """One task's squared error at `start`, its step count, and its row-weighted sum of visited weights."""
-    random = np.random.default_rng(seed)
-    weights, visited, squared_error, steps = start.copy(), np.zeros_like(start), 0.0, 0
-    for block in pieces:
-        design = np.column_stack([(block[:, :-1] - scaler.mean) / scaler.scale, np.ones(len(block))])
-        squared_error += np.square(block[:, -1] - design @ start).sum()
-        for _ in range(sweeps):
-            for rows in np.array_split(random.permutation(len(block)), math.ceil(len(block) / batch_size)):
-                x = design[rows]
+@dataclass(frozen=True)
+class _Descent:
+    """How a task descends. Weights end with the intercept."""
+
+    scaler: Scaler
+    rate: float
+    batch_size: int
+    sweeps: int
+
+    def epoch(self, start: np.ndarray, seed: Sequence[int], pieces: Iterator[np.ndarray]) -> np.ndarray:
+        """The task's squared error at `start`, its step count, then its row-weighted sum of visited weights."""
+        random = np.random.default_rng(seed)
+        weights, visited = start.copy(), np.zeros_like(start)
+        squared_error, steps = 0.0, 0
+        for block in pieces:
+            design = np.column_stack([(block[:, :-1] - self.scaler.mean) / self.scaler.scale, np.ones(len(block))])
+            squared_error += np.square(block[:, -1] - design @ start).sum()
+            for rows in self._batches(len(block), random):
+                x, y = design[rows], block[rows, -1]
                 # The second limit keeps a batch with an outlier from overshooting.
-                step = min(rate / len(rows), 1 / np.vdot(x, x))
-                weights += step * ((block[rows, -1] - x @ weights) @ x)
+                weights += min(self.rate / len(rows), 1 / np.vdot(x, x)) * ((y - x @ weights) @ x)
                 visited += len(rows) * weights
                 steps += 1
-    return np.array([squared_error, steps, *visited])
+        return np.array([squared_error, steps, *visited])
+
+    def _batches(self, n_rows: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+        for _ in range(self.sweeps):
+            yield from np.array_split(random.permutation(n_rows), math.ceil(n_rows / self.batch_size))

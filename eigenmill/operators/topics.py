@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def discover_topics(
     iterations: int = 8,
     seed: int = SEED,
 ) -> TopicModel:
-    """Learn `k` topics; every iteration reads all texts. `key` must be unique.
+    """Learn `k` topics; every iteration draws on all texts. `key` must be unique.
 
     The model is broadcast, so the vocabulary is bounded. Tokens in a single text, or in more than
     `max_text_share` of them, tell no topics apart and are left out unless too few others remain.
@@ -62,10 +62,8 @@ def discover_topics(
     # A fixed order makes the seeded fit repeatable, whatever the files' layout.
     ordered = df.repartition(shuffle_partitions(df.sparkSession), column(key)).sortWithinPartitions(column(key))
     with cached(_with_tokens(ordered, text).select("_tokens")) as texts:
-        if texts.isEmpty():
-            raise FitError("no text has a token")
-        counter = CountVectorizer(inputCol="_tokens", outputCol="_counts", vocabSize=vocabulary_size)
-        vectorizer = _informative_vocabulary(counter, texts, max_text_share, n_terms)
+        vocabulary = _informative_terms(texts, vocabulary_size, max_text_share, n_terms)
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_counts")
         learner = LDA(
             featuresCol="_counts",
             topicDistributionCol="_mix",
@@ -76,7 +74,6 @@ def discover_topics(
             seed=seed,
         )
         fitted = learner.fit(vectorizer.transform(texts))
-    vocabulary = vectorizer.vocabulary
     described = sorted(fitted.describeTopics(n_terms).collect())
     return TopicModel(vectorizer, fitted, [[vocabulary[i] for i in topic.termIndices] for topic in described])
 
@@ -85,13 +82,14 @@ def _with_tokens(df: DataFrame, text: str) -> DataFrame:
     return df.where(column(text).rlike(TOKEN_PATTERN)).withColumn("_tokens", tokens(column(text)))
 
 
-def _informative_vocabulary(
-    counter: CountVectorizer, texts: DataFrame, max_text_share: float, n_terms: int
-) -> CountVectorizerModel:
+def _informative_terms(texts: DataFrame, max_terms: int, max_text_share: float, min_terms: int) -> list[str]:
+    """The most widespread tokens that can tell topics apart, in a repeatable order."""
+    if not (n_texts := texts.count()):
+        raise FitError("no text has a token")
     spread = texts.select(F.explode(F.array_distinct("_tokens")).alias("term")).groupBy("term").count()
-    commonest = F.desc("count"), "term"
-    informative = spread.where(F.col("count").between(2, max_text_share * texts.count()))
-    chosen = informative.orderBy(*commonest).take(counter.getVocabSize())
-    if len(chosen) < n_terms:
-        chosen = spread.orderBy(*commonest).take(counter.getVocabSize())
-    return CountVectorizerModel.from_vocabulary([row.term for row in chosen], "_tokens", "_counts")
+
+    def commonest(terms: DataFrame) -> list[str]:
+        return [row.term for row in terms.orderBy(F.desc("count"), "term").take(max_terms)]
+
+    informative = commonest(spread.where(F.col("count").between(2, max_text_share * n_texts)))
+    return informative if len(informative) >= min_terms else commonest(spread)

@@ -11,7 +11,7 @@ from eigenmill.operators.encoding import target_encode
 from eigenmill.operators.features import SPLIT, derive_features, held_out_rows, train_test_split, training_rows
 from eigenmill.operators.imputation import fit_imputer
 from eigenmill.operators.linear import PREDICTED, best_linear_model
-from eigenmill.operators.moments import summarize
+from eigenmill.operators.moments import rough_centre, summarize
 from eigenmill.operators.penalized import lasso, ridge
 from eigenmill.operators.svr import kernel_svr
 from eigenmill.plans.cars.features import ENCODING_FOLDS
@@ -29,6 +29,7 @@ from eigenmill.plans.cars.inputs import (
 from eigenmill.plans.cars.regression import LASSO_ALPHA
 from eigenmill.session import concurrently
 from eigenmill.sources.storage import Folder, checkpoint
+from eigenmill.sources.tables import local_table
 
 __all__ = [
     "bagging_regression",
@@ -36,6 +37,7 @@ __all__ = [
     "categorical_boosting",
     "compare_regressors",
     "estimate_car_prices",
+    "forest_feature_importance",
     "knn_regression",
     "random_forest_regression",
     "svr_kernel",
@@ -57,7 +59,7 @@ def tree_regression(spark: SparkSession, data_dir: str, output_dir: str | None =
     cars = priced_with_split(spark, data_dir)
     tree = trees.tree_regression(_training_set(cars))
     with Folder.for_output(spark, output_dir).new_run() as run:
-        run.write_table("rules", tree.rule_table(spark).coalesce(1))
+        run.write_table("rules", tree.rule_table(spark))
     return _predictions(tree.with_leaves(cars), "leaf_id", PREDICTED)
 
 
@@ -67,6 +69,13 @@ def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(trees.random_forest_regression(_training_set(cars)).transform(cars), PREDICTED)
 
 
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the predictors by their share of the error that the random forest's splits remove."""
+    shares = trees.random_forest_regression(_training_set(priced_with_split(spark, data_dir))).importances()
+    rows = ((name, shares[name], rank) for rank, name in enumerate(sorted(shares, key=shares.get, reverse=True), 1))
+    return local_table(spark, rows, "feature string, importance double, importance_rank int")
+
+
 def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict prices with 20 boosted trees, and show the estimate after the first one and the first ten."""
     cars = priced_with_split(spark, data_dir)
@@ -94,7 +103,8 @@ def estimate_car_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     curved = derive_features(cars, bends)
     filled = fit_imputer(training_rows(curved), [*PREDICTORS, *bends]).transform(curved)
     terms = [*PREDICTORS, *bends, *ENCODED]
-    moments = summarize(training_rows(filled).where(F.col(PRICE) > 0), [*terms, LOG_PRICE])
+    examples, columns = training_rows(filled).where(F.col(PRICE) > 0), [*terms, LOG_PRICE]
+    moments = summarize(examples, columns, rough_centre(examples, columns))
     estimate = F.expm1(ridge(moments, terms, LOG_PRICE, alpha=1).model.prediction())
     # A listing with absurd numbers still gets an amount that the price column could hold.
     return filled.select(KEY, SPLIT, PRICE, F.least(F.greatest(estimate, F.lit(1)), F.lit(MAX_PRICE)).alias("estimate"))

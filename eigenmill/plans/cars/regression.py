@@ -40,10 +40,12 @@ __all__ = [
     "regression_from_saved_table",
     "regression_report",
     "regression_through_origin",
+    "residual_trend",
     "ridge_regression",
     "sgd_regression",
     "svr_linear",
     "tune_ridge",
+    "variance_inflation",
 ]
 
 RIDGE_ALPHAS = (1, 100, 10_000)
@@ -143,6 +145,17 @@ def assumption_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         return diagnostics.assumption_table(spark, diagnostics.assumption_checks(_fit(cars), cars))
 
 
+def residual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the regression errs: its residuals in 20 bins of the fitted value, with a curved trend."""
+    with cached(priced(spark, data_dir).select(*MODEL_COLUMNS)) as cars:
+        return diagnostics.residual_trend(_fit(cars), cars)
+
+
+def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the predictors for collinearity, which makes their separate weights unreliable."""
+    return diagnostics.variance_inflation(priced(spark, data_dir), PREDICTORS)
+
+
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the weights of the standardized predictors with an L2 penalty, at three strengths."""
     moments = summarize(priced(spark, data_dir), MODEL_COLUMNS)

@@ -1,7 +1,9 @@
 """Filtering spam out of short messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eigenmill.functions.text import tokens
 from eigenmill.operators.features import SPLIT, select_features, train_test_split, training_rows
 from eigenmill.operators.naive_bayes import fit_text_filter
 from eigenmill.sources.tables import load_table
@@ -22,10 +24,11 @@ def inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def spam_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a naive Bayes filter from the labelled training messages, and classify every message.
 
-    A body teaches once, however many messages a campaign sends it in, and so does a word within a body.
+    A wording teaches once, however many messages a campaign sends it in, and so does a word within a body.
     """
     messages = train_test_split(inbox(spark, data_dir), KEY)
-    examples = training_rows(messages).select(TEXT, LABEL).distinct()
+    wording = F.array_join(tokens(F.col(TEXT)), " ").alias(TEXT)
+    examples = training_rows(messages).select(wording, LABEL).distinct()
     model = fit_text_filter(examples, TEXT, LABEL, count_repeats=False)
     scored = model.transform(messages.dropDuplicates([KEY]), TEXT)
     return scored.selectExpr(KEY, SPLIT, LABEL, "probability", "probability > 0.5 AS predicted")

@@ -29,5 +29,5 @@ def segment_shoppers_by_taste(spark: SparkSession, data_dir: str, output_dir: st
     categorized = Lookup(catalogue, ["product_id"]).attach(purchases, "inner")
     found = segment_customers(categorized, "shopper_id", "category", "quantity", categories, SEGMENTS)
     with Folder.for_output(spark, output_dir).new_run() as run:
-        run.write_table("segments", found.segments.coalesce(1))
+        run.write_table("segments", found.segments)
     return found.customers

@@ -95,7 +95,7 @@ def hierarchical_split(spark: SparkSession, data_dir: str, output_dir: str | Non
     wines = standardize(complete(spark, data_dir), FEATURES)
     tree = split_tree(wines, FEATURES, leaves=8)
     with Folder.for_output(spark, output_dir).new_run() as run:
-        run.write_table("tree", tree.node_table(spark).coalesce(1))
+        run.write_table("tree", tree.node_table(spark))
     return tree.transform(wines).select(KEY, "leaf_path")
 
 
@@ -129,7 +129,7 @@ def wine_cluster_study(spark: SparkSession, data_dir: str, output_dir: str | Non
     size_rank = F.lit(np.argsort(np.argsort(-best.sizes, kind="stable")).tolist())
     clusters = best.transform(scaled).select(KEY, F.get(size_rank, CLUSTER).alias(CLUSTER), *FEATURES)
     with Folder.for_output(spark, output_dir).new_run() as run:
-        stored, _ = run.write_tables(clusters=clusters, candidates=_candidate_table(spark, models).coalesce(1))
+        stored, _ = run.write_tables(clusters=clusters, candidates=_candidate_table(spark, models))
     return profiles.cluster_profile(stored, CLUSTER, FEATURES, scaler).drop("gap_rank")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eigenmill.operators import joins
 from eigenmill.operators.array_pca import approximate_axes, compress_arrays, fit_array_pca
 from eigenmill.plans.wine.inputs import KEY, TARGET, samples
-from eigenmill.sources.storage import Folder
+from eigenmill.sources.storage import Folder, checkpoint
 from eigenmill.sources.tables import load_table, local_table
 
 __all__ = ["attach_target", "pca_wide_approx", "pca_wide_compression"]
@@ -35,5 +35,5 @@ def attach_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scan's first two scores with the quality of its sample, which another table holds."""
     scans = load_table(spark, data_dir, TABLE)
     scores = compress_arrays(fit_array_pca(scans, SPECTRUM, BANDS, 2), scans, SPECTRUM, ["scan_id", KEY])
-    named = scores.selectExpr("scan_id", KEY, "scores[0] AS pc1", "scores[1] AS pc2")
+    named = checkpoint(scores.selectExpr("scan_id", KEY, "scores[0] AS pc1", "scores[1] AS pc2"))
     return joins.attach_target(named, samples(spark, data_dir), KEY, TARGET)

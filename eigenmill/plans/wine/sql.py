@@ -62,6 +62,9 @@ KEPT_SCORES = WINE_COMPONENTS + "SELECT sample_id, scores, target FROM scored"
 SIX_SCORES = f"""{WINE_COMPONENTS}
 SELECT sample_id, {", ".join(f"pc[{k}] AS pc{k}" for k in range(1, 7))}, target FROM scored"""
 
+ALL_SCORES = f"""{WINE_COMPONENTS}
+SELECT sample_id, {", ".join(f"pc[{k}] AS pc{k}" for k in range(1, 12))}, target FROM scored"""
+
 RECONSTRUCTION = f"""{WINE_COMPONENTS}
 SELECT id AS sample_id, list(projected * scale + mean ORDER BY i) AS rebuilt,
     sum((z - projected) ^ 2) AS squared_error
@@ -162,7 +165,7 @@ FIRST_WINES = "SELECT * FROM wine_samples ORDER BY sample_id LIMIT 5"
 
 MOLECULAR_SO2 = """
 SELECT sample_id,
-    CASE WHEN isfinite(free_sulfur_dioxide) AND ph BETWEEN 0 AND 14
+    CASE WHEN isfinite(free_sulfur_dioxide) AND isfinite(ph) AND ph BETWEEN 0 AND 14
         THEN free_sulfur_dioxide / (1 + pow(10, ph - 1.81)) END AS molecular_so2
 FROM wine_samples"""
 

@@ -80,9 +80,9 @@ class Folder:
         return type(self)(self.spark, f"{self.path}/{name}")
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new table and return it as read back."""
+        """Write a new table and return it as read back. A model-sized local table becomes a single file."""
         path = self.child(name).path
-        df.write.parquet(path)
+        (df.coalesce(1) if df.isLocal() else df).write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:

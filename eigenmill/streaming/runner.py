@@ -1,6 +1,7 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,8 +11,15 @@ from eigenmill.sources.storage import Folder
 
 BATCH_BYTES = "spark.eigenmill.streamBatchBytes"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows count however late they are, so state is never dropped. RocksDB keeps it off the executors' heap and
+# uploads only each batch's changes. A session's own settings take precedence.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,21 +47,24 @@ def for_each_batch(
 
 
 def _catch_up(writer: DataStreamWriter, folder: Folder) -> None:
-    """Resume from the folder's progress record and stop when no input is left.
-
-    Rows count however late they are, so state is never dropped. Unless the session has chosen a state store, it
-    is kept in RocksDB, where it is not limited by the executors' memory.
-    """
-    conf = folder.spark.conf
-    unset = conf.get(_STATE_STORE, None) is None
-    if unset:
-        conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        query = writer.option("checkpointLocation", folder.child("progress").path).trigger(availableNow=True).start()
-    finally:
-        if unset:
-            conf.unset(_STATE_STORE)
+    """Resume from the folder's progress record and stop when no input is left."""
+    writer = writer.option("checkpointLocation", folder.child("progress").path).trigger(availableNow=True)
+    with _state_defaults(folder.spark):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so the session can be left as it was."""
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_DEFAULTS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -17,13 +17,8 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    options = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-    }
-    session = build_session("local[*]", options)
+def spark():
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -38,6 +38,14 @@ def test_the_spam_filter_is_accurate_and_depends_only_on_words(spark, folder):
     assert (result.predicted == inbox.is_spam)[~inbox.train & inbox.is_spam.notna()].mean() >= 0.9
 
 
+def test_case_and_spacing_of_training_messages_change_no_probability(spark, tables, tmp_path):
+    inbox = read(tables, "inbox_messages")
+    inbox["body"] = [body and body.upper().replace(" ", " " * (i % 5 + 1)) for i, body in enumerate(inbox.body)]
+    inbox[["message_id", "body", "is_spam"]].to_parquet(tmp_path / "inbox_messages.parquet")
+    before, after = (fetch(messages.spam_filter(spark, source)) for source in (tables, str(tmp_path)))
+    assert after.equals(before)
+
+
 def test_posts_of_one_topic_share_more_words(spark, folder):
     posts = {post.post_id: set(words(post.body)) for post in read(folder, "blog_posts").itertuples() if words(post.body)}
     result = fetch(blogs.discover_blog_topics(spark, folder))

@@ -52,6 +52,12 @@ def test_a_forest_beats_least_squares(spark, sample_data, cars, gain):
     assert result.predicted.between(cars.y[cars.train].min(), cars.y[cars.train].max()).all()
 
 
+def test_the_forest_ranks_age_above_the_number_of_photos(spark, tables):
+    result = fetch(learners.forest_feature_importance(spark, tables), "importance_rank").set_index("feature")
+    assert result.importance.is_monotonic_decreasing and result.importance.sum() == pytest.approx(1)
+    assert result.importance.age_months > 2 * result.importance.photos
+
+
 def test_boosting_improves_stage_by_stage(spark, sample_data, cars, gain):
     result = fetch(learners.boosted_regression(spark, sample_data))
     assert gain(result) >= 0.01

@@ -93,6 +93,20 @@ def test_assumption_statistics(spark, tables, cars):
         assert_close(result[name], [*test, chi2_tail(*test), chi2_tail(*test) >= 0.05])
 
 
+def test_residuals_are_binned_by_fitted_value_under_one_parabola(spark, tables, cars):
+    e = pd.Series(ols(cars[PREDICTORS], cars.y).residuals)
+    fitted = cars.y - e
+    groups = e.groupby(np.minimum(20 * (fitted - fitted.min()) // np.ptp(fitted), 19))
+    result = fetch(regression.residual_trend(spark, tables))
+    assert_close(result[["n_rows", "mean_residual", "residual_std"]].T, [groups.size(), groups.mean(), groups.std(0)])
+    assert_close(result.trend, np.polyval(np.polyfit(fitted, e, 2), result.mean_fitted))
+
+
+def test_variance_inflation_is_the_diagonal_of_the_inverse_correlations(spark, tables, cars):
+    result = fetch(regression.variance_inflation(spark, tables)).set_index("feature").loc[PREDICTORS]
+    assert_close(result.inflation, np.diag(np.linalg.inv(cars[PREDICTORS].corr())))
+
+
 def test_each_variable_is_screened_alone(spark, tables, cars):
     result = fetch(exploration.screen_features(spark, tables))
     assert len(result) == 11

@@ -82,6 +82,17 @@ def test_long_chains_copies_and_distances_of_exactly_the_radius(spark, any_limit
     assert kinds.equals(result.point_kind) and kinds.nunique() == 3
 
 
+def test_no_task_receives_a_crowd_of_copies_whole(spark, monkeypatch):
+    def bounded(probes, points, radius):
+        if max(len(probes), len(points)) > 200:
+            raise ValueError("a piece is far larger than a block")
+        return pairs_within(probes, points, radius)
+
+    monkeypatch.setattr("eigenmill.operators.dbscan.pairs_within", bounded)
+    with configured(spark, {settings.BLOCK_ROWS: "100"}):
+        assert_dbscan_is_exact(spark, np.ones((1500, 2)), 1.0, 5)
+
+
 @pytest.mark.parametrize(("gap", "clusters"), [(0.999, 1), (1.001, 2)])
 def test_two_crowded_cells_linked_only_by_their_last_points(spark, gap, clusters):
     crowd = np.random.default_rng(0).uniform(0, 0.05, (200, 2))

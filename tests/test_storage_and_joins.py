@@ -27,8 +27,9 @@ def test_a_failed_run_leaves_the_previous_one_current(spark, tmp_path):
 
 
 def test_output_defaults_to_the_shared_folder_which_a_cluster_must_name(spark):
-    assert Folder.for_output(spark, None).path.startswith(spark.conf.get(CHECKPOINT_DIR))
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert Folder.for_output(spark, None).path.startswith(shared_dir(spark))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    assert shared_dir(SimpleNamespace(conf={CHECKPOINT_DIR: "/shared"}, sparkContext=context)) == "/shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_dir(SimpleNamespace(conf={}, sparkContext=context))
 
