@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -38,12 +39,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output-dir", help="where the job keeps its own tables, models and progress")
     parser.add_argument("--result-dir", help="store the whole result in a new run under this folder")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    parser.add_argument("--options", type=json.loads, default={}, help="the job's other parameters, as a JSON object")
     arguments = parser.parse_args(argv)
 
     job = available[arguments.job]
-    options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
-    if not options.keys() <= inspect.signature(job).parameters.keys():
-        parser.error(f"{arguments.job} keeps nothing of its own; use --result-dir to store its result")
+    options = arguments.options | ({"output_dir": arguments.output_dir} if arguments.output_dir else {})
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("eigenmill").setLevel(logging.INFO)

@@ -1,4 +1,4 @@
-"""A two-class multinomial naive Bayes text filter with add-one smoothing.
+"""A two-class multinomial naive Bayes text filter.
 
 The vocabulary grows with the data, so the model is a table of token weights and scoring is a join. Every text
 is given one extra, empty token: counting it counts the texts, its weight is the prior, and it keeps a text
@@ -45,11 +45,16 @@ class TextFilter:
         return scored.withColumn("probability", F.expr("1 / (1 + exp(-log_odds))"))
 
 
-def fit_text_filter(df: DataFrame, text: str, label: str, count_repeats: bool = True) -> TextFilter:
+def fit_text_filter(
+    df: DataFrame, text: str, label: str, *, count_repeats: bool = True, shrinkage: float | None = None
+) -> TextFilter:
     """Learn from the rows whose boolean label is not null.
 
     Without `count_repeats` a token counts once per text (Metsis, Androutsopoulos and Paliouras 2006), which
     keeps one very long text from outweighing the rest of its class.
+
+    By default each token gets one extra occurrence in each class, which makes rare tokens lean to the smaller
+    class. With `shrinkage`, that many extra occurrences are shared by class size, so rare tokens say little.
     """
     require_columns(df, [text, label])
     counts = checkpoint(
@@ -58,20 +63,24 @@ def fit_text_filter(df: DataFrame, text: str, label: str, count_repeats: bool =
         .groupBy("_token")
         .agg(F.expr("count_if(label) AS positive"), F.expr("count_if(NOT label) AS negative"))
     )
-    vocabulary, positive_words, negative_words, positive_texts, negative_texts = counts.selectExpr(
-        "count_if(_token != '')",
-        *(f"coalesce(sum({side}) FILTER (WHERE _token != ''), 0)" for side in ("positive", "negative")),
-        *(f"coalesce(sum({side}) FILTER (WHERE _token = ''), 0)" for side in ("positive", "negative")),
-    ).first()
-    likelihood_ratio = (
-        f"(positive + 1) * {number(negative_words + vocabulary)} / "
-        f"((negative + 1) * {number(positive_words + vocabulary)})"
+    totals = counts.groupBy(F.col("_token") != "").agg(F.count("*"), F.sum("positive"), F.sum("negative"))
+    by_kind = {is_word: figures for is_word, *figures in totals.collect()}
+    vocabulary, *words = by_kind.get(True, (0, 0, 0))
+    _, positive_texts, negative_texts = by_kind.get(False, (0, 0, 0))
+
+    extra = [1 if shrinkage is None else shrinkage * (n + 1) / (sum(words) + 2) for n in words]
+    positive, negative = (
+        f"ln(({side} + {number(added)}) / {number(n + added * vocabulary)})"
+        for side, n, added in zip(("positive", "negative"), words, extra)
     )
-    words = counts.where("_token != ''").selectExpr("_token", f"ln({likelihood_ratio}) AS _weight")
     prior = [("", math.log((positive_texts + 1) / (negative_texts + 1)))]
-    weights = words.union(local_table(df.sparkSession, prior, "_token string, _weight double"))
-    step = number(_WEIGHT_STEP)
-    return TextFilter(weights.selectExpr("_token", f"rint(_weight / {step}) * {step} AS _weight"), count_repeats)
+    weights = (
+        counts.where("_token != ''")
+        .selectExpr("_token", f"{positive} - {negative} AS _weight")
+        .union(local_table(df.sparkSession, prior, "_token string, _weight double"))
+        .withColumn("_weight", F.rint(F.col("_weight") / _WEIGHT_STEP) * _WEIGHT_STEP)
+    )
+    return TextFilter(weights, count_repeats)
 
 
 def _occurrences(text: str, count_repeats: bool) -> Column:

@@ -153,7 +153,7 @@ def knn_regression(
 def _into_regions(
     search: _Search, queries: DataFrame, candidates: DataFrame, names: Sequence[str], n_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides their regions. The first cuts are broadcast, so their sample is at most one block.
+    """Give both sides their regions. The first cuts go to every task, so their sample is at most one block.
 
     Where that leaves regions too large, each is cut again by its own sample, which is shuffled to it.
     """
@@ -168,14 +168,14 @@ def _into_regions(
     shares = [min(0.75 * per_region * fan_out ** (level + 1) / n_rows, 1.0) for level in range(levels)]
 
     guides = candidates.where(uniform("id") < shares[0]).select(*names).limit(block_rows).toArrow()
-    regions = spark.sparkContext.broadcast(search.regions(blocks.from_columns(guides, names), per_region))
+    regions = search.regions(blocks.from_columns(guides, names), per_region)
 
     def first_cut(df: DataFrame, route: Callable) -> DataFrame:
         def pack_and_route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 points = blocks.pack(blocks.from_columns(batch, names))
                 table = pa.table(batch).drop_columns(names).append_column("point", points)
-                yield from route(table, regions.value, shares[0]).to_batches()
+                yield from route(table, regions, shares[0]).to_batches()
 
         return checkpoint(df.mapInArrow(pack_and_route, f"{df.drop(*names).schema.toDDL()}, point binary"))
 

@@ -6,10 +6,8 @@ merges one small result per task. The cache keeps its lineage, so a lost executo
 """
 
 import math
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import chain
 from typing import Any, Self, TypeVar
 
 import numpy as np
@@ -19,6 +17,7 @@ from pyspark.sql import DataFrame
 from eigenmill.errors import FitError
 from eigenmill.functions import blocks
 from eigenmill.functions.columns import quote, require_numeric
+from eigenmill.operators.passes import tree_aggregate
 
 T = TypeVar("T")
 
@@ -27,8 +26,6 @@ _NUMBERS_PER_VALUE = 256
 # Functions see blocks of at most this many points, so their temporaries stay in the processor's cache.
 _BLOCK_POINTS = 4096
 _MIN_TASK_NUMBERS = 100_000
-# No task, and no collect, merges more partial results than this.
-_FAN_IN = 256
 
 
 class PointCloud:
@@ -45,6 +42,7 @@ class PointCloud:
         self.count = 0
         self.tasks = 0
         self._packed = df.mapInArrow(pack, "points binary, finite boolean")
+        self._points = self._packed.select("points")
 
     @classmethod
     def from_columns(cls, df: DataFrame, columns: Sequence[str]) -> Self:
@@ -67,7 +65,6 @@ class PointCloud:
             raise
         self.count = size // (8 * self.width)
         self.tasks = min(partitions, math.ceil(self.count * self.width / _MIN_TASK_NUMBERS))
-        self._points = self._packed.select("points").coalesce(self.tasks)
         return self
 
     def __exit__(self, *error: object) -> None:
@@ -77,25 +74,12 @@ class PointCloud:
         """One pass: `per_task` consumes a task's blocks, and the results are merged up a tree."""
         width = self.width
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces = (
-                points[start : start + _BLOCK_POINTS]
-                for points in (blocks.unpack(batch["points"], width) for batch in batches)
-                for start in range(0, len(points), _BLOCK_POINTS)
-            )
-            if (first := next(pieces, None)) is not None:
-                yield _encode(per_task(chain([first], pieces)))
-
-        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            results = [pickle.loads(value) for batch in batches for value in batch["result"].to_pylist()]
-            if results:
-                yield _encode(reduce(merge, results))
-
-        partials, pending = self._points.mapInArrow(scan, "result binary"), self.tasks
-        while pending > _FAN_IN:
-            pending = math.ceil(pending / _FAN_IN)
-            partials = partials.repartition(pending).mapInArrow(combine, "result binary")
-        return reduce(merge, (pickle.loads(row.result) for row in partials.collect()))
+        def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for batch in batches:
+                points = blocks.unpack(batch["points"], width)
+                yield from np.split(points, range(_BLOCK_POINTS, len(points), _BLOCK_POINTS))
+
+        return tree_aggregate(self._points, self.tasks, lambda batches: per_task(pieces(batches)), merge)
 
     def total(self, per_block: Callable[..., np.ndarray], *arguments: Any) -> np.ndarray:
         """One pass: the sum of `per_block(block, *arguments)` over all blocks."""
@@ -125,10 +109,6 @@ class PointCloud:
         return self.aggregate(lambda pieces: reduce(smallest, pieces, nothing), smallest)
 
 
-def _encode(result: object) -> pa.RecordBatch:
-    return pa.record_batch({"result": pa.array([pickle.dumps(result)], pa.binary())})
-
-
 def _spread(block: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     shifted = block - block[0]
     offset = shifted.mean(axis=0)

@@ -1,95 +1,200 @@
-"""Topics that nobody named in advance, by latent Dirichlet allocation (Blei, Ng and Jordan 2003)."""
+"""Topics that nobody named in advance. Each text is a mixture of topics, and each topic a distribution of terms.
 
+Fitted from a random start, as MLlib's LDA is, such a model often merges two topics and leaves another empty. So
+the start is the corpus's leading TF-IDF directions, rotated until each involves few terms (Rohe and Zeng 2023),
+and a few passes of expectation maximization (Hofmann 1999) finish it. Every pass reads all texts.
+"""
+
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenmill.errors import FitError
-from eigenmill.functions.columns import column, quote, require_columns
+from eigenmill.functions import blocks
+from eigenmill.functions.columns import column, require_columns
 from eigenmill.functions.text import TOKEN_PATTERN, tokens
-from eigenmill.settings import SEED, shuffle_partitions
+from eigenmill.operators.passes import tree_aggregate
+from eigenmill.settings import SEED
 from eigenmill.sources.storage import cached
 from eigenmill.sources.tables import local_table
 
+TOPIC_TERMS = 10
+
+# Pseudo-counts of each topic in a text and of each term in a topic.
+_TOPIC_PRIOR, _TERM_PRIOR = 0.1, 0.01
+# Every topic starts with this share of every term, because a term at zero could never be gained.
+_STARTING_FLOOR = 0.05
+_MIXTURE_STEPS = 6
+_MIN_TASK_TEXTS = 500
+
+
+class _Counts(NamedTuple):
+    """A batch's sparse text x term matrix, with one entry per occurring pair."""
+
+    shape: tuple[int, int]
+    text: np.ndarray
+    term: np.ndarray
+    count: np.ndarray
+
+    @classmethod
+    def of(cls, terms: pa.ListArray, n_terms: int) -> "_Counts":
+        text = np.asarray(terms.value_parent_indices(), dtype=np.int64)
+        pairs, count = np.unique(text * n_terms + np.asarray(terms.flatten()), return_counts=True)
+        return cls((len(terms), n_terms), *np.divmod(pairs, n_terms), count)
+
+    def per_text(self, entries: np.ndarray) -> np.ndarray:
+        """Add up each row of values, one per entry, by text."""
+        return np.array([np.bincount(self.text, row, self.shape[0]) for row in entries], dtype=float)
+
+    def per_term(self, entries: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(self.term, row, self.shape[1]) for row in entries], dtype=float)
+
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TopicModel:
-    """The vocabulary, the fitted topics, and the terms that describe each topic, strongest first."""
+    """The vocabulary, and one row of term probabilities per topic."""
 
-    vectorizer: CountVectorizerModel
-    fitted: LDAModel
-    terms: list[list[str]]
+    vocabulary: pa.Array
+    topics: np.ndarray
 
-    def transform(self, df: DataFrame, text: str) -> DataFrame:
+    def terms(self, n: int = TOPIC_TERMS) -> list[list[str]]:
+        """The terms that best describe each topic, strongest first: frequent in it and rare in the others."""
+        strength = self.topics**2 / self.topics.sum(axis=0)
+        return [self.vocabulary.take(best).to_pylist() for best in np.argsort(-strength, kind="stable")[:, :n]]
+
+    def topic_table(self, spark: SparkSession, n_terms: int = TOPIC_TERMS) -> DataFrame:
+        return local_table(spark, enumerate(self.terms(n_terms)), "topic_id int, topic_terms array<string>")
+
+    def transform(self, df: DataFrame, text: str, n_terms: int = TOPIC_TERMS) -> DataFrame:
         """For each row with a token, add its `topic_weights`, its main `topic_id` and that topic's terms."""
-        mixed = self.fitted.transform(self.vectorizer.transform(_with_tokens(df, text)))
-        k = len(self.terms)
-        # MLlib gives all zeros to a text whose tokens were all pruned; nothing favours any topic there.
-        shares = f"if(array_max(_mix) > 0, _mix, array_repeat(1D / {k}, {k}))"
-        return (
-            mixed.withColumn("_mix", vector_to_array(F.col("_mix")))
-            .selectExpr(*map(quote, df.columns), f"{shares} AS topic_weights")
-            .withColumn("topic_id", F.expr("int(array_position(topic_weights, array_max(topic_weights))) - 1"))
-            .withColumn("topic_terms", F.get(F.lit(self.terms), "topic_id"))
-        )
+        vocabulary, topics = self.vocabulary, self.topics
+
+        @F.arrow_udf("array<double>")
+        def mixtures(words: pa.Array) -> pa.Array:
+            counts = _Counts.of(_term_numbers(words, vocabulary), len(vocabulary))
+            return blocks.to_lists(_attribute(counts, topics)[0].T)
 
-    def topic_table(self, spark: SparkSession) -> DataFrame:
-        return local_table(spark, enumerate(self.terms), "topic_id int, topic_terms array<string>")
+        mixed = _with_a_token(df, text).withColumn("topic_weights", mixtures(tokens(column(text))))
+        main_topic = F.expr("int(array_position(topic_weights, array_max(topic_weights))) - 1")
+        described = F.broadcast(self.topic_table(df.sparkSession, n_terms))
+        return mixed.withColumn("topic_id", main_topic).join(described, "topic_id", "left")
 
 
 def discover_topics(
     df: DataFrame,
-    key: str,
     text: str,
     k: int,
     *,
-    n_terms: int = 10,
     vocabulary_size: int = 20_000,
     max_text_share: float = 0.3,
-    iterations: int = 8,
+    start_passes: int = 3,
+    refining_passes: int = 3,
     seed: int = SEED,
 ) -> TopicModel:
-    """Learn `k` topics; every iteration draws on all texts. `key` must be unique.
+    """Learn `k` topics.
 
-    The model is broadcast, so the vocabulary is bounded. Tokens in a single text, or in more than
+    The model goes to every task, so the vocabulary is bounded. Tokens in a single text, or in more than
     `max_text_share` of them, tell no topics apart and are left out unless too few others remain.
     """
-    require_columns(df, [key, text])
-    # A fixed order makes the seeded fit repeatable, whatever the files' layout.
-    ordered = df.repartition(shuffle_partitions(df.sparkSession), column(key)).sortWithinPartitions(column(key))
-    with cached(_with_tokens(ordered, text).select("_tokens")) as texts:
-        vocabulary = _informative_terms(texts, vocabulary_size, max_text_share, n_terms)
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_counts")
-        learner = LDA(
-            featuresCol="_counts",
-            topicDistributionCol="_mix",
-            k=k,
-            maxIter=iterations,
-            subsamplingRate=1.0,
-            learningOffset=1e-3,
-            seed=seed,
-        )
-        fitted = learner.fit(vectorizer.transform(texts))
-    described = sorted(fitted.describeTopics(n_terms).collect())
-    return TopicModel(vectorizer, fitted, [[vocabulary[i] for i in topic.termIndices] for topic in described])
-
-
-def _with_tokens(df: DataFrame, text: str) -> DataFrame:
-    return df.where(column(text).rlike(TOKEN_PATTERN)).withColumn("_tokens", tokens(column(text)))
-
-
-def _informative_terms(texts: DataFrame, max_terms: int, max_text_share: float, min_terms: int) -> list[str]:
-    """The most widespread tokens that can tell topics apart, in a repeatable order."""
-    if not (n_texts := texts.count()):
-        raise FitError("no text has a token")
-    spread = texts.select(F.explode(F.array_distinct("_tokens")).alias("term")).groupBy("term").count()
-
-    def commonest(terms: DataFrame) -> list[str]:
-        return [row.term for row in terms.orderBy(F.desc("count"), "term").take(max_terms)]
-
-    informative = commonest(spread.where(F.col("count").between(2, max_text_share * n_texts)))
-    return informative if len(informative) >= min_terms else commonest(spread)
+    with cached(_with_a_token(df, text).select(tokens(column(text)).alias("words"))) as texts:
+        n_texts, partitions = texts.selectExpr("spark_partition_id() AS p").selectExpr("count(*)", "max(p) + 1").first()
+        if not n_texts:
+            raise FitError("no text has a token")
+        vocabulary, spread = _informative_terms(texts, vocabulary_size, max_text_share * n_texts)
+        numbered = F.arrow_udf(lambda words: _term_numbers(words, vocabulary), "array<int>")
+        with cached(texts.select(numbered("words").alias("terms"))) as corpus:
+            tasks = min(partitions, math.ceil(n_texts / _MIN_TASK_TEXTS))
+
+            def total(per_batch: Callable[..., np.ndarray], *arguments: np.ndarray) -> np.ndarray:
+                def per_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+                    return sum(per_batch(_Counts.of(batch["terms"], len(spread)), *arguments) for batch in batches)
+
+                return tree_aggregate(corpus, tasks, per_task, np.add)
+
+            directions = np.random.default_rng(seed).standard_normal((2 * k + 4, len(spread)))
+            for _ in range(start_passes):
+                directions = total(_co_occurrence_times, np.log1p(n_texts / spread), np.linalg.qr(directions.T).Q.T)
+            topics = _starting_topics(directions, spread, k)
+            for _ in range(refining_passes):
+                topics = _shares(total(_expected_counts, topics) + _TERM_PRIOR, axis=1)
+    return TopicModel(vocabulary, topics)
+
+
+def _with_a_token(df: DataFrame, text: str) -> DataFrame:
+    require_columns(df, [text])
+    return df.where(column(text).rlike(TOKEN_PATTERN))
+
+
+def _informative_terms(texts: DataFrame, max_terms: int, max_texts: float) -> tuple[pa.Array, np.ndarray]:
+    """The most widespread tokens that can tell topics apart, and the number of texts that hold each."""
+    spread = texts.selectExpr("explode(array_distinct(words)) AS term").groupBy("term").count()
+
+    def commonest(terms: DataFrame) -> pa.Table:
+        return terms.orderBy(F.desc("count"), "term").limit(max_terms).toArrow()
+
+    chosen = commonest(spread.where(F.col("count").between(2, max_texts)))
+    if len(chosen) < TOPIC_TERMS:
+        chosen = commonest(spread)
+    return chosen["term"].combine_chunks(), chosen["count"].to_numpy()
+
+
+def _term_numbers(words: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
+    """Each text's tokens as positions in the vocabulary, without those that are not in it."""
+    numbers = pc.index_in(words.flatten(), vocabulary)
+    known_before = np.append(0, np.cumsum(numbers.is_valid()))
+    offsets = np.asarray(words.offsets)
+    return pa.ListArray.from_arrays(known_before[offsets - offsets[0]].astype(np.int32), numbers.drop_null())
+
+
+def _co_occurrence_times(counts: _Counts, rarity: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Each direction times X'X, where X holds the texts as unit-length TF-IDF rows."""
+    weights = np.sqrt(counts.count) * rarity[counts.term]
+    weights /= np.sqrt(np.bincount(counts.text, weights**2))[counts.text]
+    scores = counts.per_text(direction[counts.term] * weights for direction in directions)
+    return counts.per_term(score[counts.text] * weights for score in scores)
+
+
+def _starting_topics(directions: np.ndarray, spread: np.ndarray, k: int) -> np.ndarray:
+    """Share each term out among the topics by its loadings on the rotated leading directions."""
+    leading = np.linalg.svd(directions, full_matrices=False).Vh[:k]
+    rotated = np.pad(_varimax(leading), ((0, k - len(leading)), (0, 0)))
+    loadings = np.maximum(rotated * np.sign((rotated**3).sum(axis=1, keepdims=True)), 0)
+    membership = _shares(loadings**2 + np.finfo(float).tiny, axis=0)
+    return _shares(spread * (membership + _STARTING_FLOOR), axis=1)
+
+
+def _varimax(directions: np.ndarray, max_steps: int = 100) -> np.ndarray:
+    """Rotate orthonormal rows so that each has few large entries (Kaiser 1958)."""
+    rotated, score = directions, 0.0
+    for _ in range(max_steps):
+        squares = rotated**2
+        left, singular, right = np.linalg.svd(rotated * (squares - squares.mean(axis=1, keepdims=True)) @ directions.T)
+        if singular.sum() <= score * (1 + 1e-6):
+            break
+        rotated, score = left @ right @ directions, singular.sum()
+    return rotated
+
+
+def _attribute(counts: _Counts, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each topic's share of each text, and of the occurrences of each entry."""
+    likelihood, mixtures = topics.take(counts.term, axis=1), np.ones((len(topics), counts.shape[0]))
+    for _ in range(_MIXTURE_STEPS):
+        occurrences = likelihood * mixtures.take(counts.text, axis=1)
+        occurrences *= counts.count / occurrences.sum(axis=0)
+        mixtures = counts.per_text(occurrences) + _TOPIC_PRIOR
+    return _shares(mixtures, axis=0), occurrences
+
+
+def _expected_counts(counts: _Counts, topics: np.ndarray) -> np.ndarray:
+    return counts.per_term(_attribute(counts, topics)[1])
+
+
+def _shares(values: np.ndarray, axis: int) -> np.ndarray:
+    return values / values.sum(axis=axis, keepdims=True)

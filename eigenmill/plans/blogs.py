@@ -27,7 +27,7 @@ def summarize_blog_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_blog_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the posts by six topics that nobody named in advance, and describe each topic by ten terms."""
     posts = _posts(spark, data_dir)
-    described = discover_topics(posts, KEY, TEXT, TOPICS).transform(posts, TEXT)
+    described = discover_topics(posts, TEXT, TOPICS).transform(posts, TEXT)
     return described.select(KEY, "topic_id", "topic_weights", "topic_terms")
 
 

@@ -29,6 +29,6 @@ def spam_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = train_test_split(inbox(spark, data_dir), KEY)
     wording = F.array_join(tokens(F.col(TEXT)), " ").alias(TEXT)
     examples = training_rows(messages).select(wording, LABEL).distinct()
-    model = fit_text_filter(examples, TEXT, LABEL, count_repeats=False)
+    model = fit_text_filter(examples, TEXT, LABEL, count_repeats=False, shrinkage=4)
     scored = model.transform(messages.dropDuplicates([KEY]), TEXT)
     return scored.selectExpr(KEY, SPLIT, LABEL, "probability", "probability > 0.5 AS predicted")

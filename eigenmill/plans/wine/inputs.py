@@ -14,16 +14,16 @@ FEATURES = WINE_FEATURES
 TARGET = "quality"
 
 
-def samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def samples(spark: SparkSession, data_dir: str, name: str = TABLE) -> DataFrame:
     """All wines. Raises `SchemaError` unless the key, the target and the numeric features exist."""
-    table = load_table(spark, data_dir, TABLE)
+    table = load_table(spark, data_dir, name)
     require_columns(table, [KEY])
     require_numeric(drop_target(table, TARGET), FEATURES)
     return table
 
 
-def complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return samples(spark, data_dir).where(all_finite(FEATURES))
+def complete(spark: SparkSession, data_dir: str, name: str = TABLE) -> DataFrame:
+    return samples(spark, data_dir, name).where(all_finite(FEATURES))
 
 
 def fit_components(spark: SparkSession, data_dir: str, n_components: ComponentChoice = VARIANCE_SHARE) -> PcaModel:

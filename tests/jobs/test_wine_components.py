@@ -1,7 +1,6 @@
 """The PCA jobs against a singular value decomposition of the same rows."""
 
 import math
-from datetime import date
 
 import numpy as np
 import pyarrow.compute as pc
@@ -135,7 +134,7 @@ def test_monthly_refit_resumes_without_rereading_and_reloads_on_request(spark, t
 
     assert_history_matches_fresh_fits(refit((month <= 6) & ~late), complete_wines(source))
     # The earlier months are gone from the table, so they can only come from the store.
-    history = refit((month >= 6) | (month == 4), reload=[date(2024, 4, 1)])
+    history = refit((month >= 6) | (month == 4), reload=["2024-04"])
     assert_history_matches_fresh_fits(history, complete_wines(tables))
 
 

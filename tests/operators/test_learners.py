@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from eigenmill.errors import FitError
-from eigenmill.operators import point_cloud, trees
+from eigenmill.operators import passes, point_cloud, trees
 from eigenmill.operators.cluster_profile import cluster_profile
 from eigenmill.operators.discriminant import fit_discriminant
 from eigenmill.operators.hierarchy import merge_tree, split_tree
@@ -22,7 +22,7 @@ def blobs(spark):
 
 
 def test_partial_results_merge_through_several_levels(spark, monkeypatch):
-    monkeypatch.setattr(point_cloud, "_FAN_IN", 2)
+    monkeypatch.setattr(passes, "_FAN_IN", 2)
     monkeypatch.setattr(point_cloud, "_MIN_TASK_NUMBERS", 1)
     df = spark.range(1000, numPartitions=9).where("id >= 200").selectExpr("id AS x", "0.1D AS same")
     with PointCloud.from_columns(df, ["x", "same"]) as cloud, PointCloud.from_columns(df.coalesce(1), df.columns) as one:

@@ -49,5 +49,15 @@ def test_a_filter_without_labels_is_undecided(spark):
 
 def test_topics_of_a_corpus_too_small_to_prune(spark):
     df = frame(spark, body=["red wine", "red car", ""])
-    result = fetch(discover_topics(df, "id", "body", 2).transform(df, "body"))
+    result = fetch(discover_topics(df, "body", 6).transform(df, "body"))
     assert list(result.id) == [0, 1] and set(result.topic_terms[0]) == {"red", "wine", "car"}
+
+
+def test_planted_topics_are_recovered_and_unknown_words_favour_none(spark):
+    random = np.random.default_rng(0)
+    planted = random.choice(list("pqrstu"), 300)
+    df = frame(spark, body=[" ".join(f"the {t}{i}" for i in random.integers(0, 40, 15)) for t in planted])
+    model = discover_topics(df, "body", 6)
+    result = fetch(model.transform(df, "body"), "id")
+    assert [{term[0] for term in terms} for terms in result.topic_terms] == [{topic} for topic in planted]
+    assert_close(model.transform(frame(spark, body=["unknown"]), "body").first().topic_weights, [1 / 6] * 6)
