@@ -44,6 +44,12 @@ def as_array(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(map(quote, names))})")
 
 
+def as_doubles(names: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Plain working names x0, x1, ... for the columns, and the SQL that selects each as a double under its name."""
+    plain = [f"x{i}" for i in range(len(names))]
+    return plain, [f"double({quote(name)}) AS {x}" for name, x in zip(names, plain)]
+
+
 def finite_sql(name: str) -> str:
     """SQL that holds for a finite value. Spark orders NaN above infinity, so one test covers both."""
     return f"abs(double({quote(name)})) < double('inf')"

@@ -1,5 +1,8 @@
-"""Finding rows whose activity is out of the ordinary. Counts span orders of magnitude, so both detectors work
-on ln(1 + measure), standardized over all rows. They read the table several times."""
+"""Finding rows whose activity is out of the ordinary.
+
+Counts span orders of magnitude, so both detectors work on ln(1 + measure), standardized over all rows. They read
+the table several times.
+"""
 
 from collections.abc import Sequence
 

@@ -56,16 +56,16 @@ def fit_array_pca(df: DataFrame, values: str, width: int, n_components: Componen
 
 def compress_arrays(model: PcaModel, df: DataFrame, values: str, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns of each complete row, its `scores`, and the `squared_error` they leave."""
-    mean, scale, axes = model.scaler.mean, model.scaler.scale, model.kept_axes
+    scaler, axes = model.scaler, model.kept_axes
 
     def project(block: np.ndarray) -> list[pa.Array]:
-        scaled = (block - mean) / scale
+        scaled = scaler.apply(block)
         scores = scaled @ axes.T
         scaled -= scores @ axes
         return [blocks.to_lists(scores), pa.array(np.einsum("ij,ij->i", scaled, scaled))]
 
     added = StructType().add("scores", ArrayType(DoubleType())).add("squared_error", DoubleType())
-    return _map_complete(df, values, len(mean), keep, project, added)
+    return _map_complete(df, values, len(model.features), keep, project, added)
 
 
 def rebuild_arrays(model: PcaModel, df: DataFrame, scores: str, keep: Sequence[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from eigenmill.functions import blocks
 from eigenmill.functions.columns import (
     all_finite,
+    as_doubles,
     number,
     quote,
     require_columns,
@@ -49,11 +50,10 @@ class _Grid:
             raise ValueError(f"the radius must be positive and finite, not {radius}")
         require_numeric(df, features)
         self.radius = radius
-        self.names = [f"x{i}" for i in range(len(features))]
+        self.names, coordinates = as_doubles(features)
         cell_side = number(radius * (1 - _MARGIN) / math.sqrt(len(features)))
         self.cells = {f"cell_{x}": F.expr(f"floor({x} / {cell_side})") for x in self.names}
 
-        coordinates = (f"double({quote(source)}) AS {x}" for source, x in zip(features, self.names))
         points = checkpoint(df.selectExpr(f"{identity} AS id", *coordinates)).where(all_finite(self.names))
         home = ", ".join(self._tile(x, 0) for x in self.names[:_TILED_FEATURES])
         self.points = points.selectExpr("*", f"xxhash64({home}) AS {BLOCK}")

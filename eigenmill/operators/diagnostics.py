@@ -42,7 +42,7 @@ class Generalization(NamedTuple):
     overfit: bool | None
 
     @classmethod
-    def judge(
+    def from_r2(
         cls, n_train: int, n_test: int, r2_train: float | None, r2_test: float | None, max_gap: float = MAX_R2_GAP
     ) -> "Generalization":
         gap = None if r2_train is None or r2_test is None else r2_train - r2_test
@@ -77,7 +77,8 @@ def overfit_check(
     for order in orders:
         terms = [*features, *(name for group, name in products.items() if len(group) <= order)]
         model = least_squares(train, terms, target).model
-        rows.append((order, *Generalization.judge(train.count, test.count, model.r2(train), model.r2(test), max_gap)))
+        figures = Generalization.from_r2(train.count, test.count, model.r2(train), model.r2(test), max_gap)
+        rows.append((order, *figures))
     return local_table(df.sparkSession, rows, f"model_order int, {GENERALIZATION_SCHEMA}")
 
 
@@ -149,8 +150,10 @@ def residual_trend(fit: LeastSquares, df: DataFrame, bins: int = 20) -> DataFram
 
 
 def variance_inflation(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """How well the other features explain each one (`r2`), and the factor by which that inflates the variance of
-    its weight. The factor is null, and the feature `collinear`, if it is constant or fully explained."""
+    """How well the other features explain each one (`r2`), and how much that inflates its weight's variance.
+
+    The `inflation` is null, and the feature `collinear`, if the feature is constant or fully explained.
+    """
     moments = summarize(df, features)
     rows = []
     for name in features:

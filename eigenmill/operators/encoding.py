@@ -7,14 +7,13 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigenmill.functions.columns import column, number, pick, quote, require_columns
-from eigenmill.functions.numeric import divide
+from eigenmill.functions.columns import column, pick, quote, require_columns
 from eigenmill.functions.text import clean_label
 from eigenmill.operators.joins import Lookup
 from eigenmill.sources.storage import checkpoint
 from eigenmill.sources.tables import collect_bounded
 
-# Every level becomes an entry of every row, so many-valued categories belong to `target_encode`.
+# Every level becomes an entry of every row, so many-valued categories belong to `TargetEncoder`.
 MAX_ONE_HOT_LEVELS = 10_000
 
 
@@ -59,57 +58,57 @@ def ordinal_encode(df: DataFrame, source: str, order: Sequence[str], output: str
     return df.withColumn(output, (F.nullif(position, F.lit(0)) - 1).cast("int"))
 
 
-def target_encode(
+@dataclass(frozen=True)
+class TargetEncoder:
+    """Each level's row count (`_n`) and target sum (`_s`) outside each fold, and the mean target there.
+
+    Entry f of each array leaves fold f out, and a last entry covers all folds.
+    """
+
+    categories: tuple[str, ...]
+    totals: Lookup
+    means: tuple[float | None, ...]
+    smoothing: float
+
+    def transform(self, df: DataFrame, fold: str | None = None) -> DataFrame:
+        """Add `<category>_encoded` and `<category>_support`: the level's smoothed mean target and its row count.
+
+        A row with a `fold` is encoded from the other folds, so it never sees its own target. Any other row is
+        encoded from all folds, and an unseen level gets the overall mean.
+        """
+        require_columns(df, self.categories)
+        entry = F.coalesce(column(fold) if fold else F.lit(None), F.lit(len(self.means) - 1))
+        mean = F.lit(list(self.means)).cast("array<double>")[entry]
+        support, total = (F.coalesce(F.col(figure)[entry], F.lit(0)) for figure in ("_n", "_s"))
+        encoded = F.coalesce(F.try_divide(total + self.smoothing * mean, support + self.smoothing), mean)
+        for index, name in enumerate(self.categories):
+            keyed = df.selectExpr("*", f"{index} AS _category", f"{_level_sql(name)} AS _level")
+            added = encoded.alias(f"{name}_encoded"), support.alias(f"{name}_support")
+            df = self.totals.attach(keyed).select(*map(quote, df.columns), *added)
+        return df
+
+
+def fit_target_encoder(
     df: DataFrame, categories: Sequence[str], target: str, fold: str, folds: int, smoothing: float = 10.0
-) -> DataFrame:
-    """Add `<category>_encoded` and `<category>_support`: the level's mean target and its row count.
+) -> TargetEncoder:
+    """Learn all categories in one pass from the rows whose `fold` is 0 to `folds` - 1. Null is the level ''.
 
-    Both come from the other folds only, so no row sees its own target, and the mean is pulled towards those
-    folds' overall mean as if `smoothing` average rows were added (Micci-Barreca 2001). `fold` holds 0 to
-    `folds` - 1; rows where it is null teach nothing and are encoded from all folds. Null is the level ''.
+    A level's mean is pulled towards the overall mean as if `smoothing` average rows were added (Micci-Barreca 2001).
     """
     require_columns(df, [*categories, target, fold])
-    levels = [f"coalesce(string({quote(name)}), '')" for name in categories]
-    in_fold = [f"if(fold = {f}, y, NULL)" for f in range(folds)]
+    levels = f"posexplode(array({', '.join(map(_level_sql, categories))})) AS (_category, _level)"
+    entries = range(folds + 1)
+    counts = F.expr(f"array({', '.join(f'count_if(fold != {f})' for f in entries)})").alias("_n")
+    sums = F.expr(f"array({', '.join(f'sum(if(fold != {f}, y, 0D))' for f in entries)})").alias("_s")
     totals = checkpoint(
-        df.selectExpr(
-            f"{quote(fold)} AS fold",
-            f"double({quote(target)}) AS y",
-            f"posexplode(array({', '.join(levels)})) AS (_category, _level)",
-        )
+        df.where(column(fold).isNotNull() & column(target).isNotNull())
+        .selectExpr(f"{quote(fold)} AS fold", f"double({quote(target)}) AS y", levels)
         .groupBy("_category", "_level")
-        .agg(
-            F.expr(f"array({', '.join(f'count({y})' for y in in_fold)})").alias("n"),
-            F.expr(f"array({', '.join(f'coalesce(sum({y}), 0D)' for y in in_fold)})").alias("s"),
-        )
+        .agg(counts, sums)
     )
+    means = totals.where("_category = 0").selectExpr(*(f"try_divide(sum(_s[{f}]), sum(_n[{f}]))" for f in entries))
+    return TargetEncoder(tuple(categories), Lookup(totals, ["_category", "_level"]), tuple(means.first()), smoothing)
 
-    def outside(figure: str, held_out: int) -> str:
-        return f"({' + '.join(f'{figure}[{f}]' for f in range(folds) if f != held_out)})"
-
-    views = range(folds + 1)
-    overall = totals.where("_category = 0").selectExpr(*(f"sum({outside(x, f)})" for f in views for x in "sn"))
-    figures = overall.first()
-    means = [divide(figures[2 * f], figures[2 * f + 1]) for f in views]
-    encoded = (
-        "double(NULL)"
-        if mean is None
-        else f"coalesce(try_divide({outside('s', f)} + {number(smoothing * mean)}, "
-        f"{outside('n', f)} + {number(smoothing)}), {number(mean)})"
-        for f, mean in zip(views, means)
-    )
-    table = totals.selectExpr(
-        "_category",
-        "_level",
-        f"array({', '.join(encoded)}) AS _encoded",
-        f"array({', '.join(outside('n', f) for f in views)}) AS _support",
-    )
-    lookup = Lookup(table, ["_category", "_level"])
-    view = f"coalesce({quote(fold)}, {folds})"
-    for index, (name, level) in enumerate(zip(categories, levels)):
-        df = lookup.attach(df.selectExpr("*", f"{index} AS _category", f"{level} AS _level")).selectExpr(
-            *map(quote, df.columns),
-            f"_encoded[{view}] AS {quote(name + '_encoded')}",
-            f"_support[{view}] AS {quote(name + '_support')}",
-        )
-    return df
+
+def _level_sql(name: str) -> str:
+    return f"coalesce(string({quote(name)}), '')"

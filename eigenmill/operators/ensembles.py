@@ -81,7 +81,7 @@ def r2_by_split(models: Mapping[str, Regressor], df: DataFrame, target: str) ->
     for side, n_rows, variance, mean_errors in scored.collect():
         sides[side] = n_rows, [divide(variance - error, variance) for error in mean_errors]
     (n_train, on_train), (n_test, on_test) = sides[TRAIN], sides[TEST]
-    return {name: Generalization.judge(n_train, n_test, *r2) for name, *r2 in zip(models, on_train, on_test)}
+    return {name: Generalization.from_r2(n_train, n_test, *r2) for name, *r2 in zip(models, on_train, on_test)}
 
 
 def compare_regressors(models: Mapping[str, Regressor], df: DataFrame, target: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eigenmill.functions import blocks
-from eigenmill.functions.columns import all_finite, column, quote, require_columns, require_numeric
+from eigenmill.functions.columns import all_finite, as_doubles, column, quote, require_columns, require_numeric
 from eigenmill.functions.numeric import first_largest
 from eigenmill.operators.joins import Lookup
 from eigenmill.operators.moments import centre_sums, correlation_of, product_sums
@@ -30,10 +30,9 @@ def pca_by_group(
     width = len(features)
     if width < 2:
         raise ValueError("comparing components needs at least two features")
-    names = [f"x{i}" for i in range(width)]
-    rows = df.where(column(group).isNotNull() & all_finite(features)).selectExpr(
-        f"{quote(group)} AS part", *(f"double({quote(source)}) AS {x}" for source, x in zip(features, names))
-    )
+    names, coordinates = as_doubles(features)
+    complete = df.where(column(group).isNotNull() & all_finite(features))
+    rows = complete.selectExpr(f"{quote(group)} AS part", *coordinates)
     minima = rows.groupBy("part").agg(F.count("*").alias("n"), *(F.min(x).alias(f"low_{x}") for x in names))
     origins = Lookup(checkpoint(minima.where(F.col("n") >= min_rows).drop("n")), ["part"])
     shifted = origins.attach(rows, "inner").selectExpr("part", *(f"{x} - low_{x} AS {x}" for x in names))

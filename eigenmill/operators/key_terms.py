@@ -1,9 +1,9 @@
 """Describing texts by their most distinctive terms (TF-IDF), and by the passages that carry those terms."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eigenmill.functions.columns import column, number, quote, require_columns
+from eigenmill.functions.columns import column, number, require_columns
 from eigenmill.functions.text import passages, tokens
 from eigenmill.operators.joins import Lookup
 from eigenmill.sources.storage import checkpoint
@@ -17,19 +17,21 @@ def key_terms(df: DataFrame, key: str, text: str, n: int = 5) -> DataFrame:
     `term_rank` orders by the score to nine decimals, then by term. `key` must be unique.
     """
     require_columns(df, [key, text])
-    occurrences = df.select(column(key), F.posexplode(tokens(column(text))).alias("position", "term"))
     # Exactly one term of each text is its opening one, so counting openings counts the texts.
     counts = checkpoint(
-        occurrences.groupBy(column(key), "term").agg(
-            F.count("*").alias("term_count"), (F.min("position") == 0).alias("opens")
-        )
+        df.select(column(key), F.posexplode(tokens(column(text))).alias("position", "term"))
+        .groupBy(column(key), "term")
+        .agg(F.count("*").alias("term_count"), (F.min("position") == 0).alias("opens"))
     )
-    spread = checkpoint(counts.groupBy("term").agg(F.count("*").alias("text_count"), F.count_if("opens").alias("opens")))
-    n_texts = spread.agg(F.sum("opens")).first()[0] or 0
-    scored = Lookup(spread.drop("opens"), ["term"]).attach(counts.drop("opens"), "inner")
+    vocabulary = checkpoint(
+        counts.groupBy("term").agg(F.count("*").alias("text_count"), F.count_if("opens").alias("openings"))
+    )
+    n_texts = vocabulary.agg(F.sum("openings")).first()[0] or 0
     by_score = Window.partitionBy(column(key)).orderBy(F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), "term")
     return (
-        scored.withColumn("score", F.expr(f"term_count * ln({number(n_texts)} / text_count)"))
+        Lookup(vocabulary.drop("openings"), ["term"])
+        .attach(counts.drop("opens"), "inner")
+        .withColumn("score", F.expr(f"term_count * ln({number(n_texts)} / text_count)"))
         .withColumn("term_rank", F.row_number().over(by_score))
         .where(F.col("term_rank") <= n)
         .select(column(key), "term_rank", "term", "term_count", "text_count", "score")
@@ -46,39 +48,47 @@ def summarize_texts(
     original order. `coverage` is the share of the key terms' score that the summary holds.
     """
     # The floor lets a text whose terms all occur everywhere still pick a passage.
-    ranked = F.struct("term_rank", "term", F.greatest("score", F.lit(1e-9)).alias("score"))
-    subjects = key_terms(df, key, text, n_terms).groupBy(column(key)).agg(
-        F.sort_array(F.collect_list(ranked)).alias("subject")
+    ranked = F.struct("term_rank", "term", F.greatest("score", F.lit(10.0**-SCORE_DECIMALS)).alias("score"))
+    subject = F.sort_array(F.collect_list(ranked)).alias("subject")
+    subjects = key_terms(df, key, text, n_terms).groupBy(column(key)).agg(subject)
+
+    def described(passage: Column, position: Column) -> Column:
+        terms = F.array_intersect(F.col("subject.term"), tokens(passage))
+        return F.struct(position.alias("position"), passage.alias("text"), terms.alias("terms"))
+
+    rows = (
+        df.select(column(key), column(text))
+        .join(subjects, key)
+        .select(column(key), "subject", F.transform(passages(column(text), passage_words), described).alias("passages"))
+        .withColumns({"chosen": F.slice("passages", 1, 0), "uncovered": F.col("subject")})
     )
-    pieces = F.transform(
-        passages(column(text), passage_words),
-        lambda passage, i: F.struct(
-            i.alias("position"),
-            passage.alias("passage"),
-            F.array_intersect(F.col("subject.term"), tokens(passage)).alias("terms"),
-        ),
+    for _ in range(max_passages):
+        rows = _choose_next_passage(rows)
+    return rows.select(
+        column(key),
+        F.array_join(F.sort_array("chosen")["text"], " ").alias("summary"),
+        F.col("subject.term").alias("key_terms"),
+        (1 - _total_score(F.col("uncovered")) / _total_score(F.col("subject"))).alias("coverage"),
     )
-    gain = "aggregate(state.open, 0D, (total, t) -> total + if(array_contains(p.terms, t.term), t.score, 0D))"
-    best = f"array_min(transform(pieces, p -> struct(-{gain} AS loss, p AS piece)))"
-    pick_next = f"""aggregate(
-        filter(array({best}), b -> b.loss < 0), state,
-        (s, b) -> struct(
-            array_append(s.chosen, b.piece) AS chosen,
-            filter(s.open, t -> NOT array_contains(b.piece.terms, t.term)) AS open))"""
-    picking = f"""aggregate(
-        sequence(1, {max_passages:d}),
-        struct(slice(pieces, 1, 0) AS chosen, subject AS open),
-        (state, turn) -> {pick_next})"""
-    total = "aggregate({}.score, 0D, (total, score) -> total + score)"
+
+
+def _choose_next_passage(rows: DataFrame) -> DataFrame:
+    """Add the passage that leaves the least score uncovered (ties: the earliest), if it covers anything new."""
+
+    def left_by(passage: Column) -> Column:
+        return F.filter("uncovered", lambda entry: ~F.array_contains(passage["terms"], entry["term"]))
+
+    def scored(passage: Column) -> Column:
+        return F.struct(_total_score(left_by(passage)).alias("left"), passage.alias("passage"))
+
+    helps = F.size("left") < F.size("uncovered")
     return (
-        df.select(column(key), column(text))
-        .join(subjects, key)
-        .withColumn("pieces", pieces)
-        .withColumn("picked", F.expr(picking))
-        .selectExpr(
-            quote(key),
-            "array_join(sort_array(picked.chosen).passage, ' ') AS summary",
-            "subject.term AS key_terms",
-            f"1 - {total.format('picked.open')} / {total.format('subject')} AS coverage",
-        )
+        rows.withColumn("best", F.array_min(F.transform("passages", scored))["passage"])
+        .withColumn("left", left_by(F.col("best")))
+        .withColumn("chosen", F.when(helps, F.array_append("chosen", F.col("best"))).otherwise(F.col("chosen")))
+        .withColumn("uncovered", F.col("left"))
     )
+
+
+def _total_score(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda total, entry: total + entry["score"])

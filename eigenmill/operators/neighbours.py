@@ -1,96 +1,29 @@
 """Nearest-neighbour search and regression between two large tables, exact or approximate.
 
-Space is cut into regions of about equal numbers of training rows, along cuts taken from a sample as in a range
-partitioning. The sample also bounds how far a query's neighbours can be, so a query is sent only to the regions
-within that distance. Each region is searched in its own task and the answers are merged per query. The sample
-only steers: every training row takes part in the search.
+Both tables are partitioned into `regions` of space. Each region is searched on its own, and the few answers that
+a query gets from different regions are merged.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eigenmill import settings
-from eigenmill.functions import blocks
-from eigenmill.functions.columns import all_finite, pick, quote, require_integer_key, require_numeric
+from eigenmill.functions.columns import all_finite, as_doubles, pick, quote, require_integer_key, require_numeric
 from eigenmill.functions.kdtree import KdTree
-from eigenmill.functions.sampling import uniform
-from eigenmill.operators.joins import BLOCK, Blocks
+from eigenmill.operators.joins import Blocks
 from eigenmill.operators.linear import PREDICTED
 from eigenmill.operators.moments import rough_centre, summarize
-from eigenmill.operators.pca import principal_axes
-from eigenmill.operators.scaling import Scaler
-from eigenmill.session import concurrently
-from eigenmill.sources.storage import cached, checkpoint
+from eigenmill.operators.regions import Space, into_regions
+from eigenmill.sources.storage import cached
 
 _NEIGHBOURS = "array<struct<distance: double, id: bigint, value: double>>"
-_GUIDES_PER_REGION = 256
-_MIN_REGION_ROWS = 4096
 _LEAF_POINTS = 192
 
 
-@dataclass(frozen=True, eq=False)
-class _Search:
-    """The work done inside tasks. Rows carry their raw features packed into the column `point`."""
-
-    mean: np.ndarray
-    scale: np.ndarray
-    axes: np.ndarray
-    k: int
-    reach: float
-
-    def raw(self, table: pa.Table) -> np.ndarray:
-        return blocks.unpack(table["point"], len(self.mean))
-
-    def placed(self, raw: np.ndarray) -> np.ndarray:
-        """Standardized and turned onto the principal axes, which keeps distances and suits axis-wise cuts."""
-        return (raw - self.mean) / self.scale @ self.axes.T
-
-    def regions(self, guides: np.ndarray, guides_per_region: int) -> KdTree:
-        """The same sampled points give the same regions in every task, whatever their order."""
-        return KdTree(self.placed(np.unique(guides, axis=0)), guides_per_region, self.k)
-
-    def route_candidates(self, table: pa.Table, regions: KdTree, sampled: float) -> pa.Table:
-        return _subdivided(table, regions.locate(self.placed(self.raw(table))))
-
-    def route_queries(self, table: pa.Table, regions: KdTree, sampled: float) -> pa.Table:
-        """Copy each query to every region that can hold a neighbour, or is likely to if `reach` is below 1."""
-        points = self.placed(self.raw(table))
-        # Among all rows, neighbours usually lie closer than in the sample by the root of the sampled share.
-        shrink = 1.0 if self.reach == 1 else sampled ** (1 / len(self.mean))
-        bound = np.minimum(np.asarray(table["bound"]), shrink * regions.enclosing_radius(points, self.k))
-        rows, leaves = regions.leaves_within(points, bound * self.reach)
-        home = np.asarray(table["home"])[rows] & (leaves == regions.locate(points)[rows])
-        return _replaced(_subdivided(table.take(rows), leaves), bound=bound[rows], home=home)
-
-    def answer(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Each query's `k` best candidates of one region. In its home region a query always finds some."""
-        copy_of = queries["point"].combine_chunks().dictionary_encode().indices
-        distinct = queries.take(np.unique(copy_of, return_index=True)[1])
-        neighbours = self._best(distinct, candidates).take(copy_of)
-        answered = np.asarray(neighbours.value_lengths()) > 0
-        return queries.select(["id", "row"]).append_column("neighbours", neighbours).filter(answered)
-
-    def _best(self, queries: pa.Table, candidates: pa.Table) -> pa.ListArray:
-        wanted, offered, ids = self.raw(queries), self.raw(candidates), np.asarray(candidates["id"])
-        tree = KdTree(self.placed(offered), max(_LEAF_POINTS, 4 * self.k), self.k)
-        bound = np.where(np.asarray(queries["home"]), np.inf, np.asarray(queries["bound"]))
-        i, j = tree.shortlist(self.placed(wanted), self.k, bound, self.reach)
-        # Scaling the raw differences makes rows with equal absolute differences tie exactly.
-        distance = np.sqrt(np.square((wanted[i] - offered[j]) / self.scale).sum(axis=1))
-        order = np.lexsort((ids[j], distance, i))
-        best = order[np.arange(len(order)) - np.searchsorted(i[order], i[order]) < self.k]
-        found = candidates.select(["id", "value"]).take(j[best]).add_column(0, "distance", [distance[best]])
-        offsets = np.searchsorted(i[best], np.arange(len(queries) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, found.to_struct_array().combine_chunks())
-
-
 def nearest_neighbours(
     train: DataFrame,
     queries: DataFrame,
@@ -114,23 +47,21 @@ def nearest_neighbours(
     require_numeric(queries, features)
     require_integer_key(train, key)
     require_integer_key(queries, key)
-    names = [f"x{i}" for i in range(len(features))]
-    shared = [f"0L AS {BLOCK}", f"bigint({quote(key)}) AS id"]
-    shared += [f"double({quote(source)}) AS {name}" for source, name in zip(features, names)]
-    complete = queries.where(all_finite(features))
+
+    names, coordinates = as_doubles(features)
+    identity = f"bigint({quote(key)}) AS id"
+    complete, usable = queries.where(all_finite(features)), train.where(all_finite([*features, target]))
     carried = pick(complete, [key, *keep])
-    row = f"struct({', '.join(map(quote, carried.columns))}) AS row"
-    wanted = complete.selectExpr(*shared, row, "double('inf') AS bound", "true AS home")
-    usable = train.where(all_finite([*features, target]))
-    with cached(usable.selectExpr(*shared, f"double({quote(target)}) AS value")) as offered:
+    wanted = complete.selectExpr(identity, *coordinates, f"struct({', '.join(map(quote, carried.columns))}) AS row")
+    with cached(usable.selectExpr(identity, *coordinates, f"double({quote(target)}) AS value")) as offered:
         moments = summarize(offered, names, rough_centre(offered, names))
         if not moments.count:
             return carried.withColumn("neighbours", F.array().cast(_NEIGHBOURS))
-        axes = principal_axes(moments.correlation)[1]
-        search = _Search(moments.mean, Scaler.from_moments(moments).scale, axes, k, reach)
-        wanted, offered = _into_regions(search, wanted, offered, names, moments.count)
+        space = Space.from_moments(moments)
+        wanted, offered = into_regions(wanted, offered, space, k, reach)
+
     schema = f"{wanted.select('id', 'row').schema.toDDL()}, neighbours {_NEIGHBOURS}"
-    answers = Blocks.measure(wanted, offered).cogroup(wanted, offered, search.answer, schema)
+    answers = Blocks.measure(wanted, offered).cogroup(wanted, offered, partial(_answer, space, k, reach), schema)
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k).alias("neighbours")
     return answers.groupBy("id").agg(F.first("row").alias("row"), merged).select("row.*", "neighbours")
 
@@ -150,60 +81,28 @@ def knn_regression(
     return nearest_neighbours(train, queries, key, features, target, k, reach, keep).withColumn(PREDICTED, mean)
 
 
-def _into_regions(
-    search: _Search, queries: DataFrame, candidates: DataFrame, names: Sequence[str], n_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides their regions. The first cuts go to every task, so their sample is at most one block.
+def _answer(space: Space, k: int, reach: float, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    """The queries that find neighbours in one region. Queries at the same point share one search."""
+    copy_of = queries["point"].combine_chunks().dictionary_encode().indices
+    distinct = queries.take(np.unique(copy_of, return_index=True)[1])
+    neighbours = _search(space, k, reach, distinct, candidates).take(copy_of)
+    answered = np.asarray(neighbours.value_lengths()) > 0
+    return queries.select(["id", "row"]).append_column("neighbours", neighbours).filter(answered)
 
-    Where that leaves regions too large, each is cut again by its own sample, which is shuffled to it.
-    """
-    spark = queries.sparkSession
-    block_rows = settings.block_rows(spark)
-    goal = min(block_rows / 2, max(_MIN_REGION_ROWS, n_rows / spark.sparkContext.defaultParallelism))
-    per_region = max(min(_GUIDES_PER_REGION, block_rows // 16), 4 * search.k)
-    max_fan_out = max(block_rows // (2 * per_region), 2)
-    levels = max(math.ceil(math.log(n_rows / goal, max_fan_out)), 1)
-    fan_out = max(n_rows / goal, 1) ** (1 / levels)
-    # Halving at the median leaves regions about three quarters full.
-    shares = [min(0.75 * per_region * fan_out ** (level + 1) / n_rows, 1.0) for level in range(levels)]
-
-    guides = candidates.where(uniform("id") < shares[0]).select(*names).limit(block_rows).toArrow()
-    regions = search.regions(blocks.from_columns(guides, names), per_region)
-
-    def first_cut(df: DataFrame, route: Callable) -> DataFrame:
-        def pack_and_route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                points = blocks.pack(blocks.from_columns(batch, names))
-                table = pa.table(batch).drop_columns(names).append_column("point", points)
-                yield from route(table, regions, shares[0]).to_batches()
-
-        return checkpoint(df.mapInArrow(pack_and_route, f"{df.drop(*names).schema.toDDL()}, point binary"))
-
-    def further_cut(df: DataFrame, route: Callable, sample: DataFrame, sampled: float) -> DataFrame:
-        def by_own_sample(rows: pa.Table, own: pa.Table) -> pa.Table:
-            return route(rows, search.regions(search.raw(own), per_region), sampled).select(columns)
-
-        columns = df.columns
-        sizes = df.groupBy(BLOCK).agg(F.count("*").alias("left"), F.lit(1).alias("right"))
-        return checkpoint(Blocks(sizes).cogroup(df, sample, by_own_sample, df.schema))
-
-    # Of the training rows that share a point, only the k smallest keys can ever be chosen.
-    place = F.row_number().over(Window.partitionBy(*names).orderBy("id"))
-    contenders = candidates.withColumn("place", place).where(F.col("place") <= search.k).drop("place")
-    routes = search.route_queries, search.route_candidates
-    sides = concurrently(spark, *(partial(first_cut, *side) for side in zip((queries, contenders), routes)))
-    for share in shares[1:]:
-        sample = sides[1].where(uniform("id") < share).select(BLOCK, "point")
-        sides = concurrently(spark, *(partial(further_cut, *side, sample, share) for side in zip(sides, routes)))
-    return tuple(sides)
-
-
-def _subdivided(table: pa.Table, leaves: np.ndarray) -> pa.Table:
-    """Name each row's region after the region it was in and its leaf there."""
-    return _replaced(table, **{BLOCK: np.asarray(table[BLOCK]) * 1_000_003 + leaves})
-
-
-def _replaced(table: pa.Table, **columns: np.ndarray) -> pa.Table:
-    for name, values in columns.items():
-        table = table.set_column(table.column_names.index(name), table.field(name), pa.array(values))
-    return table
+
+def _search(space: Space, k: int, reach: float, queries: pa.Table, candidates: pa.Table) -> pa.ListArray:
+    wanted, offered = space.raw(queries), space.raw(candidates)
+    tree = KdTree(space.placed(offered), max(_LEAF_POINTS, 4 * k), k)
+    # An approximate bound may be too tight, so at home a query takes its best at any distance.
+    bound = np.where(np.asarray(queries["home"]), np.inf, np.asarray(queries["bound"]))
+    i, j = tree.shortlist(space.placed(wanted), k, bound, reach)
+
+    # Scaling the raw differences makes rows with equal absolute differences tie exactly.
+    distance = np.sqrt(np.square((wanted[i] - offered[j]) / space.scaler.scale).sum(axis=1))
+    order = np.lexsort((np.asarray(candidates["id"])[j], distance, i))
+    rank = np.arange(len(order)) - np.searchsorted(i[order], i[order])
+    best = order[rank < k]
+
+    found = candidates.select(["id", "value"]).take(j[best]).add_column(0, "distance", [distance[best]])
+    offsets = np.searchsorted(i[best], np.arange(len(queries) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, found.to_struct_array().combine_chunks())

@@ -120,8 +120,7 @@ def tune(
 def _standardized(
     moments: Moments, features: Sequence[str], target: str
 ) -> tuple[Scaler, float, np.ndarray, np.ndarray, float]:
-    """The scaler and target mean, then the standardized features' covariances with each other and with the
-    target, and the target's variance."""
+    """The scaler, the target's mean, cov(z, z), cov(z, y) and var(y), for standardized features z and target y."""
     if not moments.count:
         raise FitError("there are no rows to fit")
     both = moments.select([*features, target])

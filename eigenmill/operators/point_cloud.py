@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from eigenmill.errors import FitError
 from eigenmill.functions import blocks
-from eigenmill.functions.columns import quote, require_numeric
+from eigenmill.functions.columns import as_doubles, require_numeric
 from eigenmill.operators.passes import tree_aggregate
 
 T = TypeVar("T")
@@ -47,9 +47,8 @@ class PointCloud:
     @classmethod
     def from_columns(cls, df: DataFrame, columns: Sequence[str]) -> Self:
         require_numeric(df, columns)
-        names = [f"x{i}" for i in range(len(columns))]
-        values = df.selectExpr(*(f"double({quote(source)}) AS {x}" for source, x in zip(columns, names)))
-        return cls(values, len(names), lambda batch: blocks.from_columns(batch, names))
+        names, coordinates = as_doubles(columns)
+        return cls(df.selectExpr(*coordinates), len(names), lambda batch: blocks.from_columns(batch, names))
 
     def __enter__(self) -> Self:
         figures = "sum(length(points))", "max(task) + 1", "bool_and(finite)"

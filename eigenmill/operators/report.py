@@ -1,4 +1,4 @@
-"""The whole regression study: prepare, explore, fit, judge overfitting, check assumptions and report."""
+"""The whole regression study: prepare, explore, fit, check overfitting and assumptions, and report."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -102,5 +102,5 @@ def regression_report(
             lambda: assumption_checks(fit, training_rows(prepared)),
             lambda: residual_autocorrelation(fit, training_rows(prepared), order),
         )
-    generalization = Generalization.judge(train.count, test.count, fit.summary.r2, fit.model.r2(test))
+    generalization = Generalization.from_r2(train.count, test.count, fit.summary.r2, fit.model.r2(test))
     return RegressionReport(preparation, fit, generalization, assumptions, durbin_watson)

@@ -36,6 +36,10 @@ class Scaler:
         """The divisors: the deviations, with 1 in place of 0."""
         return np.where(self.std > 0, self.std, 1.0)
 
+    def apply(self, block: np.ndarray) -> np.ndarray:
+        """Standardize a NumPy block inside a task."""
+        return (block - self.mean) / self.scale
+
     def transform(self, df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
         """Standardize the features in place, or into new columns `names`. NaN and infinity become null."""
         require_numeric(df, self.features)

@@ -45,7 +45,7 @@ def segment_customers(
     taste, segment = as_array(shares).alias("taste"), F.col(CLUSTER).alias("segment_id")
     segments = local_table(
         purchases.sparkSession,
-        ((i, size, mean.tolist(), categories[mean.argmax()]) for i, (size, mean) in enumerate(zip(model.sizes, model.means))),
+        ((i, model.sizes[i], mean.tolist(), categories[mean.argmax()]) for i, mean in enumerate(model.means)),
         "segment_id int, n_customers bigint, mean_taste array<double>, favourite string",
     )
     return Segmentation(model.transform(tastes).select(column(customer), "units", taste, segment), segments)

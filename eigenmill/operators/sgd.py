@@ -87,7 +87,7 @@ class _Descent:
         weights, visited = start.copy(), np.zeros_like(start)
         squared_error, steps = 0.0, 0
         for block in pieces:
-            design = np.column_stack([(block[:, :-1] - self.scaler.mean) / self.scaler.scale, np.ones(len(block))])
+            design = np.column_stack([self.scaler.apply(block[:, :-1]), np.ones(len(block))])
             squared_error += np.square(block[:, -1] - design @ start).sum()
             for rows in self._batches(len(block), random):
                 x, y = design[rows], block[rows, -1]

@@ -78,6 +78,39 @@ class _Evaluation(NamedTuple):
     hessian: np.ndarray
 
 
+@dataclass(frozen=True, eq=False)
+class _Objective:
+    """mean(loss) + w' `penalty` w, for a model that is linear in a `basis` of the features.
+
+    A point holds the weights w and then the intercept, which is measured from the target's mean `level`.
+    """
+
+    basis: Callable[[np.ndarray], np.ndarray]
+    level: float
+    penalty: np.ndarray
+    epsilon: float
+
+    @property
+    def padded_penalty(self) -> np.ndarray:
+        return np.pad(self.penalty, (0, 1))
+
+    def products(self, cloud: PointCloud) -> np.ndarray:
+        """One pass: the mean cross-products of the basis values, a column of ones and the target."""
+        return cloud.total(lambda block: _gram(self._extended(block))) / cloud.count
+
+    def evaluate(self, cloud: PointCloud, point: np.ndarray, band: float) -> _Evaluation:
+        """One pass."""
+        means = cloud.total(lambda block: _loss_sums(self._extended(block), point, self.epsilon, band)) / cloud.count
+        (exact, smooth, gap), gradient, hessian = np.split(means, [3, 3 + len(point)])
+        penalty = self.padded_penalty
+        cost = point @ penalty @ point
+        curvature = hessian.reshape(penalty.shape) + 2 * penalty
+        return _Evaluation(exact + cost, smooth + cost, gap, gradient + 2 * penalty @ point, curvature)
+
+    def _extended(self, block: np.ndarray) -> np.ndarray:
+        return np.column_stack([self.basis(block[:, :-1]), np.ones(len(block)), block[:, -1] - self.level])
+
+
 def linear_svr(
     df: DataFrame,
     features: Sequence[str],
@@ -91,9 +124,8 @@ def linear_svr(
     """Minimize mean(max(0, |residual| - epsilon)) + penalty * sum(weight²) over standardized features."""
     with PointCloud.from_columns(df, [*features, target]) as cloud:
         scaler, level = _scaling(cloud, features)
-        mean, scale = scaler.mean, scaler.scale
-        ridge = penalty * np.eye(len(features))
-        found = _minimize(cloud, lambda x: (x - mean) / scale, level, ridge, epsilon, tolerance, max_passes)
+        objective = _Objective(scaler.apply, level, penalty * np.eye(len(features)), epsilon)
+        found = _minimize(cloud, objective, tolerance, max_passes)
     return ScaledFit(scaler, target, found.intercept, found.weights, found.objective, found.passes, found.converged)
 
 
@@ -118,14 +150,14 @@ def kernel_svr(
     gamma = 0.25 / len(features) if gamma is None else gamma
     with PointCloud.from_columns(df, [*features, target]) as cloud:
         scaler, level = _scaling(cloud, features)
-        mean, scale = scaler.mean, scaler.scale
-        landmarks = (np.unique(cloud.distinct_points(n_landmarks, seed)[:, :-1], axis=0) - mean) / scale
+        landmarks = scaler.apply(np.unique(cloud.distinct_points(n_landmarks, seed)[:, :-1], axis=0))
         kernel = np.exp(-gamma * squared_distances(landmarks, landmarks)) + _JITTER * np.eye(len(landmarks))
 
         def bumps(x: np.ndarray) -> np.ndarray:
-            return np.exp(-gamma * squared_distances((x - mean) / scale, landmarks))
+            return np.exp(-gamma * squared_distances(scaler.apply(x), landmarks))
 
-        found = _minimize(cloud, bumps, level, kernel / (2 * c * cloud.count), epsilon, tolerance, max_passes)
+        objective = _Objective(bumps, level, kernel / (2 * c * cloud.count), epsilon)
+        found = _minimize(cloud, objective, tolerance, max_passes)
     return KernelSvr(scaler, gamma, landmarks, found.weights, found.intercept, found.converged)
 
 
@@ -134,57 +166,35 @@ def _scaling(cloud: PointCloud, features: Sequence[str]) -> tuple[Scaler, float]
     return Scaler(tuple(features), cloud.count, mean[:-1], std[:-1]), float(mean[-1])
 
 
-def _minimize(
-    cloud: PointCloud,
-    basis: Callable[[np.ndarray], np.ndarray],
-    level: float,
-    penalty: np.ndarray,
-    epsilon: float,
-    tolerance: float,
-    max_passes: int,
-) -> _Solution:
-    """Damped Newton steps on mean(loss) + w' penalty w, starting from the ridge solution."""
-    penalty = np.pad(penalty, (0, 1))
-    size = len(penalty)
-
-    def extended(block: np.ndarray) -> np.ndarray:
-        """The basis values, a column of ones, and the target less its mean `level`."""
-        return np.column_stack([basis(block[:, :-1]), np.ones(len(block)), block[:, -1] - level])
-
-    def evaluate(point: np.ndarray, band: float) -> _Evaluation:
-        means = cloud.total(lambda block: _loss_sums(extended(block), point, epsilon, band)) / cloud.count
-        (exact, smooth, gap), gradient, hessian = np.split(means, [3, 3 + size])
-        cost = point @ penalty @ point
-        curvature = hessian.reshape(size, size) + 2 * penalty
-        return _Evaluation(exact + cost, smooth + cost, gap, gradient + 2 * penalty @ point, curvature)
-
-    products = cloud.total(lambda block: _gram(extended(block))) / cloud.count
+def _minimize(cloud: PointCloud, objective: _Objective, tolerance: float, max_passes: int) -> _Solution:
+    """Damped Newton steps from the ridge solution, until neither a step nor less smoothing could gain much."""
+    products = objective.products(cloud)
     gram, towards_target = products[:-1, :-1], products[:-1, -1]
-    point = np.linalg.solve(gram + penalty, towards_target)
+    point = np.linalg.solve(gram + objective.padded_penalty, towards_target)
     spread = math.sqrt(max(products[-1, -1] - point @ towards_target, 0)) or 1.0
 
     def newton_step(at: _Evaluation, damping: float) -> np.ndarray:
         return -np.linalg.solve(at.hessian + damping / spread * gram, at.gradient)
 
     band, damping = spread * math.sqrt(tolerance), _MIN_DAMPING
-    current, passes, converged = evaluate(point, band), 2, False
+    current, passes, converged = objective.evaluate(cloud, point, band), 2, False
     while not converged and passes < max_passes:
-        allowed = tolerance * current.exact
-        if current.exact and -current.gradient @ newton_step(current, _MIN_DAMPING) > allowed:
+        allowed = tolerance * current.exact or math.inf
+        if -current.gradient @ newton_step(current, _MIN_DAMPING) > allowed:
             proposal = point + newton_step(current, damping)
-            trial, passes = evaluate(proposal, band), passes + 1
+            trial, passes = objective.evaluate(cloud, proposal, band), passes + 1
             if trial.smooth < current.smooth:
                 point, current, damping = proposal, trial, max(damping / 5, _MIN_DAMPING)
             else:
                 damping = max(damping * 5, 0.2)
-        elif current.gap > allowed and current.exact:
+        elif current.gap > allowed:
             band /= 4
-            current, passes = evaluate(point, band), passes + 1
+            current, passes = objective.evaluate(cloud, point, band), passes + 1
         else:
             converged = True
     if not converged:
         log.warning("support vector regression stopped after %d passes without converging", passes)
-    return _Solution(point[:-1] + 0.0, float(point[-1] + level), float(current.exact), passes, converged)
+    return _Solution(point[:-1] + 0.0, float(point[-1] + objective.level), float(current.exact), passes, converged)
 
 
 def _gram(block: np.ndarray) -> np.ndarray:

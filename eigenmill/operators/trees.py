@@ -139,7 +139,9 @@ def training_set(df: DataFrame, key: str, features: Sequence[str], target: str)
     return TrainingSet(tuple(features), rows.select(_VECTOR, _LABEL), n_rows)
 
 
-def tree_regression(data: TrainingSet, max_depth: int = 5, max_bins: int = 64, min_leaf_rows: int = 1) -> RegressionTree:
+def tree_regression(
+    data: TrainingSet, max_depth: int = 5, max_bins: int = 64, min_leaf_rows: int = 1
+) -> RegressionTree:
     """One tree of threshold splits; a leaf predicts the mean target of its training rows."""
     learner = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_leaf_rows, **_COMMON)
     return RegressionTree(data.features, learner.fit(data.rows))

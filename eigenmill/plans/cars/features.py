@@ -80,7 +80,8 @@ def target_encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
             "fold": fold_number(KEY, ENCODING_FOLDS),
         }
     )
-    encoded = encoding.target_encode(cars, ["model_key"], LOG_PRICE, "fold", ENCODING_FOLDS)
+    encoder = encoding.fit_target_encoder(cars, ["model_key"], LOG_PRICE, "fold", ENCODING_FOLDS)
+    encoded = encoder.transform(cars, "fold")
     return encoded.selectExpr(KEY, "model_key", "fold", "model_key_support AS support", "model_key_encoded AS encoded")
 
 

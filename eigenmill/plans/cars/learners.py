@@ -7,7 +7,7 @@ from eigenmill.functions.columns import null_if_negative
 from eigenmill.functions.sampling import TRAIN
 from eigenmill.functions.text import clean_label
 from eigenmill.operators import ensembles, neighbours, trees
-from eigenmill.operators.encoding import target_encode
+from eigenmill.operators.encoding import fit_target_encoder
 from eigenmill.operators.features import SPLIT, derive_features, held_out_rows, train_test_split, training_rows
 from eigenmill.operators.imputation import fit_imputer
 from eigenmill.operators.linear import PREDICTED, best_linear_model
@@ -184,4 +184,5 @@ def _with_encoded_categories(cars: DataFrame) -> DataFrame:
     """Training rows are encoded from the other folds, and held-out rows from all training rows."""
     fold = F.expr(f"if({SPLIT} = '{TRAIN}', int(pmod(xxhash64({KEY}), {ENCODING_FOLDS})), NULL)")
     cleaned = checkpoint(cars.withColumns({"fold": fold, **{name: clean_label(F.col(name)) for name in CATEGORIES}}))
-    return target_encode(cleaned, CATEGORIES, LOG_PRICE, "fold", ENCODING_FOLDS).fillna(0.0, ENCODED)
+    encoder = fit_target_encoder(cleaned, CATEGORIES, LOG_PRICE, "fold", ENCODING_FOLDS)
+    return encoder.transform(cleaned, "fold").fillna(0.0, ENCODED)

@@ -57,7 +57,7 @@ TUNING_ALPHAS = (0.001, 0.01, 0.1, 1.0)
 def regression_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, split: bool = True
 ) -> DataFrame:
-    """Run the whole study from the raw table: prepare, explore, fit, judge overfitting, check assumptions.
+    """Run the whole study from the raw table: prepare, explore, fit, check overfitting and assumptions.
 
     Stores the tables `variables`, `summary`, `terms` and `assumptions`. Without `split`, all rows are fitted.
     """
@@ -122,7 +122,7 @@ def regression_through_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge overfitting by training and held-out R-squared, for a straight and a curved regression."""
+    """Detect overfitting by training and held-out R-squared, for a straight and a curved regression."""
     return diagnostics.overfit_check(priced_with_split(spark, data_dir), PREDICTORS, LOG_PRICE)
 
 
@@ -194,7 +194,8 @@ def tune_ridge(spark: SparkSession, data_dir: str, output_dir: str | None = None
         (i + 1, alpha, errors.tolist(), errors.mean(), i == search.best)
         for i, (alpha, errors) in enumerate(zip(search.penalties, search.fold_rmse))
     )
-    return local_table(spark, rows, "candidate int, alpha double, fold_rmse array<double>, mean_rmse double, best boolean")
+    schema = "candidate int, alpha double, fold_rmse array<double>, mean_rmse double, best boolean"
+    return local_table(spark, rows, schema)
 
 
 def _fit(cars: DataFrame) -> linear.LeastSquares:

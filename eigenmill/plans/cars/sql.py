@@ -119,7 +119,8 @@ FROM transformed GROUP BY listing_id"""
 BRAND_INDICATORS = f"""{CARS}
 SELECT listing_id, brand, [(level IS NOT DISTINCT FROM brand)::INT FOR level IN levels[2:]] AS indicators
 FROM (
-    SELECT *, (SELECT list(DISTINCT brand ORDER BY brand) FROM cars WHERE split = 'train' AND brand IS NOT NULL) AS levels
+    SELECT *,
+        (SELECT list(DISTINCT brand ORDER BY brand) FROM cars WHERE split = 'train' AND brand IS NOT NULL) AS levels
     FROM cars)"""
 
 CONDITION_CODES = f"{CARS} SELECT listing_id, condition_grade, {_CONDITION_CODE} AS condition_code FROM cars"
@@ -145,7 +146,9 @@ scaled AS (
 encoded AS (
     SELECT listing_id, [(level IS NOT DISTINCT FROM fuel)::INT FOR level IN levels[2:]] AS fuel_flags,
         {_CONDITION_CODE} AS condition_code
-    FROM (SELECT *, (SELECT list(DISTINCT fuel ORDER BY fuel) FROM priced WHERE fuel IS NOT NULL) AS levels FROM priced))
+    FROM (
+        SELECT *, (SELECT list(DISTINCT fuel ORDER BY fuel) FROM priced WHERE fuel IS NOT NULL) AS levels
+        FROM priced))
 SELECT listing_id, {_wide_form("z", PREDICTORS)}, fuel_flags, condition_code, max(t) FILTER (i = 7) AS target,
     bool_or(needs_log AND i = 7) AS target_logged
 FROM scaled JOIN encoded USING (listing_id) GROUP BY listing_id, fuel_flags, condition_code"""

@@ -77,8 +77,9 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_row_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each wine's molecular sulfur dioxide with a user's own Python function."""
-    inputs, output = ["free_sulfur_dioxide", "ph"], "molecular_so2"
-    return features.apply_function(samples(spark, data_dir), _molecular_so2, inputs, output, "double").select(KEY, output)
+    wines, inputs = samples(spark, data_dir), ["free_sulfur_dioxide", "ph"]
+    derived = features.apply_function(wines, _molecular_so2, inputs, "molecular_so2", "double")
+    return derived.select(KEY, "molecular_so2")
 
 
 def _molecular_so2(free: pd.Series, ph: pd.Series) -> pd.Series:

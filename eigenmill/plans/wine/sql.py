@@ -117,7 +117,8 @@ FROM (
 GROUP BY sample_id"""
 
 CORRELATIONS = f"""
-WITH cells AS (SELECT sample_id, unnest({_NAMES}) AS feature, unnest({_VALUES}) AS v FROM wine_samples WHERE {_COMPLETE})
+WITH cells AS (
+    SELECT sample_id, unnest({_NAMES}) AS feature, unnest({_VALUES}) AS v FROM wine_samples WHERE {_COMPLETE})
 SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n_rows, nullif(corr(a.v, b.v), 'nan') AS correlation
 FROM cells a JOIN cells b USING (sample_id) GROUP BY ALL"""
 

@@ -22,7 +22,7 @@ FIELDS = (
 _VALID_LINE = r"\A" + ",".join(f" *+{pattern} *+" for _, _, pattern in FIELDS) + r"\z"
 _BLANK_OR_HEADER = r"\A *+(?:\z|sample id *+(?:,|\z))"
 # Characters that a text reader would take for the end of a line or drop, and how they are written instead.
-_ESCAPES = {"\n": r"\n", "\r": r"\r", "﻿": r"﻿"}
+_ESCAPES = {"\n": r"\n", "\r": r"\r", "\ufeff": r"\ufeff"}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -133,11 +133,11 @@ def stream_spam_filter(spark: SparkSession, data_dir: str, output_dir: str | Non
     model = TextFilter.load(_saved_model(folder, fit))
     arriving = read_stream(spark, data_dir, messages.TABLE).select(key, text).dropDuplicates([key])
 
-    def judged(batch: DataFrame) -> DataFrame:
+    def classified(batch: DataFrame) -> DataFrame:
         return model.transform(batch, text).selectExpr(key, "log_odds", "log_odds > 0 AS predicted")
 
-    verdicts = BatchTable(folder.child("verdicts"), judged(spark.createDataFrame([], arriving.schema)).schema)
-    for_each_batch(arriving, folder, lambda batch, batch_id: verdicts.write(judged(batch), batch_id))
+    verdicts = BatchTable(folder.child("verdicts"), classified(spark.createDataFrame([], arriving.schema)).schema)
+    for_each_batch(arriving, folder, lambda batch, batch_id: verdicts.write(classified(batch), batch_id))
     return verdicts.read()
 
 

@@ -32,7 +32,7 @@ def tables(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data(request):
-    """Tables that are large enough to judge a model's accuracy on held-out rows."""
+    """Tables that are large enough to measure a model's accuracy on held-out rows."""
     return request.config.getoption("--tables") or os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

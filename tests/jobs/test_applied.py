@@ -16,6 +16,10 @@ def words(text):
     return re.findall(r"[^\W_]+", (text or "").lower())
 
 
+def posts_with_words(folder):
+    return {post.post_id: post.body for post in read(folder, "blog_posts").itertuples() if words(post.body)}
+
+
 def area_under_roc(labels, scores):
     positives = labels.sum()
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
@@ -47,7 +51,7 @@ def test_case_and_spacing_of_training_messages_change_no_probability(spark, tabl
 
 
 def test_posts_of_one_topic_share_more_words(spark, folder):
-    posts = {post.post_id: set(words(post.body)) for post in read(folder, "blog_posts").itertuples() if words(post.body)}
+    posts = {key: set(words(body)) for key, body in posts_with_words(folder).items()}
     result = fetch(blogs.discover_blog_topics(spark, folder))
     weights, vocabulary = np.stack(result.topic_weights), sorted(set().union(*posts.values()))
     assert list(result.post_id) == list(posts) and result.topic_id.nunique() >= 4
@@ -62,7 +66,7 @@ def test_posts_of_one_topic_share_more_words(spark, folder):
 
 
 def test_summaries_are_short_extracts_that_hold_key_terms(spark, folder):
-    posts = {post.post_id: post.body for post in read(folder, "blog_posts").itertuples() if words(post.body)}
+    posts = posts_with_words(folder)
     result = fetch(blogs.summarize_blog_posts(spark, folder))
     assert list(result.post_id) == list(posts)
     assert result.coverage.between(1e-12, 1).all() and result.coverage.mean() > 0.5

@@ -1,4 +1,4 @@
-"""The non-linear and ensemble price models, judged on held-out rows against plain least squares."""
+"""The non-linear and ensemble price models, measured on held-out rows against plain least squares."""
 
 import numpy as np
 import pyarrow as pa

@@ -68,7 +68,8 @@ def test_overfitting_of_straight_and_curved_fits(spark, tables, cars):
     for order, x in enumerate([z, curved], 1):
         fit = ols(x[train], cars.y[train])
         held_out = r_squared(cars.y[~train], fit.predict(x[~train]))
-        expected.append([order, train.sum(), (~train).sum(), fit.r2, held_out, fit.r2 - held_out, fit.r2 - held_out > 0.05])
+        gap = fit.r2 - held_out
+        expected.append([order, train.sum(), (~train).sum(), fit.r2, held_out, gap, gap > 0.05])
     assert_close(fetch(regression.overfit_check(spark, tables)), expected)
 
 
@@ -129,7 +130,11 @@ def test_two_way_anova_has_type_two_sums(spark, tables):
         return ols(np.column_stack([pd.get_dummies(factor, drop_first=True) for factor in factors]), cars.y)
 
     additive, cells = fit(cars.fuel, cars.gearbox), fit(cars.fuel + "/" + cars.gearbox)
-    steps = {"fuel": (fit(cars.gearbox), additive), "gearbox": (fit(cars.fuel), additive), "interaction": (additive, cells)}
+    steps = {
+        "fuel": (fit(cars.gearbox), additive),
+        "gearbox": (fit(cars.fuel), additive),
+        "interaction": (additive, cells),
+    }
     result = fetch(exploration.two_way_anova(spark, tables)).set_index("effect")
     assert_close(result.loc["residual"], [cells.sse, cells.dof, np.nan, np.nan])
     for effect, (before, after) in steps.items():
@@ -145,7 +150,8 @@ def test_the_report_covers_the_whole_study(spark, tables, cars, tmp_path, split)
     fit = ols(x[train], y[train])
     in_order = fit.residuals[np.lexsort((cars.listing_id[train], cars.listed_at[train]))]
     result = by_term(regression.regression_report(spark, tables, str(tmp_path), split))
-    assert_close(result[["coefficient", "t_value", "p_value"]].T, [fit.weights, fit.t, [t_tail(t, fit.dof) for t in fit.t]])
+    assert_close(result[["coefficient", "t_value"]].T, [fit.weights, fit.t])
+    assert_close(result.p_value, [t_tail(t, fit.dof) for t in fit.t])
     expected = {
         "r2_train": fit.r2,
         "r2_test": r_squared(y[~train], fit.predict(x[~train])) if split else np.nan,
@@ -254,6 +260,7 @@ def test_ridge_is_tuned_on_the_other_folds_only(spark, tables, cars, tmp_path):
 )
 def test_collinear_predictors_fail_clearly(spark, tables, tmp_path, job):
     table = pq.read_table(f"{tables}/car_listings.parquet")
-    pq.write_table(table.drop_columns("photos").append_column("photos", table["owners"]), tmp_path / "car_listings.parquet")
+    repeated = table.drop_columns("photos").append_column("photos", table["owners"])
+    pq.write_table(repeated, tmp_path / "car_listings.parquet")
     with pytest.raises(FitError, match="no unique solution"):
         job(spark, str(tmp_path))

@@ -42,7 +42,8 @@ def wine_samples(random, n=700):
 def wine_spectra(random, n=200):
     known = wine_samples(np.random.default_rng(7))["sample_id"].to_numpy()
     shapes = np.cos(np.outer(np.arange(1, 13), np.linspace(0, 3, 128)) + random.normal(size=(12, 1)))
-    scans = ((random.normal(size=(n, 12)) * 0.75 ** np.arange(12)) @ shapes + random.normal(size=(n, 128)) / 50).tolist()
+    amounts = random.normal(size=(n, 12)) * 0.75 ** np.arange(12)
+    scans = (amounts @ shapes + random.normal(size=(n, 128)) / 50).tolist()
     scans[:6] = None, [], scans[2][:50], [*scans[3], 0.5], [None, *scans[4][1:]], [*scans[5][1:], np.nan]
     samples = np.where(random.random(n) < 0.3, known[0], random.choice([*known[:80], 1, 2, 3], n))
     absorbance = pa.array(scans, pa.list_(pa.float32()))
@@ -55,11 +56,14 @@ def lab_feed(random):
 
     good = line(900)
     header = "sample id," + ",".join(name.replace("_", " ") for name in WINE_FEATURES) + ",quality"
-    # Deliberately corrupted lines.
-    odd = [None, "", "   ", header, " sample id ", "sample id;x", good.replace(",", ";"), good + ",1", good[:30]]
-    odd += [good + "\r", good + "\n", f"{good}\n{good}", "﻿" + good, "\t" + good, good.replace("900", "９００")]
-    odd += [good.replace("900", "1" * 19), good.replace("900", ""), "901" + ",1e3" * 11 + ",5", "902" + ",1." * 11 + ",5"]
-    odd += ["903" + ",NaN" * 11 + ",5", "904" + "," * 12, "905" + ",-007" * 11 + ",", good.replace(",", " , ") + " "]
+    # These lines are corrupted on purpose and made up for the test.
+    odd = [
+        *(None, "", "   ", header, " sample id ", "sample id;x"),
+        *(good.replace(",", ";"), good.replace(",", " , ") + " ", good + ",1", good[:30]),
+        *(good + "\r", good + "\n", f"{good}\n{good}", "\ufeff" + good, "\t" + good),
+        *(good.replace("900", sample_id) for sample_id in ("９００", "1" * 19, "")),
+        *(str(901 + i) + f",{value}" * 11 + "," for i, value in enumerate(["1e3", "1.", "NaN", "", "-007"])),
+    ]
     lines = [*(line(sample) for sample in random.integers(0, 40, 80)), *odd]
     uploads = random.integers(0, 6, len(lines))
     table = {
@@ -127,7 +131,8 @@ def inbox_messages(random, n=200):
 
 
 def blog_posts(random, n=120):
-    bodies = _with_odd_texts([_text(random, [*WORDS[10 * t :][:10], *WORDS[60:]], 60) for t in random.integers(0, 6, n)])
+    topics = [[*WORDS[start : start + 10], *WORDS[60:]] for start in range(0, 60, 10)]
+    bodies = _with_odd_texts([_text(random, topics[topic], 60) for topic in random.integers(0, 6, n)])
     return _with_copies(random, pa.table({"post_id": _ids(random, n), "body": bodies}))
 
 

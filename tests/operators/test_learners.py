@@ -25,7 +25,7 @@ def test_partial_results_merge_through_several_levels(spark, monkeypatch):
     monkeypatch.setattr(passes, "_FAN_IN", 2)
     monkeypatch.setattr(point_cloud, "_MIN_TASK_NUMBERS", 1)
     df = spark.range(1000, numPartitions=9).where("id >= 200").selectExpr("id AS x", "0.1D AS same")
-    with PointCloud.from_columns(df, ["x", "same"]) as cloud, PointCloud.from_columns(df.coalesce(1), df.columns) as one:
+    with PointCloud.from_columns(df, df.columns) as cloud, PointCloud.from_columns(df.coalesce(1), df.columns) as one:
         mean, std = cloud.mean_and_std()
         assert (cloud.count, cloud.tasks, mean[1], std[1]) == (800, 9, 0.1, 0)
         assert_close([mean[0], std[0]], [599.5, np.arange(800).std()])
@@ -94,4 +94,5 @@ def test_boosting_takes_one_or_two_classes(blobs):
 
 def test_a_tree_without_a_split_has_one_rule(spark):
     df = frame(spark, x=[1, 2, 3], y=[4, 4, 4])
-    assert trees.tree_regression(trees.training_set(df, "id", ["x"], "y")).rule_table(spark).collect() == [(0, "true", 4)]
+    tree = trees.tree_regression(trees.training_set(df, "id", ["x"], "y"))
+    assert tree.rule_table(spark).collect() == [(0, "true", 4)]

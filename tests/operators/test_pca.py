@@ -56,7 +56,8 @@ def test_a_fit_worked_by_hand(spark):
     df = frame(spark, FOUR_POINTS)
     model = fit_pca(df, ["a", "b"])
     assert_close(model.axes, [(ROOT_HALF, ROOT_HALF), (ROOT_HALF, -ROOT_HALF)])
-    assert_close(fetch(loadings.explained_variance(spark, model))[["variance", "ratio"]], [(32 / 15, 0.8), (8 / 15, 0.2)])
+    spectrum = fetch(loadings.explained_variance(spark, model))
+    assert_close(spectrum[["variance", "ratio"]], [(32 / 15, 0.8), (8 / 15, 0.2)])
     signs = np.array([(-1, -1), (-1, 1), (1, -1), (1, 1)])
     assert_close(fetch(model.transform(df))[["PC1", "PC2"]], signs * np.sqrt([1.6, 0.4]))
     assert_close(fetch(biplot.biplot_points(model, df))[["x", "y"]], signs / 2)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eigenmill.errors import SchemaError
 from eigenmill.functions.sampling import poisson_count, uniform
-from eigenmill.operators.encoding import fit_one_hot, ordinal_encode, target_encode
+from eigenmill.operators.encoding import fit_one_hot, fit_target_encoder, ordinal_encode
 from eigenmill.operators.exploration import boxplot_stats, histogram, scatter_bins
 from eigenmill.operators.features import add_interactions, apply_function, drop_target, train_test_split
 from eigenmill.operators.preparation import fit_preparation, log_transform
@@ -25,7 +25,8 @@ def test_constant_and_empty_columns_have_no_spread_or_shape(degenerate):
     same, empty = column_moments(degenerate, columns).collect()
     assert (same.std_dev, same.value_range, empty) == (0, 0, ("empty", 0, 7, *[None] * 5))
     assert column_ranges(degenerate, columns) == {"same": (0.1, 0.1)}
-    assert [row[1:] for row in skewness_report(degenerate, columns).collect()] == [(n, None, None, False) for n in (7, 0)]
+    shapes = skewness_report(degenerate, columns).collect()
+    assert shapes == [("same", 7, None, None, False), ("empty", 0, None, None, False)]
     assert boxplot_stats(degenerate, columns).collect() == [("same", 7, *[0.1] * 5, 0, 0)]
     assert [row.n_values for row in histogram(degenerate, columns).collect()] == [7, *[0] * 19]
     assert boxplot_stats(degenerate, ["empty"]).collect() == histogram(degenerate, ["empty"]).collect() == []
@@ -52,7 +53,7 @@ def test_a_value_on_a_bin_edge_goes_up(spark):
 
 def test_only_right_skewed_columns_with_a_logarithm_are_logged(spark):
     long_tail = np.array([0, 0, 0, 1, 1, 2, 90.0])
-    result = fetch(log_transform(frame(spark, np.column_stack([long_tail, 90 - long_tail, long_tail - 5])), list("abc")))
+    result = fetch(log_transform(frame(spark, a=long_tail, b=90 - long_tail, c=long_tail - 5), list("abc")))
     assert list(result.logged[0]) == ["a"]
     assert_close(result[["a", "c"]].T, [np.log1p(long_tail), long_tail - 5])
 
@@ -78,7 +79,7 @@ def test_target_encoding_uses_only_the_other_folds(spark, any_limits):
     level = np.where(random.random(900) < 0.5, "hot", random.integers(0, 200, 900).astype(str))
     y, fold = random.normal(size=900), random.integers(0, 4, 900)
     df = frame(spark, level=level, y=y, fold=pa.array(fold, mask=fold == 3))
-    result = fetch(target_encode(df, ["level"], "y", "fold", 3))
+    result = fetch(fit_target_encoder(df, ["level"], "y", "fold", 3).transform(df, "fold"))
     others = (fold[:, None] != fold) & (fold != 3)
     alike = others & (level[:, None] == level)
     assert list(result.level_support) == list(alike.sum(axis=1))
@@ -87,7 +88,7 @@ def test_target_encoding_uses_only_the_other_folds(spark, any_limits):
 
 def test_target_encoding_is_null_without_other_folds(spark):
     df = frame(spark, level=["a"], y=[1.0], fold=[2])
-    assert target_encode(df, ["level"], "y", "fold", 3).first()[-2:] == (None, 0)
+    assert fit_target_encoder(df, ["level"], "y", "fold", 3).transform(df, "fold").first()[-2:] == (None, 0)
 
 
 def test_integer_products_do_not_overflow(spark):
@@ -110,4 +111,5 @@ def test_a_misspelled_target_is_an_error(degenerate):
 def test_key_based_draws_have_their_stated_distributions(spark):
     drawn = train_test_split(spark.range(50_000), "id", train=0.25).withColumn("draw", uniform("id"))
     result = fetch(drawn.withColumn("times", poisson_count("draw")))
-    assert [(result.split == "train").mean(), result.times.mean(), result.times.var()] == pytest.approx([0.25, 1, 1], 0.03)
+    figures = [(result.split == "train").mean(), result.times.mean(), result.times.var()]
+    assert figures == pytest.approx([0.25, 1, 1], rel=0.03)

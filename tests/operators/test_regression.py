@@ -90,7 +90,8 @@ def test_anova_counts_degrees_of_freedom_in_a_disconnected_design(spark):
 @pytest.mark.parametrize("n", [12, 3000])
 def test_gradient_descent_copes_with_sorted_rows_outliers_and_constant_features(spark, n):
     random = np.random.default_rng(n)
-    x = np.column_stack([np.arange(n), random.normal(size=n), np.ones(n), np.arange(n) + random.normal(size=n) * n / 10])
+    rising = np.arange(n)
+    x = np.column_stack([rising, random.normal(size=n), np.ones(n), rising + random.normal(size=n) * n / 10])
     x[3, 1] = 500
     y = np.sqrt(x[:, 0]) + random.normal(size=n)
     fit = sgd_regression(frame(spark, x, y=y), "id", ["a", "b", "c", "d"], "y")
