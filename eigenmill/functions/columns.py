@@ -9,7 +9,7 @@ from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
 
 from eigenmill.errors import SchemaError
 
@@ -67,7 +67,8 @@ def all_non_negative(names: Iterable[str]) -> Column:
 
 def null_if_not_finite(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Replace NaN and infinity with null, column by column."""
-    return df.withColumns({name: F.expr(f"if({finite_sql(name)}, {quote(name)}, NULL)") for name in names})
+    floating = [name for name in names if isinstance(df.schema[name].dataType, FloatType | DoubleType)]
+    return df.withColumns({name: F.expr(f"if({finite_sql(name)}, {quote(name)}, NULL)") for name in floating})
 
 
 def null_if_negative(df: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -17,22 +17,23 @@ from eigenmill.sources.storage import checkpoint
 
 
 def pca_by_group(
-    df: DataFrame, group: str, features: Sequence[str], share: float = VARIANCE_SHARE, min_rows: int = 30
+    df: DataFrame, key: str, group: str, features: Sequence[str], share: float = VARIANCE_SHARE, min_rows: int = 30
 ) -> DataFrame:
     """Summarize the components of each group that has `min_rows` complete rows and a varying feature.
 
     Gives the first two variance shares, the components needed to exceed `share`, and the feature that leads
     the first axis. A group reaches Python as one row of sums, however many rows it has. The sums are taken
-    about the group's own minima, so no other group's values affect their precision.
+    about the group's own minima, so no other group's values affect their precision. The rows' unique `key`
+    spreads a large group over several tasks.
     """
     require_numeric(df, features)
-    require_columns(df, [group])
+    require_columns(df, [key, group])
     width = len(features)
     if width < 2:
         raise ValueError("comparing components needs at least two features")
     names, coordinates = as_doubles(features)
     complete = df.where(column(group).isNotNull() & all_finite(features))
-    rows = complete.selectExpr(f"{quote(group)} AS part", *coordinates)
+    rows = complete.selectExpr(f"{quote(key)} AS id", f"{quote(group)} AS part", *coordinates)
     minima = rows.groupBy("part").agg(F.count("*").alias("n"), *(F.min(x).alias(f"low_{x}") for x in names))
     origins = Lookup(checkpoint(minima.where(F.col("n") >= min_rows).drop("n")), ["part"])
     shifted = origins.attach(rows, "inner").selectExpr("part", *(f"{x} - low_{x} AS {x}" for x in names))

@@ -41,7 +41,10 @@ class Lookup:
         self.broadcast = size <= settings.broadcast_bytes(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join `rows` to the table; `how` is 'left', 'inner' or 'anti'."""
+        """Join `rows` to the table; `how` is 'left', 'inner' or 'anti'.
+
+        Identical rows get the same salt, so rows that can repeat without bound must carry a key of their own.
+        """
         if self.broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
         key = F.xxhash64(*map(column, self.on))
@@ -74,10 +77,7 @@ class Blocks:
         return cls(sides.groupBy(BLOCK).agg(*counts))
 
     def spread(self, left: DataFrame, right: DataFrame, block: Column) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Add salt columns under which each left row meets each right row of its block exactly once.
-
-        Identical rows get the same salt, so rows that can repeat without bound must carry a key.
-        """
+        """Add salt columns under which each left row meets each right row of its block exactly once."""
         if self._pieces is None:
             return left, right, []
         salts = ["_left", "_right"]

@@ -8,7 +8,7 @@ the summary and every pass.
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -45,6 +45,11 @@ class KMeansModel:
     iterations: int
     converged: bool = False
 
+    @classmethod
+    def from_dict(cls, saved: dict) -> Self:
+        arrays = {name: np.array(saved[name]) for name in ("centres", "sizes", "means")}
+        return cls(**{**saved, **arrays, "features": tuple(saved["features"])})
+
     def transform(self, df: DataFrame, from_means: bool = False) -> DataFrame:
         """Add `cluster_id`, the nearest centre (ties: the lower number), and the `distance` to it.
 

@@ -37,7 +37,8 @@ def listings(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Data
 
 def known_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictors and price of every listing, with null for unknown values."""
-    return null_if_negative(listings(spark, data_dir, NUMBERS), NUMBERS)
+    numbers = select_features(load_table(spark, data_dir, TABLE), [KEY, *NUMBERS])
+    return null_if_negative(numbers, NUMBERS).distinct()
 
 
 def priced(

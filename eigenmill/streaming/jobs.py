@@ -22,7 +22,7 @@ from eigenmill.plans.wine import inputs as wine
 from eigenmill.session import concurrently
 from eigenmill.sources import lab_csv
 from eigenmill.sources.storage import Folder
-from eigenmill.streaming.runner import append_to_table, for_each_batch, read_stream
+from eigenmill.streaming.runner import append_to_table, for_each_batch, once_per_key, read_stream
 from eigenmill.streaming.tables import BatchTable, UpsertTable, newest_rows
 
 __all__ = [
@@ -89,7 +89,7 @@ def stream_price_residuals(spark: SparkSession, data_dir: str, output_dir: str |
     listings = read_stream(spark, data_dir, cars.TABLE)
     known = null_if_negative(listings, cars.PREDICTORS).withColumn(cars.LOG_PRICE, cars.log_price())
     priced = predict_residuals(model, known).select(cars.KEY, cars.PRICE, "predicted", "residual")
-    return append_to_table(priced.dropDuplicates([cars.KEY]), folder, "residuals")
+    return append_to_table(once_per_key(priced, cars.KEY), folder, "residuals")
 
 
 def stream_running_moments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,11 +108,13 @@ def stream_access_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = Folder.for_output(spark, output_dir)
     # Truncating with date_trunc would pass through the session's time zone and its daylight-saving gaps.
     hour_start = "cast(date(requested_at) AS timestamp_ntz) + make_dt_interval(0, hour(requested_at))"
-    hours = (
+    requests = (
         read_stream(spark, data_dir, access.TABLE)
         .where("visitor_id IS NOT NULL")
         .selectExpr("request_id", "visitor_id", f"{hour_start} AS hour_start", f"{access.FAILED} AS failed")
-        .dropDuplicates(["request_id"])
+    )
+    hours = (
+        once_per_key(requests, "request_id")
         .groupBy("visitor_id", "hour_start")
         .agg(F.count("*").alias("requests"), F.count_if("failed").alias("errors"))
         .withColumn("alert", F.expr(f"errors >= {MIN_ALERT_ERRORS} AND 2 * errors > requests"))
@@ -131,7 +133,7 @@ def stream_spam_filter(spark: SparkSession, data_dir: str, output_dir: str | Non
         return fit_text_filter(messages.inbox(spark, data_dir).distinct(), text, messages.LABEL)
 
     model = TextFilter.load(_saved_model(folder, fit))
-    arriving = read_stream(spark, data_dir, messages.TABLE).select(key, text).dropDuplicates([key])
+    arriving = once_per_key(read_stream(spark, data_dir, messages.TABLE).select(key, text), key)
 
     def classified(batch: DataFrame) -> DataFrame:
         return model.transform(batch, text).selectExpr(key, "log_odds", "log_odds > 0 AS predicted")

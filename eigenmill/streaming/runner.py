@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -32,6 +34,20 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
+def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's first row, however late or often its copies arrive.
+
+    Unlike its batch form, streaming deduplication has no map-side step. Copies are therefore thinned within each
+    Arrow batch first, so that a flood of one row does not land on a single task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def append_to_table(stream: DataFrame, folder: Folder, name: str) -> DataFrame:
     """Append everything new to a Parquet table, exactly once, and return the whole table."""
     path = folder.child(name).path

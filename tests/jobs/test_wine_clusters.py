@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eigenmill.errors import FitError
+from eigenmill.operators.kmeans import KMeansModel
 from eigenmill.plans.wine import clusters
 from eigenmill.sources.storage import Folder
 from tests.support import (
@@ -30,7 +31,8 @@ def test_kmeans_clusters_are_tight_and_settled(spark, sample_data, tmp_path):
     assert set(result.cluster_id) == {0, 1, 2, 3}
     assert quality.left <= 0.5 and quality.nearest_share >= 0.99
     assert_close(result.distance, quality.own)
-    assert np.shape(Folder(spark, str(tmp_path)).latest_run().read_document("kmeans")["centres"]) == (4, 11)
+    stored = KMeansModel.from_dict(Folder(spark, str(tmp_path)).latest_run().read_document("kmeans"))
+    assert stored.centres.shape == (4, 11) and list(stored.sizes) == list(np.bincount(result.cluster_id))
 
 
 def test_kmeans_from_given_centres_is_exactly_lloyds_algorithm(spark, tables, tmp_path):

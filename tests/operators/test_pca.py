@@ -139,7 +139,7 @@ def test_one_groups_magnitude_does_not_affect_another(spark, any_limits):
     values = np.round(correlated(300, 3), 2)
     rows = np.vstack([values, values[:40] * 1e3 + 1e12, np.full((40, 3), 0.7), values[:5]])
     df = frame(spark, rows, maker=["large"] * 300 + ["shifted"] * 40 + ["constant"] * 40 + ["small"] * 5)
-    result = fetch(pca_by_group(df, "maker", ["a", "b", "c"]))
+    result = fetch(pca_by_group(df, "id", "maker", ["a", "b", "c"]))
     assert list(result.maker) == ["large", "shifted"]
     assert_close(result[["pc1_ratio", "pc2_ratio"]], [svd_pca(values).ratios[:2], svd_pca(values[:40]).ratios[:2]])
 
