@@ -53,6 +53,7 @@ class _Grid:
         self.names, coordinates = as_doubles(features)
         cell_side = number(radius * (1 - _MARGIN) / math.sqrt(len(features)))
         self.cells = {f"cell_{x}": F.expr(f"floor({x} / {cell_side})") for x in self.names}
+        self.cell_id = f"xxhash64({', '.join(self.cells)}) AS cell"
 
         points = checkpoint(df.selectExpr(f"{identity} AS id", *coordinates)).where(all_finite(self.names))
         home = ", ".join(self._tile(x, 0) for x in self.names[:_TILED_FEATURES])
@@ -121,17 +122,16 @@ def dbscan(df: DataFrame, key: str, features: Sequence[str], radius: float, min_
     require_integer_key(df, key)
     probes_per_cell = max(min_samples, _MIN_PROBES_PER_CELL)
     grid = _Grid(df, f"bigint({quote(key)})", features, radius, probes_per_cell)
-    non_core = Lookup(grid.non_core(min_samples), ["id"])
-    probes = non_core.attach(grid.probes).selectExpr("id", *grid.names, "neighbours IS NULL AS core")
-    core = non_core.attach(grid.points, "anti")
-    kernel = partial(_cluster_tile, grid.names, radius)
-    local = checkpoint(grid.tiles.cogroup(grid.around(probes), core, kernel, "id bigint, core boolean, label bigint"))
-
+    local = _tile_clusters(grid, min_samples)
+    # A core point that several tasks have seen links their labels.
     shared = local.where("core").select("label", F.min("label").over(Window.partitionBy("id")))
     labelled = _relabelled(local, shared)
-    crowded = grid.probes.where(F.col("place") == probes_per_cell)
-    if not crowded.isEmpty():
-        labelled = _relabelled(labelled, _links_between_crowds(grid, crowded.join(labelled, "id")))
+    # Probes can miss only one kind of link: that between two cells which both hold more points than probes.
+    last_probes = grid.probes.where(F.col("place") == probes_per_cell)
+    if not last_probes.isEmpty():
+        undecided = _nearby_cells_apart(grid, last_probes.join(labelled, "id"))
+        if not undecided.isEmpty():
+            labelled = _relabelled(labelled, _touching_cells(grid, undecided))
     merged = labelled.groupBy("id").agg(F.max("core").alias("core"), F.min("label").alias("label"))
     return merged.selectExpr(
         f"id AS {quote(key)}",
@@ -140,33 +140,42 @@ def dbscan(df: DataFrame, key: str, features: Sequence[str], radius: float, min_
     )
 
 
+def _tile_clusters(grid: _Grid, min_samples: int) -> DataFrame:
+    """(`id`, `core`, `label`) for every point, once per cluster within a tile that it belongs to or borders."""
+    non_core = Lookup(grid.non_core(min_samples), ["id"])
+    probes = non_core.attach(grid.probes).selectExpr("id", *grid.names, "neighbours IS NULL AS core")
+    core = non_core.attach(grid.points, "anti")
+    kernel = partial(_cluster_tile, grid.names, grid.radius)
+    return checkpoint(grid.tiles.cogroup(grid.around(probes), core, kernel, "id bigint, core boolean, label bigint"))
+
+
 def _relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each label with the smallest label linked to it."""
     components = Lookup(connected_components(links).toDF("label", "component"), ["label"])
     return components.attach(rows).selectExpr("id", "core", "coalesce(component, label) AS label")
 
 
-def _links_between_crowds(grid: _Grid, crowded: DataFrame) -> DataFrame:
-    """The links that probes can miss: between two nearby cells that both hold more points than probes.
-
-    Only cells still in different clusters are compared, and then with all of their distinct points.
-    """
+def _nearby_cells_apart(grid: _Grid, labelled_points: DataFrame) -> DataFrame:
+    """The pairs among these points' cells that are near enough to touch but have different labels."""
     names = list(grid.cells)
-    cell = f"xxhash64({', '.join(names)}) AS cell"
-    cells = checkpoint(crowded.withColumns(grid.cells).selectExpr(cell, "label", *names).distinct())
-    span, nearby = math.isqrt(len(names)) + 1, cells.withColumnsRenamed({"cell": "other", "label": "other_label"})
+    cells = checkpoint(labelled_points.withColumns(grid.cells).selectExpr(grid.cell_id, "label", *names).distinct())
+    span = math.isqrt(len(names)) + 1
+    nearby = cells.withColumnsRenamed({"cell": "other", "label": "other_label"})
     for name in names[:_TILED_FEATURES]:
         nearby = nearby.withColumn(name, F.expr(f"explode(sequence({name} - {span}, {name} + {span}))"))
-    pairs = checkpoint(
-        cells.join(nearby, names[:_TILED_FEATURES])
-        .where("label < other_label")
-        .selectExpr(f"xxhash64(cell, other) AS {BLOCK}", "cell", "other", "label", "other_label")
+    pairs = cells.join(nearby, names[:_TILED_FEATURES]).where("label < other_label")
+    return checkpoint(pairs.select("cell", "label", "other", "other_label"))
+
+
+def _touching_cells(grid: _Grid, pairs: DataFrame) -> DataFrame:
+    """The labels of the pairs of cells in which some two points are neighbours, using all their distinct points."""
+    ends = pairs.selectExpr(
+        f"xxhash64(cell, other) AS {BLOCK}",
+        "stack(2, cell, label, true, other, other_label, false) AS (cell, label, first)",
     )
-    if pairs.isEmpty():
-        return pairs.select("label", "other_label")
-    members = grid.points.withColumns(grid.cells).selectExpr(cell, *grid.names).distinct()
-    ends = pairs.selectExpr(BLOCK, "stack(2, cell, label, true, other, other_label, false) AS (cell, label, first)")
+    # A cell's list is bounded by the number of cells around it.
     roles = checkpoint(ends.groupBy("cell").agg(F.collect_list(F.struct(BLOCK, "label", "first")).alias("roles")))
+    members = grid.points.withColumns(grid.cells).selectExpr(grid.cell_id, *grid.names).distinct()
     sides = checkpoint(Lookup(roles, ["cell"]).attach(members, "inner").selectExpr(*grid.names, "inline(roles)"))
     left, right = sides.where("first"), sides.where("NOT first")
     kernel = partial(_link_if_touching, grid.names, grid.radius)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eigenmill.functions.blocks import squared_distances
 from eigenmill.functions.columns import dense_sql, number, require_numeric
+from eigenmill.functions.numeric import TIE
 from eigenmill.operators.point_cloud import PointCloud
 from eigenmill.settings import SEED
 
@@ -165,9 +166,15 @@ def _assign(
 def _assignment_sums(coordinates: np.ndarray, centres: np.ndarray, previous: np.ndarray | None) -> np.ndarray:
     """Per cluster: its size, coordinate sums, squared distances, silhouettes and newly arrived points."""
     labels, nearest, second = _two_nearest(coordinates, centres)
-    moved = labels != (labels if previous is None else _two_nearest(coordinates, previous)[0])
-    ratios = np.divide(nearest, second, out=np.ones_like(nearest), where=(second > 0) & (second < np.inf))
-    return _sums_by_label(labels, len(centres), [*coordinates, nearest, 1 - np.sqrt(ratios), moved])
+    a, b = np.sqrt(nearest), np.sqrt(second)
+    silhouettes = np.divide(b - a, b, out=np.zeros_like(a), where=(b > 0) & (b < np.inf))
+    moved = np.zeros_like(a)
+    if previous is not None:
+        # A point cannot have changed cluster if its nearest centre leads by more than two centres can move.
+        unsure = np.flatnonzero(b - a <= 2 * np.linalg.norm(centres - previous, axis=1).max() + TIE * a)
+        moved[unsure] = labels[unsure] != _two_nearest(coordinates.take(unsure, axis=1), previous)[0]
+    members = labels == np.arange(len(centres))[:, None]
+    return members @ np.vstack([np.ones_like(a), coordinates, nearest, silhouettes, moved]).T
 
 
 def _summary_sums(block: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -175,11 +182,8 @@ def _summary_sums(block: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     origin = seeds.mean(axis=0)
     planes = np.column_stack([seeds - origin, -np.square(seeds - origin).sum(axis=1) / 2])
     closeness = np.column_stack([block - origin, np.ones(len(block))]) @ planes.T
-    return _sums_by_label(closeness.argmax(axis=1), len(seeds), block.T)
-
-
-def _sums_by_label(labels: np.ndarray, k: int, figures: Iterable[np.ndarray]) -> np.ndarray:
-    return np.column_stack([np.bincount(labels, values, minlength=k) for values in (None, *figures)])
+    labels = closeness.argmax(axis=1)
+    return np.column_stack([np.bincount(labels, values, len(seeds)) for values in (None, *block.T)])
 
 
 def _sizes_and_means(totals: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -168,11 +168,21 @@ def random_forest_regression(
 
 
 def boosted_regression(
-    data: TrainingSet, n_trees: int = 20, max_depth: int = 3, max_bins: int = 64, rate: float = 0.5
+    data: TrainingSet,
+    n_trees: int = 20,
+    max_depth: int = 3,
+    max_bins: int = 64,
+    rate: float = 0.5,
+    row_share: float = 1.0,
 ) -> BoostedTrees:
-    """Gradient boosting (Friedman 2001): each later tree corrects the share `rate` of the errors it finds."""
+    """Gradient boosting (Friedman 2001): each later tree corrects the share `rate` of the errors it finds.
+
+    Splits are searched in histograms of `max_bins` bins, and each tree sees a random `row_share` of the rows.
+    """
     # MLlib fits each tree to twice the residuals, the gradient of the squared error.
-    learner = GBTRegressor(maxIter=n_trees, maxDepth=max_depth, maxBins=max_bins, stepSize=rate / 2, **_COMMON)
+    learner = GBTRegressor(
+        maxIter=n_trees, maxDepth=max_depth, maxBins=max_bins, stepSize=rate / 2, subsamplingRate=row_share, **_COMMON
+    )
     return BoostedTrees(data.features, learner.fit(data.rows))
 
 
