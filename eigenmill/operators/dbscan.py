@@ -2,8 +2,9 @@
 
 Two grids do the work. Cells are so small that all points of one are neighbours (Gan and Tao 2015): a cell with
 enough points is core and connected as a whole, so only a bounded number of its points, its probes, need to look
-around. Tiles are much larger and are the unit of work: a task compares a tile's points with the probes in and
-around it. Clusters found in tiles are then joined through the points they share.
+around. The rest are its surplus. Tiles are much larger and are the unit of work: a task takes the probes in and
+around a tile, which are bounded, and a bounded piece of the tile's surplus. Clusters found in tiles are then joined
+through the points they share.
 
 Tiles cut only the first three features. More are allowed and the result stays exact, but tiles grow; reduce
 wide input to a few principal components first.
@@ -11,7 +12,7 @@ wide input to a few principal components first.
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -36,78 +37,28 @@ from eigenmill.sources.storage import checkpoint
 
 NOISE = -1
 
-_TILE_RADII = 16
+_TILE_RADII = 20
 _TILED_FEATURES = 3
-_MIN_PROBES_PER_CELL = 32
+_MIN_PROBES_PER_CELL = 24
 _MARGIN = 1e-6
 
 
-class _Grid:
-    """The points (`id`, x0, x1, ...) of one clustering, laid out in cells and tiles."""
-
-    def __init__(self, df: DataFrame, identity: str, features: Sequence[str], radius: float, probes_per_cell: int):
-        if not 0 < radius < math.inf:
-            raise ValueError(f"the radius must be positive and finite, not {radius}")
-        require_numeric(df, features)
-        self.radius = radius
-        self.names, coordinates = as_doubles(features)
-        cell_side = number(radius * (1 - _MARGIN) / math.sqrt(len(features)))
-        self.cells = {f"cell_{x}": F.expr(f"floor({x} / {cell_side})") for x in self.names}
-        self.cell_id = f"xxhash64({', '.join(self.cells)}) AS cell"
-
-        points = checkpoint(df.selectExpr(f"{identity} AS id", *coordinates)).where(all_finite(self.names))
-        home = ", ".join(self._tile(x, 0) for x in self.names[:_TILED_FEATURES])
-        self.points = points.selectExpr("*", f"xxhash64({home}) AS {BLOCK}")
-
-        # Spark applies this rank filter before the shuffle too, so a crowded cell never reaches a task whole.
-        by_cell = Window.partitionBy(*self.cells)
-        ranked = points.withColumns(self.cells).withColumn("place", F.row_number().over(by_cell.orderBy("id")))
-        first = ranked.where(F.col("place") <= probes_per_cell)
-        self.probes = checkpoint(first.withColumn("cell_probes", F.count("*").over(by_cell)).drop(*self.cells))
-        self.tiles = Blocks.measure(self.around(self.probes), self.points)
-
-    def around(self, probes: DataFrame) -> DataFrame:
-        """A copy of each probe for every tile that comes within the radius."""
-        reach, tiled = self.radius * (1 + _MARGIN), self.names[:_TILED_FEATURES]
-        copies = probes
-        for x in tiled:
-            span = f"sequence({self._tile(x, -reach)}, {self._tile(x, reach)})"
-            copies = copies.selectExpr("*", f"explode({span}) AS tile_{x}")
-        return copies.selectExpr(*probes.columns, f"xxhash64({', '.join(f'tile_{x}' for x in tiled)}) AS {BLOCK}")
-
-    def count_neighbours(self, probes: DataFrame, points: DataFrame) -> DataFrame:
-        """(`id`, `neighbours`) for each probe that has a neighbour among the points."""
-        schema = f"{probes.select('id').schema.toDDL()}, neighbours bigint"
-        kernel = partial(_count_in_tile, self.names, self.radius)
-        counts = self.tiles.cogroup(self.around(probes.select("id", *self.names)), points, kernel, schema)
-        return counts.groupBy("id").agg(F.sum("neighbours").alias("neighbours"))
-
-    def non_core(self, min_samples: int) -> DataFrame:
-        """(`id`, `neighbours`) of the points with too few neighbours. Only sparse cells can hold them."""
-        counts = self.count_neighbours(self.probes.where(F.col("cell_probes") < min_samples), self.points)
-        return checkpoint(counts.where(F.col("neighbours") < min_samples))
-
-    def _tile(self, x: str, shift: float) -> str:
-        return f"floor(({x} + {number(shift)}) / {number(_TILE_RADII * self.radius)})"
-
-
 def density_kinds(
     df: DataFrame, keys: Sequence[str], features: Sequence[str], radius: float, min_samples: int
 ) -> DataFrame:
     """Add `point_kind` to each complete row, without the work of naming clusters. `keys` identify a row.
 
     A row is 'core' with at least `min_samples` rows within the radius, itself included; otherwise 'border' if
-    one of those is core; otherwise 'noise'. The table is read several times.
+    one of those is core; otherwise 'noise'. The table is read twice.
     """
     require_columns(df, keys)
     identity = f"struct({', '.join(map(quote, keys))})"
-    grid = _Grid(df, identity, features, radius, min_samples)
-    non_core = grid.non_core(min_samples)
-    # A point has a core neighbour exactly if it has more neighbours than it has among the non-core points.
-    outer = checkpoint(grid.points.join(non_core, "id", "left_semi"))
-    among_outer = grid.count_neighbours(outer, outer).toDF("id", "outer_neighbours")
-    kinds = non_core.join(among_outer, "id").selectExpr(
-        "id AS _id", "if(neighbours > outer_neighbours, 'border', 'noise') AS _kind"
+    grid = _Grid(df, identity, features, radius, min_samples, probes_per_cell=min_samples)
+    counted = grid.count_neighbours(grid.sparse_probes(), grid.points).withColumnRenamed("neighbours", "overall")
+    non_core = checkpoint(counted.where(F.col("overall") < min_samples))
+    # A point has a core neighbour exactly if it has more neighbours overall than among the non-core points.
+    kinds = grid.count_neighbours(non_core, non_core).selectExpr(
+        "id AS _id", "if(overall > neighbours, 'border', 'noise') AS _kind"
     )
     rows = df.where(all_finite(features)).selectExpr("*", f"{identity} AS _id").join(kinds, "_id", "left")
     return rows.selectExpr(*map(quote, df.columns), "coalesce(_kind, 'core') AS point_kind")
@@ -121,17 +72,19 @@ def dbscan(df: DataFrame, key: str, features: Sequence[str], radius: float, min_
     """
     require_integer_key(df, key)
     probes_per_cell = max(min_samples, _MIN_PROBES_PER_CELL)
-    grid = _Grid(df, f"bigint({quote(key)})", features, radius, probes_per_cell)
-    local = _tile_clusters(grid, min_samples)
+    grid = _Grid(df, f"bigint({quote(key)})", features, radius, min_samples, probes_per_cell)
+    crowded = not grid.last_probes.isEmpty()
+
+    local = _tile_clusters(grid, crowded)
     # A core point that several tasks have seen links their labels.
     shared = local.where("core").select("label", F.min("label").over(Window.partitionBy("id")))
     labelled = _relabelled(local, shared)
-    # Probes can miss only one kind of link: that between two cells which both hold more points than probes.
-    last_probes = grid.probes.where(F.col("place") == probes_per_cell)
-    if not last_probes.isEmpty():
-        undecided = _nearby_cells_apart(grid, last_probes.join(labelled, "id"))
+    # Probes can miss only one kind of link: that between the surplus of two cells.
+    if crowded:
+        undecided = _nearby_cells_apart(grid, grid.last_probes.join(labelled, "id"))
         if not undecided.isEmpty():
             labelled = _relabelled(labelled, _touching_cells(grid, undecided))
+
     merged = labelled.groupBy("id").agg(F.max("core").alias("core"), F.min("label").alias("label"))
     return merged.selectExpr(
         f"id AS {quote(key)}",
@@ -140,13 +93,92 @@ def dbscan(df: DataFrame, key: str, features: Sequence[str], radius: float, min_
     )
 
 
-def _tile_clusters(grid: _Grid, min_samples: int) -> DataFrame:
-    """(`id`, `core`, `label`) for every point, once per cluster within a tile that it belongs to or borders."""
-    non_core = Lookup(grid.non_core(min_samples), ["id"])
-    probes = non_core.attach(grid.probes).selectExpr("id", *grid.names, "neighbours IS NULL AS core")
-    core = non_core.attach(grid.points, "anti")
-    kernel = partial(_cluster_tile, grid.names, grid.radius)
-    return checkpoint(grid.tiles.cogroup(grid.around(probes), core, kernel, "id bigint, core boolean, label bigint"))
+class _Grid:
+    """The points (`id`, x0, x1, ...) of one clustering, and their layout in cells and tiles."""
+
+    def __init__(
+        self,
+        df: DataFrame,
+        identity: str,
+        features: Sequence[str],
+        radius: float,
+        min_samples: int,
+        probes_per_cell: int,
+    ):
+        if not 0 < radius < math.inf:
+            raise ValueError(f"the radius must be positive and finite, not {radius}")
+        require_numeric(df, features)
+        self.names, coordinates = as_doubles(features)
+        self.work = _TileWork(self.names, radius, min_samples)
+        self.points = checkpoint(df.selectExpr(f"{identity} AS id", *coordinates)).where(all_finite(self.names))
+
+        cell_side = number(radius * (1 - _MARGIN) / math.sqrt(len(features)))
+        self.cells = {f"cell_{x}": F.expr(f"floor({x} / {cell_side})") for x in self.names}
+        self.cell_id = f"xxhash64({', '.join(self.cells)}) AS cell"
+        self._tiled, self._tile_side = self.names[:_TILED_FEATURES], number(_TILE_RADII * radius)
+        self._home = f"xxhash64({', '.join(f'floor({x} / {self._tile_side})' for x in self._tiled)})"
+
+        # Spark applies this rank filter before the shuffle too, so a crowded cell never reaches a task whole.
+        by_cell = Window.partitionBy(*self.cells)
+        ranked = self.points.withColumns(self.cells).withColumn("place", F.row_number().over(by_cell.orderBy("id")))
+        first = ranked.where(F.col("place") <= probes_per_cell)
+        self.probes = checkpoint(first.withColumn("cell_probes", F.count("*").over(by_cell)).drop(*self.cells))
+        self.last_probes = self.probes.where(F.col("place") == probes_per_cell)
+
+    def surplus(self) -> DataFrame:
+        """The points that come after their cell's last probe."""
+        full_cells = checkpoint(self.last_probes.withColumns(self.cells).selectExpr(self.cell_id, "id AS last_id"))
+        points = self.points.withColumns(self.cells).selectExpr("id", *self.names, self.cell_id)
+        later = Lookup(full_cells, ["cell"]).attach(points, "inner").where("id > last_id")
+        return checkpoint(later.select("id", *self.names))
+
+    def sparse_probes(self) -> DataFrame:
+        """All points of the cells that hold too few to be core by themselves."""
+        return self.probes.where(F.col("cell_probes") < self.work.min_samples).select("id", *self.names)
+
+    def at_home(self, points: DataFrame) -> DataFrame:
+        """Each point with its own tile."""
+        return points.selectExpr("id", *self.names, f"{self._home} AS {BLOCK}")
+
+    def around(self, probes: DataFrame, radii: int) -> DataFrame:
+        """A copy of each probe for every tile within so many radii. It is `near` those within one, and `home`."""
+        one_radius = (1 + _MARGIN) / _TILE_RADII
+        copies, reach = probes, number(radii * one_radius)
+        for x in self._tiled:
+            tiles = f"sequence(floor({x} / {self._tile_side} - {reach}), floor({x} / {self._tile_side} + {reach}))"
+            copies = copies.selectExpr("*", f"explode({tiles}) AS tile_{x}")
+        tile = f"xxhash64({', '.join(f'tile_{x}' for x in self._tiled)})"
+        near = (f"abs({x} / {self._tile_side} - tile_{x} - 0.5D) <= {number(0.5 + one_radius)}" for x in self._tiled)
+        return copies.selectExpr(
+            *probes.columns, f"{tile} AS {BLOCK}", f"{' AND '.join(near)} AS near", f"{tile} = {self._home} AS home"
+        )
+
+    def count_neighbours(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        """The probes that have neighbours among the points, with their number as `neighbours`."""
+        tiled = self.at_home(points)
+        sizes = checkpoint(Blocks.left_sizes(tiled))
+        visitors = Lookup(sizes.select(BLOCK), [BLOCK]).attach(self.around(probes, radii=1), "inner")
+        schema = f"{probes.schema.toDDL()}, neighbours bigint"
+        counts = Blocks(sizes).cogroup(tiled, visitors.drop("near", "home"), self.work.count, schema)
+        return counts.groupBy(probes.columns).agg(F.sum("neighbours").alias("neighbours"))
+
+
+def _tile_clusters(grid: _Grid, crowded: bool) -> DataFrame:
+    """(`id`, `core`, `label`) for every point, once per cluster within a tile that it belongs to or borders.
+
+    With the probes within two radii, a task can tell which of those within one radius are core, provided that it
+    is told their `neighbours` among the surplus.
+    """
+    probes = grid.probes.select("id", *grid.names)
+    if crowded:
+        surplus = grid.surplus()
+        among_surplus = checkpoint(grid.count_neighbours(grid.sparse_probes(), surplus).select("id", "neighbours"))
+        probes = Lookup(among_surplus, ["id"]).attach(probes).fillna({"neighbours": 0})
+    else:
+        surplus, probes = grid.points.where(F.lit(False)), probes.withColumn("neighbours", F.lit(0))
+    tiled, visitors = grid.at_home(surplus), grid.around(probes, radii=2)
+    schema = "id bigint, core boolean, label bigint"
+    return checkpoint(Blocks(Blocks.left_sizes(tiled)).cogroup(tiled, visitors, grid.work.cluster, schema))
 
 
 def _relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -178,47 +210,61 @@ def _touching_cells(grid: _Grid, pairs: DataFrame) -> DataFrame:
     members = grid.points.withColumns(grid.cells).selectExpr(grid.cell_id, *grid.names).distinct()
     sides = checkpoint(Lookup(roles, ["cell"]).attach(members, "inner").selectExpr(*grid.names, "inline(roles)"))
     left, right = sides.where("first"), sides.where("NOT first")
-    kernel = partial(_link_if_touching, grid.names, grid.radius)
-    return Blocks.measure(left, right).cogroup(left, right, kernel, "label bigint, other_label bigint")
-
-
-def _neighbour_pairs(
-    names: Sequence[str], radius: float, probes: pa.Table, points: pa.Table
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return pairs_within(blocks.from_columns(probes, names), blocks.from_columns(points, names), radius)
-
-
-def _count_in_tile(names: Sequence[str], radius: float, probes: pa.Table, points: pa.Table) -> pa.Table:
-    counts = np.zeros(len(probes), dtype=np.int64)
-    for i, _ in _neighbour_pairs(names, radius, probes, points):
-        counts += np.bincount(i, minlength=len(probes))
-    return probes.select(["id"]).append_column("neighbours", pa.array(counts)).filter(counts > 0)
-
-
-def _cluster_tile(names: Sequence[str], radius: float, probes: pa.Table, core: pa.Table) -> pa.Table:
-    """Label core points by the smallest core key linked to them here; list each other probe's nearby labels.
-
-    Every non-core probe also gets a row without a label, so that noise appears in the result.
-    """
-    ids, nodes = np.unique(np.concatenate([probes["id"], core["id"]]), return_inverse=True)
-    probe_nodes, core_nodes = np.split(nodes, [len(probes)])
-    probe_is_core = np.asarray(probes["core"], dtype=bool)
-    inner, labels = probe_nodes[probe_is_core], np.arange(len(ids))
-    for i, j in _neighbour_pairs(names, radius, probes.filter(probe_is_core), core):
-        labels = merge_labels(labels, inner[i], core_nodes[j])
-    members = np.flatnonzero(np.isin(labels, labels[core_nodes]))
-
-    outer, touches = probe_nodes[~probe_is_core], [np.empty(0, dtype=np.int64)]
-    for i, j in _neighbour_pairs(names, radius, probes.filter(~probe_is_core), core):
-        touches.append(np.unique(outer[i] * len(ids) + labels[core_nodes[j]]))
-    border, border_labels = np.divmod(np.concatenate(touches), len(ids))
-
-    rows = np.concatenate([members, border, outer])
-    named = pa.array(ids[np.concatenate([labels[members], border_labels])])
-    label = pa.concat_arrays([named, pa.nulls(len(outer), pa.int64())])
-    return pa.table({"id": ids[rows], "core": np.arange(len(rows)) < len(members), "label": label})
-
-
-def _link_if_touching(names: Sequence[str], radius: float, left: pa.Table, right: pa.Table) -> pa.Table:
-    touching = any_within(blocks.from_columns(left, names), blocks.from_columns(right, names), radius)
-    return pa.table({"label": left["label"][: int(touching)], "other_label": right["label"][: int(touching)]})
+    return Blocks.measure(left, right).cogroup(left, right, grid.work.link, "label bigint, other_label bigint")
+
+
+@dataclass(frozen=True)
+class _TileWork:
+    """What a task does with one pair of pieces."""
+
+    names: Sequence[str]
+    radius: float
+    min_samples: int
+
+    def count(self, points: pa.Table, probes: pa.Table) -> pa.Table:
+        counts = self._counts(probes, points)
+        return probes.drop_columns(BLOCK).append_column("neighbours", pa.array(counts)).filter(counts > 0)
+
+    def cluster(self, surplus: pa.Table, probes: pa.Table) -> pa.Table:
+        """Label the tile's core points, and the probes next to them, by the smallest core key linked to them here."""
+        near = probes.filter(probes["near"])
+        is_core = self._counts(near, probes) + np.asarray(near["neighbours"]) >= self.min_samples
+        inner, outer = near.filter(is_core), near.filter(~is_core)
+        own = (table.select(["id", *self.names]) for table in (inner.filter(inner["home"]), surplus))
+        core = pa.concat_tables(own, promote_options="default")
+
+        ids, nodes = np.unique(np.concatenate([inner["id"], core["id"]]), return_inverse=True)
+        inner_nodes, core_nodes = np.split(nodes, [len(inner)])
+        labels = np.arange(len(ids))
+        for i, j in self._pairs(inner, core):
+            labels = merge_labels(labels, inner_nodes[i], core_nodes[j])
+        linked = np.isin(labels, labels[core_nodes])
+
+        # The rows without a label let noise appear in the result.
+        rows = [_labelled(ids[linked], True, ids[labels[linked]]), _labelled(outer["id"].filter(outer["home"]), False)]
+        for i, j in self._pairs(outer, core):
+            border, label = np.divmod(np.unique(i * len(ids) + labels[core_nodes[j]]), len(ids))
+            rows.append(_labelled(outer["id"].take(border), False, ids[label]))
+        return pa.concat_tables(rows).combine_chunks()
+
+    def link(self, left: pa.Table, right: pa.Table) -> pa.Table:
+        """One row with both sides' labels if they touch, else none."""
+        touching = any_within(self._block(left), self._block(right), self.radius)
+        return pa.table({"label": left["label"][: int(touching)], "other_label": right["label"][: int(touching)]})
+
+    def _counts(self, probes: pa.Table, points: pa.Table) -> np.ndarray:
+        counts = np.zeros(len(probes), dtype=np.int64)
+        for i, _ in self._pairs(probes, points):
+            counts += np.bincount(i, minlength=len(probes))
+        return counts
+
+    def _pairs(self, probes: pa.Table, points: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return pairs_within(self._block(probes), self._block(points), self.radius)
+
+    def _block(self, table: pa.Table) -> np.ndarray:
+        return blocks.from_columns(table, self.names)
+
+
+def _labelled(ids: Sequence[int], core: bool, labels: np.ndarray | None = None) -> pa.Table:
+    label = pa.nulls(len(ids), pa.int64()) if labels is None else labels
+    return pa.table({"id": ids, "core": np.full(len(ids), core), "label": label})

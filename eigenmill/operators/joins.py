@@ -6,6 +6,7 @@ of them. Salts are hashes of the row, so a retried task sends every row to the s
 
 import math
 from collections.abc import Callable, Sequence
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -69,13 +70,18 @@ class Blocks:
         self._pieces = local_table(spark, pieces, schema) if pieces else None
 
     @classmethod
-    def measure(cls, left: DataFrame, right: DataFrame) -> "Blocks":
-        """Count both tables' rows per block. The result also serves any subsets of them."""
+    def measure(cls, left: DataFrame, right: DataFrame) -> Self:
+        """Count both tables' rows per block."""
         sides = left.select(BLOCK, F.lit(True).alias(_LEFT_ROW)).union(right.select(BLOCK, F.lit(False)))
         from_left = F.col(_LEFT_ROW)
         counts = F.count_if(from_left).alias("left"), F.count_if(~from_left).alias("right")
         return cls(sides.groupBy(BLOCK).agg(*counts))
 
+    @staticmethod
+    def left_sizes(left: DataFrame) -> DataFrame:
+        """Sizes that split only the left, for a right side that is bounded per block and must stay whole."""
+        return left.groupBy(BLOCK).agg(F.count("*").alias("left"), F.lit(1).alias("right"))
+
     def spread(self, left: DataFrame, right: DataFrame, block: Column) -> tuple[DataFrame, DataFrame, list[str]]:
         """Add salt columns under which each left row meets each right row of its block exactly once."""
         if self._pieces is None:
@@ -98,8 +104,11 @@ class Blocks:
         # Renaming gives the columns fresh identities, so that both sides may derive from one table.
         sides = (df.toDF(*df.columns).repartition(tasks, BLOCK, *salts) for df in (left, right))
         left_groups, right_groups = (side.groupBy(BLOCK, *salts) for side in sides)
-        pairs = left_groups.cogroup(right_groups)
-        return pairs.applyInArrow(lambda left_piece, right_piece: kernel(left_piece, right_piece), schema)
+
+        def on_pieces(left_piece: pa.Table, right_piece: pa.Table) -> pa.Table:
+            return kernel(left_piece.drop_columns(salts), right_piece.drop_columns(salts))
+
+        return left_groups.cogroup(right_groups).applyInArrow(on_pieces, schema)
 
     def _salted(self, df: DataFrame, block: Column, own: str, other: str) -> DataFrame:
         names = list(map(quote, df.columns))

@@ -146,13 +146,11 @@ def _cut_everywhere(df: DataFrame, names: Sequence[str], route: _Route, regions:
 
 def _cut_each_region(df: DataFrame, cut: _Cut, route: _Route, guides: DataFrame) -> DataFrame:
     """Cut again with each region's own guides, which reach every piece of it whole."""
-    columns = df.columns
 
     def by_own_guides(rows: pa.Table, own: pa.Table) -> pa.Table:
-        return route(rows, cut.regions(cut.space.raw(own))).select(columns)
+        return route(rows, cut.regions(cut.space.raw(own)))
 
-    sizes = df.groupBy(BLOCK).agg(F.count("*").alias("left"), F.lit(1).alias("right"))
-    return checkpoint(Blocks(sizes).cogroup(df, guides, by_own_guides, df.schema))
+    return checkpoint(Blocks(Blocks.left_sizes(df)).cogroup(df, guides, by_own_guides, df.schema))
 
 
 def _subdivided(table: pa.Table, leaves: np.ndarray) -> pa.Table:

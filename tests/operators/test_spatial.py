@@ -101,6 +101,12 @@ def test_two_crowded_cells_linked_only_by_their_last_points(spark, gap, clusters
         assert assert_dbscan_is_exact(spark, points, 1.0, 4).cluster_id.nunique() == clusters
 
 
+def test_a_point_whose_only_neighbour_is_the_last_of_a_crowd_is_core_or_border(spark, any_limits):
+    crowd = np.random.default_rng(0).uniform(0, 0.05, (200, 2))
+    result = assert_dbscan_is_exact(spark, [*crowd, (0.6, 0), (0, 0.6), (1.5, 0), (0, 1.5), (0, 2.4)], 1.0, 3)
+    assert list(result.point_kind[-3:]) == ["border", "core", "border"]
+
+
 def test_density_clustering_stays_exact_beyond_three_features(spark):
     assert_dbscan_is_exact(spark, np.random.default_rng(0).normal(size=(400, 5)), 1.0, 4)
 
