@@ -152,13 +152,15 @@ def kernel_svr(
         scaler, level = _scaling(cloud, features)
         landmarks = scaler.apply(np.unique(cloud.distinct_points(n_landmarks, seed)[:, :-1], axis=0))
         kernel = np.exp(-gamma * squared_distances(landmarks, landmarks)) + _JITTER * np.eye(len(landmarks))
+        # Bumps overlap heavily. Decorrelating them keeps Newton's systems well conditioned.
+        whitening = np.linalg.inv(np.linalg.cholesky(kernel)).T
 
-        def bumps(x: np.ndarray) -> np.ndarray:
-            return np.exp(-gamma * squared_distances(scaler.apply(x), landmarks))
+        def basis(x: np.ndarray) -> np.ndarray:
+            return np.exp(-gamma * squared_distances(scaler.apply(x), landmarks)) @ whitening
 
-        objective = _Objective(bumps, level, kernel / (2 * c * cloud.count), epsilon)
+        objective = _Objective(basis, level, np.eye(len(landmarks)) / (2 * c * cloud.count), epsilon)
         found = _minimize(cloud, objective, tolerance, max_passes)
-    return KernelSvr(scaler, gamma, landmarks, found.weights, found.intercept, found.converged)
+    return KernelSvr(scaler, gamma, landmarks, whitening @ found.weights, found.intercept, found.converged)
 
 
 def _scaling(cloud: PointCloud, features: Sequence[str]) -> tuple[Scaler, float]:
