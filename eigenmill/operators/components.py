@@ -1,9 +1,11 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor 2020).
+"""Connected components by repeated local contraction.
 
-Each step merges every node with a randomly chosen neighbour, which shrinks the graph by a constant factor
-however long its chains are. Once the measured remainder fits in one block, a single task finishes it.
+Each task merges the nodes that its own edges connect, into their smallest node. A node that several tasks saw
+links their results, and those links are the edges of the next round, until none is left. Every round groups the
+edges by a randomly chosen end, so that even one long chain shrinks by a constant factor.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,19 +28,18 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     """
     links = edges.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     links = checkpoint(links.distinct())
-    if links.count() <= _EDGES_PER_BLOCK_ROW * settings.block_rows(edges.sparkSession):
-        return checkpoint(links.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))
-
-    both_ways = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-    leader = F.min_by("other", F.xxhash64("other", F.lit(depth))).alias("leader")
-    leaders = checkpoint(both_ways.groupBy("node").agg(leader))
-    names = checkpoint(leaders.groupBy("leader").agg(F.min("node").alias("merged")))
-    merged = checkpoint(Lookup(names, ["leader"]).attach(leaders, "inner").select("node", "merged"))
-
-    rename = Lookup(merged, ["node"])
-    one_end = rename.attach(links.toDF("node", "b"), "inner").selectExpr("merged AS a", "b AS node")
-    remainder = connected_components(rename.attach(one_end, "inner").select("a", "merged"), depth + 1)
-    resolved = Lookup(remainder.toDF("merged", "component"), ["merged"]).attach(merged)
+    tasks = math.ceil(links.count() / (_EDGES_PER_BLOCK_ROW * settings.block_rows(edges.sparkSession)))
+    # Ranges keep a node's few edges together, and still divide those of a node with very many.
+    chosen_end = F.least(F.xxhash64("a", F.lit(depth)), F.xxhash64("b", F.lit(depth)))
+    local = links.repartitionByRange(max(tasks, 1), chosen_end, "a", "b").mapInArrow(_contract, "node long, root long")
+    roots = checkpoint(local.groupBy("node").agg(F.collect_set("root").alias("roots")))
+
+    merged = roots.select("node", F.array_min("roots").alias("merged"))
+    remainder = roots.where("size(roots) > 1").select(F.array_min("roots").alias("merged"), "roots")
+    if remainder.isEmpty():
+        return merged.toDF("node", "component")
+    deeper = connected_components(remainder.select("merged", F.explode("roots")), depth + 1)
+    resolved = Lookup(deeper.toDF("merged", "component"), ["merged"]).attach(merged)
     return checkpoint(resolved.selectExpr("node", "coalesce(component, merged) AS component"))
 
 
@@ -53,9 +54,9 @@ def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray
     return labels
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if parts := list(batches):
         links = pa.Table.from_batches(parts)
         nodes, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
         labels = merge_labels(np.arange(len(nodes)), *np.split(ends, 2))
-        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+        yield pa.record_batch({"node": nodes, "root": nodes[labels]})

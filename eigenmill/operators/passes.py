@@ -18,8 +18,8 @@ _FAN_IN = 128
 
 def tree_aggregate(
     df: DataFrame, tasks: int, per_task: Callable[[Iterator[pa.RecordBatch]], T], merge: Callable[[T, T], T]
-) -> T:
-    """Run `per_task` on the batches of at most `tasks` tasks of a non-empty table, and merge the results."""
+) -> T | None:
+    """Run `per_task` on the batches of at most `tasks` tasks, and merge the results; None for an empty table."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
@@ -34,7 +34,8 @@ def tree_aggregate(
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
         partials = partials.repartition(tasks).mapInArrow(combine, "result binary")
-    return reduce(merge, (pickle.loads(row.result) for row in partials.collect()))
+    rows = partials.collect()
+    return reduce(merge, (pickle.loads(row.result) for row in rows)) if rows else None
 
 
 def _encode(result: object) -> pa.RecordBatch:
