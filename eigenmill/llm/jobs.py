@@ -1,14 +1,38 @@
 """The document operators with their production settings, applied to the tables `documents` and `labels`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigenmill.llm.documents import whole_text
+from eigenmill.llm import bpe, simhash
+from eigenmill.llm.batches import use_small_batches
+from eigenmill.llm.documents import identity, in_fold, whole_text
 from eigenmill.llm.exact_dedup import exact_duplicates
+from eigenmill.llm.language import fit_language_identifier
+from eigenmill.llm.language_model import fit_language_model, subword_ids
 from eigenmill.llm.line_dedup import remove_repeated_runs
 from eigenmill.llm.mixing import Mix, mix_sources
+from eigenmill.llm.quality import fit_quality_model
+from eigenmill.llm.token_counts import CountCache, TokenCounter, count_tokens
+from eigenmill.llm.unigrams import unigram_scores
+from eigenmill.sources.storage import Folder, checkpoint
 from eigenmill.sources.tables import load_table
 
+TOKENIZER = "byte_bpe_50k.json"
+MIN_QUALITY = 0.3
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
+
+
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`, in a session that hands texts to Python in small batches."""
+    use_small_batches(spark)
+    return load_table(spark, data_dir, "documents")
+
+
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The score of a classifier that learned from four fifths of the labels; the rest are held out."""
+    return fit_quality_model(docs, labels.where(~in_fold("doc_id", 0, 5))).score()
+
 
 def training_mix(docs: DataFrame) -> Mix:
     """Sources weigh 5, 2 and 1 in turn and share 150% of the words; none is read more than twice."""
@@ -20,6 +44,11 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(load_table(spark, data_dir, "documents"), priority=-F.length(whole_text("text")))
 
 
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the texts whose SimHash fingerprints are linked by steps of at most four bits."""
+    return simhash.near_duplicates(load_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+
+
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete every run of three lines or 200 characters that occurred earlier in the corpus."""
     return remove_repeated_runs(load_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -28,3 +57,60 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many words the training mix takes from each document."""
     return training_mix(load_table(spark, data_dir, "documents").select("doc_id", "text", "source")).usage()
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for quality, and mark those whose labels the classifier never saw."""
+    docs = load_documents(spark, data_dir)
+    score = quality_score(docs, load_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", in_fold("doc_id", 0, 5).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every text's language, having learned from three quarters of the documents.
+
+    `lang_pred` is the closest language. `lang_accepted` is the same, or 'und' if the margin is narrow.
+    """
+    docs, held_out = load_documents(spark, data_dir), in_fold("doc_id", 2, 4)
+    found = fit_language_identifier(docs.where(~held_out)).identify(docs)
+    named = found.withColumnsRenamed({"closest": "lang_pred", "language": "lang_accepted"})
+    return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_accepted", "margin")
+
+
+def score_likelihood(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
+    """Give every text its log10 probability under word unigrams and under the attention model.
+
+    Both learn from six sevenths of the documents.
+    """
+    docs = load_documents(spark, data_dir)
+    docs = docs.select(identity("doc_id", F.col("text")).alias("doc"), in_fold("doc_id", 2, 7).alias("held_out"), "text")
+    baseline = unigram_scores(docs, training=~F.col("held_out"))
+
+    vocabulary = bpe.ByteBpe.load(tokenizer)
+    encoded = checkpoint(docs.select("doc", "held_out", subword_ids(vocabulary).alias("ids")))
+    model = fit_language_model(encoded.where("NOT held_out"), vocabulary)
+    scores = encoded.select("doc", model.score(F.col("ids")).alias("score")).dropDuplicates(["doc"])
+    return baseline.join(scores, "doc").select(F.col("doc.id").alias("doc_id"), *baseline.columns[1:], "score")
+
+
+def count_document_tokens(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str = TOKENIZER, limit: int = 1024
+) -> DataFrame:
+    """Count every text's tokens and flag those over the limit.
+
+    The counts are cached in `output_dir`, so a later run with the same folder encodes only new texts.
+    """
+    cache = CountCache(Folder.for_output(spark, output_dir))
+    counts = count_tokens(load_documents(spark, data_dir), TokenCounter.load(tokenizer), cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
+    """Encode and decode every text, and give digests of the ids and of the decoded text to audit them by."""
+    return bpe.round_trip(load_documents(spark, data_dir), bpe.ByteBpe.load(tokenizer)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

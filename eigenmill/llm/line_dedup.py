@@ -20,24 +20,30 @@ from eigenmill.sources.storage import checkpoint
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 200,
+    drop_emptied: bool = False,
+    removed: str | None = "removed_lines",
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """All rows and columns, with the lines of `repeated_lines` deleted and their numbers in `removed_lines`.
+    """All columns, with the lines of `repeated_lines` deleted from the texts.
 
-    A text that loses nothing is returned as it came, null included; one that loses every line becomes empty.
-    An input column named `removed_lines` is replaced.
+    A text that loses nothing is returned as it came, null included. One that loses all but white space stays as
+    that, unless `drop_emptied` is set. The deleted line numbers go to the column `removed`, replacing a namesake.
     """
     deletions = repeated_lines(docs, min_lines, min_chars, key, text)
     rows = docs.select(identity(key, column(text)).alias("doc"), packed(docs)).join(deletions, "doc", "left")
     original, changed = F.col("row")[text], F.col("removed").isNotNull()
     rows = rows.withColumn("lines", F.when(changed, F.split(original.cast("string"), "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
-    row = (
-        F.col("row")
-        .withField(quote(text), F.when(changed, shortened).otherwise(original))
-        .withField("removed_lines", F.coalesce("removed", F.array()))
-    )
+    rows = rows.withColumn("rest", F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n"))
+    if drop_emptied:
+        rows = rows.where(~changed | F.col("rest").rlike(f"[^{WHITE_SPACE}]"))
+    row = F.col("row").withField(quote(text), F.coalesce("rest", original))
+    if removed:
+        row = row.withField(quote(removed), F.coalesce("removed", F.array()))
     return rows.select(row.alias("row")).select("row.*")
 
 

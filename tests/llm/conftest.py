@@ -1,5 +1,8 @@
 import pytest
+from tokenizers import Tokenizer
 
+from eigenmill.llm.bpe import ByteBpe, tokenizer_path
+from eigenmill.llm.jobs import TOKENIZER
 from tests.llm import corpus
 
 
@@ -18,3 +21,13 @@ def empty_corpus(tmp_path_factory):
 @pytest.fixture(params=["odd_corpus", "empty_corpus"])
 def corpus_folder(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def tokenizer():
+    return ByteBpe.load(TOKENIZER)
+
+
+@pytest.fixture(scope="session")
+def library_tokenizer():
+    return Tokenizer.from_file(str(tokenizer_path(TOKENIZER)))

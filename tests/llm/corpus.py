@@ -1,7 +1,9 @@
 """Small corpora for the tests. All their texts are made up, the deliberately odd and corrupt ones too."""
 
 import random
+import zlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -77,3 +79,15 @@ def write(folder, rows, labels=()):
 
 def read(folder, name="documents"):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def in_fold(doc_id, fold, folds):
+    return doc_id is not None and zlib.crc32(str(doc_id).encode()) % folds == fold
+
+
+def smallest_reachable(ids, linked):
+    """For each row, the smallest id that the boolean matrix `linked` connects it to; null ranks last."""
+    reach = np.asarray(linked, dtype=np.float32) + np.eye(len(ids), dtype=np.float32)
+    for _ in range(len(ids).bit_length()):
+        reach = np.sign(reach @ reach)
+    return [min((ids[j] for j in np.flatnonzero(row)), key=lambda i: (i is None, i)) for row in reach]
