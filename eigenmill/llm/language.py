@@ -5,8 +5,8 @@ whole model, so they travel with the tasks, and classifying needs no shuffle.
 """
 
 import string
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +29,15 @@ _NOT_LANGUAGE = (string.digits + string.punctuation).encode()
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """One dictionary per language, and the Zstandard level to compress with."""
+    """One dictionary per language, the commonest first, and the Zstandard level to compress with."""
 
     dictionaries: dict[str, bytes]
-    level: int = 5
+    level: int = 3
 
     def identify(self, docs: DataFrame, min_margin: float = 0.02, key: str = "doc_id", text: str = "text") -> DataFrame:
         """(id, `language`, `closest`, `margin`, `score`) for every row.
 
-        `closest` compresses the text smallest; ties go to the first name. `margin` is the share that it saves
+        `closest` compresses the text smallest; ties go to the commonest. `margin` is the share that it saves
         against the runner-up. `language` is `closest`, or 'und' if the margin is under `min_margin`. `score` is the
         closest language's share of a weight that halves with each byte more. A null text, a text without a letter,
         and any text if no language was learned, is 'und' in both columns, with margin and score 0.
@@ -50,7 +50,7 @@ class LanguageIdentifier:
         return rows.select(F.col("id").alias(key), language.alias("language"), "verdict.*")
 
     def _classify(self, texts: pa.Array) -> pa.Array:
-        names = sorted(self.dictionaries)
+        names = list(self.dictionaries)
         compressors = [self._compressor(self.dictionaries[name]) for name in names]
 
         def classify(text: str) -> tuple[str, float, float]:
@@ -75,12 +75,12 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    docs: DataFrame, dictionary_bytes: int = 2**16, max_languages: int = 500, text: str = "text", language: str = "lang"
+    docs: DataFrame, dictionary_bytes: int = 2**18, max_languages: int = 200, text: str = "text", language: str = "lang"
 ) -> LanguageIdentifier:
     """Draw at most `dictionary_bytes` of each language, evenly from all parts of all its texts.
 
-    Rows without a language or a letter teach nothing, and copies count once. The draw depends only on the texts.
-    More excerpts than `max_languages` dictionaries can hold raise `TooLargeError`.
+    Rows without a language or a letter teach nothing, and no excerpt is drawn twice.
+    The draw depends only on the texts. More excerpts than `max_languages` dictionaries hold raise `TooLargeError`.
     """
     require_columns(docs, [text, language])
     slots = max(dictionary_bytes // _EXCERPT_BYTES, 1)
@@ -91,11 +91,13 @@ def fit_language_identifier(
     cut = F.transform(starts, lambda start: F.substring("content", start, _EXCERPT_BYTES))
     excerpts = labelled.select("language", F.explode(cut).alias("excerpt")).withColumn("draw", F.xxhash64("excerpt"))
     # Each slot keeps its excerpt with the lowest hash. Tasks do so before the shuffle, however large a language is.
-    drawn = excerpts.groupBy("language", F.pmod("draw", slots)).agg(F.min_by("excerpt", "draw").alias("excerpt"))
+    drawn = excerpts.groupBy("language", F.pmod("draw", slots)).agg(F.min_by("excerpt", "draw"), F.count("*"))
 
-    rows = sorted(collect_bounded(drawn, max_languages * slots, "excerpts of languages"))
-    samples = {name: b" ".join(row.excerpt for row in own) for name, own in groupby(rows, lambda row: row.language)}
-    return LanguageIdentifier({name: _plain(sample.decode(errors="ignore")) for name, sample in samples.items()})
+    samples, volumes = defaultdict(list), Counter()
+    for name, _, excerpt, count in sorted(collect_bounded(drawn, max_languages * slots, "excerpts of languages")):
+        samples[name].append(_plain(excerpt.decode(errors="ignore")))
+        volumes[name] += count
+    return LanguageIdentifier({name: b"".join(samples[name]) for name, _ in volumes.most_common()})
 
 
 def _plain(text: str) -> bytes:

@@ -64,9 +64,9 @@ class HashedNgrams:
 class Ftrl:
     """The update rule. A state holds two rows: adjusted gradient sums and squared gradient sums; the bias is last."""
 
-    alpha: float = 1.0
-    beta: float = 0.1
-    l1: float = 0.001
+    alpha: float = 10.0
+    beta: float = 1.0
+    l1: float = 0.05
     l2: float = 0.01
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:

@@ -90,13 +90,13 @@ def test_only_texts_without_a_letter_have_no_closest_language(spark, corpus_fold
 
 
 def test_narrow_margins_are_rejected_and_long_texts_are_judged_whole(spark):
-    training = [(0, corpus.prose(0, 3_000, lang), lang) for lang in corpus.SYLLABLES] + [(1, "no language", None)]
+    training = [(0, corpus.prose(0, 3_000, lang), lang) for lang in ("en", "fr", "de", "fr")] + [(1, "unnamed", None)]
     model = fit_language_identifier(corpus.documents(spark, training), dictionary_bytes=8_192)
     assert model.dictionaries.keys() == corpus.SYLLABLES.keys()
-    assert all(4_000 < len(content) < 8_300 for content in model.dictionaries.values())
+    assert all(4_000 < len(content) <= 8_192 for content in model.dictionaries.values())
 
     texts = [corpus.prose(1, lang="fr"), "한국어 문장", corpus.prose(2, 2_000) + corpus.prose(3, 9_000, "de")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, list(enumerate(texts))))
-    assert [row[1:3] for row in sorted(model.identify(docs).collect())] == [("fr", "fr"), ("und", "de"), ("de", "de")]
+    assert [row[1:3] for row in sorted(model.identify(docs).collect())] == [("fr", "fr"), ("und", "fr"), ("de", "de")]
     assert {row[1:] for row in LanguageIdentifier({}).identify(docs).collect()} == {("und", "und", 0, 0)}
     assert {row[1:] for row in LanguageIdentifier({"en": b"x"}).identify(docs).collect()} == {("en", "en", 1, 1)}
