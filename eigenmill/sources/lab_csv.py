@@ -21,8 +21,9 @@ FIELDS = (
 
 _VALID_LINE = r"\A" + ",".join(f" *+{pattern} *+" for _, _, pattern in FIELDS) + r"\z"
 _BLANK_OR_HEADER = r"\A *+(?:\z|sample id *+(?:,|\z))"
-# Characters that a text reader would take for the end of a line or drop, and how they are written instead.
-_ESCAPES = {"\n": r"\n", "\r": r"\r", "\ufeff": r"\ufeff"}
+# Characters that a text reader would take for the end of a line or drop, and how they are written instead. The
+# backslash is written first and restored last, so every backslash in a file starts an escape.
+_ESCAPES = {character: f"\\u{ord(character):04x}" for character in "\\\n\r\N{BYTE ORDER MARK}"}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -50,8 +51,12 @@ def write_dataset(lines: DataFrame, datasets_dir: str, name: str) -> None:
 
 
 def read_dataset(spark: SparkSession, datasets_dir: str, name: str) -> DataFrame:
-    """All lines of the named dataset, as `parse_lines` gives them."""
-    return parse_lines(spark.read.schema(f"{LINE} string").text(f"{datasets_dir}/{name}.csv"))
+    """All lines of the named dataset with their original text, as `parse_lines` gives them."""
+    line = F.col(LINE)
+    for character, escape in reversed(_ESCAPES.items()):
+        line = F.replace(line, F.lit(escape), F.lit(character))
+    # An escape changes no line's status, so only the lines whose text is wanted pay for restoring it.
+    return parse_lines(spark.read.schema(f"{LINE} string").text(f"{datasets_dir}/{name}.csv")).withColumn(LINE, line)
 
 
 def valid_samples(parsed: DataFrame) -> DataFrame:
