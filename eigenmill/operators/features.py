@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
 from eigenmill.functions.columns import all_finite, column, pick, require_columns, require_numeric
 from eigenmill.functions.numeric import descending
@@ -34,6 +34,15 @@ def drop_target(df: DataFrame, target: str) -> DataFrame:
     return df.drop(target)
 
 
+def numeric_features(df: DataFrame, key: str, target: str) -> list[str]:
+    """All numeric columns but the key, the target and other ids, whose names end in `_id`. There must be one."""
+    require_columns(df, [key, target])
+    numeric = (field.name for field in df.schema if isinstance(field.dataType, NumericType))
+    features = [name for name in numeric if name not in (key, target) and not name.endswith("_id")]
+    require_numeric(df, features)
+    return features
+
+
 def select_features(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Reduce dimension by discarding every column but `keep`."""
     require_columns(df, keep)

@@ -25,6 +25,7 @@ from eigenmill.functions.columns import dense_sql, pick, quote, require_numeric
 from eigenmill.sources.tables import collect_bounded
 
 MAX_GROUPS = 10_000
+MAX_SUMS = 1_000_000
 # Whole-stage code generation takes 100 aggregates; wider inputs use a matrix product per Arrow batch.
 MAX_GENERATED_WIDTH = 12
 
@@ -119,14 +120,17 @@ def summarize_groups(
     *,
     weight: str | None = None,
     origin: np.ndarray | None = None,
+    max_groups: int = MAX_GROUPS,
+    max_sums: int = MAX_SUMS,
 ) -> dict[Hashable, Moments]:
     """The moments of each of a few groups, such as folds or months; an absent group reads as empty.
 
-    `weight` names an integer column that says how many times each row counts.
+    `weight` names an integer column that says how many times each row counts. `TooLargeError` is raised for more
+    than `max_groups` groups of narrow rows, or if the groups of wide rows have more than `max_sums` sums in all.
     """
     require_numeric(df, columns)
     names = [f"x{i}" for i in range(len(columns))]
-    add_up = _generated_sums if len(columns) <= MAX_GENERATED_WIDTH else _block_sums
+    add_up, limit = (_generated_sums, max_groups) if len(columns) <= MAX_GENERATED_WIDTH else (_block_sums, max_sums)
 
     def sums_about(point: np.ndarray) -> dict[Hashable, Sequence[float]]:
         shifted = df.selectExpr(
@@ -134,7 +138,7 @@ def summarize_groups(
             f"double({quote(weight) if weight else 1}) AS weight",
             *(f"{dense_sql(source, x)} AS {name}" for source, x, name in zip(columns, point, names)),
         )
-        return add_up(shifted, names, grouped=by is not None, weighted=weight is not None)
+        return add_up(shifted, names, limit, grouped=by is not None, weighted=weight is not None)
 
     return precise_moments(columns, sums_about, origin)
 
@@ -194,23 +198,23 @@ def correlation_of(scatter: np.ndarray) -> np.ndarray:
     return result
 
 
-def add_vectors(partials: DataFrame, length: int) -> dict[Hashable, np.ndarray]:
+def add_vectors(partials: DataFrame, length: int, max_sums: int = MAX_SUMS) -> dict[Hashable, np.ndarray]:
     """Add up per-task vectors (`sums`) for each `part`, spreading the positions over the cluster."""
     totals = partials.selectExpr("part", "posexplode(sums)").groupBy("part", "pos").agg(F.sum("col"))
     vectors: dict[Hashable, np.ndarray] = defaultdict(lambda: np.zeros(length))
-    for part, position, total in collect_bounded(totals, max(length, 1_000_000), "sums over all groups"):
+    for part, position, total in collect_bounded(totals, max(length, max_sums), "sums over all groups"):
         vectors[part][position] = total
     return vectors
 
 
-def _generated_sums(shifted: DataFrame, names: Sequence[str], grouped: bool, weighted: bool) -> dict:
+def _generated_sums(shifted: DataFrame, names: Sequence[str], limit: int, grouped: bool, weighted: bool) -> dict:
     sums = F.expr(product_sums(names, "weight" if weighted else None))
     if not grouped:
         return {0: shifted.agg(sums).first()[0]}
-    return dict(collect_bounded(shifted.groupBy("part").agg(sums), MAX_GROUPS, "groups"))
+    return dict(collect_bounded(shifted.groupBy("part").agg(sums), limit, "groups"))
 
 
-def _block_sums(shifted: DataFrame, names: Sequence[str], grouped: bool, weighted: bool) -> dict:
+def _block_sums(shifted: DataFrame, names: Sequence[str], limit: int, grouped: bool, weighted: bool) -> dict:
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[pa.Scalar, np.ndarray] = {}
         for batch in batches:
@@ -224,7 +228,7 @@ def _block_sums(shifted: DataFrame, names: Sequence[str], grouped: bool, weighte
             yield pa.record_batch({"part": pa.repeat(part, 1), "sums": blocks.to_lists(sums[None])})
 
     schema = f"part {shifted.schema['part'].dataType.simpleString()}, sums array<double>"
-    return add_vectors(shifted.mapInArrow(add_batches, schema), (len(names) + 1) * (len(names) + 2) // 2)
+    return add_vectors(shifted.mapInArrow(add_batches, schema), (len(names) + 1) * (len(names) + 2) // 2, limit)
 
 
 def _outer(vectors: np.ndarray) -> np.ndarray:

@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 from eigenmill.errors import TooLargeError
 
 
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir}/{name}.{fmt}"
+
+
 def load_table(
     spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", schema: str | None = None
 ) -> DataFrame:
@@ -19,7 +23,7 @@ def load_table(
         reader = reader.options(header=True, inferSchema=schema is None)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(f"{data_dir}/{name}.{fmt}")
+    return reader.load(table_path(data_dir, name, fmt))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

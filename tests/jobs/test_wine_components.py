@@ -1,8 +1,10 @@
 """The PCA jobs against a singular value decomposition of the same rows."""
 
 import math
+import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +12,13 @@ import pytest
 from eigenmill.errors import FitError, SchemaError
 from eigenmill.operators.array_pca import rebuild_arrays
 from eigenmill.operators.pca import PcaModel
+from eigenmill.plans import any_table
 from eigenmill.plans.wine import biplot, components, features, quality, spectra
 from eigenmill.sources import lab_csv
 from eigenmill.sources.storage import Folder
 from tests.support import (
     FEATURES,
+    PREDICTORS,
     assert_close,
     complete_wines,
     distances,
@@ -134,10 +138,46 @@ def test_monthly_refit_resumes_without_rereading_and_reloads_on_request(spark, t
 
     assert_history_matches_fresh_fits(refit((month <= 6) & ~late), complete_wines(source))
     # The earlier months are gone from the table, so they can only come from the store.
-    history = refit((month >= 6) | (month == 4), reload=["2024-04"])
+    history = refit((month >= 6) | (month == 4), reload=["2024-04"], keep_expired=True)
     assert_history_matches_fresh_fits(history, complete_wines(tables))
 
 
+def scramble(path):
+    """Make a file's rows unreadable, on purpose, and leave its size, time and footer as they are."""
+    content, before = path.read_bytes(), path.stat()
+    path.write_bytes(content[:4] + b"\xff" * (len(content) // 2) + content[4 + len(content) // 2 :])
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_monthly_refit_equals_a_fresh_fit_as_files_arrive_change_and_go(spark, sample_data, tmp_path):
+    everything = pq.read_table(f"{sample_data}/wine_samples.parquet")
+    source, readable = tmp_path / "arriving files", tmp_path / "readable"
+    files = [folder / "wine_samples.parquet" for folder in (source, readable)]
+
+    def deliver(name, rows):
+        for folder in files:
+            folder.mkdir(parents=True, exist_ok=True)
+            pq.write_table(everything.take(rows), folder / name)
+
+    def assert_refit_is_fresh(**options):
+        history = components.pca_incremental_refit(spark, str(source), str(tmp_path / "store"), **options)
+        assert_history_matches_fresh_fits(history, complete_wines(readable))
+
+    parts = np.array_split(np.arange(len(everything)), 6)
+    for number, rows in enumerate(parts):
+        deliver(f"{number}.parquet", rows)
+        assert_refit_is_fresh()
+        if number == 0:
+            assert_refit_is_fresh(reload=["2024-01"])
+        scramble(files[0] / f"{number}.parquet")
+    assert_refit_is_fresh()
+
+    deliver("2.parquet", parts[2][::2])
+    for folder in files:
+        (folder / "0.parquet").unlink()
+    assert_refit_is_fresh()
+
+
 def test_spectra_are_compressed_and_can_be_rebuilt(spark, tables, tmp_path):
     scans, bands = complete_scans(tables)
     expected = svd_pca(bands, 0.95)
@@ -218,3 +258,35 @@ def test_every_lab_line_is_loaded_quarantined_or_skipped(spark, tables, tmp_path
     lines = pq.read_table(f"{tables}/lab_feed.parquet")[lab_csv.LINE].to_pylist()
     skipped = [line for line in lines if not (line or "").strip(" ") or line.split(",")[0].strip(" ") == "sample id"]
     assert quarantine.count() == len(lines) - len(skipped) - loaded.count() > 0
+
+
+def test_quarantined_lines_keep_their_exact_text(spark, tmp_path):
+    # These lines are made up, and corrupted on purpose.
+    good = "7," + "1.5," * 11 + "5"
+    bad = [good + "\r", good + r"\r", "\ufeff" + good, "a\r\nb\n", "\n", "\\", "\\\n", r"\u000a \u005c \ufeff \\n"]
+    pq.write_table(pa.table({lab_csv.LINE: [*bad[2:], good, *bad[:2]]}), tmp_path / "lab_feed.parquet")
+    loaded = features.load_lab_dataset(spark, str(tmp_path), str(tmp_path / "out"))
+    quarantine = Folder(spark, str(tmp_path / "out")).latest_run().read_table("quarantine")
+    assert sorted(row[0] for row in quarantine.collect()) == sorted(bad) and loaded.count() == 1
+
+
+def test_any_table_is_reduced_on_the_features_found_in_it(spark, tables, tmp_path):
+    result = fetch(any_table.pca_any_table(spark, tables, str(tmp_path)), "table_name", "row_id")
+    measurements = ["age_years", "bmi", "systolic_bp", "glucose", "cholesterol", "resting_pulse"]
+    for name, names in {"car_listings": PREDICTORS, "patient_exams": measurements}.items():
+        (key, target), rows, own = any_table.TABLES[name], read(tables, name), result[result.table_name == name]
+        rows = rows[np.isfinite(rows[names]).all(axis=1)]
+        expected = svd_pca(rows[names])
+        assert list(own.row_id) == list(rows[key]) and list(own.features.iloc[0]) == names
+        assert_close(own.scores, expected.scores[:, : expected.kept])
+        assert_close(own.target, rows[target].astype(float))
+    run = Folder(spark, str(tmp_path / "patient_exams")).latest_run()
+    assert run.read_document("columns")["left_out"] == ["sex", "smoker"]
+    assert run.read_table("scores").dtypes[-1] == ("target", "boolean")
+    assert run.read_table("loadings").count() == expected.kept * 6
+
+
+@pytest.mark.parametrize("wrong", [{"patient_exams": ("exam_id", "ill")}, {"blog_posts": ("post_id", "body")}])
+def test_a_table_without_the_target_or_without_features_is_refused(spark, tables, wrong):
+    with pytest.raises(SchemaError):
+        any_table.pca_any_table(spark, tables, tables=wrong)
