@@ -16,11 +16,17 @@ def clean_label(label: Column) -> Column:
     return F.lower(F.trim(label))
 
 
-def passages(text: Column, max_words: int) -> Column:
+def passages(text: Column, max_words: int, max_chars: int = 250) -> Column:
     """The text's sentences, with runs of white space collapsed and long sentences cut into pieces.
 
-    Every word lands in exactly one passage, and no passage has more than `max_words` words.
+    A sentence ends at `.!?` before a space, and at `。！？` anywhere. Every character but white space lands in exactly
+    one passage of at most `max_words` words and `max_chars` characters. A long passage is cut at a space, failing
+    that after a token, and failing that anywhere.
     """
-    spaced = F.regexp_replace(text, r"[\s\p{Z}]+", " ")
-    inner_word = r"[^ ]++(?<![.!?。]) "
-    return F.regexp_extract_all(F.trim(spaced), F.lit(rf"(?:{inner_word}){{0,{max_words - 1}}}+[^ ]++"), 0)
+    spaced = F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " "))
+    word = r"[^ 。！？]"
+    sentence = rf"(?! |\z)(?:{word}++(?<![.!?]) ){{0,{max_words - 1}}}+{word}*+[。！？]*+"
+    fitting = f".{{1,{max_chars}}}"
+    piece = rf"(?s)(?! )(?:{fitting}(?![^ ])|{fitting}(?![\p{{L}}\p{{N}}])|{fitting})"
+    sentences = F.regexp_extract_all(spaced, F.lit(sentence), 0)
+    return F.flatten(F.transform(sentences, lambda each: F.regexp_extract_all(each, F.lit(piece), 0)))

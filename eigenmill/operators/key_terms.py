@@ -39,27 +39,36 @@ def key_terms(df: DataFrame, key: str, text: str, n: int = 5) -> DataFrame:
 
 
 def summarize_texts(
-    df: DataFrame, key: str, text: str, max_passages: int = 2, passage_words: int = 25, n_terms: int = 10
+    df: DataFrame,
+    key: str,
+    text: str,
+    max_passages: int = 2,
+    passage_words: int = 25,
+    passage_chars: int = 250,
+    n_terms: int = 10,
 ) -> DataFrame:
     """An extractive `summary` of each text that has a token, with the `key_terms` it was chosen for.
 
-    Passages are sentences of at most `passage_words` words, from anywhere in the text. They are picked one by
-    one for the most score of key terms not yet covered, so they do not repeat each other, and are shown in their
-    original order. `coverage` is the share of the key terms' score that the summary holds.
+    Passages are sentences of at most `passage_words` words and `passage_chars` characters, from anywhere in the
+    text. They are picked one by one for the most score of key terms not yet covered, so they do not repeat each
+    other, and are shown in their original order. `coverage` is the share of the key terms' score that they hold.
     """
+    require_columns(df, [key, text])
+    cut = checkpoint(df.select(column(key), passages(column(text), passage_words, passage_chars).alias("passages")))
+    # Terms are taken from the passages, so that a run of letters too long for one is no term that none can cover.
+    rejoined = cut.withColumn("passages", F.array_join("passages", " "))
     # The floor lets a text whose terms all occur everywhere still pick a passage.
     ranked = F.struct("term_rank", "term", F.greatest("score", F.lit(10.0**-SCORE_DECIMALS)).alias("score"))
     subject = F.sort_array(F.collect_list(ranked)).alias("subject")
-    subjects = key_terms(df, key, text, n_terms).groupBy(column(key)).agg(subject)
+    subjects = key_terms(rejoined, key, "passages", n_terms).groupBy(column(key)).agg(subject)
 
     def described(passage: Column, position: Column) -> Column:
         terms = F.array_intersect(F.col("subject.term"), tokens(passage))
         return F.struct(position.alias("position"), passage.alias("text"), terms.alias("terms"))
 
     rows = (
-        df.select(column(key), column(text))
-        .join(subjects, key)
-        .select(column(key), "subject", F.transform(passages(column(text), passage_words), described).alias("passages"))
+        cut.join(subjects, key)
+        .select(column(key), "subject", F.transform("passages", described).alias("passages"))
         .withColumns({"chosen": F.slice("passages", 1, 0), "uncovered": F.col("subject")})
     )
     for _ in range(max_passages):

@@ -2,168 +2,221 @@
 
 Fitted from a random start, as MLlib's LDA is, such a model often merges two topics and leaves another empty. So
 the start is the corpus's leading TF-IDF directions, rotated until each involves few terms (Rohe and Zeng 2023),
-and a few passes of expectation maximization (Hofmann 1999) finish it. Every pass reads all texts.
+and expectation maximization (Hofmann 1999) finishes it. Every pass reads all texts.
+
+The vocabulary grows with the corpus, so the terms' weights are a table that each pass joins to the texts. Only the
+start, which need not be exact, hashes the terms into a fixed number of buckets and travels with the tasks.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eigenmill import settings
 from eigenmill.errors import FitError
 from eigenmill.functions import blocks
-from eigenmill.functions.columns import column, require_columns
+from eigenmill.functions.columns import as_array, column, require_columns
 from eigenmill.functions.text import TOKEN_PATTERN, tokens
+from eigenmill.operators.joins import Lookup
 from eigenmill.operators.passes import tree_aggregate
-from eigenmill.settings import SEED
-from eigenmill.sources.storage import cached
+from eigenmill.sources.storage import checkpoint
 from eigenmill.sources.tables import local_table
 
-TOPIC_TERMS = 10
+log = logging.getLogger(__name__)
 
 # Pseudo-counts of each topic in a text and of each term in a topic.
 _TOPIC_PRIOR, _TERM_PRIOR = 0.1, 0.01
 # Every topic starts with this share of every term, because a term at zero could never be gained.
 _STARTING_FLOOR = 0.05
+_START_BUCKETS = 2**16
+# The start is good enough once the strengths of the leading directions change by less than this share.
+_START_TOLERANCE = 0.03
 _MIXTURE_STEPS = 6
-_MIN_TASK_TEXTS = 500
 
 
 class _Counts(NamedTuple):
-    """A batch's sparse text x term matrix, with one entry per occurring pair."""
+    """A batch's sparse text x term matrix. Each occurring pair is an entry, with the `weights` of its term."""
 
-    shape: tuple[int, int]
+    n_texts: int
     text: np.ndarray
     term: np.ndarray
     count: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def of(cls, terms: pa.ListArray, n_terms: int) -> "_Counts":
-        text = np.asarray(terms.value_parent_indices(), dtype=np.int64)
-        pairs, count = np.unique(text * n_terms + np.asarray(terms.flatten()), return_counts=True)
-        return cls((len(terms), n_terms), *np.divmod(pairs, n_terms), count)
+    def of(cls, entries: pa.ListArray) -> "_Counts":
+        term, count, weights = entries.flatten().flatten()
+        weights = blocks.from_lists(weights, len(weights[0])).T.copy()
+        return cls(len(entries), *map(np.asarray, (entries.value_parent_indices(), term, count)), weights)
+
+    @property
+    def bucket(self) -> np.ndarray:
+        return self.term % _START_BUCKETS
 
     def per_text(self, entries: np.ndarray) -> np.ndarray:
         """Add up each row of values, one per entry, by text."""
-        return np.array([np.bincount(self.text, row, self.shape[0]) for row in entries], dtype=float)
-
-    def per_term(self, entries: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(self.term, row, self.shape[1]) for row in entries], dtype=float)
+        return np.array([np.bincount(self.text, row, self.n_texts) for row in entries])
 
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
-    """The vocabulary, and one row of term probabilities per topic."""
+    """A table of each `term`'s probability in every topic, the words that describe the topics, and how the fit ended.
 
-    vocabulary: pa.Array
-    topics: np.ndarray
-
-    def terms(self, n: int = TOPIC_TERMS) -> list[list[str]]:
-        """The terms that best describe each topic, strongest first: frequent in it and rare in the others."""
-        strength = self.topics**2 / self.topics.sum(axis=0)
-        return [self.vocabulary.take(best).to_pylist() for best in np.argsort(-strength, kind="stable")[:, :n]]
+    A term is the 64-bit hash of its word.
+    """
 
-    def topic_table(self, spark: SparkSession, n_terms: int = TOPIC_TERMS) -> DataFrame:
-        return local_table(spark, enumerate(self.terms(n_terms)), "topic_id int, topic_terms array<string>")
+    term_weights: DataFrame
+    descriptions: list[list[str]]
+    passes: int
+    converged: bool
 
-    def transform(self, df: DataFrame, text: str, n_terms: int = TOPIC_TERMS) -> DataFrame:
-        """For each row with a token, add its `topic_weights`, its main `topic_id` and that topic's terms."""
-        vocabulary, topics = self.vocabulary, self.topics
+    def topic_table(self, spark: SparkSession) -> DataFrame:
+        return local_table(spark, enumerate(self.descriptions), "topic_id int, topic_terms array<string>")
 
-        @F.arrow_udf("array<double>")
-        def mixtures(words: pa.Array) -> pa.Array:
-            counts = _Counts.of(_term_numbers(words, vocabulary), len(vocabulary))
-            return blocks.to_lists(_attribute(counts, topics)[0].T)
+    def transform(self, df: DataFrame, key: str, text: str) -> DataFrame:
+        """For each row with a token, add its `topic_weights`, its main `topic_id` and that topic's terms.
 
-        mixed = _with_a_token(df, text).withColumn("topic_weights", mixtures(tokens(column(text))))
+        A text without a term of the model has equal weights. `key` must be unique.
+        """
+        k, rows = len(self.descriptions), _with_a_token(df, key, text)
+        mixtures = F.arrow_udf(lambda entries: blocks.to_lists(_attribute(_Counts.of(entries))[0].T), "array<double>")
+        known = _texts(_term_counts(rows, key, text), self.term_weights).select("id", mixtures("entries"))
+        mixed = rows.join(known.toDF(key, "topic_weights"), key, "left")
+        mixed = mixed.withColumn("topic_weights", F.coalesce("topic_weights", F.lit([1 / k] * k)))
         main_topic = F.expr("int(array_position(topic_weights, array_max(topic_weights))) - 1")
-        described = F.broadcast(self.topic_table(df.sparkSession, n_terms))
+        described = F.broadcast(self.topic_table(df.sparkSession))
         return mixed.withColumn("topic_id", main_topic).join(described, "topic_id", "left")
 
 
 def discover_topics(
     df: DataFrame,
+    key: str,
     text: str,
     k: int,
     *,
-    vocabulary_size: int = 20_000,
+    n_terms: int = 10,
+    min_texts: int = 2,
     max_text_share: float = 0.3,
-    start_passes: int = 3,
-    refining_passes: int = 3,
-    seed: int = SEED,
+    tolerance: float = 1e-3,
+    max_passes: int = 20,
+    seed: int = settings.SEED,
 ) -> TopicModel:
-    """Learn `k` topics.
+    """Learn `k` topics, and describe each by `n_terms` words. `key` must be unique.
 
-    The model goes to every task, so the vocabulary is bounded. Tokens in a single text, or in more than
-    `max_text_share` of them, tell no topics apart and are left out unless too few others remain.
+    Tokens in fewer than `min_texts` texts, or in more than `max_text_share` of them, tell no topics apart and get
+    no weights; all others do. The fit has converged when a pass changes the log likelihood by less than the
+    relative `tolerance`.
     """
-    with cached(_with_a_token(df, text).select(tokens(column(text)).alias("words"))) as texts:
-        n_texts, partitions = texts.selectExpr("spark_partition_id() AS p").selectExpr("count(*)", "max(p) + 1").first()
-        if not n_texts:
-            raise FitError("no text has a token")
-        vocabulary, spread = _informative_terms(texts, vocabulary_size, max_text_share * n_texts)
-        numbered = F.arrow_udf(lambda words: _term_numbers(words, vocabulary), "array<int>")
-        with cached(texts.select(numbered("words").alias("terms"))) as corpus:
-            tasks = min(partitions, math.ceil(n_texts / _MIN_TASK_TEXTS))
-
-            def total(per_batch: Callable[..., np.ndarray], *arguments: np.ndarray) -> np.ndarray:
-                def per_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-                    return sum(per_batch(_Counts.of(batch["terms"], len(spread)), *arguments) for batch in batches)
-
-                return tree_aggregate(corpus, tasks, per_task, np.add)
-
-            directions = np.random.default_rng(seed).standard_normal((2 * k + 4, len(spread)))
-            for _ in range(start_passes):
-                directions = total(_co_occurrence_times, np.log1p(n_texts / spread), np.linalg.qr(directions.T).Q.T)
-            topics = _starting_topics(directions, spread, k)
-            for _ in range(refining_passes):
-                topics = _shares(total(_expected_counts, topics) + _TERM_PRIOR, axis=1)
-    return TopicModel(vocabulary, topics)
-
-
-def _with_a_token(df: DataFrame, text: str) -> DataFrame:
-    require_columns(df, [text])
+    rows = _with_a_token(df, key, text)
+    if not (n_texts := rows.count()):
+        raise FitError("no text has a token")
+    counts = checkpoint(_term_counts(rows, key, text))
+    vocabulary = checkpoint(counts.groupBy("term", "word").agg(F.count("*").alias("spread")))
+    informative = vocabulary.where(F.col("spread").between(min_texts, max_text_share * n_texts))
+    rarity = informative.select("term", F.array(F.log1p(n_texts / F.col("spread"))).alias("weights"))
+    texts = checkpoint(_texts(counts, rarity))
+
+    start = _spectral_start(texts, k, max_passes, seed)
+    weights, likelihood = _refine(texts, k, lambda batch: batch._replace(weights=start.take(batch.bucket, axis=1)))
+    passes, converged = 1, False
+    while not converged and passes < max_passes:
+        previous, passes = likelihood, passes + 1
+        weights, likelihood = _refine(_texts(counts, weights), k)
+        converged = abs(likelihood - previous) <= tolerance * abs(likelihood)
+    if not converged:
+        log.warning("the topics stopped after %d passes without converging", passes)
+    return TopicModel(weights, _describe(vocabulary, weights, k, n_terms), passes, converged)
+
+
+def _with_a_token(df: DataFrame, key: str, text: str) -> DataFrame:
+    require_columns(df, [key, text])
     return df.where(column(text).rlike(TOKEN_PATTERN))
 
 
-def _informative_terms(texts: DataFrame, max_terms: int, max_texts: float) -> tuple[pa.Array, np.ndarray]:
-    """The most widespread tokens that can tell topics apart, and the number of texts that hold each."""
-    spread = texts.selectExpr("explode(array_distinct(words)) AS term").groupBy("term").count()
-
-    def commonest(terms: DataFrame) -> pa.Table:
-        return terms.orderBy(F.desc("count"), "term").limit(max_terms).toArrow()
-
-    chosen = commonest(spread.where(F.col("count").between(2, max_texts)))
-    if len(chosen) < TOPIC_TERMS:
-        chosen = commonest(spread)
-    return chosen["term"].combine_chunks(), chosen["count"].to_numpy()
-
-
-def _term_numbers(words: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
-    """Each text's tokens as positions in the vocabulary, without those that are not in it."""
-    numbers = pc.index_in(words.flatten(), vocabulary)
-    known_before = np.append(0, np.cumsum(numbers.is_valid()))
-    offsets = np.asarray(words.offsets)
-    return pa.ListArray.from_arrays(known_before[offsets - offsets[0]].astype(np.int32), numbers.drop_null())
+def _term_counts(df: DataFrame, key: str, text: str) -> DataFrame:
+    words = df.select(column(key).alias("id"), F.explode(tokens(column(text))).alias("word"))
+    return words.groupBy("id", "word").count().withColumn("term", F.xxhash64("word"))
+
+
+def _texts(counts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each text's `entries` for the terms that have weights."""
+    weighted = Lookup(weights, ["term"]).attach(counts.drop("word"), "inner")
+    return weighted.groupBy("id").agg(F.collect_list(F.struct("term", "count", "weights")).alias("entries"))
+
+
+def _refine(texts: DataFrame, k: int, weigh: Callable[[_Counts], _Counts] = lambda x: x) -> tuple[DataFrame, float]:
+    """One pass of expectation maximization: the new weights, and the log likelihood under the old ones."""
+    names = [f"topic{i}" for i in range(k)]
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in (weigh(_Counts.of(batch["entries"])) for batch in batches):
+            mixtures, occurrences = _attribute(counts)
+            logs = counts.count * np.log((counts.weights * mixtures.take(counts.text, axis=1)).sum(axis=0))
+            terms, term_of = np.unique(counts.term, return_inverse=True)
+            sums = (np.bincount(term_of, row) for row in (logs, *occurrences))
+            yield pa.record_batch([terms, *sums], names=["term", "logs", *names])
+
+    partial_sums = texts.mapInArrow(expect, f"term bigint, logs double, {', '.join(f'{x} double' for x in names)}")
+    smoothed = ((F.sum(name) + _TERM_PRIOR).alias(name) for name in names)
+    expected = checkpoint(partial_sums.groupBy("term").agg(F.sum("logs").alias("logs"), *smoothed))
+    likelihood, *totals = expected.groupBy().sum("logs", *names).first()
+    weights = F.zip_with(as_array(names), F.lit(totals).cast("array<double>"), lambda count, total: count / total)
+    return expected.select("term", weights.alias("weights")), likelihood or 0.0
+
+
+def _describe(vocabulary: DataFrame, weights: DataFrame, k: int, n_terms: int) -> list[list[str]]:
+    """Each topic's words that are frequent in it and rare in the others. Words without weights come last."""
+    words = vocabulary.join(weights, "term", "left").withColumn("weights", F.coalesce("weights", F.lit([0.0] * k)))
+    strength = F.expr("try_divide(col * col, total)")
+    place = F.row_number().over(Window.partitionBy("pos").orderBy(strength.desc(), F.desc("spread"), "word"))
+    summed = words.withColumn("total", F.expr("aggregate(weights, 0D, (total, weight) -> total + weight)"))
+    ranked = summed.select("*", F.posexplode("weights")).select("pos", place.alias("place"), "word")
+    best = sorted(ranked.where(F.col("place") <= n_terms).collect())
+    return [[row.word for row in best if row.pos == topic] for topic in range(k)]
+
+
+def _spectral_start(texts: DataFrame, k: int, max_passes: int, seed: int) -> np.ndarray:
+    """Each topic's distribution over the buckets, from subspace iteration on the hashed texts."""
+    tasks = settings.shuffle_partitions(texts.sparkSession)
+    directions, strengths = np.random.default_rng(seed).standard_normal((2 * k + 4, _START_BUCKETS)), np.zeros(k)
+    for _ in range(max_passes):
+        sums = tree_aggregate(texts, tasks, partial(_co_occurrence_times, directions.astype(np.float32)), np.add)
+        if sums is None:
+            return np.ones((k, _START_BUCKETS))
+        used, previous = np.flatnonzero(sums[0]), strengths
+        _, singular, leading = np.linalg.svd(sums[1:, used], full_matrices=False)
+        directions, strengths = np.zeros_like(directions), np.pad(singular, (0, k))[:k]
+        directions[: len(leading), used] = leading
+        if np.allclose(strengths, previous, rtol=_START_TOLERANCE, atol=1e-3):
+            break
+    topics = np.zeros((k, _START_BUCKETS))
+    topics[:, used] = _starting_topics(leading[:k], sums[0, used], k)
+    return topics
 
 
-def _co_occurrence_times(counts: _Counts, rarity: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """Each direction times X'X, where X holds the texts as unit-length TF-IDF rows."""
-    weights = np.sqrt(counts.count) * rarity[counts.term]
-    weights /= np.sqrt(np.bincount(counts.text, weights**2))[counts.text]
-    scores = counts.per_text(direction[counts.term] * weights for direction in directions)
-    return counts.per_term(score[counts.text] * weights for score in scores)
+def _co_occurrence_times(directions: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The entries per bucket, then each direction times X'X, where X holds the texts as unit-length TF-IDF rows."""
+    sums = np.zeros((1 + len(directions), _START_BUCKETS))
+    for counts in (_Counts.of(batch["entries"]) for batch in batches):
+        bucket, weights = counts.bucket, np.sqrt(counts.count) * counts.weights[0]
+        weights /= np.sqrt(np.bincount(counts.text, weights**2))[counts.text]
+        scores = counts.per_text(direction[bucket] * weights for direction in directions)
+        np.add.at(sums[0], bucket, 1.0)
+        for total, score in zip(sums[1:], scores):
+            np.add.at(total, bucket, score[counts.text] * weights)
+    return sums
 
 
-def _starting_topics(directions: np.ndarray, spread: np.ndarray, k: int) -> np.ndarray:
+def _starting_topics(leading: np.ndarray, spread: np.ndarray, k: int) -> np.ndarray:
     """Share each term out among the topics by its loadings on the rotated leading directions."""
-    leading = np.linalg.svd(directions, full_matrices=False).Vh[:k]
     rotated = np.pad(_varimax(leading), ((0, k - len(leading)), (0, 0)))
     loadings = np.maximum(rotated * np.sign((rotated**3).sum(axis=1, keepdims=True)), 0)
     membership = _shares(loadings**2 + np.finfo(float).tiny, axis=0)
@@ -182,19 +235,15 @@ def _varimax(directions: np.ndarray, max_steps: int = 100) -> np.ndarray:
     return rotated
 
 
-def _attribute(counts: _Counts, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _attribute(counts: _Counts) -> tuple[np.ndarray, np.ndarray]:
     """Each topic's share of each text, and of the occurrences of each entry."""
-    likelihood, mixtures = topics.take(counts.term, axis=1), np.ones((len(topics), counts.shape[0]))
+    mixtures = np.ones((len(counts.weights), counts.n_texts))
     for _ in range(_MIXTURE_STEPS):
-        occurrences = likelihood * mixtures.take(counts.text, axis=1)
+        occurrences = counts.weights * mixtures.take(counts.text, axis=1)
         occurrences *= counts.count / occurrences.sum(axis=0)
         mixtures = counts.per_text(occurrences) + _TOPIC_PRIOR
     return _shares(mixtures, axis=0), occurrences
 
 
-def _expected_counts(counts: _Counts, topics: np.ndarray) -> np.ndarray:
-    return counts.per_term(_attribute(counts, topics)[1])
-
-
 def _shares(values: np.ndarray, axis: int) -> np.ndarray:
     return values / values.sum(axis=axis, keepdims=True)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eigenmill.operators.features import select_features
 from eigenmill.operators.key_terms import key_terms, summarize_texts
 from eigenmill.operators.topics import discover_topics
+from eigenmill.sources.storage import Folder, checkpoint
 from eigenmill.sources.tables import load_table
 
 __all__ = ["blog_key_terms", "discover_blog_topics", "summarize_blog_posts"]
@@ -24,11 +25,16 @@ def summarize_blog_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_texts(_posts(spark, data_dir), KEY, TEXT)
 
 
-def discover_blog_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the posts by six topics that nobody named in advance, and describe each topic by ten terms."""
-    posts = _posts(spark, data_dir)
-    described = discover_topics(posts, TEXT, TOPICS).transform(posts, TEXT)
-    return described.select(KEY, "topic_id", "topic_weights", "topic_terms")
+def discover_blog_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group the posts by six topics that nobody named in advance, and describe each topic by ten terms.
+
+    Stores the descriptions, the passes taken and whether the fit converged.
+    """
+    posts = checkpoint(_posts(spark, data_dir))
+    model = discover_topics(posts, KEY, TEXT, TOPICS)
+    fit = {"topics": model.descriptions, "passes": model.passes, "converged": model.converged}
+    Folder.for_output(spark, output_dir).report("fit", fit)
+    return model.transform(posts, KEY, TEXT).select(KEY, "topic_id", "topic_weights", "topic_terms")
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:

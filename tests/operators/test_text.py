@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from eigenmill import settings
 from eigenmill.functions.text import passages, tokens
 from eigenmill.operators.key_terms import key_terms, summarize_texts
 from eigenmill.operators.naive_bayes import fit_text_filter
 from eigenmill.operators.topics import discover_topics
-from tests.support import assert_close, fetch, frame
+from tests.support import assert_close, configured, fetch, frame
 
 
 def test_tokens_and_passages(spark):
@@ -35,6 +36,17 @@ def test_a_summary_finds_the_subject_at_the_end_of_a_long_text(spark):
     assert list(result.summary) == ["Otters swim. Herons wait.", "It was a day."]
 
 
+def test_texts_without_spaces_get_short_summaries_from_all_over_them(spark):
+    filler, unbroken = "天気が良い。", "".join(map(chr, range(0x4E00, 0x6E00)))
+    endings = [filler * 2000 + "獺が泳ぐ！獺が泳ぐ！鷺が待つ？", "", unbroken, "ab," * 3000]
+    df = frame(spark, body=[filler + ending for ending in endings])
+    result = fetch(summarize_texts(df, "id", "body"))
+    assert list(result.summary[:2]) == ["獺が泳ぐ！ 鷺が待つ？", "天気が良い。"]
+    assert result.summary.str.len().between(1, 501).all()
+    for body, cut in df.select("body", passages(F.col("body"), 25)).collect():
+        assert "".join(cut) == body and max(map(len, cut)) <= 250
+
+
 def test_naive_bayes_worked_by_hand(spark, any_limits):
     labelled = frame(spark, body=["win win cash", "lunch", None, "ignored"], spam=[True, False, False, None])
     incoming = frame(spark, body=["WIN  lunch win", None, *["unseen"] * 400])
@@ -49,7 +61,7 @@ def test_a_filter_without_labels_is_undecided(spark):
 
 def test_topics_of_a_corpus_too_small_to_prune(spark):
     df = frame(spark, body=["red wine", "red car", ""])
-    result = fetch(discover_topics(df, "body", 6).transform(df, "body"))
+    result = fetch(discover_topics(df, "id", "body", 6).transform(df, "id", "body"), "id")
     assert list(result.id) == [0, 1] and set(result.topic_terms[0]) == {"red", "wine", "car"}
 
 
@@ -57,7 +69,22 @@ def test_planted_topics_are_recovered_and_unknown_words_favour_none(spark):
     random = np.random.default_rng(0)
     planted = random.choice(list("pqrstu"), 300)
     df = frame(spark, body=[" ".join(f"the {t}{i}" for i in random.integers(0, 40, 15)) for t in planted])
-    model = discover_topics(df, "body", 6)
-    result = fetch(model.transform(df, "body"), "id")
+    model = discover_topics(df, "id", "body", 6)
+    result = fetch(model.transform(df, "id", "body"), "id")
+    assert [{term[0] for term in terms} for terms in result.topic_terms] == [{topic} for topic in planted]
+    assert_close(model.transform(frame(spark, body=["unknown"]), "id", "body").first().topic_weights, [1 / 6] * 6)
+
+
+def test_a_topic_made_only_of_the_rarest_of_many_terms_is_found(spark):
+    random, planted, texts = np.random.default_rng(0), [], []
+    for topic, n_terms, texts_per_term in [("p", 10_500, 9), ("q", 10_500, 9), ("r", 3_000, 7)]:
+        for _ in range(texts_per_term):
+            for terms in random.permutation(n_terms).reshape(-1, 300):
+                planted.append(topic)
+                texts.append(" ".join(f"{topic}{term}" for term in terms))
+    df = frame(spark, body=texts)
+    with configured(spark, {settings.BROADCAST_BYTES: "0"}):
+        model = discover_topics(df, "id", "body", 3)
+        result = fetch(model.transform(df, "id", "body"), "id")
+    assert model.converged and model.term_weights.count() == 24_000
     assert [{term[0] for term in terms} for terms in result.topic_terms] == [{topic} for topic in planted]
-    assert_close(model.transform(frame(spark, body=["unknown"]), "body").first().topic_weights, [1 / 6] * 6)
