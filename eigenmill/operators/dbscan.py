@@ -3,11 +3,10 @@
 Two grids do the work. Cells are so small that all points of one are neighbours (Gan and Tao 2015): a cell with
 enough points is core and connected as a whole, so only a bounded number of its points, its probes, need to look
 around. The rest are its surplus. Tiles are much larger and are the unit of work: a task takes the probes in and
-around a tile, which are bounded, and a bounded piece of the tile's surplus. Clusters found in tiles are then joined
-through the points they share.
+around a tile, and clusters found in tiles are then joined through the points they share.
 
-Tiles cut only the first three features. More are allowed and the result stays exact, but tiles grow; reduce
-wide input to a few principal components first.
+Tiles are measured, and cut finer on any feature for as long as that pays. One that still exceeds a block, or that
+has a surplus, is worked on in pairs of bounded pieces, after its probes' neighbours were counted the same way.
 """
 
 import math
@@ -19,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eigenmill import settings
 from eigenmill.functions import blocks
 from eigenmill.functions.columns import (
     all_finite,
@@ -33,12 +33,12 @@ from eigenmill.functions.proximity import any_within, pairs_within
 from eigenmill.operators.components import connected_components, merge_labels
 from eigenmill.operators.joins import BLOCK, Blocks, Lookup
 from eigenmill.operators.kmeans import CLUSTER
+from eigenmill.operators.tiles import Tiles
 from eigenmill.sources.storage import checkpoint
 
 NOISE = -1
 
-_TILE_RADII = 20
-_TILED_FEATURES = 3
+_JOINED_CELL_FEATURES = 3
 _MIN_PROBES_PER_CELL = 24
 _MARGIN = 1e-6
 
@@ -73,20 +73,19 @@ def dbscan(df: DataFrame, key: str, features: Sequence[str], radius: float, min_
     require_integer_key(df, key)
     probes_per_cell = max(min_samples, _MIN_PROBES_PER_CELL)
     grid = _Grid(df, f"bigint({quote(key)})", features, radius, min_samples, probes_per_cell)
-    crowded = not grid.last_probes.isEmpty()
 
-    local = _tile_clusters(grid, crowded)
+    local = _tile_clusters(grid)
     # A core point that several tasks have seen links their labels.
-    shared = local.where("core").select("label", F.min("label").over(Window.partitionBy("id")))
+    shared = local.where("core AND NOT single").select("label", F.min("label").over(Window.partitionBy("id")))
     labelled = _relabelled(local, shared)
     # Probes can miss only one kind of link: that between the surplus of two cells.
-    if crowded:
+    if grid.load.crowded:
         undecided = _nearby_cells_apart(grid, grid.last_probes.join(labelled, "id"))
         if not undecided.isEmpty():
             labelled = _relabelled(labelled, _touching_cells(grid, undecided))
 
-    merged = labelled.groupBy("id").agg(F.max("core").alias("core"), F.min("label").alias("label"))
-    return merged.selectExpr(
+    merged = labelled.where("NOT single").groupBy("id").agg(F.max("core"), F.min("label"))
+    return labelled.where("single").select("id", "core", "label").union(merged).selectExpr(
         f"id AS {quote(key)}",
         "CASE WHEN core THEN 'core' WHEN label IS NULL THEN 'noise' ELSE 'border' END AS point_kind",
         f"coalesce(label, {NOISE}) AS {CLUSTER}",
@@ -115,8 +114,6 @@ class _Grid:
         cell_side = number(radius * (1 - _MARGIN) / math.sqrt(len(features)))
         self.cells = {f"cell_{x}": F.expr(f"floor({x} / {cell_side})") for x in self.names}
         self.cell_id = f"xxhash64({', '.join(self.cells)}) AS cell"
-        self._tiled, self._tile_side = self.names[:_TILED_FEATURES], number(_TILE_RADII * radius)
-        self._home = f"xxhash64({', '.join(f'floor({x} / {self._tile_side})' for x in self._tiled)})"
 
         # Spark applies this rank filter before the shuffle too, so a crowded cell never reaches a task whole.
         by_cell = Window.partitionBy(*self.cells)
@@ -124,6 +121,16 @@ class _Grid:
         first = ranked.where(F.col("place") <= probes_per_cell)
         self.probes = checkpoint(first.withColumn("cell_probes", F.count("*").over(by_cell)).drop(*self.cells))
         self.last_probes = self.probes.where(F.col("place") == probes_per_cell)
+        self._marked = self.probes.withColumn("crowded", F.col("place") == probes_per_cell)
+        self.tiles, self.load = Tiles.fitted(self._marked, self.names, radius)
+
+    def divided_tiles(self) -> Lookup | None:
+        """The tiles that are not `whole` in one task, if there are any."""
+        limit = settings.block_rows(self.points.sparkSession)
+        if not self.load.crowded and self.load.largest <= limit:
+            return None
+        divided = self.tiles.loads(self._marked).where(F.col("crowded") | (F.col("size") > limit))
+        return Lookup(checkpoint(divided.select(BLOCK, F.lit(False).alias("whole"))), [BLOCK])
 
     def surplus(self) -> DataFrame:
         """The points that come after their cell's last probe."""
@@ -136,55 +143,43 @@ class _Grid:
         """All points of the cells that hold too few to be core by themselves."""
         return self.probes.where(F.col("cell_probes") < self.work.min_samples).select("id", *self.names)
 
-    def at_home(self, points: DataFrame) -> DataFrame:
-        """Each point with its own tile."""
-        return points.selectExpr("id", *self.names, f"{self._home} AS {BLOCK}")
-
-    def around(self, probes: DataFrame, radii: int) -> DataFrame:
-        """A copy of each probe for every tile within so many radii. It is `near` those within one, and `home`."""
-        one_radius = (1 + _MARGIN) / _TILE_RADII
-        copies, reach = probes, number(radii * one_radius)
-        for x in self._tiled:
-            tiles = f"sequence(floor({x} / {self._tile_side} - {reach}), floor({x} / {self._tile_side} + {reach}))"
-            copies = copies.selectExpr("*", f"explode({tiles}) AS tile_{x}")
-        tile = f"xxhash64({', '.join(f'tile_{x}' for x in self._tiled)})"
-        near = (f"abs({x} / {self._tile_side} - tile_{x} - 0.5D) <= {number(0.5 + one_radius)}" for x in self._tiled)
-        return copies.selectExpr(
-            *probes.columns, f"{tile} AS {BLOCK}", f"{' AND '.join(near)} AS near", f"{tile} = {self._home} AS home"
-        )
-
     def count_neighbours(self, probes: DataFrame, points: DataFrame) -> DataFrame:
         """The probes that have neighbours among the points, with their number as `neighbours`."""
-        tiled = self.at_home(points)
-        sizes = checkpoint(Blocks.left_sizes(tiled))
-        visitors = Lookup(sizes.select(BLOCK), [BLOCK]).attach(self.around(probes, radii=1), "inner")
+        sides = self.tiles.at_home(points), self.tiles.around(probes, radii=1).select(*probes.columns, BLOCK)
+        sizes = checkpoint(Blocks.sizes(*sides).where(F.least("left", "right") > 0))
+        meeting = Lookup(sizes.select(BLOCK), [BLOCK])
         schema = f"{probes.schema.toDDL()}, neighbours bigint"
-        counts = Blocks(sizes).cogroup(tiled, visitors.drop("near", "home"), self.work.count, schema)
+        counts = Blocks(sizes).cogroup(*(meeting.attach(side, "inner") for side in sides), self.work.count, schema)
         return counts.groupBy(probes.columns).agg(F.sum("neighbours").alias("neighbours"))
 
 
-def _tile_clusters(grid: _Grid, crowded: bool) -> DataFrame:
+def _tile_clusters(grid: _Grid) -> DataFrame:
     """(`id`, `core`, `label`) for every point, once per cluster within a tile that it belongs to or borders.
 
-    With the probes within two radii, a task can tell which of those within one radius are core, provided that it
-    is told their `neighbours` among the surplus.
+    `single` marks a point's only row. With all probes within two radii, a task can tell which of those within one
+    radius are core. In a divided tile it is told their `neighbours`, and gets a piece of the tile's core points.
     """
-    probes = grid.probes.select("id", *grid.names)
-    if crowded:
-        surplus = grid.surplus()
-        among_surplus = checkpoint(grid.count_neighbours(grid.sparse_probes(), surplus).select("id", "neighbours"))
-        probes = Lookup(among_surplus, ["id"]).attach(probes).fillna({"neighbours": 0})
+    tiles, place = grid.tiles, ["id", *grid.names]
+    if divided := grid.divided_tiles():
+        unsure = divided.attach(tiles.around(grid.sparse_probes(), radii=1), "inner").select(place).distinct()
+        counted = checkpoint(grid.count_neighbours(checkpoint(unsure), grid.points).select("id", "neighbours"))
+        probes = Lookup(counted, ["id"]).attach(grid.probes)
+        probes = checkpoint(probes.select(*place, F.greatest("neighbours", "cell_probes").alias("neighbours")))
+        visitors = divided.attach(tiles.around(probes, radii=2)).fillna({"whole": True}).where("whole OR near")
+        own = divided.attach(tiles.at_home(probes.where(F.col("neighbours") >= grid.work.min_samples)), "inner")
+        core = tiles.at_home(grid.surplus()).unionByName(own.drop("whole"))
     else:
-        surplus, probes = grid.points.where(F.lit(False)), probes.withColumn("neighbours", F.lit(0))
-    tiled, visitors = grid.at_home(surplus), grid.around(probes, radii=2)
-    schema = "id bigint, core boolean, label bigint"
-    return checkpoint(Blocks(Blocks.left_sizes(tiled)).cogroup(tiled, visitors, grid.work.cluster, schema))
+        probes = grid.probes.selectExpr(*place, "cell_probes AS neighbours", "true AS whole")
+        visitors, core = tiles.around(probes, radii=2), tiles.at_home(grid.points.where(F.lit(False)))
+    pieces = Blocks.measure(core, visitors.where("NOT whole"))
+    schema = "id bigint, core boolean, label bigint, single boolean"
+    return checkpoint(pieces.cogroup(core, visitors, grid.work.cluster, schema))
 
 
 def _relabelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each label with the smallest label linked to it."""
     components = Lookup(connected_components(links).toDF("label", "component"), ["label"])
-    return components.attach(rows).selectExpr("id", "core", "coalesce(component, label) AS label")
+    return components.attach(rows).selectExpr("id", "core", "coalesce(component, label) AS label", "single")
 
 
 def _nearby_cells_apart(grid: _Grid, labelled_points: DataFrame) -> DataFrame:
@@ -193,9 +188,9 @@ def _nearby_cells_apart(grid: _Grid, labelled_points: DataFrame) -> DataFrame:
     cells = checkpoint(labelled_points.withColumns(grid.cells).selectExpr(grid.cell_id, "label", *names).distinct())
     span = math.isqrt(len(names)) + 1
     nearby = cells.withColumnsRenamed({"cell": "other", "label": "other_label"})
-    for name in names[:_TILED_FEATURES]:
+    for name in names[:_JOINED_CELL_FEATURES]:
         nearby = nearby.withColumn(name, F.expr(f"explode(sequence({name} - {span}, {name} + {span}))"))
-    pairs = cells.join(nearby, names[:_TILED_FEATURES]).where("label < other_label")
+    pairs = cells.join(nearby, names[:_JOINED_CELL_FEATURES]).where("label < other_label")
     return checkpoint(pairs.select("cell", "label", "other", "other_label"))
 
 
@@ -225,13 +220,12 @@ class _TileWork:
         counts = self._counts(probes, points)
         return probes.drop_columns(BLOCK).append_column("neighbours", pa.array(counts)).filter(counts > 0)
 
-    def cluster(self, surplus: pa.Table, probes: pa.Table) -> pa.Table:
+    def cluster(self, piece: pa.Table, probes: pa.Table) -> pa.Table:
         """Label the tile's core points, and the probes next to them, by the smallest core key linked to them here."""
-        near = probes.filter(probes["near"])
-        is_core = self._counts(near, probes) + np.asarray(near["neighbours"]) >= self.min_samples
-        inner, outer = near.filter(is_core), near.filter(~is_core)
-        own = (table.select(["id", *self.names]) for table in (inner.filter(inner["home"]), surplus))
-        core = pa.concat_tables(own, promote_options="default")
+        near, whole = probes.filter(probes["near"]), np.asarray(probes["whole"]).all()
+        neighbours = np.maximum(np.asarray(near["neighbours"]), self._counts(near, probes) if whole else 0)
+        inner, outer = near.filter(neighbours >= self.min_samples), near.filter(neighbours < self.min_samples)
+        core = inner.filter(inner["home"]) if whole else piece
 
         ids, nodes = np.unique(np.concatenate([inner["id"], core["id"]]), return_inverse=True)
         inner_nodes, core_nodes = np.split(nodes, [len(inner)])
@@ -240,12 +234,20 @@ class _TileWork:
             labels = merge_labels(labels, inner_nodes[i], core_nodes[j])
         linked = np.isin(labels, labels[core_nodes])
 
+        touching = [np.unique(i * len(ids) + labels[core_nodes[j]]) for i, j in self._pairs(outer, core)]
+        border, label = np.divmod(np.unique(np.concatenate([labels[:0], *touching])), max(len(ids), 1))
         # The rows without a label let noise appear in the result.
-        rows = [_labelled(ids[linked], True, ids[labels[linked]]), _labelled(outer["id"].filter(outer["home"]), False)]
-        for i, j in self._pairs(outer, core):
-            border, label = np.divmod(np.unique(i * len(ids) + labels[core_nodes[j]]), len(ids))
-            rows.append(_labelled(outer["id"].take(border), False, ids[label]))
-        return pa.concat_tables(rows).combine_chunks()
+        alone = np.setdiff1d(np.flatnonzero(outer["home"]), border)
+        rows = pa.concat_tables(
+            [
+                _labelled(ids[linked], True, ids[labels[linked]]),
+                _labelled(outer["id"].take(border), False, ids[label]),
+                _labelled(outer["id"].take(alone), False),
+            ]
+        )
+        points, point_of, times = np.unique(rows["id"], return_inverse=True, return_counts=True)
+        single = whole & (times == 1) & np.isin(points, near["id"].filter(near["inside"]))
+        return rows.append_column("single", pa.array(single[point_of])).combine_chunks()
 
     def link(self, left: pa.Table, right: pa.Table) -> pa.Table:
         """One row with both sides' labels if they touch, else none."""

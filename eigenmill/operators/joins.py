@@ -17,8 +17,8 @@ from eigenmill import settings
 from eigenmill.functions.columns import column, pick, quote, require_columns
 from eigenmill.sources.tables import local_table
 
-# The list of heavy keys is broadcast, so it is bounded. A key left off it is joined whole, and holds at
-# most 1/MAX_HEAVY_KEYS of the rows.
+# The list of heavy keys is broadcast, so it is bounded. If it is full, every key left off it is split like the
+# lightest one on it.
 MAX_HEAVY_KEYS = 500_000
 
 BLOCK = "_block"
@@ -66,16 +66,24 @@ class Blocks:
         larger = F.greatest("left", "right")
         heavy = sizes.where(larger > limit).orderBy(larger.desc()).take(MAX_HEAVY_KEYS)
         pieces = [(block, *(max(math.ceil(size / limit), 1) for size in both)) for block, *both in heavy]
+        self._unlisted = {"_left": 1, "_right": 1}
+        if len(heavy) == MAX_HEAVY_KEYS:
+            rest = sizes.where(larger <= max(heavy[-1][1:])).agg(F.max("left"), F.max("right")).first()
+            self._unlisted = {side: max(math.ceil(size / limit), 1) for side, size in zip(self._unlisted, rest)}
         schema = "_heavy bigint, _left_pieces int, _right_pieces int"
         self._pieces = local_table(spark, pieces, schema) if pieces else None
 
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame) -> Self:
+        return cls(cls.sizes(left, right))
+
+    @staticmethod
+    def sizes(left: DataFrame, right: DataFrame) -> DataFrame:
         """Count both tables' rows per block."""
         sides = left.select(BLOCK, F.lit(True).alias(_LEFT_ROW)).union(right.select(BLOCK, F.lit(False)))
         from_left = F.col(_LEFT_ROW)
         counts = F.count_if(from_left).alias("left"), F.count_if(~from_left).alias("right")
-        return cls(sides.groupBy(BLOCK).agg(*counts))
+        return sides.groupBy(BLOCK).agg(*counts)
 
     @staticmethod
     def left_sizes(left: DataFrame) -> DataFrame:
@@ -114,8 +122,8 @@ class Blocks:
         names = list(map(quote, df.columns))
         return df.join(F.broadcast(self._pieces), block == F.col("_heavy"), "left").selectExpr(
             *names,
-            f"int(pmod(xxhash64({', '.join(names)}), coalesce({own}_pieces, 1))) AS {own}",
-            f"explode(sequence(0, coalesce({other}_pieces, 1) - 1)) AS {other}",
+            f"int(pmod(xxhash64({', '.join(names)}), coalesce({own}_pieces, {self._unlisted[own]}))) AS {own}",
+            f"explode(sequence(0, coalesce({other}_pieces, {self._unlisted[other]}) - 1)) AS {other}",
         )
 
 

@@ -33,11 +33,12 @@ def nearest_neighbours(
     k: int = 5,
     reach: float = 1.0,
     keep: Sequence[str] = (),
+    standardize: bool = True,
 ) -> DataFrame:
     """The `key` and `keep` columns of each complete query row, and its `k` nearest training rows.
 
     They are in `neighbours`, nearest first, each with its `distance`, its key (`id`) and its target (`value`).
-    Distance is Euclidean with each feature divided by its population deviation over the training rows. Ties go
+    Distance is Euclidean; `standardize` divides each feature by its deviation over the training rows. Ties go
     to the smaller `key`, a unique integer. With `reach` 1 the search is exact; a lower one searches only that
     share of the distance to the k-th neighbour, which in many dimensions saves most work and misses few.
     """
@@ -57,7 +58,7 @@ def nearest_neighbours(
         moments = summarize(offered, names, rough_centre(offered, names))
         if not moments.count:
             return carried.withColumn("neighbours", F.array().cast(_NEIGHBOURS))
-        space = Space.from_moments(moments)
+        space = Space.from_moments(moments, standardize)
         wanted, offered = into_regions(wanted, offered, space, k, reach)
 
     schema = f"{wanted.select('id', 'row').schema.toDDL()}, neighbours {_NEIGHBOURS}"

@@ -7,7 +7,7 @@ the regions within that distance. The sample only steers: every candidate lands
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
@@ -43,8 +43,11 @@ class Space:
     axes: np.ndarray
 
     @classmethod
-    def from_moments(cls, moments: Moments) -> Self:
-        return cls(Scaler.from_moments(moments), principal_axes(moments.correlation)[1])
+    def from_moments(cls, moments: Moments, standardize: bool = True) -> Self:
+        scaler = Scaler.from_moments(moments)
+        if standardize:
+            return cls(scaler, principal_axes(moments.correlation)[1])
+        return cls(replace(scaler, std=np.ones_like(scaler.std)), principal_axes(moments.scatter / moments.count)[1])
 
     def raw(self, table: pa.Table) -> np.ndarray:
         return blocks.unpack(table["point"], len(self.axes))

@@ -21,6 +21,7 @@ from eigenmill.operators.kmeans import (
 )
 from eigenmill.operators.pca import VARIANCE_SHARE, fit_pca
 from eigenmill.operators.profiling import preview
+from eigenmill.operators.radius import choose_radius
 from eigenmill.operators.scaling import fit_scaler, standardize
 from eigenmill.plans.wine.inputs import FEATURES, KEY, TARGET, complete, samples
 from eigenmill.sources.storage import Folder
@@ -28,6 +29,7 @@ from eigenmill.sources.tables import local_table
 
 __all__ = [
     "cluster_profile",
+    "dbscan_choose_radius",
     "dbscan_clusters",
     "hierarchical_cut",
     "hierarchical_merge",
@@ -90,6 +92,13 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return dbscan(components.transform(wines), KEY, components.names, 6 / math.cbrt(components.n_rows), 10)
 
 
+def dbscan_choose_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose a radius for density clusters, at the knee of all wines' distances to their tenth-nearest point."""
+    wines = complete(spark, data_dir)
+    components = fit_pca(wines, FEATURES, VARIANCE_SHARE)
+    return choose_radius(components.transform(wines), KEY, components.names, min_samples=10)
+
+
 def hierarchical_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the wines top-down into eight clusters. Stores the `tree`, with each node's size and centre."""
     wines = standardize(complete(spark, data_dir), FEATURES)

@@ -9,10 +9,15 @@ from hypothesis.extra.numpy import arrays
 from eigenmill import settings
 from eigenmill.functions.kdtree import KdTree
 from eigenmill.functions.proximity import any_within, pairs_within
+from eigenmill.operators import regions
 from eigenmill.operators.components import connected_components
 from eigenmill.operators.dbscan import dbscan, density_kinds
+from eigenmill.operators.joins import Blocks
 from eigenmill.operators.neighbours import knn_regression
-from tests.support import brute_dbscan, configured, distances, fetch, frame
+from eigenmill.operators.radius import choose_radius
+from eigenmill.operators.tiles import Tiles
+from eigenmill.plans.wine.quality import NEIGHBOUR_REACH
+from tests.support import assert_close, brute_dbscan, configured, distances, fetch, frame
 
 LATTICE_POINTS = arrays(float, st.tuples(st.integers(0, 60), st.just(4)), elements=st.integers(-6, 6))
 
@@ -52,6 +57,20 @@ def test_approximate_search_always_returns_k_neighbours(spark, any_limits):
     assert [len({found["id"] for found in row}) for row in result.neighbours] == [5] * 200
 
 
+def test_approximate_search_finds_most_neighbours_through_several_levels_of_regions(spark, monkeypatch):
+    levels, plan_cuts = [], regions._plan_cuts
+    monkeypatch.setattr(regions, "_plan_cuts", lambda *arguments: levels.extend(plan_cuts(*arguments)) or levels)
+    points = np.random.default_rng(0).normal(size=(20_300, 8))
+    df = frame(spark, points)
+    with configured(spark, {settings.BLOCK_ROWS: "2000"}):
+        sides = df.where("id >= 300"), df.where("id < 300")
+        found = knn_regression(*sides, "id", df.columns[1:], "a", reach=NEIGHBOUR_REACH)
+        reached = np.array([[each["distance"] for each in row] for row in fetch(found).neighbours])
+    scaled = points / points[300:].std(axis=0)
+    fifth = np.partition(distances(scaled[:300], scaled[300:]), 4)[:, 4:5]
+    assert len(levels) >= 2 and (reached <= fifth + 1e-9).mean() >= 0.8
+
+
 @pytest.mark.parametrize(("known", "expected"), [(0, None), (2, 15.0)])
 def test_fewer_training_rows_than_neighbours(spark, known, expected):
     df = frame(spark, x=[0.0, 1.0, 5.0, np.nan], y=[10.0, 20.0, 30.0, 40.0])
@@ -111,6 +130,42 @@ def test_density_clustering_stays_exact_beyond_three_features(spark):
     assert_dbscan_is_exact(spark, np.random.default_rng(0).normal(size=(400, 5)), 1.0, 4)
 
 
+@pytest.mark.parametrize(("width", "radius"), [(3, 0.2), (6, 1.0)])
+def test_no_task_receives_a_tile_of_distinct_points_whole(spark, monkeypatch, width, radius):
+    cogroup = Blocks.cogroup
+
+    def bounded_cogroup(blocks, left, right, kernel, schema):
+        def bounded(*pieces):
+            if max(map(len, pieces)) > 400:
+                raise ValueError("a piece is far larger than a block")
+            return kernel(*pieces)
+
+        return cogroup(blocks, left, right, bounded, schema)
+
+    monkeypatch.setattr(Blocks, "cogroup", bounded_cogroup)
+    with configured(spark, {settings.BLOCK_ROWS: "300"}):
+        result = assert_dbscan_is_exact(spark, np.random.default_rng(0).normal(2, size=(2500, width)), radius, 5)
+    assert result.point_kind.nunique() == 3
+
+
+def test_tiles_are_cut_on_whichever_feature_the_points_spread_along(spark):
+    points = np.random.default_rng(0).uniform(0.1, [0.2, 0.2, 0.2, 0.2, 400], (2000, 5))
+    with configured(spark, {settings.BLOCK_ROWS: "300"}):
+        tiles, load = Tiles.fitted(frame(spark, points, crowded=[False] * 2000), list("abcde"), 1.0)
+    assert load.largest <= 300 and "e" in tiles.sides
+
+
+def test_the_radius_lies_at_the_knee_of_the_exact_distances(spark):
+    points = np.random.default_rng(0).normal(size=(500, 3)) * [5, 1, 0.2]
+    points[:40] = points[0]
+    tenth = np.sort(distances(points, points))[:, 9]
+    excess = (tenth <= tenth[:, None]).mean(axis=1) - (tenth - tenth.min()) / np.ptp(tenth)
+    result = fetch(choose_radius(frame(spark, points), "id", list("abc"), 10))
+    assert_close(result.k_distance, tenth)
+    assert_close(result.radius, [tenth[excess.argmax()]] * 500)
+    assert fetch(choose_radius(frame(spark, points[-9:]), "id", list("abc"), 10)).iloc[:, 1:].isna().all(axis=None)
+
+
 def test_components_of_chains_and_stars_too_large_for_one_task(spark):
     chain, star = np.split(np.random.default_rng(0).permutation(200) - 50, [120])
     edges = frame(spark, a=[*chain[1:], *star, 999], b=[*chain[:-1], *[star[0]] * 80, 999]).drop("id")

@@ -82,6 +82,15 @@ def test_split_blocks_meet_every_pair_once_in_bounded_pieces(spark):
     assert pieces.a @ pieces.b == 898 * 498 + 1 and pieces.to_numpy().max() < 150
 
 
+def test_heavy_blocks_beyond_the_broadcast_list_are_split_too(spark, monkeypatch):
+    monkeypatch.setattr("eigenmill.operators.joins.MAX_HEAVY_KEYS", 1)
+    rows = spark.range(900).selectExpr("id", f"id % 3 AS {BLOCK}")
+    with configured(spark, {settings.BLOCK_ROWS: "100"}):
+        sizes = Blocks.measure(rows, rows).cogroup(rows, rows, lambda a, b: pa.table({"n": [len(a) * len(b)]}), "n long")
+        pairs = fetch(sizes).n
+    assert pairs.sum() == 3 * 300**2 and pairs.max() < 150**2
+
+
 def test_the_command_line_runs_a_job_and_stores_its_result(spark, tables, tmp_path, capsys):
     cli.main(["preview_rows", tables, "--result-dir", str(tmp_path)])
     assert "sample_id" in capsys.readouterr().out
