@@ -1,13 +1,13 @@
 """Linear regression by parallel stochastic gradient descent (Zinkevich et al. 2010).
 
-In an epoch every task descends through its own rows in random mini-batches, and the tasks' averaged weights
-start the next epoch. That is thousands of steps per Spark job, with traffic linear in the number of features.
+In an epoch every task descends once through its own rows, in random mini-batches that start small and grow, and
+the tasks' averaged weights start the next epoch. That is thousands of steps per Spark job, with traffic linear in
+the number of features. The result is the best weighted average of the epochs' weights, which cancels their noise.
 """
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,10 +22,10 @@ from eigenmill.settings import SEED
 
 log = logging.getLogger(__name__)
 
-# A task with few rows sweeps them repeatedly to take this many steps in an epoch.
-_MIN_TASK_STEPS = 1000
+# A task's batches grow by one row after this many steps, until they have their full size.
+_STEPS_PER_SIZE = 16
 # A change in error below this share of the target's variance is rounding noise.
-_PERFECT_FIT = 1e-20
+_PERFECT_FIT = 1e-14
 
 
 def sgd_regression(
@@ -43,8 +43,7 @@ def sgd_regression(
     """Minimize the mean squared residual over standardized features; the fit's `objective` is that mean.
 
     Rows are dealt to tasks by a hash of `key`, so that each sees a fair share however the table is sorted.
-    The fit has converged when an epoch changes the error by less than the relative `tolerance`. An epoch that
-    raises the error lowers the rate, and the best weights seen are returned.
+    The fit has converged when two epochs lower the error by less than the relative `tolerance`.
     """
     columns = [*features, target]
     require_columns(df, [key, *columns])
@@ -53,25 +52,35 @@ def sgd_regression(
     with PointCloud.from_columns(dealt, columns) as cloud:
         mean, std = cloud.mean_and_std()
         scaler = Scaler(tuple(features), cloud.count, mean[:-1], std[:-1])
-        sweeps = math.ceil(_MIN_TASK_STEPS / math.ceil(cloud.count / cloud.tasks / batch_size))
-        descent = _Descent(scaler, rate / len(columns), batch_size, sweeps)
+        descent = _Descent(scaler, rate / len(columns), batch_size)
         weights = np.append(np.zeros(len(features)), mean[-1])
-        history, last_error, steps, converged = [], math.inf, 0, False
-        while not converged and len(history) < max_epochs:
-            totals = cloud.aggregate(partial(descent.epoch, weights, [seed, len(history)]), np.add)
-            error = float(totals[0] / cloud.count)
-            history.append((error, weights))
-            converged = bool(abs(last_error - error) <= tolerance * error + _PERFECT_FIT * std[-1] ** 2)
-            if error > last_error:
-                descent = replace(descent, rate=descent.rate / 4)
-            weights, last_error = totals[2:] / (cloud.count * sweeps), error
+        points, slopes, errors, steps, converged = [], [], [], 0, False
+        while not converged and len(points) < max_epochs:
+            totals = cloud.aggregate(partial(descent.epoch, weights, [seed, len(points)]), np.add)
+            points.append(weights)
+            slope, weights = np.split(totals[2:] / cloud.count, 2)
+            slopes.append(slope)
+            best, saving = _best_average(np.array(points), np.array(slopes))
+            errors.append(totals[0] / cloud.count - saving)
+            negligible = tolerance * errors[-1] + _PERFECT_FIT * std[-1] ** 2
+            converged = len(errors) > 2 and bool(errors[-3] - errors[-1] <= negligible)
             steps += int(totals[1])
+        error = float(cloud.total(descent.squared_error, best) / cloud.count)
     if not converged:
         log.warning("gradient descent stopped after %d epochs without converging", max_epochs)
-    error, best = min(history, key=lambda entry: entry[0])
     return ScaledFit(scaler, target, float(best[-1]), best[:-1], error, steps, converged)
 
 
+def _best_average(points: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weighted average of the points with the least error, and how much less that is than at the last point.
+
+    The error is quadratic, so half its downhill gradient at each point (`slopes`) tells this exactly.
+    """
+    moves, changes = points - points[-1], slopes[-1] - slopes
+    step = np.linalg.lstsq(moves @ changes.T, moves @ slopes[-1], rcond=1e-12)[0] @ moves
+    return points[-1] + step, float(step @ slopes[-1])
+
+
 @dataclass(frozen=True)
 class _Descent:
     """How a task descends. Weights end with the intercept."""
@@ -79,24 +88,30 @@ class _Descent:
     scaler: Scaler
     rate: float
     batch_size: int
-    sweeps: int
 
     def epoch(self, start: np.ndarray, seed: Sequence[int], pieces: Iterator[np.ndarray]) -> np.ndarray:
-        """The task's squared error at `start`, its step count, then its row-weighted sum of visited weights."""
+        """The task's squared error at `start`, its step count, its slope there, and its sum of visited weights."""
         random = np.random.default_rng(seed)
-        weights, visited = start.copy(), np.zeros_like(start)
+        weights, slope, visited = start.copy(), np.zeros_like(start), np.zeros_like(start)
         squared_error, steps = 0.0, 0
         for block in pieces:
-            design = np.column_stack([self.scaler.apply(block[:, :-1]), np.ones(len(block))])
-            squared_error += np.square(block[:, -1] - design @ start).sum()
-            for rows in self._batches(len(block), random):
+            design = self._design(block)
+            residuals = block[:, -1] - design @ start
+            squared_error += residuals @ residuals
+            slope += residuals @ design
+            waiting = random.permutation(len(block))
+            while len(waiting):
+                size = min(1 + steps // _STEPS_PER_SIZE, self.batch_size)
+                rows, waiting = waiting[:size], waiting[size:]
                 x, y = design[rows], block[rows, -1]
                 # The second limit keeps a batch with an outlier from overshooting.
                 weights += min(self.rate / len(rows), 1 / np.vdot(x, x)) * ((y - x @ weights) @ x)
                 visited += len(rows) * weights
                 steps += 1
-        return np.array([squared_error, steps, *visited])
+        return np.array([squared_error, steps, *slope, *visited])
+
+    def squared_error(self, block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.square(block[:, -1] - self._design(block) @ weights).sum()
 
-    def _batches(self, n_rows: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-        for _ in range(self.sweeps):
-            yield from np.array_split(random.permutation(n_rows), math.ceil(n_rows / self.batch_size))
+    def _design(self, block: np.ndarray) -> np.ndarray:
+        return np.column_stack([self.scaler.apply(block[:, :-1]), np.ones(len(block))])

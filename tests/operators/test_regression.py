@@ -139,3 +139,13 @@ def test_tails_match_printed_tables():
     critical = [t_tail(2.228139, 10), f_tail(2.710890, 5, 20), chi2_tail(124.342113, 100)]
     assert critical == approx([0.05] * 3)
     assert f_tail(1, 1e6, 1e6) == approx(0.5)
+
+
+def test_gradient_descent_keeps_its_accuracy_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("eigenmill.operators.point_cloud._MIN_TASK_NUMBERS", 1)
+    random = np.random.default_rng(0)
+    x = random.normal(size=(24_000, 3)) @ [[1, 0.8, 0], [0, 0.6, 0], [0, 0, 50]]
+    y = x @ [1, -2, 0.1] + random.normal(size=len(x))
+    with configured(spark, {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.enabled": "false"}):
+        fit = sgd_regression(frame(spark, x, y=y), "id", list("abc"), "y")
+    assert fit.converged and fit.objective <= 1.02 * ols(x, y).sse / len(x)
