@@ -58,10 +58,11 @@ def screen_features(
     )
 
 
-def two_way_anova(df: DataFrame, a: str, b: str, target: str) -> DataFrame:
+def two_way_anova(df: DataFrame, a: str, b: str, target: str, max_cells: int = MAX_ANOVA_CELLS) -> DataFrame:
     """Type II sums of squares and F tests for two factors and their interaction; cells may be unequal.
 
     One aggregation reduces the rows to a count, mean and spread per cell, which decide everything else.
+    More than `max_cells` cells raise `TooLargeError`.
     """
     require_columns(df, [a, b])
     require_numeric(df, [target])
@@ -70,7 +71,7 @@ def two_way_anova(df: DataFrame, a: str, b: str, target: str) -> DataFrame:
     spread = f"if(min({y}) = max({y}), 0D, var_pop({y}) * count(*)) AS squares"
     figures = map(F.expr, ["count(*) AS n", f"avg({y}) AS mean", spread])
     table = used.groupBy(column(a).alias("a"), column(b).alias("b")).agg(*figures)
-    cells = collect_bounded(table, MAX_ANOVA_CELLS, f"combinations of {a} and {b}")
+    cells = collect_bounded(table, max_cells, f"combinations of {a} and {b}")
     if not cells:
         raise FitError("there are no rows with both factors and the target")
     counts, means = _cell_matrices(cells)

@@ -114,17 +114,20 @@ def split_tree(df: DataFrame, features: Sequence[str], leaves: int = 8, refineme
     return SplitTree(tuple(features), nodes, planes)
 
 
-def merge_tree(df: DataFrame, features: Sequence[str], leaf_by: Sequence[str]) -> MergeTree:
+def merge_tree(
+    df: DataFrame, features: Sequence[str], leaf_by: Sequence[str], max_leaves: int = MAX_WARD_LEAVES
+) -> MergeTree:
     """Ward's method (1963) above leaves that group all rows by `leaf_by`, such as grid cells or k-means labels.
 
     Spark reduces each leaf to its size and mean, which is all that Ward's heights depend on. The lowest pair
-    merges first; ties go to the smaller left id, then the smaller right id.
+    merges first; ties go to the smaller left id, then the smaller right id. More than `max_leaves` leaves raise
+    `TooLargeError`.
     """
     require_numeric(df, features)
     require_columns(df, leaf_by)
     mean = F.expr(f"array({', '.join(f'avg(double({quote(name)}))' for name in features)})")
     groups = df.groupBy(*map(column, leaf_by)).agg(F.count("*"), mean)
-    leaves = sorted(collect_bounded(groups, MAX_WARD_LEAVES, "leaves to merge; group the rows more coarsely"))
+    leaves = sorted(collect_bounded(groups, max_leaves, "leaves to merge; group the rows more coarsely"))
     sizes, means = np.array([leaf[-2] for leaf in leaves], dtype=float), np.array([leaf[-1] for leaf in leaves])
     return MergeTree(tuple(leaf_by), [leaf[:-2] for leaf in leaves], _ward(sizes, means) if leaves else [])
 

@@ -18,6 +18,7 @@ DEFAULTS = {
     # Recording a Python call site per column operation dominates the planning of wide models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MAX_CONCURRENT_ACTIONS = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,6 +31,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one fills the gaps another leaves on the cluster."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -8,7 +8,6 @@ step, and a crash leaves the previous result in place.
 import json
 import logging
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,13 +28,13 @@ _RUN_NAME = re.compile(r"run-(\d+)")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach. A single-machine session may leave it unset, to use its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="eigenmill-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_eigenmill"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

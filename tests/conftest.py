@@ -5,6 +5,7 @@ import pytest
 
 from eigenmill import settings
 from eigenmill.session import build_session
+from eigenmill.sources.storage import CHECKPOINT_DIR
 from tests import made_up
 from tests.support import configured
 
@@ -17,8 +18,9 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = build_session("local[*]", {**options, CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
