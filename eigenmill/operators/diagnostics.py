@@ -1,5 +1,6 @@
 """Checks of a fitted regression: overfitting, missed interactions, and the assumptions on its residuals."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, combinations_with_replacement
 from typing import NamedTuple
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigenmill.errors import FitError
+from eigenmill.errors import FitError, TooLargeError
 from eigenmill.functions.columns import bin_sql, column, number, quote, require_columns
 from eigenmill.functions.distributions import SIGNIFICANCE, chi2_tail, reported
 from eigenmill.functions.numeric import divide
@@ -65,12 +66,20 @@ class Assumption(NamedTuple):
 
 
 def overfit_check(
-    df: DataFrame, features: Sequence[str], target: str, max_order: int = 2, max_gap: float = MAX_R2_GAP
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    max_order: int = 2,
+    max_gap: float = MAX_R2_GAP,
+    origin: np.ndarray | None = None,
 ) -> DataFrame:
-    """Fit polynomials of order 1 to `max_order` on the training rows of a split table, and compare sides."""
+    """Fit polynomials of order 1 to `max_order` on the training rows of a split table, and compare sides.
+
+    `origin` is any point near the features. Give one if taking a few rows of `df` would need a shuffle.
+    """
     orders = range(1, max_order + 1)
     factors = [group for order in orders[1:] for group in combinations_with_replacement(features, order)]
-    expanded, products = _with_products(df, features, factors)
+    expanded, products = _with_products(df, features, factors, origin)
     sides = summarize_groups(expanded, [*features, *products.values(), target], SPLIT)
     train, test = sides[TRAIN], sides[TEST]
     rows = []
@@ -82,9 +91,14 @@ def overfit_check(
     return local_table(df.sparkSession, rows, f"model_order int, {GENERALIZATION_SCHEMA}")
 
 
-def screen_interactions(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """For each pair of features, the weight, t value and R-squared of adding just their product."""
-    expanded, products = _with_products(df, features, combinations(features, 2))
+def screen_interactions(
+    df: DataFrame, features: Sequence[str], target: str, origin: np.ndarray | None = None
+) -> DataFrame:
+    """For each pair of features, the weight, t value and R-squared of adding just their product.
+
+    `origin` is as in `overfit_check`.
+    """
+    expanded, products = _with_products(df, features, combinations(features, 2), origin)
     moments = summarize(expanded, [*features, *products.values(), target])
     rows = []
     for pair, name in products.items():
@@ -163,6 +177,32 @@ def variance_inflation(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return local_table(df.sparkSession, rows, "feature string, r2 double, inflation double, collinear boolean")
 
 
+def variance_shares(df: DataFrame, features: Sequence[str], target: str, max_features: int = 16) -> DataFrame:
+    """Divide R-squared among correlated features (Lindeman, Merenda and Gold 1980).
+
+    A feature's `r2_part` is its gain on entering the model, averaged over all orders of entry; `r2_alone` and
+    `r2_last` are its gains as the first and as the last. A constant target gives nulls. One pass serves every subset
+    of the features, but their number doubles with each, so more than `max_features` raise `TooLargeError`.
+    """
+    if len(features) > max_features:
+        raise TooLargeError(f"there are more than {max_features} features to order")
+    moments, width = summarize(df, [*features, target]), len(features)
+    subsets = (group for size in range(1, width + 1) for group in combinations(features, size))
+    r2 = {frozenset(group): best_linear_model(moments, group, target).r2(moments) for group in subsets}
+    whole = r2[frozenset(features)]
+
+    def figures(name: str) -> list[float | None]:
+        gains = np.zeros(width)
+        for group in (group for group in r2 if name in group):
+            gain = max(r2[group] - r2.get(group - {name}, 0.0), 0.0)
+            gains[len(group) - 1] += gain / math.comb(width - 1, len(group) - 1)
+        return [gains[0], gains[-1], gains.mean(), divide(gains.mean(), whole)]
+
+    rows = ((name, *([None] * 4 if whole is None else figures(name))) for name in features)
+    schema = "predictor string, r2_alone double, r2_last double, r2_part double, share double"
+    return local_table(df.sparkSession, rows, schema)
+
+
 def durbin_watson(df: DataFrame, residual: str, order_by: Sequence[str]) -> float | None:
     """Summed squared differences of neighbouring residuals over summed squared residuals.
 
@@ -198,10 +238,10 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_products(
-    df: DataFrame, features: Sequence[str], groups: Iterable[tuple[str, ...]]
+    df: DataFrame, features: Sequence[str], groups: Iterable[tuple[str, ...]], origin: np.ndarray | None
 ) -> tuple[DataFrame, dict[tuple[str, ...], str]]:
     """Add each group's product. Roughly centred factors fit the same model with far less collinearity."""
-    centre = dict(zip(features, rough_centre(df, features)))
+    centre = dict(zip(features, rough_centre(df, features) if origin is None else origin))
     names = {group: "*".join(group) for group in groups}
     products = {
         name: F.expr(" * ".join(f"({quote(factor)} - {number(centre[factor])})" for factor in group))

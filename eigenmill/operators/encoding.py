@@ -1,5 +1,7 @@
 """Turning categories into numbers: indicators, ordered codes and out-of-fold target means."""
 
+import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -19,35 +21,44 @@ MAX_ONE_HOT_LEVELS = 10_000
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """The learned levels of a nominal column, in code-point order; a dropped baseline is not among them."""
+    """The learned levels of a nominal column, in code-point order; a dropped `baseline` is not among them."""
 
     source: str
     levels: tuple[str, ...]
+    baseline: str | None = None
 
     @classmethod
     def from_dict(cls, saved: dict) -> Self:
-        return cls(saved["source"], tuple(saved["levels"]))
+        return cls(saved["source"], tuple(saved["levels"]), saved.get("baseline"))
 
     @property
     def names(self) -> list[str]:
         """A name for each indicator, such as 'fuel=petrol'."""
         return [f"{self.source}={level}" for level in self.levels]
 
+    @property
+    def columns(self) -> list[str]:
+        """A plain column name for each indicator, such as 'fuel_2_petrol'. The number keeps similar levels apart."""
+        return [re.sub(r"\W", "_", f"{self.source}_{number}_{level}") for number, level in enumerate(self.levels, 1)]
+
     def transform(self, df: DataFrame, output: str) -> DataFrame:
         """Add an array of 0/1 indicators. The baseline, null and unseen values give all zeros."""
         require_columns(df, [self.source])
-        position = F.array_position(F.lit(list(self.levels)).cast("array<string>"), column(self.source))
-        flags = ", ".join(f"int(_position <=> {i + 1})" for i in range(len(self.levels)))
-        indicators = F.expr(f"cast(array({flags}) AS array<int>)")
-        return df.withColumn("_position", position).withColumn(output, indicators).drop("_position")
+        position = F.array_position(F.from_json(F.lit(json.dumps(self.levels)), "array<string>"), column(self.source))
+        width = len(self.levels)
+        marked = f"concat(array_repeat(0, _position - 1), array(1), array_repeat(0, {width} - _position))"
+        indicators = F.expr(f"if(_position > 0, {marked}, array_repeat(0, {width}))")
+        return df.withColumn("_position", position.cast("int")).withColumn(output, indicators).drop("_position")
 
 
-def fit_one_hot(df: DataFrame, source: str, drop_first: bool = True) -> OneHotEncoder:
-    """Learn the non-null levels of a text column. Values compare exactly."""
+def fit_one_hot(
+    df: DataFrame, source: str, drop_first: bool = True, max_levels: int = MAX_ONE_HOT_LEVELS
+) -> OneHotEncoder:
+    """Learn the non-null levels of a text column, compared exactly. More than `max_levels` raise `TooLargeError`."""
     require_columns(df, [source])
     values = pick(df, [source]).where(column(source).isNotNull()).distinct()
-    levels = sorted(row[0] for row in collect_bounded(values, MAX_ONE_HOT_LEVELS, f"levels of {source}"))
-    return OneHotEncoder(source, tuple(levels[1:] if drop_first else levels))
+    levels = sorted(row[0] for row in collect_bounded(values, max_levels, f"levels of {source}"))
+    return OneHotEncoder(source, tuple(levels[1:]), *levels[:1]) if drop_first else OneHotEncoder(source, tuple(levels))
 
 
 def ordinal_encode(df: DataFrame, source: str, order: Sequence[str], output: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Combining regression models by voting and bagging, and comparing them on one split."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,10 @@ from eigenmill.functions.numeric import divide
 from eigenmill.functions.sampling import TEST, TRAIN, poisson_count, uniform
 from eigenmill.operators.diagnostics import GENERALIZATION_SCHEMA, Generalization
 from eigenmill.operators.features import SPLIT
-from eigenmill.operators.linear import PREDICTED, LinearModel, best_linear_model
+from eigenmill.operators.linear import PREDICTED, best_linear_model
 from eigenmill.operators.moments import summarize_groups
 from eigenmill.operators.profiling import STD_DEV
+from eigenmill.session import concurrently
 from eigenmill.settings import SEED
 from eigenmill.sources.tables import local_table
 
@@ -33,14 +35,33 @@ class Voting:
 
     def transform(self, df: DataFrame, output: str = PREDICTED) -> DataFrame:
         mean = F.expr(f"({' + '.join(map(quote, self.members))}) / {len(self.members)}")
-        return _with_estimates(self.members, df).withColumn(output, mean)
+        return with_estimates(self.members, df).withColumn(output, mean)
+
+
+@dataclass(frozen=True)
+class Resamples:
+    """Bootstrap resamples that are never stored: a row's key decides how often each of them draws it.
+
+    The counts are Poisson(1), which is drawing with replacement at the same expected size (Oza and Russell 2001).
+    """
+
+    key: str
+    number: int
+    seed: int = SEED
+
+    def with_draws(self, df: DataFrame) -> DataFrame:
+        """Add `draws`, with one count per resample."""
+        require_columns(df, [self.key])
+        chances = {f"_chance{i}": uniform(self.key, seed=self.seed + i) for i in range(self.number)}
+        return df.withColumns(chances).withColumn("draws", F.array(*map(poisson_count, chances))).drop(*chances)
 
 
 @dataclass(frozen=True)
 class Bagging:
-    """Linear models fitted on different resamples of the same rows."""
+    """Models that were each fitted on their own resample of the same rows."""
 
-    members: tuple[LinearModel, ...]
+    members: tuple[Regressor, ...]
+    resamples: Resamples
 
     def transform(self, df: DataFrame, output: str = PREDICTED) -> DataFrame:
         """Add the members' mean estimate, their `member_predictions` and those estimates' `spread`."""
@@ -49,25 +70,34 @@ class Bagging:
         details = {"member_predictions": as_array(named), "spread": F.expr(f"sqrt(({squares}) / {len(named)})")}
         return Voting(named).transform(df, output).withColumns(details).drop(*named)
 
+    def with_out_of_bag(self, fitted_rows: DataFrame) -> DataFrame:
+        """As `transform`, plus `draws` and `out_of_bag`: the mean estimate of the members that never drew the row."""
+        unseen = "array_compact(zip_with(member_predictions, draws, (estimate, n) -> if(n = 0, estimate, NULL)))"
+        mean = F.expr("try_divide(aggregate(out_of_bag, 0D, (total, estimate) -> total + estimate), size(out_of_bag))")
+        scored = self.resamples.with_draws(self.transform(fitted_rows))
+        return scored.withColumn("out_of_bag", F.expr(unseen)).withColumn("out_of_bag", mean)
+
+
+def bag(
+    df: DataFrame, key: str, learner: Callable[[DataFrame], Regressor], n_models: int = 10, seed: int = SEED
+) -> Bagging:
+    """Fit any learner on each resample, in which a row appears as often as it was drawn. Each fit reads `df`."""
+    resamples = Resamples(key, n_models, seed)
+    drawn = resamples.with_draws(df)
+    tables = (drawn.withColumn("draws", F.expr(f"explode(array_repeat(0, draws[{i}]))")) for i in range(n_models))
+    members = concurrently(df.sparkSession, *(partial(learner, table.drop("draws")) for table in tables))
+    return Bagging(tuple(members), resamples)
+
 
 def bagging_regression(
     df: DataFrame, key: str, features: Sequence[str], target: str, n_models: int = 10, seed: int = SEED
 ) -> Bagging:
-    """Fit all members in one pass.
-
-    No resample is ever built: each row counts a Poisson(1) number of times for each member, which is drawing
-    with replacement at the same expected size (Oza and Russell 2001).
-    """
-    columns = [*features, target]
+    """`bag` for least squares, where the draws are weights and one pass fits all members."""
+    columns, resamples = [*features, target], Resamples(key, n_models, seed)
     require_columns(df, [key, *columns])
-    drawn = (
-        pick(df, [key, *columns])
-        .withColumn("_member", F.explode(F.lit(list(range(n_models)))))
-        .withColumn("_draw", uniform(key, "_member", seed=seed))
-        .withColumn("_times", poisson_count("_draw"))
-    )
-    resamples = summarize_groups(drawn, columns, "_member", weight="_times")
-    return Bagging(tuple(best_linear_model(resamples[i], features, target) for i in range(n_models)))
+    drawn = resamples.with_draws(pick(df, [key, *columns])).selectExpr("*", "posexplode_outer(draws) AS (_member, _n)")
+    moments = summarize_groups(drawn, columns, "_member", weight="_n")
+    return Bagging(tuple(best_linear_model(moments[i], features, target) for i in range(n_models)), resamples)
 
 
 def r2_by_split(models: Mapping[str, Regressor], df: DataFrame, target: str) -> dict[str, Generalization]:
@@ -76,7 +106,7 @@ def r2_by_split(models: Mapping[str, Regressor], df: DataFrame, target: str) ->
     named = {f"_estimate{i}": model for i, model in enumerate(models.values())}
     errors = ", ".join(f"avg(pow({quote(target)} - {name}, 2D))" for name in named)
     figures = "count(*)", f"pow({STD_DEV.format(x=quote(target))}, 2D)", f"array({errors})"
-    scored = _with_estimates(named, df).groupBy(SPLIT).agg(*map(F.expr, figures))
+    scored = with_estimates(named, df).groupBy(SPLIT).agg(*map(F.expr, figures))
     sides = dict.fromkeys((TRAIN, TEST), (0, [None] * len(models)))
     for side, n_rows, variance, mean_errors in scored.collect():
         sides[side] = n_rows, [divide(variance - error, variance) for error in mean_errors]
@@ -92,7 +122,8 @@ def compare_regressors(models: Mapping[str, Regressor], df: DataFrame, target: s
     return local_table(df.sparkSession, rows, f"model string, {GENERALIZATION_SCHEMA}, model_rank int")
 
 
-def _with_estimates(models: Mapping[str, Regressor], df: DataFrame) -> DataFrame:
+def with_estimates(models: Mapping[str, Regressor], df: DataFrame) -> DataFrame:
+    """Add each model's estimate under its name."""
     for output, model in models.items():
         df = model.transform(df, output)
     return df

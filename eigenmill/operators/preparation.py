@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Self
+from typing import Literal, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eigenmill.errors import FitError
-from eigenmill.functions.columns import all_finite, quote, require_numeric
+from eigenmill.functions.columns import all_finite, as_array, column, pick, quote, require_numeric
 from eigenmill.operators.encoding import OneHotEncoder, fit_one_hot, ordinal_encode
 from eigenmill.operators.profiling import SKEW_THRESHOLD, SKEWNESS, STD_DEV, per_column, skewness_report
 from eigenmill.operators.scaling import Scaler
+from eigenmill.sources.plain_csv import read_csv, write_csv
 from eigenmill.sources.storage import Folder
 
 
@@ -56,6 +57,19 @@ class Preparation:
             df = ordinal_encode(df, ordinal.source, ordinal.order, ordinal.output)
         return df
 
+    @property
+    def indicators(self) -> dict[str, str]:
+        """The column that `spread_flags` gives each level, and the level's name as a term."""
+        return {spread: name for encoder in self.nominal for spread, name in zip(encoder.columns, encoder.names)}
+
+    def spread_flags(self, prepared: DataFrame) -> DataFrame:
+        """Replace each `<nominal>_flags` array with one column per level."""
+        for encoder in self.nominal:
+            if (flags := f"{encoder.source}_flags") in prepared.columns:
+                levels = {name: F.get(column(flags), i) for i, name in enumerate(encoder.columns)}
+                prepared = prepared.withColumns(levels).drop(flags)
+        return prepared
+
     def in_target_units(self, prepared: Column) -> Column:
         """Bring a prediction of the prepared target back to the target's own units."""
         return F.expm1(prepared) if self.target in self.logged else prepared
@@ -85,8 +99,9 @@ def fit_preparation(
     nominal: Sequence[str] = (),
     ordinal: Sequence[OrdinalColumn] = (),
     threshold: float = SKEW_THRESHOLD,
+    rescale: bool = True,
 ) -> Preparation:
-    """Learn the preparation from the complete rows.
+    """Learn the preparation from the complete rows. Without `rescale`, numbers are neither logged nor scaled.
 
     One pass measures each numeric column both as it is and logged, so the scaling need not wait for the
     choice between the two.
@@ -108,6 +123,8 @@ def fit_preparation(
         raise FitError("there are no complete rows to prepare")
     logged = tuple(row.column_name for row in rows if row.std and row.skewness > threshold and row.low > -1)
     scaling = [(r.log_mean, r.log_std) if r.column_name in logged else (r.mean, r.std) for r in rows[:-1]]
+    if not rescale:
+        logged, scaling = (), [(0.0, 1.0)] * len(predictors)
     return Preparation(
         target,
         logged,
@@ -118,14 +135,29 @@ def fit_preparation(
     )
 
 
-def save_prepared(folder: Folder, table: DataFrame, preparation: Preparation) -> DataFrame:
-    """Save the table together with its preparation, replacing an earlier save; return it as read back."""
+def save_prepared(
+    folder: Folder, table: DataFrame, preparation: Preparation, fmt: Literal["parquet", "csv"] = "parquet"
+) -> DataFrame:
+    """Save the table together with its preparation, replacing an earlier save; return it as read back.
+
+    In CSV, every indicator gets a column of its own.
+    """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"the format must be 'parquet' or 'csv', not {fmt!r}")
     with folder.new_run() as run:
-        run.write_document("preparation", asdict(preparation))
-        return run.write_table("prepared", table)
+        run.write_document("preparation", {**asdict(preparation), "format": fmt, "columns": table.columns})
+        if fmt == "parquet":
+            return run.write_table("prepared", table)
+        write_csv(run, "prepared", preparation.spread_flags(table))
+    return load_prepared(folder)[0]
 
 
 def load_prepared(folder: Folder) -> tuple[DataFrame, Preparation]:
     """The last completely saved table and its preparation. Raises `FileNotFoundError` if there is none."""
     run = folder.latest_run()
-    return run.read_table("prepared"), Preparation.from_dict(run.read_document("preparation"))
+    saved = run.read_document("preparation")
+    preparation = Preparation.from_dict(saved)
+    if saved.get("format") != "csv":
+        return run.read_table("prepared"), preparation
+    flags = {f"{each.source}_flags": as_array(each.columns).cast("array<int>") for each in preparation.nominal}
+    return pick(read_csv(run, "prepared").withColumns(flags), saved["columns"]), preparation

@@ -1,12 +1,14 @@
 """The whole regression study: prepare, explore, fit, check overfitting and assumptions, and report."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eigenmill.functions.columns import all_finite, pick, require_columns, require_numeric
+from eigenmill.functions.columns import all_finite, column, pick, require_columns, require_numeric
 from eigenmill.functions.sampling import TEST, TRAIN
 from eigenmill.operators.diagnostics import (
     Assumption,
@@ -15,10 +17,11 @@ from eigenmill.operators.diagnostics import (
     assumption_table,
     residual_autocorrelation,
 )
-from eigenmill.operators.features import SPLIT, train_test_split, training_rows
+from eigenmill.operators.encoding import ordinal_encode
+from eigenmill.operators.features import SPLIT, add_interactions, train_test_split, training_rows
 from eigenmill.operators.linear import LeastSquares, least_squares
 from eigenmill.operators.moments import summarize_groups
-from eigenmill.operators.preparation import Preparation, fit_preparation
+from eigenmill.operators.preparation import OrdinalColumn, Preparation, fit_preparation
 from eigenmill.session import concurrently
 from eigenmill.sources.storage import Folder, cached
 from eigenmill.sources.tables import local_table
@@ -53,9 +56,10 @@ class RegressionReport:
         return self._with_checks(self.fit.term_table(spark).withColumns(figures))
 
     def save(self, folder: Folder) -> None:
-        """Write the tables `variables`, `summary`, `terms` and `assumptions`, and the fitted models."""
+        """Write the tables `variables`, `summary`, `terms` and `assumptions`, the fitted models and the `baselines`."""
         spark = folder.spark
         folder.write_document("preparation", asdict(self.preparation))
+        folder.write_document("baselines", {each.source: each.baseline for each in self.preparation.nominal})
         self.fit.model.save(folder)
         folder.write_tables(
             variables=self.variable_table(spark),
@@ -82,25 +86,39 @@ def regression_report(
     target: str,
     order_by: Sequence[str] = (),
     split: bool = True,
+    nominal: Sequence[str] = (),
+    ordinal: Sequence[OrdinalColumn] = (),
+    interactions: Sequence[Sequence[str]] = (),
+    rescale: bool = True,
 ) -> RegressionReport:
     """Run the study on the complete rows, with a 7:3 split by `key` or on all of them.
 
-    The preparation is learned from the training rows alone. Residuals are ordered by `order_by`, then `key`.
+    Besides the `features`, the terms are the codes of the `ordinal` columns, the products 'a*b' of the pairs in
+    `interactions`, and 'column=level' for each level but the first of the `nominal` columns. `rescale` logs skewed
+    numbers and standardizes the features. The preparation is learned from the training rows alone. Residuals are
+    ordered by `order_by`, then `key`. Raises `FitError` if the fit has no unique solution.
     """
-    columns, order = [*features, target], [*order_by, key]
-    require_numeric(df, columns)
-    require_columns(df, order)
-    used = pick(df, [*order, *columns]).where(all_finite(columns))
+    numbers, order, graded = [*features, target], [*order_by, key], [each.source for each in ordinal]
+    require_numeric(df, numbers)
+    require_columns(df, [*order, *nominal, *graded])
+    used, codes = pick(df, [*order, *numbers, *nominal, *graded]), [each.output for each in ordinal]
+    for each in ordinal:
+        used = ordinal_encode(used, each.source, each.order, each.output)
+    used = used.where(reduce(and_, (column(name).isNotNull() for name in nominal), all_finite([*numbers, *codes])))
+
     with cached(train_test_split(used, key) if split else used.withColumn(SPLIT, F.lit(TRAIN))) as rows:
-        preparation = fit_preparation(training_rows(rows), features, target)
-        prepared = preparation.transform(rows)
-        sides = summarize_groups(prepared, columns, SPLIT)
+        preparation = fit_preparation(training_rows(rows), features, target, nominal, ordinal, rescale=rescale)
+        products, indicators = {f"{a}*{b}": (a, b) for a, b in interactions}, preparation.indicators
+        prepared = add_interactions(preparation.spread_flags(preparation.transform(rows)), products)
+        terms = [*features, *codes, *products, *indicators]
+        sides = summarize_groups(prepared, [*terms, target], SPLIT)
         train, test = sides[TRAIN], sides[TEST]
-        fit = least_squares(train, features, target)
+        fit = least_squares(train, terms, target)
         assumptions, durbin_watson = concurrently(
             df.sparkSession,
             lambda: assumption_checks(fit, training_rows(prepared)),
             lambda: residual_autocorrelation(fit, training_rows(prepared), order),
         )
+    named = tuple(term._replace(term=indicators.get(term.term, term.term)) for term in fit.terms)
     generalization = Generalization.from_r2(train.count, test.count, fit.summary.r2, fit.model.r2(test))
-    return RegressionReport(preparation, fit, generalization, assumptions, durbin_watson)
+    return RegressionReport(preparation, replace(fit, terms=named), generalization, assumptions, durbin_watson)

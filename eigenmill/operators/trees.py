@@ -35,10 +35,11 @@ _CONDITION = re.compile(r"(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Complete rows, checkpointed in an order that depends only on their keys.
+    """Complete rows, checkpointed in an order that depends only on their keys and the number of shuffle partitions.
 
     MLlib draws its resamples and split candidates by position, so this order is what makes a fit repeatable
-    across file layouts and executor losses. Any number of models can share one training set.
+    across file layouts and executor losses. Another number of partitions acts like another seed. Any number of
+    models can share one training set.
     """
 
     features: tuple[str, ...]
@@ -125,14 +126,17 @@ class TreeClassifier:
 
 
 def training_set(df: DataFrame, key: str, features: Sequence[str], target: str) -> TrainingSet:
-    """Prepare the rows that have finite features and a target. `key` must be unique."""
+    """Prepare the rows that have finite features and a target. Rows with one `key` must be identical.
+
+    Rows that were just grouped by their key are not shuffled again.
+    """
     require_numeric(df, features)
     require_columns(df, [key, target])
     usable = df.where(all_finite(features) & column(target).isNotNull())
     ordered = usable.repartition(settings.shuffle_partitions(df.sparkSession), column(key))
-    stored = checkpoint(
-        ordered.sortWithinPartitions(column(key)).selectExpr(*map(quote, features), f"{quote(target)} AS {_LABEL}")
-    )
+    # Spark skips a needless repartitioning only if the result still has its key.
+    kept = *map(quote, dict.fromkeys([key, *features])), f"{quote(target)} AS {_LABEL}"
+    stored = checkpoint(ordered.sortWithinPartitions(column(key)).selectExpr(*kept))
     if not (n_rows := stored.count()):
         raise FitError("there are no rows to fit")
     rows = _with_vector(stored.coalesce(math.ceil(n_rows / _MIN_TASK_ROWS)), features)
@@ -186,9 +190,11 @@ def boosted_regression(
     return BoostedTrees(data.features, learner.fit(data.rows))
 
 
-def classify(data: TrainingSet, method: Literal["tree", "forest", "boosting"], **params: Any) -> TreeClassifier:
-    """Learn a label of any type; boosting takes two classes at most. `params` go to the MLlib estimator."""
-    classes = sorted(row[0] for row in collect_bounded(data.rows.select(_LABEL).distinct(), MAX_CLASSES, "classes"))
+def classify(
+    data: TrainingSet, method: Literal["tree", "forest", "boosting"], max_classes: int = MAX_CLASSES, **params: Any
+) -> TreeClassifier:
+    """Learn a label of any type with up to `max_classes` values, or two for boosting. `params` go to MLlib."""
+    classes = sorted(row[0] for row in collect_bounded(data.rows.select(_LABEL).distinct(), max_classes, "classes"))
     if len(classes) == 1:
         return TreeClassifier(data.features, tuple(classes), None)
     if method == "boosting" and len(classes) > 2:

@@ -25,6 +25,7 @@ from eigenmill.sources.storage import Folder, cached
 
 __all__ = [
     "derive_features",
+    "export_prepared_csv",
     "log_transform_skewed",
     "one_hot_encode",
     "ordinal_encode",
@@ -108,3 +109,15 @@ def prepare_regression_table(spark: SparkSession, data_dir: str, output_dir: str
         target = F.col(PRICE).alias("target"), F.lit(PRICE in preparation.logged).alias("target_logged")
         table = preparation.transform(cars).select(KEY, *PREDICTORS, "fuel_flags", CONDITION.output, *target)
         return save_prepared(Folder.for_output(spark, output_dir), table, preparation)
+
+
+def export_prepared_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the prepared listings as CSV that a spreadsheet can open, and load them again without loss.
+
+    The column types, log choices, scaling values and levels are saved with the files, and a rerun replaces all.
+    """
+    carried = ["listed_at", "model_name"]
+    with cached(priced(spark, data_dir, [*carried, "fuel"]).drop(LOG_PRICE)) as cars:
+        preparation = fit_preparation(cars, PREDICTORS, PRICE, nominal=["fuel"])
+        table = preparation.transform(cars).selectExpr(KEY, *carried, *PREDICTORS, "fuel_flags", f"{PRICE} AS target")
+        return save_prepared(Folder.for_output(spark, output_dir), table, preparation, "csv")

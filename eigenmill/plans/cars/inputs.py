@@ -41,13 +41,24 @@ def known_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_if_negative(numbers, NUMBERS).distinct()
 
 
-def priced(
+def priced_rows(
     spark: SparkSession, data_dir: str, extra: Sequence[str] = (), predictors: Sequence[str] = PREDICTORS
 ) -> DataFrame:
-    """The listings whose price and predictors are all known, with their log price and any `extra` columns."""
+    """The rows whose price and predictors are all known, copies included. Nothing is shuffled."""
     numbers = [*predictors, PRICE]
-    known = listings(spark, data_dir, [*numbers, *extra]).where(all_non_negative(numbers))
-    return known.withColumn(LOG_PRICE, log_price())
+    return select_features(load_table(spark, data_dir, TABLE), [KEY, *numbers, *extra]).where(all_non_negative(numbers))
+
+
+def priced(
+    spark: SparkSession, data_dir: str, extra: Sequence[str] = (), predictors: Sequence[str] = PREDICTORS
+) -> DataFrame:
+    """Each listing of `priced_rows` once, with its log price.
+
+    Numbers alone are deduplicated by key, a partitioning that the learners reuse. With `extra` columns, which may
+    be text, that would need a sort, so whole rows are compared instead.
+    """
+    rows = priced_rows(spark, data_dir, extra, predictors)
+    return (rows.distinct() if extra else rows.dropDuplicates([KEY])).withColumn(LOG_PRICE, log_price())
 
 
 def priced_with_split(

@@ -1,4 +1,6 @@
-"""Non-linear and ensemble models of the used-car price. All learn ln(1 + price) from the training rows only."""
+"""Non-linear and ensemble models of the used-car price. All learn ln(1 + price)."""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from eigenmill.functions.columns import null_if_negative
 from eigenmill.functions.sampling import TRAIN
 from eigenmill.functions.text import clean_label
-from eigenmill.operators import ensembles, neighbours, trees
+from eigenmill.operators import ensembles, neighbours, trees, tuning
 from eigenmill.operators.encoding import fit_target_encoder
 from eigenmill.operators.features import SPLIT, derive_features, held_out_rows, train_test_split, training_rows
 from eigenmill.operators.imputation import fit_imputer
@@ -24,6 +26,7 @@ from eigenmill.plans.cars.inputs import (
     PREDICTORS,
     PRICE,
     listings,
+    priced,
     priced_with_split,
 )
 from eigenmill.plans.cars.regression import LASSO_ALPHA
@@ -32,6 +35,7 @@ from eigenmill.sources.storage import Folder, checkpoint
 from eigenmill.sources.tables import local_table
 
 __all__ = [
+    "bagging_out_of_bag",
     "bagging_regression",
     "boosted_regression",
     "categorical_boosting",
@@ -42,6 +46,7 @@ __all__ = [
     "random_forest_regression",
     "svr_kernel",
     "tree_regression",
+    "tune_tree_grid",
     "voting_regression",
 ]
 
@@ -50,6 +55,7 @@ SVR_MARGIN = 0.1
 MAX_PRICE = 2**31 - 1
 # Effects on the log price are nearly additive, so shallow trees do as well as deep ones in fewer passes.
 BOOSTING = {"max_depth": 2, "rate": 0.7}
+TREE_GRID = {"max_depth": (2, 5, 8), "min_leaf_rows": (5, 50)}
 NEIGHBOUR_PREDICTORS = ("age_months", "mileage_km", "power_kw")
 ENCODED = tuple(f"{name}_encoded" for name in CATEGORIES)
 
@@ -112,7 +118,7 @@ def estimate_car_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each held-out price as the mean over exactly the five nearest training cars by age, mileage, power."""
-    cars = priced_with_split(spark, data_dir, predictors=NEIGHBOUR_PREDICTORS)
+    cars = checkpoint(priced_with_split(spark, data_dir, predictors=NEIGHBOUR_PREDICTORS))
     predicted = neighbours.knn_regression(
         training_rows(cars), held_out_rows(cars), KEY, NEIGHBOUR_PREDICTORS, LOG_PRICE, keep=[LOG_PRICE]
     )
@@ -150,6 +156,43 @@ def bagging_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(model.transform(cars), "member_predictions", PREDICTED, "spread")
 
 
+def bagging_out_of_bag(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Callable[[trees.TrainingSet], ensembles.Regressor] = trees.tree_regression,
+    n_models: int = 10,
+) -> DataFrame:
+    """Bag ten trees on all listings, and judge them on the rows that each never drew. Stores that R-squared."""
+    cars = checkpoint(priced(spark, data_dir))
+    model = ensembles.bag(cars, KEY, lambda resample: learner(_all_rows(resample)), n_models)
+    columns = KEY, f"{LOG_PRICE} AS actual", "draws", "member_predictions", PREDICTED, "out_of_bag"
+    scored = checkpoint(model.with_out_of_bag(cars).selectExpr(*columns))
+    r2 = "1 - try_divide(avg(pow(actual - out_of_bag, 2D)), var_pop(actual)) AS r2"
+    judged = scored.where("out_of_bag IS NOT NULL").selectExpr("count(*) AS n_rows", r2)
+    Folder.for_output(spark, output_dir).report("out_of_bag", judged.first().asDict())
+    return scored
+
+
+def tune_tree_grid(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    learner: Callable[..., ensembles.Regressor] = trees.tree_regression,
+    grid: Mapping[str, Sequence] = TREE_GRID,
+) -> DataFrame:
+    """Cross-validate a tree over a grid of depths and leaf sizes, then refit the best candidate on all listings.
+
+    Stores each candidate's settings and its error on each of the three folds.
+    """
+    search = tuning.grid_search(priced(spark, data_dir), KEY, LOG_PRICE, learner, grid, prepare=_all_rows)
+    tried = [{"settings": each, "fold_rmse": errors} for each, errors in zip(search.candidates, search.fold_rmse)]
+    Folder.for_output(spark, output_dir).report("candidates", tried)
+    verdict = {"cv_rmse": F.lit(search.fold_rmse.mean(axis=1).tolist()), "best_candidate": F.lit(search.best + 1)}
+    scored = search.refit.transform(search.held_out).withColumns(verdict)
+    return scored.selectExpr(KEY, f"{LOG_PRICE} AS actual", tuning.FOLD, "held_out", *verdict, PREDICTED)
+
+
 def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit six kinds of regression on one split, and rank them by held-out R-squared."""
     cars = priced_with_split(spark, data_dir)
@@ -173,7 +216,11 @@ def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_set(cars: DataFrame) -> trees.TrainingSet:
-    return trees.training_set(training_rows(cars), KEY, PREDICTORS, LOG_PRICE)
+    return _all_rows(training_rows(cars))
+
+
+def _all_rows(cars: DataFrame) -> trees.TrainingSet:
+    return trees.training_set(cars, KEY, PREDICTORS, LOG_PRICE)
 
 
 def _predictions(scored: DataFrame, *columns: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Unless a job prepares the columns itself, the target is ln(1 + price).
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from eigenmill.operators import diagnostics, linear, report
 from eigenmill.operators.features import CONSTANT, SPLIT, training_rows
-from eigenmill.operators.moments import Moments, summarize
+from eigenmill.operators.moments import Moments, rough_centre, summarize
 from eigenmill.operators.penalized import ScaledFit, lasso, ridge, tune
-from eigenmill.operators.preparation import load_prepared
+from eigenmill.operators.preparation import OrdinalColumn, load_prepared
 from eigenmill.operators.sgd import sgd_regression as descend
 from eigenmill.operators.svr import linear_svr
-from eigenmill.plans.cars.features import prepare_regression_table
+from eigenmill.plans.cars.features import CONDITION, prepare_regression_table
 from eigenmill.plans.cars.inputs import (
     KEY,
     LOG_PRICE,
@@ -23,6 +24,7 @@ from eigenmill.plans.cars.inputs import (
     PREDICTORS,
     PRICE,
     priced,
+    priced_rows,
     priced_with_split,
 )
 from eigenmill.sources.storage import Folder, cached
@@ -36,9 +38,11 @@ __all__ = [
     "lasso_regression",
     "overfit_check",
     "predict_residuals",
+    "predictor_variance_shares",
     "regression_coefficients",
     "regression_from_saved_table",
     "regression_report",
+    "regression_report_with_categories",
     "regression_through_origin",
     "residual_trend",
     "ridge_regression",
@@ -69,6 +73,31 @@ def regression_report(
     return findings.overview_table(spark).select("term", "coefficient", "t_value", "p_value", *figures)
 
 
+def regression_report_with_categories(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: bool = True,
+    nominal: Sequence[str] = ("brand", "fuel"),
+    ordinal: Sequence[Mapping] = (asdict(CONDITION),),
+    interactions: Sequence[Sequence[str]] = (("age_months", "power_kw"),),
+) -> DataFrame:
+    """Report the effect and significance of each brand, each fuel, the condition and an interaction on the price.
+
+    An `ordinal` entry has a `source` column, the `order` of its levels and an `output` name. Nothing is scaled, so
+    weights are per unit. Stores what `regression_report` does; `baselines` has each nominal column's first level.
+    """
+    graded = [OrdinalColumn(**each) for each in ordinal]
+    cars = priced(spark, data_dir, ["listed_at", *nominal, *(each.source for each in graded)])
+    findings = report.regression_report(
+        cars, KEY, PREDICTORS, LOG_PRICE, ["listed_at"], split, nominal, graded, interactions, rescale=False
+    )
+    with Folder.for_output(spark, output_dir).new_run() as run:
+        findings.save(run)
+    overview = findings.overview_table(spark).withColumn("n_train", F.lit(findings.fit.summary.n_rows).cast("bigint"))
+    return overview.select("term", "coefficient", "t_value", "p_value", "n_train", "r2_train", "r2_test", "overfit")
+
+
 def regression_from_saved_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the prepared price on the scaled predictors and fuel indicators, reading only the saved table.
 
@@ -83,15 +112,8 @@ def regression_from_saved_table(spark: SparkSession, data_dir: str, output_dir:
 def fit_saved_table(folder: Folder) -> DataFrame:
     """The analysis stage: it knows the columns and levels only from what was saved."""
     table, preparation = load_prepared(folder)
-    flags = {
-        name: F.get(f"{encoder.source}_flags", i)
-        for encoder in preparation.nominal
-        for i, name in enumerate(encoder.names)
-    }
-    # Levels may differ only in case, which Spark's column names do not tell apart.
-    labels = {f"flag{i}": name for i, name in enumerate(flags)}
-    terms = [*preparation.scaler.features, *labels]
-    fit = linear.linear_regression(table.withColumns(dict(zip(labels, flags.values()))), terms, "target")
+    labels = preparation.indicators
+    fit = linear.linear_regression(preparation.spread_flags(table), [*preparation.scaler.features, *labels], "target")
     rows = ((labels.get(term.term, term.term), term.coefficient, fit.summary.n_rows) for term in fit.terms)
     return local_table(folder.spark, rows, "term string, coefficient double, n_rows bigint")
 
@@ -123,12 +145,14 @@ def regression_through_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect overfitting by training and held-out R-squared, for a straight and a curved regression."""
-    return diagnostics.overfit_check(priced_with_split(spark, data_dir), PREDICTORS, LOG_PRICE)
+    origin = rough_centre(priced_rows(spark, data_dir), PREDICTORS)
+    return diagnostics.overfit_check(priced_with_split(spark, data_dir), PREDICTORS, LOG_PRICE, origin=origin)
 
 
 def interaction_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which products of two predictors are worth adding to the regression."""
-    return diagnostics.screen_interactions(priced(spark, data_dir), PREDICTORS, LOG_PRICE)
+    origin = rough_centre(priced_rows(spark, data_dir), PREDICTORS)
+    return diagnostics.screen_interactions(priced(spark, data_dir), PREDICTORS, LOG_PRICE, origin)
 
 
 def durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +180,11 @@ def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.variance_inflation(priced(spark, data_dir), PREDICTORS)
 
 
+def predictor_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of the price each predictor accounts for, by dividing R-squared fairly among them."""
+    return diagnostics.variance_shares(priced(spark, data_dir), PREDICTORS, LOG_PRICE)
+
+
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the weights of the standardized predictors with an L2 penalty, at three strengths."""
     moments = summarize(priced(spark, data_dir), MODEL_COLUMNS)

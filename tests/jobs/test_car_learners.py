@@ -6,9 +6,22 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from eigenmill.plans.cars import learners
+from eigenmill.errors import FitError
+from eigenmill.operators import trees
+from eigenmill.operators.point_cloud import PointCloud
+from eigenmill.plans.cars import learners, regression
 from eigenmill.sources.storage import Folder
-from tests.support import PREDICTORS, assert_close, fetch, ols, priced_cars, r_squared, read, standardized
+from tests.support import (
+    PREDICTORS,
+    assert_close,
+    fetch,
+    ols,
+    physical_plan,
+    priced_cars,
+    r_squared,
+    read,
+    standardized,
+)
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +146,11 @@ def test_nearest_neighbours_match_brute_force(spark, tables):
         (learners.svr_kernel, "predicted"),
         (learners.bagging_regression, "predicted"),
         (learners.estimate_car_prices, "estimate"),
+        (learners.tree_regression, "predicted"),
+        (learners.boosted_regression, "predicted"),
+        (learners.categorical_boosting, "predicted"),
+        (learners.voting_regression, "predicted"),
+        (regression.predict_residuals, "predicted"),
     ],
 )
 def test_neither_held_out_prices_nor_row_order_change_a_prediction(spark, tables, tmp_path, job, output):
@@ -144,3 +162,55 @@ def test_neither_held_out_prices_nor_row_order_change_a_prediction(spark, tables
     before, after = (fetch(job(spark, folder))[output] for folder in (tables, str(tmp_path)))
     assert before.notna().all()
     assert_close(after, before)
+
+
+def test_listings_are_shuffled_once_before_training(spark, tables, monkeypatch):
+    inputs, checkpoint, from_columns = [], trees.checkpoint, PointCloud.from_columns
+    monkeypatch.setattr(trees, "checkpoint", lambda df: inputs.append(physical_plan(df)) or checkpoint(df))
+    monkeypatch.setattr(PointCloud, "from_columns", lambda *x: inputs.append(physical_plan(x[0])) or from_columns(*x))
+    learners.tree_regression(spark, tables)
+    regression.sgd_regression(spark, tables)
+    assert [plan.count("Exchange") for plan in inputs] == [1, 1]
+
+
+def test_bagged_trees_are_judged_on_the_rows_they_never_drew(spark, sample_data, cars, tmp_path):
+    result = fetch(learners.bagging_out_of_bag(spark, sample_data, str(tmp_path)))
+    draws, members = np.stack(result.draws), np.stack(result.member_predictions)
+    assert list(result.listing_id) == list(cars.listing_id) and draws.shape[1] == 10
+    assert (np.abs((draws == 0).mean(axis=0) - 0.37) < 0.04).all()
+    for weights, estimates in zip(draws.T, members.T):
+        values, leaf = np.unique(estimates, return_inverse=True)
+        assert len(values) <= 32
+        assert_close(values, np.bincount(leaf, weights * cars.y) / np.bincount(leaf, weights))
+    assert_close(result.predicted, members.mean(axis=1))
+    assert_close(result.out_of_bag, np.ma.array(members, mask=draws > 0).mean(axis=1).filled(np.nan))
+    judged = result.dropna()
+    reported = Folder(spark, str(tmp_path)).latest_run().read_document("out_of_bag")["r2"]
+    assert reported == pytest.approx(r_squared(judged.actual, judged.out_of_bag))
+    assert reported >= ols(cars[PREDICTORS], cars.y).r2 - 0.01
+
+
+def test_a_grid_of_trees_is_cross_validated_and_the_best_refitted(spark, sample_data, cars, tmp_path):
+    result = fetch(learners.tune_tree_grid(spark, sample_data, str(tmp_path)))
+    errors = np.stack(result.held_out) - cars.y.to_numpy()[:, None]
+    fold_rmse = np.array([np.sqrt(np.square(errors[cars.listing_id % 3 == fold]).mean(axis=0)) for fold in range(3)])
+    tried = Folder(spark, str(tmp_path)).latest_run().read_document("candidates")
+    assert [tuple(each["settings"].values()) for each in tried] == [(2, 5), (2, 50), (5, 5), (5, 50), (8, 5), (8, 50)]
+    assert_close([each["fold_rmse"] for each in tried], fold_rmse.T)
+    assert_close(result.cv_rmse[0], fold_rmse.mean(axis=0))
+    assert set(result.best_candidate) == {fold_rmse.mean(axis=0).argmin() + 1}
+    assert min(result.cv_rmse[0]) <= 1.05 * np.sqrt(ols(cars[PREDICTORS], cars.y).sse / len(cars))
+    assert_close(result.predicted, result.actual.groupby(result.predicted).transform("mean"))
+
+
+def test_a_folds_own_prices_do_not_change_its_estimates_and_no_fold_may_be_empty(spark, tables, tmp_path):
+    table, grid = pq.read_table(f"{tables}/car_listings.parquet"), {"max_depth": [3]}
+    in_fold = pa.array(table["listing_id"].to_numpy() % 3 == 1)
+    prices = pc.if_else(pc.and_(in_fold, pc.greater(table["price"], 0)), pa.scalar(77, pa.int32()), table["price"])
+    pq.write_table(table.drop_columns("price").append_column("price", prices), tmp_path / "car_listings.parquet")
+    before, after = (fetch(learners.tune_tree_grid(spark, folder, grid=grid)) for folder in (tables, str(tmp_path)))
+    assert_close(after.held_out[after.fold == 1], before.held_out[before.fold == 1])
+
+    pq.write_table(table.filter(in_fold), tmp_path / "car_listings.parquet")
+    with pytest.raises(FitError, match="no rows"):
+        learners.tune_tree_grid(spark, str(tmp_path), grid=grid)

@@ -1,18 +1,31 @@
 """The linear-model jobs against least squares on the rows themselves."""
 
-from itertools import combinations, combinations_with_replacement
+import csv
+from functools import cache
+from itertools import combinations, combinations_with_replacement, permutations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from eigenmill.errors import FitError
 from eigenmill.functions.distributions import chi2_tail, f_tail, t_tail
-from eigenmill.operators.preparation import load_prepared
-from eigenmill.plans.cars import exploration, features, regression
+from eigenmill.operators.preparation import load_prepared, save_prepared
+from eigenmill.plans.cars import exploration, features, inputs, regression
 from eigenmill.sources.storage import Folder
-from tests.support import PREDICTORS, assert_close, fetch, ols, priced_cars, r_squared, read, standardized
+from tests.support import (
+    PREDICTORS,
+    assert_close,
+    fetch,
+    ols,
+    physical_plan,
+    priced_cars,
+    r_squared,
+    read,
+    standardized,
+)
 
 TERMS = ["const", *PREDICTORS]
 
@@ -264,3 +277,72 @@ def test_collinear_predictors_fail_clearly(spark, tables, tmp_path, job):
     pq.write_table(repeated, tmp_path / "car_listings.parquet")
     with pytest.raises(FitError, match="no unique solution"):
         job(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("split", [True, False])
+def test_categories_and_an_interaction_get_their_own_tests(spark, tables, cars, tmp_path, split):
+    codes = cars.condition_grade.str.strip(" ").str.lower().map({x: i for i, x in enumerate(inputs.CONDITION_ORDER)})
+    cars = cars.assign(condition_code=codes).dropna(subset=["brand", "fuel", "condition_code"])
+    train = cars.train | (not split)
+    levels = {name: sorted(set(cars[name][train])) for name in ("brand", "fuel")}
+    flags = {f"{name}={level}": cars[name] == level for name in levels for level in levels[name][1:]}
+    x = cars[[*PREDICTORS, "condition_code"]].assign(**{"age_months*power_kw": cars.age_months * cars.power_kw}, **flags)
+    fit = ols(x[train], cars.y[train])
+
+    result = regression.regression_report_with_categories(spark, tables, str(tmp_path), split).toArrow().to_pandas()
+    assert list(result.term) == ["const", *x.columns]
+    assert_close([result.coefficient / fit.weights, result.t_value], [np.ones(len(result)), fit.t], tolerance=1e-6)
+    assert_close(result.p_value, [t_tail(t, fit.dof) for t in fit.t], tolerance=1e-6)
+    r2_test = r_squared(cars.y[~train], fit.predict(x[~train])) if split else np.nan
+    assert_close(result.iloc[0][["n_train", "r2_train", "r2_test"]], [train.sum(), fit.r2, r2_test])
+    baselines = Folder(spark, str(tmp_path)).latest_run().read_document("baselines")
+    assert baselines == {name: levels[name][0] for name in levels}
+
+
+def test_terms_without_a_unique_solution_are_refused(spark, tables):
+    twice = [("owners", "photos"), ("photos", "owners")]
+    with pytest.raises(FitError, match="no unique solution"):
+        regression.regression_report_with_categories(spark, tables, nominal=[], interactions=twice)
+
+
+def test_r_squared_is_divided_by_the_mean_gain_over_all_orders(spark, tables, cars):
+    r2 = cache(lambda names: ols(cars[list(names)], cars.y).r2 if names else 0.0)
+    result = regression.predictor_variance_shares(spark, tables).collect()
+    for name, row in zip(PREDICTORS, result, strict=True):
+        earlier = sorted((frozenset(order[: order.index(name)]) for order in permutations(PREDICTORS)), key=len)
+        gains = [r2(names | {name}) - r2(names) for names in earlier]
+        assert_close(row[1:], [gains[0], gains[-1], np.mean(gains), np.mean(gains) / r2(frozenset(PREDICTORS))])
+
+
+def test_the_csv_round_trip_changes_no_value(spark, tables, tmp_path):
+    # These names are made up to be hard on CSV.
+    names = [None, "", " ", " a,b ", '"', '""', 'a"b', "\\", '\\"', "\\N", "x\ny", "x\r\ny", "x\ry", "x\r", "\n"]
+    names += ["#1", "null", "한글 é", "\ufeffx", "a\0b", "\0", "\t", "long " * 3000]
+    table = pq.read_table(f"{tables}/car_listings.parquet")
+    ids = table["listing_id"].to_numpy()
+    changes = {
+        "model_name": pa.array([names[i % len(names)] for i in ids]),
+        "fuel": pa.array([[None, "LPG", "Lpg", "lpg", 'a,"b".`c`'][i % 5] for i in ids]),
+        "listed_at": pa.array(1_710_037_000_000_000 + ids % 10**9, pa.timestamp("us")),
+    }
+    pq.write_table(pa.table({**dict(zip(table.column_names, table)), **changes}), tmp_path / "car_listings.parquet")
+    source, output, cars = str(tmp_path), str(tmp_path / "out"), priced_cars(tmp_path)
+
+    result = fetch(features.export_prepared_csv(spark, source, output))
+    as_parquet = fetch(features.prepare_regression_table(spark, source, f"{source}/parquet"))
+    converted = save_prepared(Folder(spark, f"{source}/csv"), *load_prepared(Folder(spark, f"{source}/parquet")), "csv")
+    assert fetch(converted).drop(columns="fuel_flags").equals(as_parquet.drop(columns="fuel_flags"))
+    assert list(result.model_name) == list(cars.model_name) and list(result.listed_at) == list(cars.listed_at)
+    for name in [*PREDICTORS, "fuel_flags", "target"]:
+        assert_close(result[name], as_parquet[name], tolerance=1e-12)
+    with next(tmp_path.glob("out/run-*/prepared/*.csv")).open(newline="") as file:
+        assert {len(row) for row in csv.reader(file)} == {13}
+
+
+@pytest.mark.parametrize("job", [regression.overfit_check, regression.interaction_regression])
+def test_the_origin_is_taken_from_rows_that_were_not_shuffled(spark, tables, monkeypatch, job):
+    sampled, rough_centre = [], regression.rough_centre
+    for module in (regression, regression.diagnostics):
+        monkeypatch.setattr(module, "rough_centre", lambda df, names: sampled.append(df) or rough_centre(df, names))
+    job(spark, tables)
+    assert ["Exchange" in physical_plan(df) for df in sampled] == [False]
