@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eigenmill.operators import trees
+from eigenmill.operators.evaluation import with_cutoff_figures
 from eigenmill.operators.features import SPLIT, derive_features, train_test_split, training_rows
 from eigenmill.operators.imputation import fit_imputer
 from eigenmill.session import concurrently
 from eigenmill.sources.tables import load_table
 
-__all__ = ["diagnose_disease"]
+__all__ = ["diagnose_disease", "evaluate_disease_classifier"]
 
 KEY = "exam_id"
 LABEL = "diseased"
@@ -31,11 +32,23 @@ def diagnose_disease(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The models learn from the labelled training exams, and the training mean stands in for a missing value.
     """
-    exams = train_test_split(derive_features(load_table(spark, data_dir, "patient_exams"), AS_NUMBERS), KEY)
-    scored = fit_imputer(training_rows(exams), FEATURES).transform(exams)
-    data = trees.training_set(training_rows(scored), KEY, FEATURES, LABEL)
+    scored, data = _exams(spark, data_dir)
     classifiers = concurrently(spark, *(partial(trees.classify, data, method) for method in METHODS))
     for method, classifier in zip(METHODS, classifiers):
         scored = classifier.with_probability(scored, True, method)
     verdicts = scored.unpivot([KEY, SPLIT, LABEL], list(METHODS), "method", "probability")
     return verdicts.select(KEY, "method", SPLIT, LABEL, "probability", (F.col("probability") > 0.5).alias("predicted"))
+
+
+def evaluate_disease_classifier(spark: SparkSession, data_dir: str, method: str = "forest") -> DataFrame:
+    """Show how many sick and healthy patients each probability cut-off flags, on training and held-out exams."""
+    exams, data = _exams(spark, data_dir)
+    scored = trees.classify(data, method).with_probability(exams.where(F.col(LABEL).isNotNull()), True, "probability")
+    return with_cutoff_figures(scored.select(KEY, SPLIT, LABEL, "probability"), "probability", LABEL, SPLIT)
+
+
+def _exams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, trees.TrainingSet]:
+    """All exams with their split and complete numeric features, and the labelled training exams among them."""
+    exams = train_test_split(derive_features(load_table(spark, data_dir, "patient_exams"), AS_NUMBERS), KEY)
+    filled = fit_imputer(training_rows(exams), FEATURES).transform(exams)
+    return filled, trees.training_set(training_rows(filled), KEY, FEATURES, LABEL)

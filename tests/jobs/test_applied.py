@@ -3,11 +3,14 @@
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from eigenmill.plans import access, blogs, health, messages, shoppers
 from eigenmill.plans.sql import UNUSUAL_VISITOR_DAYS
+from eigenmill.plans.wine import quality
 from eigenmill.sources.storage import Folder
 from tests.support import assert_close, brute_dbscan, cluster_quality, fetch, read, run_sql, standardized
 
@@ -35,6 +38,35 @@ def test_all_three_classifiers_rank_the_diseased_first(spark, folder):
         assert area_under_roc(test.diseased.astype(bool), test.probability) >= least
 
 
+def test_every_cutoff_is_evaluated_within_its_split(spark, folder):
+    result = fetch(health.evaluate_disease_classifier(spark, folder))
+    assert list(result.exam_id) == list(read(folder, "patient_exams").dropna(subset="diseased").exam_id)
+    for _, rows in result.groupby("split"):
+        sick, flagged = rows.diseased.to_numpy(), np.less_equal.outer(*[rows.probability.to_numpy()] * 2)
+        assert_close(rows.precision, flagged[:, sick].sum(axis=1) / flagged.sum(axis=1))
+        assert_close([rows.recall, rows.false_alarm_rate], [flagged[:, side].mean(axis=1) for side in (sick, ~sick)])
+        assert_close(rows.auc.unique(), [area_under_roc(sick, rows.probability)])
+    assert result.auc.min() >= 0.85
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "label", "output"),
+    [
+        (health.diagnose_disease, "patient_exams", "diseased", "probability"),
+        (health.evaluate_disease_classifier, "patient_exams", "diseased", "probability"),
+        (messages.spam_filter, "inbox_messages", "is_spam", "probability"),
+        (quality.pca_quality_classifier, "wine_samples", "quality", "predicted"),
+    ],
+)
+def test_held_out_labels_change_no_prediction(spark, tables, tmp_path, job, name, label, output):
+    table, rows = pq.read_table(f"{tables}/{name}.parquet"), read(tables, name)
+    held_out = pc.is_in(table[0], pa.array(rows.iloc[:, 0][~rows.train & rows[label].notna()]))
+    labels = pc.if_else(held_out, pc.max(table[label]), table[label])
+    pq.write_table(table.drop_columns(label).append_column(label, labels), tmp_path / f"{name}.parquet")
+    before, after = (job(spark, source) for source in (tables, str(tmp_path)))
+    assert_close(*(fetch(result, *result.columns[:2])[output] for result in (after, before)))
+
+
 def test_the_spam_filter_is_accurate_and_depends_only_on_words(spark, folder):
     inbox, result = read(folder, "inbox_messages"), fetch(messages.spam_filter(spark, folder))
     assert list(result.message_id) == list(inbox.message_id) and result.probability.between(0, 1).all()
