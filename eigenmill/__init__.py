@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few NumPy kernels travel with their tasks, so executors need not have this package installed.
+# The NumPy kernels travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

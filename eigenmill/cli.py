@@ -6,7 +6,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,8 +25,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    available = jobs()
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    available = available or jobs()
     listing = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in available.items())
     parser = argparse.ArgumentParser(
         prog="eigenmill",

@@ -1,7 +1,7 @@
 """Connected components by repeated local contraction.
 
 Each task merges the nodes that its own edges connect, into their smallest node. A node that several tasks saw
-links their results, and those links are the edges of the next round, until none is left. Every round groups the
+links their results, and those links are the edges of the next step, until none is left. Every step groups the
 edges by a randomly chosen end, so that even one long chain shrinks by a constant factor.
 """
 
