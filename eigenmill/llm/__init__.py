@@ -5,7 +5,7 @@ Each takes a DataFrame and the names of its integer id and text columns. Unless
 - a null text counts as the empty text, and every text is processed whole;
 - every input row gives one result row, so repeated rows repeat and an empty table gives an empty result;
 - a null id ranks after all other ids;
-- other columns are never read, whatever their names.
+- other columns have no effect, whatever their names.
 
 Nothing else in the library depends on this package.
 """

@@ -95,7 +95,11 @@ class ByteBpe:
 
 
 def encode(docs: DataFrame, tokenizer: ByteBpe, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, `ids`). No token is added, but an added token's string in a text becomes its id. Null has no tokens."""
+    """(id, `ids`) for every row, repeated or without an id; other columns are ignored.
+
+    Nothing is added or truncated, but an added token's string in a text becomes its id. Null and empty texts have
+    no tokens.
+    """
     require_documents(docs, key, text)
     return docs.select(column(key), batched(tokenizer.encode, "array<int>", whole_text(text)).alias("ids"))
 

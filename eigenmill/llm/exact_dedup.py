@@ -28,7 +28,8 @@ def exact_duplicates(
     """(id, `keep_id`, `group_size`, `kept`, `text_sha256`) for every row, grouped by normalised text.
 
     Of equal texts, the row with the lowest `priority` and then the smallest id stays. Null texts equal empty
-    ones. Repeated rows all count towards `group_size`, and exactly one row of each group has `kept`.
+    ones. Repeated rows all count towards `group_size`, and exactly one row of each group has `kept`. A null id
+    ranks last. Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     require_documents(docs, key, text)
     doc_id = column(key).cast("long")

@@ -12,11 +12,25 @@ from eigenmill.llm.language_model import fit_language_model, subword_ids
 from eigenmill.llm.line_dedup import remove_repeated_runs
 from eigenmill.llm.mixing import Mix, mix_sources
 from eigenmill.llm.quality import fit_quality_model
+from eigenmill.llm.spotsigs import SpotSigs
 from eigenmill.llm.token_counts import CountCache, TokenCounter, count_tokens
 from eigenmill.llm.unigrams import unigram_scores
 from eigenmill.sources.storage import Folder, checkpoint
 from eigenmill.sources.tables import load_table
 
+__all__ = [
+    "count_document_tokens",
+    "encode_and_decode",
+    "find_exact_duplicates",
+    "find_near_duplicates",
+    "find_similar_prose",
+    "identify_languages",
+    "mix_document_sources",
+    "remove_repeated_lines",
+    "score_likelihood",
+    "score_quality",
+]
+
 TOKENIZER = "byte_bpe_50k.json"
 MIN_QUALITY = 0.3
 SHINGLE_WORDS = 4
@@ -49,6 +63,11 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(load_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
+def find_similar_prose(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Group the texts whose spot signatures are at least 80% alike, whatever menus and banners surround them."""
+    return SpotSigs().near_duplicates(load_documents(spark, data_dir), threshold)
+
+
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete every run of three lines or 200 characters that occurred earlier in the corpus."""
     return remove_repeated_runs(load_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -83,8 +102,8 @@ def score_likelihood(spark: SparkSession, data_dir: str, tokenizer: str = TOKENI
 
     Both learn from six sevenths of the documents.
     """
-    docs = load_documents(spark, data_dir)
-    docs = docs.select(identity("doc_id", F.col("text")).alias("doc"), in_fold("doc_id", 2, 7).alias("held_out"), "text")
+    doc, held_out = identity("doc_id", F.col("text")), in_fold("doc_id", 2, 7)
+    docs = load_documents(spark, data_dir).select(doc.alias("doc"), held_out.alias("held_out"), "text")
     baseline = unigram_scores(docs, training=~F.col("held_out"))
 
     vocabulary = bpe.ByteBpe.load(tokenizer)

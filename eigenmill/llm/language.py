@@ -40,7 +40,8 @@ class LanguageIdentifier:
         `closest` compresses the text smallest; ties go to the commonest. `margin` is the share that it saves
         against the runner-up. `language` is `closest`, or 'und' if the margin is under `min_margin`. `score` is the
         closest language's share of a weight that halves with each byte more. A null text, a text without a letter,
-        and any text if no language was learned, is 'und' in both columns, with margin and score 0.
+        and any text if no language was learned, is 'und' in both columns, with margin and score 0. Long texts count
+        whole, repeated rows and null ids get their verdicts, other columns are ignored, and no rows give no rows.
         """
         require_documents(docs, key, text)
         lettered = F.when(whole_text(text).rlike(r"\p{L}"), whole_text(text)).otherwise("")

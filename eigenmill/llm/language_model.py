@@ -3,7 +3,7 @@
 A text is the subwords of its lower-cased words, then an end token. The network predicts the class of the next
 subword, and corpus counts give the subword's share of its class (Goodman 2001), so probabilities add up to one
 without a softmax over the vocabulary. Training reads every training token once: tasks descend from the same
-weights, which are averaged after each of a few rounds of growing size. Texts are never shuffled.
+weights, which are averaged after each of a few phases of growing size. Texts are never shuffled.
 """
 
 from collections.abc import Iterator
@@ -25,8 +25,8 @@ from eigenmill.llm.bpe import ByteBpe
 from eigenmill.llm.documents import whole_text
 from eigenmill.operators.passes import tree_aggregate
 
-# The texts are dealt into 512 lots, and a round trains on the lots from one of these numbers up to the next.
-_ROUNDS = (0, 1, 8, 64, 512)
+# The texts are dealt into 512 lots, and a phase trains on the lots from one of these numbers up to the next.
+_PHASES = (0, 1, 8, 64, 512)
 _WINDOWS_PER_STEP = 128
 
 
@@ -80,7 +80,9 @@ class LanguageModel:
     def score(self, ids: Column, overlap: int = 4) -> Column:
         """The log10 probability of a column of `subword_ids`.
 
-        A window repeats the last `overlap` tokens of the one before it as context, and scores only the others.
+        A window repeats the last `overlap` tokens of the one before it as context, and scores only the others. So a
+        text of any length is scored whole, and a null or empty one by its end alone. Equal texts score alike, up to
+        rounding, whatever the other rows and columns hold.
         """
         if not 0 <= overlap < self.network.window:
             raise ValueError(f"the overlap must be less than the window of {self.network.window} tokens")
@@ -88,7 +90,8 @@ class LanguageModel:
 
     def log10_probabilities(self, packed: pa.Array, overlap: int) -> pa.Array:
         ids, bounds = _unpack(packed, len(self.vocabulary.classes))
-        totals, weights = np.add.reduceat(self.vocabulary.log_shares[ids], bounds[:-1]), self.network.unpack(self.weights)
+        totals = np.add.reduceat(self.vocabulary.log_shares[ids], bounds[:-1])
+        weights = self.network.unpack(self.weights)
         for texts, inputs, targets, counted in self._windows(ids, bounds, overlap):
             scores = self.network.log_probabilities(weights, inputs, targets)
             np.add.at(totals, texts, (scores * counted).sum(axis=1, dtype=np.float64))
@@ -151,8 +154,8 @@ def fit_language_model(
     weights = network.initial_weights(seed)
     model = LanguageModel(network, vocabulary, weights, np.ones_like(weights))
     for epoch in range(epochs):
-        lot = F.pmod(F.xxhash64("ids", F.lit(seed + epoch)), _ROUNDS[-1])
-        for low, high in pairwise(_ROUNDS):
+        lot = F.pmod(F.xxhash64("ids", F.lit(seed + epoch)), _PHASES[-1])
+        for low, high in pairwise(_PHASES):
             part = encoded.where(lot.between(low, high - 1))
             if (sums := tree_aggregate(part, tasks, partial(model.descend, rate=rate), np.add)) is not None:
                 weights, squares = np.split((sums[1:] / sums[0]).astype(np.float32), 2)

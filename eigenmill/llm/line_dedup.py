@@ -32,6 +32,7 @@ def remove_repeated_runs(
 
     A text that loses nothing is returned as it came, null included. One that loses all but white space stays as
     that, unless `drop_emptied` is set. The deleted line numbers go to the column `removed`, replacing a namesake.
+    Repeated rows get the same result, a null id ranks last, texts may have any length, and no rows give no rows.
     """
     deletions = repeated_lines(docs, min_lines, min_chars, key, text)
     rows = docs.select(identity(key, column(text)).alias("doc"), packed(docs)).join(deletions, "doc", "left")

@@ -91,7 +91,7 @@ class MergeRules:
         return fine
 
     def merge(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Segment exactly: in each round, every unfinished word applies its merge of the lowest rank."""
+        """Segment exactly: in each step, every unfinished word applies its merge of the lowest rank."""
         tokens = np.full(len(data), -1, np.int32)
         ids, places, word = self.byte_tokens[data], np.arange(len(data)), owners(bounds)
         ranks, stale = np.empty(len(data), np.int32), np.ones(len(data), bool)

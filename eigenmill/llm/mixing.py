@@ -78,8 +78,9 @@ def mix_sources(
     cannot supply is shared among the others. Each source then gives its target, rounded to a whole word.
 
     Null is a source like any other. Null and wordless texts have size 0 and are never taken. Repeated rows are
-    separate documents. The mix depends on the rows and `seed`, not on how the rows are partitioned. More than
-    `max_sources` sources raise `TooLargeError`.
+    separate documents, as are rows without an id, and a long text spans many blocks. Columns of any name take part
+    in a row's random place, and in nothing else. The mix depends on the rows and `seed`, not on how the rows are
+    partitioned. No rows give an empty mix, and more than `max_sources` sources raise `TooLargeError`.
     """
     require_documents(docs, key, text)
     require_columns(docs, [source])

@@ -96,7 +96,10 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, text: str = "text") -> Column:
-        """The probability of label 1. A null or wordless text is scored by the bias alone."""
+        """The probability of label 1, from the whole text and no other column, so equal texts tie.
+
+        A null, empty or wordless text is scored by the bias alone.
+        """
         return batched(self._probabilities, "double", whole_text(text))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:

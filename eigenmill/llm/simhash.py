@@ -50,8 +50,9 @@ def near_duplicates(
     """(id, `fingerprint` in hex, `component_id`): the smallest id that a chain of links reaches from each row.
 
     Fingerprints link if they differ in at most `max_distance` bits. Null and wordless texts have the fingerprint
-    zero, which links like any other. Different texts under one id are separate documents. A task compares about
-    twice `piece_rows` fingerprints at a time; the result does not depend on it.
+    zero, which links like any other. Different texts under one id are separate documents, repeated rows repeat,
+    and a null id ranks last. Long texts count whole, other columns are ignored, and no rows give no rows. A task
+    compares about twice `piece_rows` fingerprints at a time; the result does not depend on it.
     """
     classes = _classes(docs, shingle_words, max_distance, piece_rows, key, text)
     fingerprint = F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint")

@@ -48,6 +48,7 @@ class SpotSigs:
 
     Words are lower-cased runs of letters and digits. In a text without any such chain, every word serves as an
     anchor. Null, empty and wordless texts have no signature; they are alike to each other and to nothing else.
+    Long texts count whole. Every row gets a result, repeated or not, whatever its other columns; a null id ranks last.
     """
 
     anchors: frozenset[str] = COMMON_WORDS

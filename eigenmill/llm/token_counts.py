@@ -90,6 +90,8 @@ def count_tokens(
     """(id, `n_bytes`, `n_tokens`) of every row's normalised text. The cache is brought up to date at once.
 
     Null becomes the empty text, which has no tokens, and broken UTF-8 is repaired; `normalise` is applied after that.
+    Long texts count whole. Repeated rows and null ids get their counts, other columns are ignored, and an empty table
+    leaves the cache as it is.
     """
     require_documents(docs, key, text)
     contents = docs.select(column(key).alias("id"), normalise(whole_text(text)).alias("content"))

@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "Two words",
     "1234 !!! 5678",
     "It's they'll  we'VE 'tis ''s I'd\n'm",
-    "ÉCOLE İstanbul straße 한국어 文字。😀 no-break wide\x1cseparator\x00nul",
+    "ÉCOLE İstanbul straße 한국어 文字。😀\u00a0no-break\u2003wide\x1cseparator\x00nul",
     "before<|endoftext|>after \n\n<|endoftext|>  <|endoftext",
 ]
 # Names that the operators use for their own working and result columns.

@@ -14,7 +14,7 @@ from eigenmill.llm.merges import MergeRules
 from tests.llm import corpus
 from tests.support import physical_plan
 
-FRAGMENTS = [*" \n\t\xa0 \x85\x1c'stdmA1٣!<é語😀࢏", "re", "ve", "ll", "  ", "the", "aaa", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\u2003\x85\x1c'stdmA1٣!<é語😀\u088f", "re", "ve", "ll", "  ", "the", "aaa", "<|endoftext|>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
 
@@ -77,7 +77,7 @@ def test_encoding_and_decoding_work_apart(spark, tokenizer, library_tokenizer):
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark, tokenizer):
     # A text that is corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
-    assert bpe.round_trip(docs, tokenizer).first().decoded == "a�b"
+    assert bpe.round_trip(docs, tokenizer).first().decoded == "a\ufffdb"
 
 
 def test_a_large_batch_is_cut_between_rows(monkeypatch):
