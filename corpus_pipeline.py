@@ -2,11 +2,17 @@
 
 Each stage is stored as Parquet and read back by the next, so it works on exactly what its predecessor kept, and a
 lost executor never sets back more than one stage.
+
+Every stage takes a null text as empty and a long one whole, ranks a null id last, and turns no rows into no rows.
+Further columns, whatever their names, pass through all stages but the last.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eigenmill import cli
 from eigenmill.llm import bpe, jobs, simhash
 from eigenmill.llm.batches import use_small_batches
 from eigenmill.llm.line_dedup import remove_repeated_runs
@@ -15,29 +21,43 @@ from eigenmill.sources.tables import load_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without labels to learn from, all stay."""
+    """Drop the documents that the quality classifier rejects.
+
+    Repeated rows share a verdict; without labels all stay.
+    """
     use_small_batches(spark)
     return docs.where(jobs.quality_score(docs, load_table(spark, sf_dir, "labels")) >= jobs.MIN_QUALITY)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occurred earlier, and the documents that consist of nothing else."""
+    """Delete the runs of lines that occurred earlier, and the documents that consist of nothing else.
+
+    Rows with the same id and text are one document, so they do not delete each other. `n_chars` is counted anew.
+    """
     cleaned = remove_repeated_runs(docs, drop_emptied=True, removed=None)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. Null and wordless texts form one group."""
+    """Keep the document with the smallest id of each SimHash group, once even if its row is repeated.
+
+    Null and wordless texts form one group.
+    """
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix in its order: each document whole, and twice, once or not at all."""
+    """The training mix in its order: each document whole, and twice, once or not at all.
+
+    Null is a source of its own, repeated rows are separate documents, and wordless texts are never taken.
+    """
     return jobs.training_mix(docs).documents()
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(`doc_id`, `ids`, `n_tokens`, `decoded_sha256`) for each row of the mix; the digest audits the round trip."""
+    use_small_batches(spark)
     coded = bpe.round_trip(docs, bpe.ByteBpe.load(jobs.TOKENIZER))
     audit = F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     return coded.select("doc_id", "ids", *audit)
@@ -59,3 +79,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for name, stage in STAGES:
             docs = folder.write_table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(["run", *sys.argv[1:]], {"run": run})
