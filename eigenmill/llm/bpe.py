@@ -52,7 +52,7 @@ class ByteBpe:
 
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        rules = MergeRules.of([ids[letter] for letter in letters], merges, len(spellings))
+        rules = MergeRules.of([ids[letter] for letter in letters], merges, spellings)
         # A token that its own bytes do not merge into must never be proposed.
         data, bounds = flat_bytes(spellings)
         own = rules.merge(data, bounds)

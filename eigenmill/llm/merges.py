@@ -9,8 +9,9 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
-from eigenmill.llm.batches import owners
+from eigenmill.llm.batches import flat_bytes, owners
 
 _NEVER = np.iinfo(np.int32).max
 # Matching restarts this often inside a very long word, so that its parts advance side by side.
@@ -53,7 +54,10 @@ class Trie:
 
 @dataclass(frozen=True)
 class MergeRules:
-    """The merge of rank r joins `lefts[r]` and `rights[r]` into `results[r]`; `rank_of` is -1 for a single byte."""
+    """The merge of rank r joins `lefts[r]` and `rights[r]` into `results[r]`; `rank_of` is -1 for a single byte.
+
+    `joinable` tells for two adjacent bytes whether any merge has its seam between them.
+    """
 
     byte_tokens: np.ndarray
     lefts: np.ndarray
@@ -61,15 +65,19 @@ class MergeRules:
     results: np.ndarray
     pairs: pd.Index
     rank_of: np.ndarray
+    joinable: np.ndarray
 
     @classmethod
-    def of(cls, byte_tokens: list[int], merges: list[tuple[int, int, int]], size: int) -> Self:
+    def of(cls, byte_tokens: list[int], merges: list[tuple[int, int, int]], spellings: pa.Array) -> Self:
         lefts, rights, results = np.array(merges, np.int32).T.copy()
-        ranks, rank_of = np.arange(len(merges)), np.full(size, -1, np.int32)
+        ranks, rank_of = np.arange(len(merges)), np.full(len(spellings), -1, np.int32)
         rank_of[results] = ranks
         if ((rank_of[results] != ranks) | (rank_of[lefts] >= ranks) | (rank_of[rights] >= ranks)).any():
             raise NotImplementedError("every token must come from one merge of earlier tokens")
-        return cls(np.array(byte_tokens, np.int32), lefts, rights, results, pd.Index(_pair(lefts, rights)), rank_of)
+        data, bounds = flat_bytes(spellings)
+        pairs, joinable = pd.Index(_pair(lefts, rights)), np.zeros((256, 256), bool)
+        joinable[data[bounds[lefts + 1] - 1], data[bounds[rights]]] = True
+        return cls(np.array(byte_tokens, np.int32), lefts, rights, results, pairs, rank_of, joinable)
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the bytes of two adjacent tokens gives just these two.
@@ -91,15 +99,19 @@ class MergeRules:
         return fine
 
     def merge(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Segment exactly: in each step, every unfinished word applies its merge of the lowest rank."""
-        tokens = np.full(len(data), -1, np.int32)
-        ids, places, word = self.byte_tokens[data], np.arange(len(data)), owners(bounds)
+        """Segment exactly: in each step, every unfinished word applies its merge of the lowest rank.
+
+        Words are first cut wherever no merge could join them, which turns even a huge one into short ones.
+        """
+        tokens, opens = np.full(len(data), -1, np.int32), ~self.joinable[np.roll(data, 1), data]
+        opens[bounds[bounds < len(data)]] = True
+        ids, places, word = self.byte_tokens[data], np.arange(len(data)), np.cumsum(opens)
         ranks, stale = np.empty(len(data), np.int32), np.ones(len(data), bool)
         while len(ids):
             ranks[stale] = _NEVER
             inner = np.flatnonzero(stale[:-1] & (word[:-1] == word[1:]))
             ranks[inner] = self._rank(ids[inner], ids[inner + 1])
-            lowest = np.full(len(bounds), _NEVER, np.int32)
+            lowest = np.full(word[-1] + 1, _NEVER, np.int32)
             np.minimum.at(lowest, word, ranks)
             lowest = lowest[word]
             live = lowest < _NEVER

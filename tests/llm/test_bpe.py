@@ -42,7 +42,7 @@ def test_any_batch_encodes_as_in_the_library_and_decodes_to_itself(tokenizer, li
 
 
 def test_very_long_words_are_exact(tokenizer, library_tokenizer):
-    letters = "".join(random.Random(1).choices(string.ascii_letters, k=5_000))
+    letters = "".join(random.Random(1).choices(string.ascii_letters, k=200_000))
     texts = ["a" * 200_001, "=" * 3_333, "0" * 1_025, " " * 999 + "x", "ab" * 700, "語" * 4_000, letters]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == [library_tokenizer.encode(text).ids for text in texts]
 
