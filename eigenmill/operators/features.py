@@ -67,7 +67,8 @@ def derive_features(df: DataFrame, expressions: Mapping[str, Column | str]) -> D
 
 def add_interactions(df: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add the product of each pair of columns under its name. Integer products are exact, in 64 bits."""
-    require_numeric(df, [name for pair in pairs.values() for name in pair])
+    for pair in pairs.values():
+        require_numeric(df, pair)
 
     def widened(name: str) -> Column:
         return column(name).cast("bigint" if isinstance(df.schema[name].dataType, IntegralType) else "double")
