@@ -9,7 +9,6 @@ start, which need not be exact, hashes the terms into a fixed number of buckets
 """
 
 import logging
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial

@@ -188,9 +188,9 @@ def tune_tree_grid(
     search = tuning.grid_search(priced(spark, data_dir), KEY, LOG_PRICE, learner, grid, prepare=_all_rows)
     tried = [{"settings": each, "fold_rmse": errors} for each, errors in zip(search.candidates, search.fold_rmse)]
     Folder.for_output(spark, output_dir).report("candidates", tried)
-    verdict = {"cv_rmse": F.lit(search.fold_rmse.mean(axis=1).tolist()), "best_candidate": F.lit(search.best + 1)}
-    scored = search.refit.transform(search.held_out).withColumns(verdict)
-    return scored.selectExpr(KEY, f"{LOG_PRICE} AS actual", tuning.FOLD, "held_out", *verdict, PREDICTED)
+    outcome = {"cv_rmse": F.lit(search.fold_rmse.mean(axis=1).tolist()), "best_candidate": F.lit(search.best + 1)}
+    scored = search.refit.transform(search.held_out).withColumns(outcome)
+    return scored.selectExpr(KEY, f"{LOG_PRICE} AS actual", tuning.FOLD, "held_out", *outcome, PREDICTED)
 
 
 def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:

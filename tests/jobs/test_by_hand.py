@@ -14,7 +14,9 @@ from eigenmill.sources.schemas import SCHEMAS
 from eigenmill.streaming import jobs as streams
 from tests.support import FEATURES, PREDICTORS, assert_close, fetch, frame
 
-LINES = "l_orderkey long, l_quantity double, l_extendedprice double, l_discount double, l_tax double, l_returnflag string"
+LINES = (
+    "l_orderkey long, l_quantity double, l_extendedprice double, l_discount double, l_tax double, l_returnflag string"
+)
 ROOT_2, ROOT_3 = math.sqrt(2), math.sqrt(3)
 
 

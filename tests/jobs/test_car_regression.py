@@ -286,7 +286,8 @@ def test_categories_and_an_interaction_get_their_own_tests(spark, tables, cars,
     train = cars.train | (not split)
     levels = {name: sorted(set(cars[name][train])) for name in ("brand", "fuel")}
     flags = {f"{name}={level}": cars[name] == level for name in levels for level in levels[name][1:]}
-    x = cars[[*PREDICTORS, "condition_code"]].assign(**{"age_months*power_kw": cars.age_months * cars.power_kw}, **flags)
+    product = {"age_months*power_kw": cars.age_months * cars.power_kw}
+    x = cars[[*PREDICTORS, "condition_code"]].assign(**product, **flags)
     fit = ols(x[train], cars.y[train])
 
     result = regression.regression_report_with_categories(spark, tables, str(tmp_path), split).toArrow().to_pandas()

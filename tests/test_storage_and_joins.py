@@ -85,9 +85,12 @@ def test_split_blocks_meet_every_pair_once_in_bounded_pieces(spark):
 def test_heavy_blocks_beyond_the_broadcast_list_are_split_too(spark, monkeypatch):
     monkeypatch.setattr("eigenmill.operators.joins.MAX_HEAVY_KEYS", 1)
     rows = spark.range(900).selectExpr("id", f"id % 3 AS {BLOCK}")
+
+    def count_pairs(a, b):
+        return pa.table({"n": [len(a) * len(b)]})
+
     with configured(spark, {settings.BLOCK_ROWS: "100"}):
-        sizes = Blocks.measure(rows, rows).cogroup(rows, rows, lambda a, b: pa.table({"n": [len(a) * len(b)]}), "n long")
-        pairs = fetch(sizes).n
+        pairs = fetch(Blocks.measure(rows, rows).cogroup(rows, rows, count_pairs, "n bigint")).n
     assert pairs.sum() == 3 * 300**2 and pairs.max() < 150**2
 
 
