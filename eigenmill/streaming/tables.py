@@ -15,6 +15,9 @@ from eigenmill.sources.storage import Folder
 
 BATCH = "_batch"
 
+# A snapshot is rewritten only once the later rows amount to this share of it.
+_REWRITE_SHARE = 0.25
+
 
 class BatchTable:
     """A table to which every batch is appended once."""
@@ -46,8 +49,8 @@ class UpsertTable(BatchTable):
     """A table with one current row per key. Each batch holds a key at most once.
 
     A batch writes only its own rows, so its cost does not grow with the table, and reading picks each key's row
-    with the largest `newest_by` columns (by default, the last written). Every `merge_every` batches that choice is
-    stored as a snapshot, from which later reads start.
+    with the largest `newest_by` columns (by default, the last written). Every `merge_every` batches, the rows since
+    the last snapshot are merged into one part, or into a new snapshot if they are many. Keys must not be null.
     """
 
     def __init__(
@@ -64,16 +67,31 @@ class UpsertTable(BatchTable):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         super().write(batch, batch_id)
         if (batch_id + 1) % self.merge_every == 0:
-            self._write_part(self._current(), batch_id, "snapshot")
+            snapshot, later = self._layers()
+            if snapshot is not None and later.count() < _REWRITE_SHARE * snapshot.count():
+                self._write_part(later, batch_id, "merged")
+            else:
+                self._write_part(self._current(), batch_id, "snapshot")
 
     def read(self) -> DataFrame:
         return self._current().drop(BATCH)
 
     def _current(self) -> DataFrame:
+        """Only the snapshot's rows whose keys were written again are compared."""
+        snapshot, later = self._layers()
+        if snapshot is None:
+            return later
+        untouched, touched = (snapshot.join(later, list(self.keys), how) for how in ("anti", "semi"))
+        return newest_rows(later.unionByName(touched), self.keys, self.newest_by).unionByName(untouched)
+
+    def _layers(self) -> tuple[DataFrame | None, DataFrame]:
+        """The last snapshot, and each key's newest row among those written after it."""
         parts = self.folder.complete_children("*")
-        start = max((i for i, part in enumerate(parts) if "-snapshot-" in part.name), default=0)
-        rows = self._read_parts(parts[start:])
-        return newest_rows(rows, self.keys, self.newest_by) if len(parts) - start > 1 else rows
+        last = {part.name.split("-")[1]: i for i, part in enumerate(parts)}
+        snapshot = self._read_parts([parts[last["snapshot"]]]) if "snapshot" in last else None
+        later = parts[max(last.get("snapshot", -1) + 1, last.get("merged", 0)) :]
+        rows = self._read_parts(later)
+        return snapshot, newest_rows(rows, self.keys, self.newest_by) if len(later) > 1 else rows
 
 
 def newest_rows(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:

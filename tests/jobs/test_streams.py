@@ -76,3 +76,14 @@ def test_upserts_keep_the_newest_row_through_snapshots_replays_and_broken_writes
         table.write(frames[batch_id], batch_id)
     assert sorted(table.read().collect()) == [(0, 5), (1, 9), (2, 1)]
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_few_changes_do_not_rewrite_a_large_snapshot(spark, tmp_path):
+    batches = [[(key, 5) for key in range(20)], [(0, 6)], [(0, 7), (1, 2)], [(20, 1)], [(0, 8)]]
+    frames = [frame(spark, rows).drop("id") for rows in batches]
+    table = UpsertTable(Folder(spark, str(tmp_path)), frames[0].schema, ["a"], ["b"], merge_every=2)
+    for batch_id, batch in enumerate(frames):
+        table.write(batch, batch_id)
+    assert sorted(table.read().collect()) == [(0, 8), *((key, 5) for key in range(1, 20)), (20, 1)]
+    kinds = sorted({path.split("/")[-2][11:-9] for path in table.read().inputFiles()})
+    assert kinds == ["1-snapshot", "3-merged", "4-changes"]
