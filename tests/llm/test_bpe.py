@@ -69,7 +69,8 @@ def test_encoding_and_decoding_work_apart(spark, tokenizer, library_tokenizer):
     assert [row.decoded for row in sorted(decoded.collect())] == [text or "" for text in corpus.ODD_TEXTS]
 
     half_an_emoji = library_tokenizer.encode("😀").ids[:1]
-    odd = spark.createDataFrame([(1, None), (2, [None, -5, 10**6, 0]), (3, half_an_emoji)], "doc_id int, ids array<int>")
+    rows = [(1, None), (2, [None, -5, 10**6, 0]), (3, half_an_emoji)]
+    odd = spark.createDataFrame(rows, "doc_id int, ids array<int>")
     expected = ["", "!", library_tokenizer.decode(half_an_emoji)]
     assert [row.decoded for row in sorted(bpe.decode(odd, tokenizer).collect())] == expected
 

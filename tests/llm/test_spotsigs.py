@@ -12,6 +12,8 @@ from eigenmill.llm.spotsigs import COMMON_WORDS, SpotSigs, jaccard
 from eigenmill.sources.tables import load_table
 from tests.llm import corpus
 
+TEXTS = st.lists(st.sampled_from("The of a cat dog, Fox ! été".split())).map(" ".join)
+
 
 def plain_signatures(text, chain_length=2, distance=1):
     words = re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
@@ -27,10 +29,7 @@ def likeness(a, b):
     return shared / (a.total() + b.total() - shared) if a or b else 1.0
 
 
-@given(
-    texts=st.lists(st.lists(st.sampled_from("The of a cat dog, Fox ! été".split())).map(" ".join), min_size=2, max_size=4),
-    shape=st.tuples(st.integers(1, 3), st.integers(1, 3)),
-)
+@given(texts=st.lists(TEXTS, min_size=2, max_size=4), shape=st.tuples(st.integers(1, 3), st.integers(1, 3)))
 def test_likeness_equals_that_of_plainly_built_signatures(texts, shape):
     a, b, *_ = SpotSigs(COMMON_WORDS, *shape).extract(pa.array(texts))
     assert jaccard(a, b, 1e-6) == likeness(plain_signatures(texts[0], *shape), plain_signatures(texts[1], *shape))
