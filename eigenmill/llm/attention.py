@@ -18,6 +18,8 @@ import numpy as np
 
 # Logits are clipped to this size, which is cheaper than subtracting each row's maximum.
 _LARGEST_LOGIT = 30.0
+# The layout of a 32-bit float.
+_FLOAT_EXPONENT_UNIT, _FLOAT_EXPONENT_BIAS = 2**23, 127
 
 
 class Weights(NamedTuple):
@@ -35,16 +37,22 @@ class _Activations(NamedTuple):
     context: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
+    totals: np.ndarray
 
 
 @dataclass(frozen=True)
 class Attention:
-    """The shape of the network. Its weights are one flat vector, which is easy to update and to average."""
+    """The shape of the network. Its weights are one flat vector, which is easy to update and to average.
+
+    With `fast_exp`, the softmax takes its exponentials by straight lines between the powers of two (Schraudolph 1999).
+    They are off by 6% at most, which training adapts to, and the probabilities still add up to exactly one.
+    """
 
     inputs: int = 1024
     outputs: int = 64
     width: int = 16
     window: int = 16
+    fast_exp: bool = True
 
     def initial_weights(self, seed: int) -> np.ndarray:
         size = sum(map(math.prod, self._shapes))
@@ -55,46 +63,59 @@ class Attention:
         return Weights(*(flat[end - math.prod(shape) : end].reshape(shape) for shape, end in zip(self._shapes, ends)))
 
     def log_probabilities(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log of each target's probability, given the inputs of its window up to its own position."""
-        odds = self._forward(weights, inputs).odds
-        return np.log(odds[targets.ravel(), np.arange(targets.size)] / odds.sum(axis=0)).reshape(targets.shape)
+        """The natural log of each target's probability, given the inputs of its window up to its own position.
+
+        With fewer targets than inputs, they belong to the last positions, and the first are only attended to.
+        """
+        *_, odds, totals = self._forward(weights, inputs, self.window - targets.shape[1])
+        return np.log(odds.take(self._places(targets)) / totals).reshape(targets.shape)
 
     def gradient(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The flat gradient of minus the sum of `log_probabilities` over the `counted` positions."""
-        x, queries, attention, context, hidden, odds = self._forward(weights, inputs)
-        total = odds.sum(axis=0)
-        odds[targets.ravel(), np.arange(targets.size)] -= total
-        odds *= counted.ravel() / total
+        x, queries, attention, context, hidden, odds, totals = self._forward(weights, inputs)
+        odds.ravel()[self._places(targets)] -= totals
+        scale = (counted.ravel() / totals)[:, None]
 
-        d_hidden = odds.T @ weights.output
+        d_hidden = odds @ weights.output * scale
         d_context = d_hidden @ weights.value.T
-        d_scores = self._windows(d_context) @ self._windows(x).mT
-        d_scores -= np.einsum("ij,ij->i", d_context, context).reshape(-1, self.window, 1)
+        d_scores = d_context.reshape(x.shape) @ x.mT
+        d_scores -= _row_sums(d_context * context).reshape(-1, self.window, 1)
         d_scores *= attention
-        d_queries = (d_scores @ self._windows(x)).reshape(x.shape)
-        d_x = (attention.mT @ self._windows(d_context) + d_scores.mT @ self._windows(queries)).reshape(x.shape)
-        d_x += d_hidden + d_queries @ weights.affinity.T
+        d_queries = (d_scores @ x).reshape(queries.shape)
+        d_x = (attention.mT @ d_context.reshape(x.shape) + d_scores.mT @ queries.reshape(x.shape)).ravel()
+        d_x += (d_hidden + d_queries @ weights.affinity.T).ravel()
 
         d_embedding = np.zeros(weights.embedding.size, x.dtype)
-        np.add.at(d_embedding, self._cells.take(inputs.ravel(), axis=0).ravel(), d_x.ravel())
+        np.add.at(d_embedding, self._cells.take(inputs.ravel(), axis=0).ravel(), d_x)
+        d_affinity = x.reshape(queries.shape).T @ d_queries
         d_bias = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        parts = d_embedding, x.T @ d_queries, d_bias, context.T @ d_hidden, odds @ hidden
+        parts = d_embedding, d_affinity, d_bias, context.T @ d_hidden, odds.T @ (hidden * scale)
         return np.concatenate([part.ravel() for part in parts], dtype=x.dtype)
 
-    def _forward(self, weights: Weights, inputs: np.ndarray) -> _Activations:
-        """`odds` has a row per output and a column per position, and is not yet normalised."""
-        x = weights.embedding.take(inputs.ravel(), axis=0)
-        queries = x @ weights.affinity
-        attention = _exp(self._windows(queries) @ self._windows(x).mT)
-        attention *= np.tril(np.exp(weights.distance_bias)[self._distances])
-        totals = attention.reshape(-1, self.window) @ np.ones(self.window, x.dtype)
-        attention /= totals.reshape(-1, self.window, 1)
-        context = (attention @ self._windows(x)).reshape(x.shape)
-        hidden = x + context @ weights.value
-        return _Activations(x, queries, attention, context, hidden, _exp(weights.output @ hidden.T))
-
-    def _windows(self, rows: np.ndarray) -> np.ndarray:
-        return rows.reshape(-1, self.window, self.width)
+    def _forward(self, weights: Weights, inputs: np.ndarray, skip: int = 0) -> _Activations:
+        """`x` and `attention` are by window. The rest have a row for each position from `skip` on."""
+        x = weights.embedding.take(inputs, axis=0)
+        own = x[:, skip:].reshape(-1, self.width)
+        queries = own @ weights.affinity
+        attention = self._exp(queries.reshape(len(x), -1, self.width) @ x.mT)
+        attention *= (np.exp(weights.distance_bias)[self._distances] * self._causal_mask)[skip:]
+        attention /= _row_sums(attention).reshape(len(x), -1, 1)
+        context = (attention @ x).reshape(own.shape)
+        hidden = own + context @ weights.value
+        odds = self._exp(hidden @ weights.output.T)
+        return _Activations(x, queries, attention, context, hidden, odds, _row_sums(odds))
+
+    def _exp(self, logits: np.ndarray) -> np.ndarray:
+        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+        if not self.fast_exp:
+            return np.exp(logits, out=logits)
+        logits *= _FLOAT_EXPONENT_UNIT / math.log(2)
+        bits = logits.astype(np.int32)
+        bits += _FLOAT_EXPONENT_BIAS * _FLOAT_EXPONENT_UNIT
+        return bits.view(np.float32)
+
+    def _places(self, targets: np.ndarray) -> np.ndarray:
+        return np.arange(0, targets.size * self.outputs, self.outputs) + targets.ravel()
 
     @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:
@@ -105,10 +126,15 @@ class Attention:
     def _distances(self) -> np.ndarray:
         return np.abs(np.arange(self.window)[:, None] - np.arange(self.window))
 
+    @cached_property
+    def _causal_mask(self) -> np.ndarray:
+        return np.tri(self.window, dtype=bool)
+
     @cached_property
     def _cells(self) -> np.ndarray:
         return np.arange(self.inputs * self.width).reshape(self.inputs, self.width)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    # For short rows, a product is several times faster than `sum`.
+    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)

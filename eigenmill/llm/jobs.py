@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from eigenmill.llm import bpe, simhash
 from eigenmill.llm.batches import use_small_batches
-from eigenmill.llm.documents import identity, in_fold, whole_text
+from eigenmill.llm.documents import in_fold, whole_text
 from eigenmill.llm.exact_dedup import exact_duplicates
 from eigenmill.llm.language import fit_language_identifier
-from eigenmill.llm.language_model import fit_language_model, subword_ids
+from eigenmill.llm.likelihood import score_documents
 from eigenmill.llm.line_dedup import remove_repeated_runs
 from eigenmill.llm.mixing import Mix, mix_sources
 from eigenmill.llm.quality import fit_quality_model
 from eigenmill.llm.spotsigs import SpotSigs
 from eigenmill.llm.token_counts import CountCache, TokenCounter, count_tokens
-from eigenmill.llm.unigrams import unigram_scores
-from eigenmill.sources.storage import Folder, checkpoint
+from eigenmill.sources.storage import Folder
 from eigenmill.sources.tables import load_table
 
 __all__ = [
@@ -102,15 +101,7 @@ def score_likelihood(spark: SparkSession, data_dir: str, tokenizer: str = TOKENI
 
     Both learn from six sevenths of the documents.
     """
-    doc, held_out = identity("doc_id", F.col("text")), in_fold("doc_id", 2, 7)
-    docs = load_documents(spark, data_dir).select(doc.alias("doc"), held_out.alias("held_out"), "text")
-    baseline = unigram_scores(docs, training=~F.col("held_out"))
-
-    vocabulary = bpe.ByteBpe.load(tokenizer)
-    encoded = checkpoint(docs.select("doc", "held_out", subword_ids(vocabulary).alias("ids")))
-    model = fit_language_model(encoded.where("NOT held_out"), vocabulary)
-    scores = encoded.select("doc", model.score(F.col("ids")).alias("score")).dropDuplicates(["doc"])
-    return baseline.join(scores, "doc").select(F.col("doc.id").alias("doc_id"), *baseline.columns[1:], "score")
+    return score_documents(load_documents(spark, data_dir), ~in_fold("doc_id", 2, 7), bpe.ByteBpe.load(tokenizer))
 
 
 def count_document_tokens(

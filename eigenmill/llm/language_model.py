@@ -3,7 +3,7 @@
 A text is the subwords of its lower-cased words, then an end token. The network predicts the class of the next
 subword, and corpus counts give the subword's share of its class (Goodman 2001), so probabilities add up to one
 without a softmax over the vocabulary. Training reads every training token once: tasks descend from the same
-weights, which are averaged after each of a few phases of growing size. Texts are never shuffled.
+weights, which are averaged after each of a few phases of growing size.
 """
 
 from collections.abc import Iterator
@@ -28,20 +28,37 @@ from eigenmill.operators.passes import tree_aggregate
 # The texts are dealt into 512 lots, and a phase trains on the lots from one of these numbers up to the next.
 _PHASES = (0, 1, 8, 64, 512)
 _WINDOWS_PER_STEP = 128
+_WORDS_AT_ONCE = 2**15
 
 
-def subword_ids(tokenizer: ByteBpe, text: str = "text") -> Column:
-    """The ids of a text's subwords, then the end id, packed as binary. Null and wordless texts are just the end."""
-    end = len(tokenizer.spellings)
+@dataclass(frozen=True)
+class Subwords:
+    """Turns words into subword ids. Those of the `common` words are worked out in advance."""
 
-    def encode(texts: pa.Array) -> pa.Array:
-        words = Words.folded(texts)
-        ids = words.joined(tokenizer.encode(pc.binary_replace_slice(words.distinct, 0, 0, b" ")))
+    tokenizer: ByteBpe
+    common: pa.Array
+    common_ids: pa.ListArray
+
+    @classmethod
+    def of(cls, tokenizer: ByteBpe, common: pa.Array) -> Self:
+        parts = (common[start : start + _WORDS_AT_ONCE] for start in range(0, len(common) + 1, _WORDS_AT_ONCE))
+        return cls(tokenizer, common.cast(pa.large_binary()), pa.concat_arrays([_spell(tokenizer, x) for x in parts]))
+
+    def pack(self, words: Words) -> pa.Array:
+        """Each text's ids, then the end id, as one binary value."""
+        place, end = pc.index_in(words.distinct, self.common), len(self.tokenizer.spellings)
+        other = np.asarray(place.is_null())
+        spelled = pa.concat_arrays([self.common_ids, _spell(self.tokenizer, words.distinct.filter(other))])
+        ids = words.joined(spelled.take(np.where(other, len(self.common) + np.cumsum(other) - 1, place.fill_null(0))))
         bounds = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy().astype(np.min_scalar_type(end)), bounds[1:], end)
         return from_flat_bytes(ended, (bounds + np.arange(len(bounds))) * ended.itemsize).cast(pa.binary())
 
-    return batched(encode, "binary", whole_text(text))
+
+def subword_ids(tokenizer: ByteBpe, text: str = "text") -> Column:
+    """A text column as the model reads it. Null and wordless texts are just the end."""
+    subwords = Subwords.of(tokenizer, pa.array([], pa.binary()))
+    return batched(lambda texts: subwords.pack(Words.folded(texts)), "binary", whole_text(text))
 
 
 @dataclass(frozen=True)
@@ -90,7 +107,7 @@ class LanguageModel:
 
     def log10_probabilities(self, packed: pa.Array, overlap: int) -> pa.Array:
         ids, bounds = _unpack(packed, len(self.vocabulary.classes))
-        totals = np.add.reduceat(self.vocabulary.log_shares[ids], bounds[:-1])
+        totals = np.add.reduceat(self.vocabulary.log_shares.take(ids), bounds[:-1])
         weights = self.network.unpack(self.weights)
         for texts, inputs, targets, counted in self._windows(ids, bounds, overlap):
             scores = self.network.log_probabilities(weights, inputs, targets)
@@ -110,24 +127,27 @@ class LanguageModel:
                 flat -= rate * gradient / np.sqrt(squares)
         return tokens * np.concatenate([[1.0], flat, squares])
 
-    def _windows(self, ids: np.ndarray, bounds: np.ndarray, overlap: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def _windows(self, ids: np.ndarray, bounds: np.ndarray, overlap: int) -> Iterator[list[np.ndarray]]:
         """Batches of windows from all over the texts: their texts, inputs, targets, and the positions that count.
 
-        The end of one text is the first input of the next, so no position sees anything else of another text.
+        Inputs that are only context have no target. The end of one text is the first input of the next, and no
+        position sees anything else of another text.
         """
         length, stride = self.network.window, self.network.window - overlap
         firsts = np.append(0, np.cumsum(np.maximum(-((overlap - np.diff(bounds)) // stride), 1)))
         text = owners(firsts)
         start = bounds[text] + (np.arange(len(text)) - firsts[text]) * stride
-        low, high = np.where(start > bounds[text], overlap, 0), bounds[text + 1] - start
+        context, left = np.where(start > bounds[text], overlap, 0), bounds[text + 1] - start
         inputs, targets = (
             np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, length)), length)
-            for values in (self.vocabulary.inputs[np.roll(ids, 1)], self.vocabulary.classes[ids])
+            for values in (self.vocabulary.inputs.take(np.roll(ids, 1)), self.vocabulary.classes.take(ids))
         )
-        counted = (low[:, None] <= np.arange(length)) & (np.arange(length) < high[:, None])
-        steps = -(-len(text) // _WINDOWS_PER_STEP)
-        for own in (slice(step, None, steps) for step in range(steps)):
-            yield text[own], inputs[start[own]], targets[start[own]], counted[own]
+        for skip in np.unique(context):
+            own = np.flatnonzero(context == skip)
+            counted = np.arange(skip, length) < left[own, None]
+            windows = text[own], inputs[start[own]], targets[start[own], skip:], counted
+            steps = -(-len(own) // _WINDOWS_PER_STEP)
+            yield from ([part[step::steps].copy() for part in windows] for step in range(steps))
 
 
 def fit_language_model(
@@ -163,6 +183,10 @@ def fit_language_model(
     return model
 
 
+def _spell(tokenizer: ByteBpe, words: pa.Array) -> pa.ListArray:
+    return tokenizer.encode(pc.binary_replace_slice(words, 0, 0, b" "))
+
+
 def _unpack(packed: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(packed)
     ids = data.view(np.min_scalar_type(size - 1))

@@ -7,7 +7,7 @@ the tasks, and only the other words are joined to the table. That join is small
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,65 +15,91 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eigenmill.llm.batches import Words, batched, owners, pieces
-from eigenmill.llm.documents import packed, whole_text
+from eigenmill.llm.batches import Words, owners, pieces
+from eigenmill.llm.documents import whole_text
 from eigenmill.sources.storage import checkpoint
 
+LOOKED_UP = "struct<words: long, known: long, logs: double, rare: array<binary>>"
+
 # Longer words are replaced by a digest, which bounds the size of the frequent words.
 _LONGEST_WORD = 32
 
 
-def unigram_scores(docs: DataFrame, training: Column, frequent_words: int = 2**18, text: str = "text") -> DataFrame:
-    """All columns but the text, then `n_tokens`, `n_known`, `train_tokens` and `base_score`, which replace namesakes.
+@dataclass(frozen=True)
+class FrequentWords:
+    """The commonest words of all texts, and their counts in the training texts."""
+
+    words: pa.Array
+    counts: pa.Array
+
+    def look_up(self, words: Words) -> pa.Array:
+        """`LOOKED_UP` for each text: what its frequent words add to its figures, and its other words."""
+        keys = _keys(words.distinct)
+        found = self.counts.take(pc.index_in(keys, self.words))
+        is_rare, counts = np.asarray(found.is_null()), found.fill_null(0).to_numpy()
+        rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(is_rare)), keys.filter(is_rare))
+        figures = np.diff(words.bounds), words.sums(counts > 0).astype(np.int64), words.sums(np.log10(counts + 1))
+        return pa.StructArray.from_arrays([*figures, words.joined(rare)], ["words", "known", "logs", "rare"])
+
+
+@dataclass(frozen=True)
+class Unigrams:
+    """How often each `word` was `trained` on, and the numbers of training texts, tokens and distinct tokens.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text; a null text has
-    only the end. The score sums log10((c + 1) / (N + V + 1)): a token's count, all tokens and distinct tokens in
-    the rows where `training` is true. A token is known if c > 0. The result does not depend on `frequent_words`.
+    Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
     """
+
+    counts: DataFrame
+    frequent: FrequentWords
+    texts: int
+    tokens: int
+    distinct: int
+
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add `n_tokens`, `n_known`, `train_tokens` and `base_score` to rows with a unique `number` and `looked_up`.
+
+        The score sums log10((c + 1) / (N + V + 1)), from a token's count, all tokens and the distinct tokens of the
+        training texts. A token is known if c > 0.
+        """
+        rare = rows.select("number", F.explode("looked_up.rare").alias("word"))
+        known = rare.join(self.counts.where("trained > 0"), "word").groupBy("number")
+        sums = known.agg(F.count("*").alias("known"), F.sum(F.log10(F.col("trained") + 1)).alias("logs"))
+        own = rows.withColumn("looked_up", F.col("looked_up").dropFields("rare"))
+
+        tokens = F.col("looked_up.words") + 1
+        logs = F.col("looked_up.logs") + F.zeroifnull("logs") + math.log10(self.texts + 1)
+        figures = {
+            "n_tokens": tokens,
+            "n_known": F.col("looked_up.known") + F.zeroifnull("known") + int(self.texts > 0),
+            "train_tokens": F.lit(self.tokens).cast("long"),
+            "base_score": logs - tokens * math.log10(self.tokens + self.distinct + 1),
+        }
+        return own.join(sums, "number", "left").withColumns(figures).drop("known", "logs")
+
+
+def fit_unigrams(docs: DataFrame, training: Column, frequent_words: int, text: str = "text") -> Unigrams:
+    """Count the words of the rows where `training` is true, and fetch at most `frequent_words` of them."""
     texts = docs.select(whole_text(text).alias("text"), training.eqNullSafe(True).alias("training"))
     partial_counts = texts.mapInArrow(_count_words, "word binary, trained long, seen long")
     counts = checkpoint(partial_counts.groupBy("word").sum().toDF("word", "trained", "seen"))
     ends = texts.where("training").count()
-    words, distinct = counts.agg(F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
-    total = (words or 0) + ends
-    log_denominator = math.log10(total + distinct + (ends > 0) + 1)
-
-    frequent = _most_frequent(counts, frequent_words)
-    fields = "words long, known long, logs double, rare array<binary>"
-    looked_up = batched(partial(_look_up, frequent=frequent), fields, whole_text(text)).alias("own")
-    passed = packed(docs.drop(text, "n_tokens", "n_known", "train_tokens", "base_score"))
-    # The checkpoint fixes the row numbers before anything depends on them.
-    rows = checkpoint(docs.select(passed, looked_up).withColumn("number", F.monotonically_increasing_id()))
-
-    rare = rows.select("number", F.explode("own.rare").alias("word")).join(counts.where("trained > 0"), "word")
-    rare = rare.groupBy("number").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("trained") + 1)).alias("logs"))
-    tokens = F.col("own.words") + 1
-    return (
-        rows.withColumn("own", F.col("own").dropFields("rare"))
-        .join(rare, "number", "left")
-        .fillna(0, ["known", "logs"])
-        .select(
-            "row.*",
-            tokens.alias("n_tokens"),
-            (F.col("own.known") + F.col("known") + int(ends > 0)).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("own.logs") + F.col("logs") + math.log10(ends + 1) - tokens * log_denominator).alias("base_score"),
-        )
-    )
-
-
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    words, distinct = counts.agg(F.zeroifnull(F.sum("trained")), F.count_if(F.col("trained") > 0)).first()
+    return Unigrams(counts, _most_frequent(counts, frequent_words), ends, words + ends, distinct + (ends > 0))
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> FrequentWords:
     """The words above the lowest count that at most `limit` words exceed, found from the histogram of counts."""
     histogram = counts.groupBy("seen").count().orderBy(F.desc("seen")).limit(limit + 1).toArrow()
     too_many = histogram["seen"].filter(np.cumsum(histogram["count"]) > limit)
     cutoff = too_many[0].as_py() if len(too_many) else 0
-    return counts.where(F.col("seen") > cutoff).select("word", "trained").toArrow().combine_chunks()
+    chosen = counts.where(F.col("seen") > cutoff).select("word", "trained").toArrow()
+    return FrequentWords(*(values.combine_chunks() for values in chosen))
 
 
 def _keys(words: pa.Array) -> pa.Array:
     # No word holds a space, so a digest cannot be mistaken for one.
     long = pc.greater(pc.binary_length(words), _LONGEST_WORD)
-    digests = [b" " + hashlib.sha256(word).digest() for word in words.filter(long).to_pylist()]
+    digests = [" " + hashlib.sha256(word).hexdigest() for word in words.filter(long).to_pylist()]
     return pc.replace_with_mask(words.cast(pa.binary()), long, pa.array(digests, pa.binary()))
 
 
@@ -83,13 +109,3 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_training = np.asarray(piece["training"])[owners(words.bounds)]
         trained, seen = (np.bincount(x, minlength=len(words.distinct)) for x in (words.codes[in_training], words.codes))
         yield pa.record_batch({"word": _keys(words.distinct), "trained": trained, "seen": seen})
-
-
-def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.Array:
-    words = Words.folded(texts)
-    keys = _keys(words.distinct)
-    found = frequent["trained"].take(pc.index_in(keys, frequent["word"]))
-    is_rare, counts = np.asarray(found.is_null()), found.fill_null(0).to_numpy()
-    rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(is_rare)), keys.filter(is_rare))
-    figures = np.diff(words.bounds), words.sums(counts > 0).astype(np.int64), words.sums(np.log10(counts + 1))
-    return pa.StructArray.from_arrays([*figures, words.joined(rare)], ["words", "known", "logs", "rare"])

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,15 +7,16 @@ from pyspark.sql import functions as F
 
 from eigenmill.llm import jobs, sql
 from eigenmill.llm.attention import Attention
+from eigenmill.llm.batches import Words
 from eigenmill.llm.documents import in_fold
-from eigenmill.llm.language_model import LanguageModel, Vocabulary, fit_language_model, subword_ids
-from eigenmill.llm.unigrams import unigram_scores
+from eigenmill.llm.language_model import LanguageModel, Subwords, Vocabulary, fit_language_model, subword_ids
+from eigenmill.llm.likelihood import score_documents
 from eigenmill.sources.storage import checkpoint
 from eigenmill.sources.tables import load_table
 from tests.llm import corpus
 from tests.support import assert_same_table, run_sql
 
-NETWORK = Attention(inputs=7, outputs=3, width=4, window=6)
+NETWORK = Attention(inputs=7, outputs=3, width=4, window=6, fast_exp=False)
 VOCABULARY = Vocabulary(np.arange(7), np.array([0, 0, 1, 1, 1, 2, 2]), np.log([0.5, 0.5, 0.2, 0.3, 0.5, 0.9, 0.1]))
 END = 6
 
@@ -39,12 +42,18 @@ def test_the_job_matches_its_sql_and_scores_every_row(spark, corpus_folder):
     assert all(-np.inf < score < 0 for score in result["score"].to_pylist())
 
 
-def test_rare_words_take_the_join_and_score_the_same(spark, odd_corpus):
+def test_rare_words_take_the_join_and_score_the_same(spark, odd_corpus, tokenizer):
     docs = corpus.with_clashing_columns(load_table(spark, odd_corpus, "documents"))
-    docs = docs.withColumn("held_out", in_fold("doc_id", 2, 7))
-    expected = run_sql(odd_corpus, sql.UNIGRAM_SCORES)
-    result = unigram_scores(docs, ~F.col("held_out"), frequent_words=20)
-    assert_same_table(result.select(expected.column_names).toArrow(), expected)
+    result = score_documents(docs, ~in_fold("doc_id", 2, 7), tokenizer, frequent_words=20)
+    assert_same_table(result.drop("score").toArrow(), run_sql(odd_corpus, sql.UNIGRAM_SCORES))
+
+
+def test_subwords_are_those_of_the_lower_cased_words_and_an_end(tokenizer, library_tokenizer):
+    texts = [text or "" for text in corpus.ODD_TEXTS]
+    packed = Subwords.of(tokenizer, pa.array([b"words", b"absent", b"!!!"])).pack(Words.folded(pa.array(texts)))
+    for text, ids in zip(texts, packed.to_pylist(), strict=True):
+        spaced = b"".join(b" " + word for word in text.encode().lower().split()).decode()
+        assert np.frombuffer(ids, np.uint16).tolist() == [*library_tokenizer.encode(spaced).ids, 50_257]
 
 
 def test_without_training_rows_nothing_is_known(spark, tmp_path):
@@ -70,6 +79,16 @@ def test_overlapping_windows_score_each_token_once_from_its_past_only(overlap):
     np.testing.assert_allclose(model.log10_probabilities(packed, overlap), expected)
 
 
+def test_fast_exponentials_give_probabilities_that_are_close_and_add_up_to_one():
+    weights, inputs = NETWORK.unpack(random_weights().astype(np.float32)), np.arange(60).reshape(10, 6) % 7
+    exact, fast = (
+        np.exp([network.log_probabilities(weights, inputs, np.full_like(inputs, target)) for target in range(3)])
+        for network in (NETWORK, replace(NETWORK, fast_exp=True))
+    )
+    np.testing.assert_allclose(fast.sum(axis=0), 1, rtol=1e-6)
+    np.testing.assert_allclose(fast, exact, rtol=0.07)
+
+
 def test_the_gradient_matches_finite_differences():
     rng, flat = np.random.default_rng(2), random_weights()
     inputs, targets, counted = rng.integers(0, 7, (5, 6)), rng.integers(0, 3, (5, 6)), rng.random((5, 6)) < 0.7
