@@ -10,6 +10,8 @@
 Only hashes are shuffled until the last step, which joins the deletions to the texts.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,11 +67,16 @@ def repeated_lines(
     if min_lines == 1:
         # The same runs, but extended to pairs, without which matches could not chain across blank lines.
         min_lines, min_chars = 2, 1
-    hashed = checkpoint(docs.select(identity(key, column(text)).alias("doc"), _hashed_lines(text).alias("lines")))
+    runs = _Runs(min_lines, min_chars)
+    hashed = docs.select(identity(key, column(text)).alias("doc"), _hashed_lines(text).alias("lines"))
+    hashed = checkpoint(hashed.withColumn("fingerprints", runs.winnow()))
 
-    positions = _winnow(hashed, min_lines, min_chars)
+    positions = hashed.select("doc", F.inline("fingerprints"))
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matches = checkpoint(_extend(salted_join(positions, shared, "fingerprint", "doc"), min_lines, min_chars))
+    joined = salted_join(positions, shared, "fingerprint", "doc")
+    anchors = joined.groupBy("doc").agg(F.collect_set("index").alias("at"))
+    extended = F.array_compact(F.flatten(F.transform("at", runs.through)))
+    matches = checkpoint(hashed.join(anchors, "doc").select("doc", F.inline(extended)))
 
     place = F.struct("doc", "first")
     earliest = matches.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
@@ -92,41 +99,44 @@ def _hashed_lines(text: str) -> Column:
     return F.transform(F.filter(lines, lambda line: line.text != ""), describe)
 
 
-def _is_run(stretch: Column, min_lines: int, min_chars: int) -> Column:
-    chars = F.aggregate(stretch, F.lit(0), lambda total, line: total + line.chars)
-    return (F.size(stretch) >= min_lines) | (chars >= min_chars)
+@dataclass(frozen=True)
+class _Runs:
+    """Expressions over a document's `lines`.
+
+    They pick lines one by one: inside a lambda, `slice` copies the whole array, which is quadratic in a long text.
+    """
+
+    min_lines: int
+    min_chars: int
 
+    def winnow(self) -> Column:
+        """The `index` and hash of each line that is the minimum of a window; ties go to the first."""
 
-def _winnow(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """A row for each line that is the minimum of a window, with the lines `around` it and its place `at` there."""
+        def window_minimum(_: Column, start: Column) -> Column:
+            lines = _stretch(start, self.min_lines)
+            ranked = [F.struct(line.hash.alias("hash"), (start + i).alias("index")) for i, line in enumerate(lines)]
+            lengths = range(1, self.min_lines + 1)
+            return F.coalesce(*(F.when(self._is_run(lines[:n]), F.array_min(F.array(ranked[:n]))) for n in lengths))
 
-    def window_minimum(_: Column, start: Column) -> Column:
-        stretches = (F.slice("lines", start + 1, length) for length in range(1, min_lines + 1))
-        hashes = F.coalesce(*(F.when(_is_run(stretch, min_lines, min_chars), stretch) for stretch in stretches)).hash
-        return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+        selected = F.array_distinct(F.array_compact(F.transform("lines", window_minimum))["index"])
+        return F.transform(selected, lambda i: F.struct(i.alias("index"), F.get("lines", i).hash.alias("fingerprint")))
 
-    def with_neighbours(index: Column) -> Column:
-        before = F.least(index, F.lit(min_lines - 1))
-        around = F.slice("lines", index - before + 1, before + min_lines)
-        return F.struct(F.get("lines", index).hash.alias("fingerprint"), around.alias("around"), before.alias("at"))
+    def through(self, index: Column) -> Column:
+        """Every extension of a line to a run of up to `min_lines` lines, or null. Longer runs are chains of these."""
 
-    selected = F.array_distinct(F.array_compact(F.transform("lines", window_minimum)))
-    return hashed.select("doc", F.inline(F.transform(selected, with_neighbours)))
+        def extension(back: int, ahead: int) -> Column:
+            lines = _stretch(index - back, back + 1 + ahead)
+            run = F.struct(*(F.xxhash64(*(line[half] for line in lines)).alias(half) for half in ("hash", "check")))
+            match = F.struct(run.alias("run"), lines[0].number.alias("first"), lines[-1].number.alias("last"))
+            return F.when(self._is_run(lines), match)
 
+        reach = self.min_lines
+        return F.array([extension(back, ahead) for back in range(reach) for ahead in range(reach - back)])
 
-def _extend(positions: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each run of up to `min_lines` lines through a position. Longer runs are chains of these."""
-    at = F.col("at")
+    def _is_run(self, lines: list[Column]) -> Column:
+        """Null if the stretch passes an end of the text."""
+        return sum(line.chars for line in lines) >= (self.min_chars if len(lines) < self.min_lines else 0)
 
-    def extension(back: int, ahead: int) -> Column:
-        stretch = F.slice("around", at - back + 1, back + ahead + 1)
-        match = F.struct(
-            F.struct(F.xxhash64(stretch.hash).alias("hash"), F.xxhash64(stretch.check).alias("check")).alias("run"),
-            F.get("around", at - back).number.alias("first"),
-            F.get("around", at + ahead).number.alias("last"),
-        )
-        inside = (at >= back) & (at + ahead < F.size("around"))
-        return F.when(inside, F.when(_is_run(stretch, min_lines, min_chars), match))
 
-    extensions = (extension(back, ahead) for back in range(min_lines) for ahead in range(min_lines - back))
-    return positions.select("doc", F.inline(F.array_compact(F.array(*extensions))))
+def _stretch(start: Column, length: int) -> list[Column]:
+    return [F.get("lines", start + i) for i in range(length)]

@@ -53,3 +53,9 @@ def test_later_runs_go_while_short_repeats_and_other_columns_stay(spark):
     rows = sorted(result.collect())
     assert [row.text for row in rows] == [texts[0], "x\ny", texts[2], texts[3], "mine", "k"]
     assert {(row.doc, row.lines, row.removed) for row in rows} == {("unrelated",) * 3}
+
+
+def test_a_text_of_very_many_lines_loses_its_repeated_half(spark):
+    half = "\n".join(map(str, range(50_000)))
+    (row,) = remove_repeated_runs(corpus.documents(spark, [(1, f"{half}\n{half}\nend")])).collect()
+    assert row.text == f"{half}\nend"
