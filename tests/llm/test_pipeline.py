@@ -1,7 +1,10 @@
 import hashlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from eigenmill.llm import jobs
 from eigenmill.sources.storage import Folder
 from eigenmill.sources.tables import load_table
 from tests.llm import corpus
@@ -45,3 +48,10 @@ def test_every_stage_takes_odd_rows_and_extra_columns(spark, odd_corpus):
 
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("name", [*jobs.__all__, "pipeline"])
+def test_a_corpus_of_nothing_but_nulls_is_handled(spark, tmp_path, name):
+    folder = corpus.write(tmp_path, [(None, None)] * 3, [(None, None)])
+    job, n_rows = (corpus_pipeline.run, 0) if name == "pipeline" else (getattr(jobs, name), 3)
+    assert len(job(spark, folder).collect()) == n_rows
