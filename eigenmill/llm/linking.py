@@ -1,22 +1,23 @@
 """From buckets of candidates to classes of near duplicates, without ever listing the pairs of a bucket.
 
 A bucket is verified inside one task, which emits at most one link per member. A bucket that is too large for
-that is cut into pieces, and every two pieces meet in a tile of their own, so no comparison is lost.
+that is cut into pieces, and first only adjacent pieces meet in a tile. This connects most of a crowd of near copies
+at linear cost. The strays that remain outside the bucket's main class then meet every piece, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eigenmill import settings
 from eigenmill.functions.columns import column
 from eigenmill.llm.documents import identity, packed
 from eigenmill.llm.partitioning import salted_join
 from eigenmill.operators.components import connected_components
 from eigenmill.operators.joins import Lookup
+from eigenmill.settings import shuffle_partitions
 from eigenmill.sources.storage import checkpoint
 
 # Tiles are verified together until they add up to this size.
@@ -26,25 +27,30 @@ _VERIFIED_BYTES = 4 * 2**20
 def verified_links(
     members: DataFrame, sizes: DataFrame, piece_rows: int, verify: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:
-    """The links that `verify` finds among the members of each bucket.
+    """Pairs of nodes that connect the same members as if `verify` had seen each bucket whole.
 
     `members` has bigint columns `bucket` and `node`, and whatever else `verify` needs. `sizes` has the `size` of
     each `bucket`, and an estimate will do. `verify` gets whole tiles in order of their `tile` column.
     """
     crowded = sizes.where(F.col("size") > 2 * piece_rows)
     crowded = checkpoint(crowded.select("bucket", F.ceil(F.col("size") / piece_rows).alias("pieces")))
-    own = F.coalesce(F.pmod(F.xxhash64("node"), "pieces"), F.lit(0))
-    others = F.coalesce(F.array_remove(F.sequence(F.lit(0), F.col("pieces") - 1), own), F.array(own))
-    copies = Lookup(crowded, ["bucket"]).attach(members).withColumn("other", F.explode(others))
-    tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    tiles = copies.withColumn("tile", tile).drop("bucket", "pieces", "other")
+    carried = members.drop("bucket").columns
+    members = Lookup(crowded, ["bucket"]).attach(members).fillna(1, ["pieces"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_tiles(batches):
             yield pa.record_batch(list(verify(table)), pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
-    tasks = settings.shuffle_partitions(members.sparkSession)
-    return tiles.repartition(tasks, "tile").sortWithinPartitions("tile").mapInArrow(link, "a long, b long")
+    def links_in(rows: DataFrame, tiles: Column) -> DataFrame:
+        copies, tasks = rows.select(F.explode(tiles).alias("tile"), *carried), shuffle_partitions(rows.sparkSession)
+        return copies.repartition(tasks, "tile").sortWithinPartitions("tile").mapInArrow(link, "a long, b long")
+
+    own, following = (F.xxhash64("bucket", (_piece("pieces") + step) % F.col("pieces")) for step in (0, 1))
+    links = links_in(members, F.when(F.col("pieces") == 1, F.array(own)).otherwise(F.array(own, following)))
+    if crowded.isEmpty():
+        return links
+    known = connected_components(links)
+    return known.union(links_in(*_tiles_of_strays(members.where("pieces > 1"), known, piece_rows)))
 
 
 def with_leaders(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -67,6 +73,29 @@ def tile_bounds(table: pa.Table) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], tiles[1:] != tiles[:-1], [True]]))
 
 
+def _piece(pieces: str) -> Column:
+    return F.pmod(F.xxhash64("node", "bucket"), pieces)
+
+
+def _tiles_of_strays(members: DataFrame, known: DataFrame, piece_rows: int) -> tuple[DataFrame, Column]:
+    """The members of the buckets that still hold several classes, and the tiles in which each meets the strays."""
+    members = checkpoint(members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    classes = members.groupBy("bucket", "component").count()
+    shapes = classes.groupBy("bucket").agg(
+        F.max_by("component", "count").alias("main"),
+        F.ceil(F.max("count") / piece_rows).alias("main_pieces"),
+        F.ceil((F.sum("count") - F.max("count")) / piece_rows).alias("stray_pieces"),
+    )
+    undecided = Lookup(checkpoint(shapes.where("stray_pieces > 0")), ["bucket"]).attach(members, "inner")
+
+    # The strays' pieces are numbered first. Two pieces of the main class need not meet.
+    in_main, strays = F.col("component") == F.col("main"), F.col("stray_pieces")
+    own = F.when(in_main, strays + _piece("main_pieces")).otherwise(_piece("stray_pieces"))
+    last = F.when(in_main, strays).otherwise(strays + F.col("main_pieces")) - 1
+    others = F.array_remove(F.sequence(F.lit(0), last), own)
+    return undecided, F.transform(others, lambda x: F.xxhash64("bucket", F.least(own, x), F.greatest(own, x)))
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting, size = [], 0
     for batch in batches:

@@ -80,17 +80,26 @@ def test_crowds_and_chains_are_linked_exactly(spark, piece_rows):
     assert [found.get(node, node) for node in prints] == corpus.smallest_reachable(prints, near(prints, 4))
 
 
-def test_a_crowded_bucket_is_verified_in_bounded_tiles_that_cover_all_its_pairs(spark):
-    def tile_members(table):
-        return table["tile"].to_numpy(), table["node"].to_numpy()
-
-    members = spark.range(300).selectExpr("7L AS bucket", "id AS node")
-    tiles = linking.verified_links(members, spark.sql("SELECT 7L AS bucket, 300 AS size"), 30, tile_members).toPandas()
-    together = np.zeros((300, 300), bool)
-    for _, nodes in tiles.groupby("a").b:
-        assert len(nodes) < 100
-        together[np.ix_(nodes, nodes)] = True
-    assert together.all()
+@pytest.mark.parametrize("crowd, copies", [(0, 2 + 20), (500, 2 + 7), (600, 2)])
+def test_a_crowded_bucket_is_verified_in_bounded_tiles_that_miss_no_link(spark, crowd, copies):
+    verified = spark.sparkContext.accumulator(0)
+
+    def linked(nodes):
+        """The first nodes are all alike. Every other one is like just one partner."""
+        return (np.maximum.outer(nodes, nodes) < crowd) | (np.add.outer(nodes, nodes) == 599)
+
+    def verify(table):
+        tiles = np.split(table["node"].to_numpy(), linking.tile_bounds(table)[1:-1])
+        if max(map(len, tiles)) > 100:
+            raise ValueError("a tile is far larger than two pieces")
+        verified.add(len(table))
+        return np.hstack([nodes[np.argwhere(linked(nodes)).T] for nodes in tiles])
+
+    members = spark.range(600).selectExpr("7L AS bucket", "id AS node")
+    links = linking.verified_links(members, spark.sql("SELECT 7L AS bucket, 600 AS size"), 30, verify)
+    found = [row.component for row in sorted(connected_components(links).collect())]
+    assert found == corpus.smallest_reachable(range(600), linked(np.arange(600)))
+    assert verified.value <= 600 * copies
 
 
 def test_no_tile_is_cut_at_the_end_of_a_batch(monkeypatch):
