@@ -127,7 +127,8 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, piece_rows:
     node = batched(partial(fingerprints, shingle_words=shingle_words), "long", whole_text(text))
     rows = checkpoint(docs.select(identity(key, column(text)).alias("doc"), node.alias("node")))
     # A fingerprint becomes about a hundred rows, so the few bytes of this shuffle must not be merged into few tasks.
-    distinct = rows.select("node").distinct().repartition(settings.shuffle_partitions(docs.sparkSession), "node")
+    tasks = settings.shuffle_partitions(docs.sparkSession)
+    distinct = rows.select("node").distinct().repartition(tasks, F.xxhash64("node"))
     return linking.with_leaders(rows, link_fingerprints(distinct, max_distance, piece_rows))
 
 
