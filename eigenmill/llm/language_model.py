@@ -116,7 +116,8 @@ class LanguageModel:
 
     def descend(self, batches: Iterator[pa.RecordBatch], rate: float) -> np.ndarray:
         """One pass of AdaGrad. Returns 1, the weights and the squares, all times the number of tokens seen."""
-        flat, squares, tokens = self.weights.copy(), self.squares.copy(), 0
+        # A plain copy would keep the unpickled dtype object, with which `np.add.at` is thirty times slower.
+        flat, squares, tokens = self.weights.astype(np.float32), self.squares.astype(np.float32), 0
         weights = self.network.unpack(flat)
         for packed in (batch["ids"][rows] for batch in batches for rows in pieces(batch["ids"])):
             ids, bounds = _unpack(packed, len(self.vocabulary.classes))
