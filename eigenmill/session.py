@@ -17,6 +17,9 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per column operation dominates the planning of wide models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fits run many small queries. With one class loader and a larger cache, their generated code is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _MAX_CONCURRENT_ACTIONS = 16
 
