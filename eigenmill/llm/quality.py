@@ -131,7 +131,7 @@ def fit_quality_model(
     usable = means.join(texts.select("id").distinct(), "id")
     drawn = checkpoint(usable.orderBy(F.xxhash64("id"), "id").limit(max_examples))
 
-    state = np.zeros((2, 2**ngrams.bits + 1))
+    state = np.zeros((2, 2**ngrams.bits + 1), np.float32)
     if shards := math.ceil(drawn.count() / shard_examples):
         examples = texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
         shuffled = examples.repartition(shards, F.xxhash64("id")).sortWithinPartitions(F.xxhash64("id"))
