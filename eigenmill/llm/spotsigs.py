@@ -46,14 +46,17 @@ _COMPARED_AT_ONCE = 256
 class SpotSigs:
     """Signatures of `chain_length` content words after an anchor, taking every `distance`-th one.
 
-    Words are lower-cased runs of letters and digits. In a text without any such chain, every word serves as an
-    anchor. Null, empty and wordless texts have no signature; they are alike to each other and to nothing else.
-    Long texts count whole. Every row gets a result, repeated or not, whatever its other columns; a null id ranks last.
+    Words are lower-cased runs of letters and digits. More than `max_gap` of them without an anchor are no menu, but
+    a table or another language, so there every word serves as an anchor. It also does in a text without any chain.
+
+    Null, empty and wordless texts have no signature; they are alike to each other and to nothing else. Long texts
+    count whole. Every row gets a result, repeated or not, whatever its other columns; a null id ranks last.
     """
 
     anchors: frozenset[str] = COMMON_WORDS
     chain_length: int = 2
     distance: int = 1
+    max_gap: int = 24
 
     def fingerprint(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """(id, `signatures`, `fingerprint`): the ascending signature hashes, and their SHA-256 in hex."""
@@ -107,7 +110,8 @@ class SpotSigs:
         content, content_before = np.append(hashes[is_content], np.uint64(0)), np.append(0, np.cumsum(is_content))
         first, end = content_before[1:] + self.distance - 1, content_before[words.bounds[1:]][text]
 
-        is_spot = ~is_content & (first < end)
+        stretch = np.cumsum(~is_content) + text
+        is_spot = np.where(is_content, (np.bincount(stretch, is_content) > self.max_gap)[stretch], first < end)
         spots = np.flatnonzero(is_spot | (np.bincount(text[is_spot], minlength=len(texts)) == 0)[text])
         signatures, text, first, end = hashes[spots], text[spots], first[spots], end[spots]
         for step in range(0, self.chain_length * self.distance, self.distance):

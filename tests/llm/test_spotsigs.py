@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,18 @@ from eigenmill.sources.tables import load_table
 from tests.llm import corpus
 
 TEXTS = st.lists(st.sampled_from("The of a cat dog, Fox ! été".split())).map(" ".join)
+SHAPES = st.tuples(st.integers(1, 3), st.integers(1, 3), st.integers(0, 24))
 
 
-def plain_signatures(text, chain_length=2, distance=1):
+def plain_signatures(text, chain_length=2, distance=1, max_gap=24):
     words = re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
     content, spots, seen = [word for word in words if word not in COMMON_WORDS], [], 0
     for word in words:
         seen += word not in COMMON_WORDS
         spots.append((word, *content[seen + distance - 1 : seen + distance * chain_length : distance]))
-    return Counter([spot for spot in spots if spot[0] in COMMON_WORDS and len(spot) > 1] or spots)
+    chosen = [spot for spot in spots if spot[0] in COMMON_WORDS and len(spot) > 1]
+    gaps = (list(run) for anchored, run in groupby(spots, lambda spot: spot[0] in COMMON_WORDS) if not anchored)
+    return Counter(chosen + [spot for gap in gaps if len(gap) > max_gap for spot in gap] or spots)
 
 
 def likeness(a, b):
@@ -29,7 +33,7 @@ def likeness(a, b):
     return shared / (a.total() + b.total() - shared) if a or b else 1.0
 
 
-@given(texts=st.lists(TEXTS, min_size=2, max_size=4), shape=st.tuples(st.integers(1, 3), st.integers(1, 3)))
+@given(texts=st.lists(TEXTS, min_size=2, max_size=4), shape=SHAPES)
 def test_likeness_equals_that_of_plainly_built_signatures(texts, shape):
     a, b, *_ = SpotSigs(COMMON_WORDS, *shape).extract(pa.array(texts))
     assert jaccard(a, b, 1e-6) == likeness(plain_signatures(texts[0], *shape), plain_signatures(texts[1], *shape))
@@ -51,6 +55,14 @@ def test_a_menu_without_anchors_does_not_change_the_fingerprint(spark):
     assert [prints.index(value) for value in prints] == [0, 0, 2, 3, 3, 3, 6, 7]
 
 
+def test_a_footer_neither_joins_unrelated_tables_nor_parts_a_table_from_its_copy():
+    first, second = (" | ".join(f"{name}{i}" for i in range(100)) for name in ("left", "right"))
+    footer = "\nThis table is part of the archive."
+    bare, signed, other = SpotSigs().extract(pa.array([first, first + footer, second + footer]))
+    assert jaccard(bare, signed, 0.05) > 0.9
+    assert jaccard(signed, other, 0.05) == 0
+
+
 def test_columns_of_one_row_are_compared(spark):
     rows = [(1, "the cat sat on a mat", "the cat sat on a log"), (2, None, ""), (3, "words", None)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
