@@ -1,11 +1,15 @@
 """Language identification by compression: a text compresses best with a dictionary of its own language.
 
-A language's dictionary is a plain sample of its texts, which Zstandard uses as raw content. The samples are the
-whole model, so they travel with the tasks, and classifying needs no shuffle.
+A language's dictionary is a sample of its texts, which Zstandard uses as raw content. The samples are the whole
+model, so they travel with the tasks, and classifying needs no shuffle.
+
+Only vocabulary should decide. So layout is dropped, a word counts once however often a text repeats it, and the
+samples list their words backwards: a licence line that one of them happens to hold cannot match as a whole.
 """
 
 import string
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,7 +61,7 @@ class LanguageIdentifier:
         def classify(text: str) -> tuple[str, float, float]:
             if not text or not names:
                 return UNDETERMINED, 0.0, 0.0
-            content = _plain(text)
+            content = _spaced(dict.fromkeys(_words(text)))
             frames = [content[start : start + _FRAME_BYTES] for start in range(0, len(content), _FRAME_BYTES)]
             sizes = np.array([sum(len(each.compress(frame)) for frame in frames) for each in compressors], float)
             smallest, runner_up, *_ = *np.sort(sizes), np.inf
@@ -96,10 +100,14 @@ def fit_language_identifier(
 
     samples, volumes = defaultdict(list), Counter()
     for name, _, excerpt, count in sorted(collect_bounded(drawn, max_languages * slots, "excerpts of languages")):
-        samples[name].append(_plain(excerpt.decode(errors="ignore")))
+        samples[name].append(_spaced(reversed(_words(excerpt.decode(errors="ignore")))))
         volumes[name] += count
     return LanguageIdentifier({name: b"".join(samples[name]) for name, _ in volumes.most_common()})
 
 
-def _plain(text: str) -> bytes:
-    return text.lower().encode().translate(None, _NOT_LANGUAGE)
+def _words(text: str) -> list[bytes]:
+    return text.lower().encode().translate(None, _NOT_LANGUAGE).split()
+
+
+def _spaced(words: Iterable[bytes]) -> bytes:
+    return b" ".join([b"", *words])

@@ -89,6 +89,22 @@ def test_only_texts_without_a_letter_have_no_closest_language(spark, corpus_fold
         assert row.held_out == corpus.in_fold(row.doc_id, 2, 4)
 
 
+def test_the_layout_of_a_text_does_not_change_its_verdict(spark):
+    training = [(0, corpus.prose(0, 2_000), "en"), (1, corpus.prose(1, 2_000, "de").replace(" ", " | "), "de")]
+    model = fit_language_identifier(corpus.documents(spark, training))
+    texts = [(i, gap.join(corpus.prose(2, 20).split())) for i, gap in enumerate([" ", " | ", "\n", " \t "])]
+    (verdict,) = {row[1:] for row in model.identify(corpus.documents(spark, texts)).collect()}
+    assert verdict[0] == "en"
+
+
+def test_a_footer_that_one_dictionary_holds_does_not_decide(spark):
+    footer = corpus.prose("footer", 24)
+    training = [(i, corpus.prose(i, 30, lang), lang) for i in range(40) for lang in ("en", "de")]
+    model = fit_language_identifier(corpus.documents(spark, [*training, (99, footer, "de")]))
+    (row,) = model.identify(corpus.documents(spark, [(0, f"{corpus.prose('own', 4)}\n{footer}")])).collect()
+    assert row.closest == "en"
+
+
 def test_narrow_margins_are_rejected_and_long_texts_are_judged_whole(spark):
     training = [(0, corpus.prose(0, 3_000, lang), lang) for lang in ("en", "fr", "de", "fr")] + [(1, "unnamed", None)]
     model = fit_language_identifier(corpus.documents(spark, training), dictionary_bytes=8_192)
