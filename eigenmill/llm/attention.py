@@ -32,6 +32,7 @@ class Weights(NamedTuple):
 
 class _Activations(NamedTuple):
     x: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
@@ -54,6 +55,10 @@ class Attention:
     window: int = 16
     fast_exp: bool = True
 
+    def __post_init__(self) -> None:
+        if self.width % 2:
+            raise ValueError(f"the width must be even, not {self.width}")
+
     def initial_weights(self, seed: int) -> np.ndarray:
         size = sum(map(math.prod, self._shapes))
         return np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
@@ -72,47 +77,60 @@ class Attention:
 
     def gradient(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The flat gradient of minus the sum of `log_probabilities` over the `counted` positions."""
-        x, queries, attention, context, hidden, odds, totals = self._forward(weights, inputs)
-        odds.ravel()[self._places(targets)] -= totals
-        scale = (counted.ravel() / totals)[:, None]
-
-        d_hidden = odds @ weights.output * scale
-        d_context = d_hidden @ weights.value.T
-        d_scores = d_context.reshape(x.shape) @ x.mT
-        d_scores -= _row_sums(d_context * context).reshape(-1, self.window, 1)
+        x, keys, queries, attention, context, hidden, odds, totals = self._forward(weights, inputs)
+        np.subtract.at(odds.ravel(), self._places(targets), totals)
+        scale = (counted.ravel() / totals).repeat(self.width).reshape(x.shape)
+        d_output = _outer_sum(odds, hidden * scale)
+        d_hidden = odds @ weights.output
+        d_hidden *= scale
+
+        d_context = _project(d_hidden, weights.value.T)
+        d_scores = d_context @ keys
+        d_scores -= _project(d_context * context, np.ones((self.width, self.window), x.dtype))
         d_scores *= attention
-        d_queries = (d_scores @ x).reshape(queries.shape)
-        d_x = (attention.mT @ d_context.reshape(x.shape) + d_scores.mT @ queries.reshape(x.shape)).ravel()
-        d_x += (d_hidden + d_queries @ weights.affinity.T).ravel()
+        d_queries = d_scores @ x
+        d_x = attention.mT @ d_context
+        d_x += d_scores.mT @ queries
+        d_x += _project(d_queries, weights.affinity.T)
+        d_x += d_hidden
 
-        d_embedding = np.zeros(weights.embedding.size, x.dtype)
-        np.add.at(d_embedding, self._cells.take(inputs.ravel(), axis=0).ravel(), d_x)
-        d_affinity = x.reshape(queries.shape).T @ d_queries
         d_bias = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
-        parts = d_embedding, d_affinity, d_bias, context.T @ d_hidden, odds.T @ (hidden * scale)
+        parts = self._by_input(inputs, d_x), _outer_sum(x, d_queries), d_bias, _outer_sum(context, d_hidden), d_output
         return np.concatenate([part.ravel() for part in parts], dtype=x.dtype)
 
     def _forward(self, weights: Weights, inputs: np.ndarray, skip: int = 0) -> _Activations:
-        """`x` and `attention` are by window. The rest have a row for each position from `skip` on."""
+        """`x` and `keys` cover whole windows, and the rest the positions from `skip` on. `totals` is flat."""
         x = weights.embedding.take(inputs, axis=0)
-        own = x[:, skip:].reshape(-1, self.width)
-        queries = own @ weights.affinity
-        attention = self._exp(queries.reshape(len(x), -1, self.width) @ x.mT)
+        keys, own = x.mT.copy(), np.ascontiguousarray(x[:, skip:])
+        queries = _project(own, weights.affinity)
+        attention = self._exp_of_product(queries, keys)
         attention *= (np.exp(weights.distance_bias)[self._distances] * self._causal_mask)[skip:]
-        attention /= _row_sums(attention).reshape(len(x), -1, 1)
-        context = (attention @ x).reshape(own.shape)
-        hidden = own + context @ weights.value
-        odds = self._exp(hidden @ weights.output.T)
-        return _Activations(x, queries, attention, context, hidden, odds, _row_sums(odds))
-
-    def _exp(self, logits: np.ndarray) -> np.ndarray:
-        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+        attention /= _project(attention, np.ones((self.window, self.window), x.dtype))
+        context = attention @ x
+        hidden = _project(context, weights.value)
+        hidden += own
+        odds = self._exp_of_product(hidden, weights.output.T.copy())
+        totals = odds.reshape(-1, self.outputs) @ np.ones(self.outputs, x.dtype)
+        return _Activations(x, keys, queries, attention, context, hidden, odds, totals)
+
+    def _exp_of_product(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        unit = _FLOAT_EXPONENT_UNIT / math.log(2) if self.fast_exp else 1
+        logits, limit = left @ (right * unit), _LARGEST_LOGIT * unit
+        if max(logits.max(), -logits.min()) > limit:
+            logits.clip(-limit, limit, out=logits)
         if not self.fast_exp:
             return np.exp(logits, out=logits)
-        logits *= _FLOAT_EXPONENT_UNIT / math.log(2)
-        bits = logits.astype(np.int32)
+        bits = logits.view(np.int32)
+        np.copyto(bits.ravel(), logits.ravel(), casting="unsafe")
         bits += _FLOAT_EXPONENT_BIAS * _FLOAT_EXPONENT_UNIT
-        return bits.view(np.float32)
+        return logits
+
+    def _by_input(self, inputs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The sum of the rows of each input. As complex numbers, two values are scattered at a time."""
+        pairs = rows.view(np.result_type(rows, np.complex64)).ravel()
+        sums = np.zeros(self._cells.size, pairs.dtype)
+        np.add.at(sums, self._cells.take(inputs.ravel(), axis=0).ravel(), pairs)
+        return sums.view(rows.dtype)
 
     def _places(self, targets: np.ndarray) -> np.ndarray:
         return np.arange(0, targets.size * self.outputs, self.outputs) + targets.ravel()
@@ -132,9 +150,14 @@ class Attention:
 
     @cached_property
     def _cells(self) -> np.ndarray:
-        return np.arange(self.inputs * self.width).reshape(self.inputs, self.width)
+        return np.arange(self.inputs * self.width // 2).reshape(self.inputs, -1)
+
+
+def _project(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """All positions times one matrix. With a matrix of ones, this spreads row sums faster than broadcasting does."""
+    return (rows.reshape(-1, len(matrix)) @ np.ascontiguousarray(matrix)).reshape(*rows.shape[:-1], -1)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    # For short rows, a product is several times faster than `sum`.
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of the outer products of all positions."""
+    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])

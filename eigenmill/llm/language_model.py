@@ -28,6 +28,7 @@ from eigenmill.operators.passes import tree_aggregate
 # The texts are dealt into 512 lots, and a phase trains on the lots from one of these numbers up to the next.
 _PHASES = (0, 1, 8, 64, 512)
 _WINDOWS_PER_STEP = 128
+_WINDOWS_SCORED_AT_ONCE = 240
 _WORDS_AT_ONCE = 2**15
 
 
@@ -109,7 +110,7 @@ class LanguageModel:
         ids, bounds = _unpack(packed, len(self.vocabulary.classes))
         totals = np.add.reduceat(self.vocabulary.log_shares.take(ids), bounds[:-1])
         weights = self.network.unpack(self.weights)
-        for texts, inputs, targets, counted in self._windows(ids, bounds, overlap):
+        for texts, inputs, targets, counted in self._windows(ids, bounds, _WINDOWS_SCORED_AT_ONCE, overlap):
             scores = self.network.log_probabilities(weights, inputs, targets)
             np.add.at(totals, texts, (scores * counted).sum(axis=1, dtype=np.float64))
         return pa.array(totals / np.log(10))
@@ -122,13 +123,13 @@ class LanguageModel:
         for packed in (batch["ids"][rows] for batch in batches for rows in pieces(batch["ids"])):
             ids, bounds = _unpack(packed, len(self.vocabulary.classes))
             tokens += len(ids)
-            for _, inputs, targets, counted in self._windows(ids, bounds, overlap=0):
+            for _, inputs, targets, counted in self._windows(ids, bounds, _WINDOWS_PER_STEP, overlap=0):
                 gradient = self.network.gradient(weights, inputs, targets, counted)
                 squares += gradient**2
                 flat -= rate * gradient / np.sqrt(squares)
         return tokens * np.concatenate([[1.0], flat, squares])
 
-    def _windows(self, ids: np.ndarray, bounds: np.ndarray, overlap: int) -> Iterator[list[np.ndarray]]:
+    def _windows(self, ids: np.ndarray, bounds: np.ndarray, size: int, overlap: int) -> Iterator[list[np.ndarray]]:
         """Batches of windows from all over the texts: their texts, inputs, targets, and the positions that count.
 
         Inputs that are only context have no target. The end of one text is the first input of the next, and no
@@ -138,17 +139,18 @@ class LanguageModel:
         firsts = np.append(0, np.cumsum(np.maximum(-((overlap - np.diff(bounds)) // stride), 1)))
         text = owners(firsts)
         start = bounds[text] + (np.arange(len(text)) - firsts[text]) * stride
-        context, left = np.where(start > bounds[text], overlap, 0), bounds[text + 1] - start
+        context = np.where(start > bounds[text], overlap, 0)
+        windows = np.column_stack([text, start, np.minimum(bounds[text + 1] - start, length)])
         inputs, targets = (
             np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, length)), length)
             for values in (self.vocabulary.inputs.take(np.roll(ids, 1)), self.vocabulary.classes.take(ids))
         )
         for skip in np.unique(context):
             own = np.flatnonzero(context == skip)
-            counted = np.arange(skip, length) < left[own, None]
-            windows = text[own], inputs[start[own]], targets[start[own], skip:], counted
-            steps = -(-len(own) // _WINDOWS_PER_STEP)
-            yield from ([part[step::steps].copy() for part in windows] for step in range(steps))
+            steps, counted = -(-len(own) // size), np.arange(skip, length) < np.arange(length + 1)[:, None]
+            for step in range(steps):
+                owner, first, filled = windows.take(own[step::steps], axis=0).T
+                yield [owner, inputs[first], targets[first, skip:], counted.take(filled, axis=0)]
 
 
 def fit_language_model(

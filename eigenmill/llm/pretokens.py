@@ -30,7 +30,8 @@ def pretokens(texts: pa.Array, added: Collection[str] = ()) -> Words:
     edges = np.searchsorted(byte_of, bounds)
 
     pattern = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))))
-    spans = [found.span() for text in pairwise(edges.tolist()) if added for found in pattern.finditer(joined, *text)]
+    searched = pairwise(edges.tolist()) if added and pattern.search(joined) else ()
+    spans = [found.span() for text in searched for found in pattern.finditer(joined, *text)]
     barriers = np.zeros(len(byte_of), bool)
     barriers[edges] = barriers[np.array(spans, int)] = True
 

@@ -89,6 +89,15 @@ def test_fast_exponentials_give_probabilities_that_are_close_and_add_up_to_one()
     np.testing.assert_allclose(fast, exact, rtol=0.07)
 
 
+@pytest.mark.parametrize("fast_exp", [False, True])
+def test_huge_logits_still_give_probabilities(fast_exp):
+    network, inputs = replace(NETWORK, fast_exp=fast_exp), np.arange(60).reshape(10, 6) % 7
+    weights = network.unpack(20 * random_weights().astype(np.float32))
+    odds = np.exp([network.log_probabilities(weights, inputs, np.full_like(inputs, target)) for target in range(3)])
+    assert (odds > 0).all()
+    np.testing.assert_allclose(odds.sum(axis=0), 1, rtol=1e-6)
+
+
 def test_the_gradient_matches_finite_differences():
     rng, flat = np.random.default_rng(2), random_weights()
     inputs, targets, counted = rng.integers(0, 7, (5, 6)), rng.integers(0, 3, (5, 6)), rng.random((5, 6)) < 0.7
