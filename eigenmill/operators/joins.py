@@ -59,8 +59,12 @@ class Lookup:
 class Blocks:
     """How to cut two tables that share a bigint `BLOCK` column into pairs of bounded pieces."""
 
-    def __init__(self, sizes: DataFrame):
-        """`sizes` has one row per block, with its number of `left` and `right` rows."""
+    def __init__(self, sizes: DataFrame, together: Sequence[str] = ()):
+        """`sizes` has one row per block, with its number of `left` and `right` rows.
+
+        If columns are named in `together`, the rows of one side that agree in them stay in one piece.
+        """
+        self._together = together
         spark = sizes.sparkSession
         limit = settings.block_rows(spark)
         larger = F.greatest("left", "right")
@@ -119,10 +123,10 @@ class Blocks:
         return left_groups.cogroup(right_groups).applyInArrow(on_pieces, schema)
 
     def _salted(self, df: DataFrame, block: Column, own: str, other: str) -> DataFrame:
-        names = list(map(quote, df.columns))
+        salt = f"xxhash64({', '.join(map(quote, self._together or df.columns))})"
         return df.join(F.broadcast(self._pieces), block == F.col("_heavy"), "left").selectExpr(
-            *names,
-            f"int(pmod(xxhash64({', '.join(names)}), coalesce({own}_pieces, {self._unlisted[own]}))) AS {own}",
+            *map(quote, df.columns),
+            f"int(pmod({salt}, coalesce({own}_pieces, {self._unlisted[own]}))) AS {own}",
             f"explode(sequence(0, coalesce({other}_pieces, {self._unlisted[other]}) - 1)) AS {other}",
         )
 

@@ -1,27 +1,33 @@
 """Nearest-neighbour search and regression between two large tables, exact or approximate.
 
-Both tables are partitioned into `regions` of space. Each region is searched on its own, and the few answers that
-a query gets from different regions are merged.
+Both tables are partitioned into `regions` of space. A first search in a query's home region bounds the distance of
+its neighbours, so it visits only the few other regions within that bound. What it finds there is sent home and
+merged with a last search. Most neighbours lie at home, and searching twice keeps those out of every shuffle.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eigenmill import settings
 from eigenmill.functions.columns import all_finite, as_doubles, pick, quote, require_integer_key, require_numeric
 from eigenmill.functions.kdtree import KdTree
-from eigenmill.operators.joins import Blocks
+from eigenmill.operators.joins import BLOCK, Blocks, Lookup
 from eigenmill.operators.linear import PREDICTED
 from eigenmill.operators.moments import rough_centre, summarize
-from eigenmill.operators.regions import Space, into_regions
-from eigenmill.sources.storage import cached
+from eigenmill.operators.regions import Regions, Space
+from eigenmill.sources.storage import cached, checkpoint, lean_checkpoint
 
 _NEIGHBOURS = "array<struct<distance: double, id: bigint, value: double>>"
 _LEAF_POINTS = 192
+_QUERIES_AT_ONCE = 30_000
+# Any k candidates bound the distance of the k nearest, so the first search need not find the very best.
+_BOUNDING_REACH = 0.5
 
 
 def nearest_neighbours(
@@ -41,6 +47,7 @@ def nearest_neighbours(
     Distance is Euclidean; `standardize` divides each feature by its deviation over the training rows. Ties go
     to the smaller `key`, a unique integer. With `reach` 1 the search is exact; a lower one searches only that
     share of the distance to the k-th neighbour, which in many dimensions saves most work and misses few.
+    The queries are read twice.
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError(f"k must be positive and reach in (0, 1], not {k} and {reach}")
@@ -59,12 +66,20 @@ def nearest_neighbours(
         if not moments.count:
             return carried.withColumn("neighbours", F.array().cast(_NEIGHBOURS))
         space = Space.from_moments(moments, standardize)
-        wanted, offered = into_regions(wanted, offered, space, k, reach)
+        regions = Regions(offered, space, k, reach)
+
+    search, residents = _Search(space, k, reach), regions.at_home(wanted)
+    homes = _Homes(residents, regions.candidates)
+    bounded = homes.search(residents, search.bound, f"{residents.schema.toDDL()}, bound double", F.min("bound"))
+    residents = lean_checkpoint(bounded)
+
+    sides = regions.abroad(residents.drop("row")), regions.candidates
+    found = Blocks.measure(*sides).cogroup(*sides, search.visit, f"id bigint, home bigint, neighbours {_NEIGHBOURS}")
+    returned = residents.unionByName(lean_checkpoint(found).withColumnRenamed("home", BLOCK), allowMissingColumns=True)
 
     schema = f"{wanted.select('id', 'row').schema.toDDL()}, neighbours {_NEIGHBOURS}"
-    answers = Blocks.measure(wanted, offered).cogroup(wanted, offered, partial(_answer, space, k, reach), schema)
-    merged = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k).alias("neighbours")
-    return answers.groupBy("id").agg(F.first("row").alias("row"), merged).select("row.*", "neighbours")
+    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours")))), 1, k)
+    return homes.search(returned, search.complete, schema, merged).select("row.*", "neighbours")
 
 
 def knn_regression(
@@ -82,28 +97,81 @@ def knn_regression(
     return nearest_neighbours(train, queries, key, features, target, k, reach, keep).withColumn(PREDICTED, mean)
 
 
-def _answer(space: Space, k: int, reach: float, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """The queries that find neighbours in one region. Queries at the same point share one search."""
-    copy_of = queries["point"].combine_chunks().dictionary_encode().indices
-    distinct = queries.take(np.unique(copy_of, return_index=True)[1])
-    neighbours = _search(space, k, reach, distinct, candidates).take(copy_of)
-    answered = np.asarray(neighbours.value_lengths()) > 0
-    return queries.select(["id", "row"]).append_column("neighbours", neighbours).filter(answered)
-
-
-def _search(space: Space, k: int, reach: float, queries: pa.Table, candidates: pa.Table) -> pa.ListArray:
-    wanted, offered = space.raw(queries), space.raw(candidates)
-    tree = KdTree(space.placed(offered), max(_LEAF_POINTS, 4 * k), k)
-    # An approximate bound may be too tight, so at home a query takes its best at any distance.
-    bound = np.where(np.asarray(queries["home"]), np.inf, np.asarray(queries["bound"]))
-    i, j = tree.shortlist(space.placed(wanted), k, bound, reach)
-
-    # Scaling the raw differences makes rows with equal absolute differences tie exactly.
-    distance = np.sqrt(np.square((wanted[i] - offered[j]) / space.scaler.scale).sum(axis=1))
-    order = np.lexsort((np.asarray(candidates["id"])[j], distance, i))
-    rank = np.arange(len(order)) - np.searchsorted(i[order], i[order])
-    best = order[rank < k]
-
-    found = candidates.select(["id", "value"]).take(j[best]).add_column(0, "distance", [distance[best]])
-    offsets = np.searchsorted(i[best], np.arange(len(queries) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, found.to_struct_array().combine_chunks())
+class _Homes:
+    """The meeting of queries with the candidates of their own regions, in pairs of bounded pieces."""
+
+    def __init__(self, queries: DataFrame, candidates: DataFrame):
+        sizes = checkpoint(Blocks.sizes(queries, candidates))
+        divided = sizes.where(F.col("right") > settings.block_rows(sizes.sparkSession)).select(BLOCK)
+        self._divided = None if divided.isEmpty() else Lookup(divided, [BLOCK])
+        self._candidates, self._pieces = candidates, Blocks(sizes, together=["id"])
+
+    def search(
+        self, rows: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str, merged: Column
+    ) -> DataFrame:
+        """The kernel's row for each query. Where the candidates are divided, its last column is `merged` over them."""
+        sides = rows, self._candidates
+        if not self._divided:
+            return self._pieces.cogroup(*sides, kernel, schema)
+        whole, parts = (
+            self._pieces.cogroup(*(self._divided.attach(side, how) for side in sides), kernel, schema)
+            for how in ("anti", "inner")
+        )
+        return whole.union(parts.groupBy("id").agg(*map(F.first, parts.columns[1:-1]), merged))
+
+
+@dataclass(frozen=True, eq=False)
+class _Search:
+    """What a task does with a piece of a region's queries and a piece of its candidates."""
+
+    space: Space
+    k: int
+    reach: float
+
+    def bound(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        """Add a `bound` whose share `reach` holds `k` candidates; infinite without so many."""
+        found = self._nearest(queries, candidates, np.full(len(queries), np.inf), min(self.reach, _BOUNDING_REACH))
+        full, distance = np.asarray(found.value_lengths()) == self.k, np.full(len(queries), np.inf)
+        distance[full] = np.asarray(found.values.field("distance"))[np.asarray(found.offsets)[1:][full] - 1]
+        return queries.append_column("bound", pa.array(distance / self.reach))
+
+    def visit(self, visitors: pa.Table, candidates: pa.Table) -> pa.Table:
+        """The visitors that find `neighbours` within their bound."""
+        found = self._nearest(visitors, candidates, np.asarray(visitors["bound"]), self.reach)
+        answered = np.asarray(found.value_lengths()) > 0
+        return visitors.select(["id", "home"]).append_column("neighbours", found).filter(answered)
+
+    def complete(self, rows: pa.Table, candidates: pa.Table) -> pa.Table:
+        """Each query's `neighbours`. Rows without a point hold what the query with their `id` found abroad."""
+        owner = np.asarray(rows["id"].combine_chunks().dictionary_encode("encode").indices)
+        asking = np.asarray(rows["point"].is_valid(), dtype=bool)
+        queries = rows.drop_columns("neighbours").filter(asking)
+        at_home = self._nearest(queries, candidates, np.asarray(queries["bound"]), self.reach)
+        found = pa.concat_arrays([at_home, *rows["neighbours"].filter(~asking).cast(at_home.type).chunks])
+        finder = np.concatenate([owner[asking], owner[~asking]])[np.asarray(found.value_parent_indices())]
+        answers = queries.select(["id", "row"]).take(np.unique(owner[asking], return_index=True)[1])
+        return answers.append_column("neighbours", self._best(finder, found.flatten(), len(answers)))
+
+    def _nearest(self, queries: pa.Table, candidates: pa.Table, bound: np.ndarray, reach: float) -> pa.ListArray:
+        """Each query's best candidates within its bound. Queries at the same point share one search."""
+        copy_of = queries["point"].combine_chunks().dictionary_encode().indices
+        distinct = np.unique(copy_of, return_index=True)[1]
+        wanted, offered = self.space.raw(queries), self.space.raw(candidates)
+        tree = KdTree(self.space.placed(offered), max(_LEAF_POINTS, 4 * self.k), self.k)
+        labels, lists = candidates.select(["id", "value"]).combine_chunks(), []
+        for rows in np.array_split(distinct, len(distinct) // _QUERIES_AT_ONCE + 1):
+            i, j = tree.shortlist(self.space.placed(wanted[rows]), self.k, bound[rows], reach)
+            # Scaling the raw differences makes rows with equal absolute differences tie exactly.
+            distance = np.sqrt(np.square((wanted[rows[i]] - offered[j]) / self.space.scaler.scale).sum(axis=1))
+            fields = pa.array(distance), *(column.combine_chunks() for column in labels.take(j).columns)
+            lists.append(self._best(i, pa.StructArray.from_arrays(fields, ["distance", "id", "value"]), len(rows)))
+        return pa.concat_arrays(lists).take(copy_of)
+
+    def _best(self, finder: np.ndarray, found: pa.StructArray, n_queries: int) -> pa.ListArray:
+        """For each query, the first `k` by distance and id of the neighbours whose `finder` it is."""
+        keys = pa.record_batch({"finder": finder, "distance": found.field("distance"), "id": found.field("id")})
+        order = np.asarray(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+        counts = np.bincount(finder, minlength=n_queries)
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+        offsets = np.append(0, np.cumsum(np.minimum(counts, self.k))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, found.take(order[rank < self.k]))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from eigenmill.functions.columns import column, pick
 from eigenmill.operators.cumulative import running_totals
 from eigenmill.operators.neighbours import nearest_neighbours
-from eigenmill.sources.storage import checkpoint
+from eigenmill.sources.storage import cached, lean_checkpoint
 
 
 def k_distances(df: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
     """Each complete row's `k_distance`: the smallest radius that holds `k` rows, itself included; else null."""
-    points = checkpoint(pick(df, [key, *features])).withColumn("_unused", F.lit(0.0))
-    found = nearest_neighbours(points, points, key, features, "_unused", k, standardize=False)
+    with cached(pick(df, [key, *features])) as rows:
+        points = rows.withColumn("_unused", F.lit(0.0))
+        found = nearest_neighbours(points, points, key, features, "_unused", k, standardize=False)
     return found.select(column(key), F.get("neighbours.distance", k - 1).alias("k_distance"))
 
 
@@ -31,5 +32,5 @@ def knee(df: DataFrame, value: str) -> float | None:
 
 def choose_radius(df: DataFrame, key: str, features: Sequence[str], min_samples: int) -> DataFrame:
     """`k_distances` for `min_samples`, with their `knee` as `radius` in every row."""
-    distances = checkpoint(k_distances(df, key, features, min_samples))
+    distances = lean_checkpoint(k_distances(df, key, features, min_samples))
     return distances.withColumn("radius", F.lit(knee(distances, "k_distance")).cast("double"))

@@ -1,14 +1,13 @@
 """Partitioning two tables of points so that each query meets its nearest candidates.
 
 Space is cut into regions of about equal numbers of candidates, along cuts taken from a sample of them (the guides)
-as in a range partitioning. The guides also bound how far a query's neighbours can be, so a query is copied only to
-the regions within that distance. The sample only steers: every candidate lands in exactly one region.
+as in a range partitioning. The sample only steers: every candidate lands in exactly one region. A query has its home
+in one region too, and is copied to the others that lie within a known bound on its neighbours' distance.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -24,10 +23,10 @@ from eigenmill.operators.joins import BLOCK, Blocks
 from eigenmill.operators.moments import Moments
 from eigenmill.operators.pca import principal_axes
 from eigenmill.operators.scaling import Scaler
-from eigenmill.session import concurrently
-from eigenmill.sources.storage import checkpoint
+from eigenmill.sources.storage import checkpoint, lean_checkpoint
 
-_GUIDES_PER_REGION = 256
+# An approximate search also estimates distances from the guides, which takes more of them than placing the cuts.
+_GUIDES_PER_REGION, _GUIDES_PER_APPROXIMATE_REGION = 64, 256
 _MIN_REGION_ROWS = 4096
 # Halving at the median until a region is small enough leaves regions about this full.
 _REGION_FILL = 0.75
@@ -74,48 +73,51 @@ class _Cut:
         """The same guides give the same regions in every task, whatever their order."""
         return KdTree(self.space.placed(np.unique(guides, axis=0)), self.guides_per_region, self.k)
 
-    def route_candidates(self, table: pa.Table, regions: KdTree) -> pa.Table:
+    def route_home(self, table: pa.Table, regions: KdTree) -> pa.Table:
         return _subdivided(table, regions.locate(self.space.placed(self.space.raw(table))))
 
-    def route_queries(self, table: pa.Table, regions: KdTree) -> pa.Table:
+    def route_around(self, table: pa.Table, regions: KdTree) -> pa.Table:
         """Copy each query to every region that can hold a neighbour, or is likely to if `reach` is below 1."""
-        points = self.space.placed(self.space.raw(table))
-        # Among all candidates, neighbours usually lie closer than among the guides by the root of their share.
-        shrink = 1.0 if self.reach == 1 else self.sampled ** (1 / points.shape[1])
-        bound = np.minimum(np.asarray(table["bound"]), shrink * regions.enclosing_radius(points, self.k))
+        points, bound = self.space.placed(self.space.raw(table)), np.asarray(table["bound"])
+        if self.reach < 1:
+            # Among all candidates, neighbours usually lie closer than among the guides by the root of their share.
+            shrink = self.sampled ** (1 / points.shape[1])
+            bound = np.minimum(bound, shrink * regions.enclosing_radius(points, self.k))
         rows, leaves = regions.leaves_within(points, bound * self.reach)
-        home = np.asarray(table["home"])[rows] & (leaves == regions.locate(points)[rows])
-        return _replaced(_subdivided(table.take(rows), leaves), {"bound": bound[rows], "home": home})
-
-
-def into_regions(
-    queries: DataFrame, candidates: DataFrame, space: Space, k: int, reach: float
-) -> tuple[DataFrame, DataFrame]:
-    """Both tables, checkpointed, with their features packed and their region in `BLOCK`. Each needs a unique `id`.
-
-    A query's copies also carry the `bound` on its k-th neighbour's distance, and whether the region is its `home`,
-    which holds at least `k` candidates if there are that many. The candidates are read twice.
-    """
-    spark, names = queries.sparkSession, space.scaler.features
-    first, *further = _plan_cuts(spark, space, k, reach)
-    # These regions go to every task, so their guides are held to one block.
-    guides = first.guides(candidates).select(*names).limit(settings.block_rows(spark)).toArrow()
-    regions = first.regions(blocks.from_columns(guides, names))
-
-    unbounded = queries.withColumns({"bound": F.lit(math.inf), "home": F.lit(True)})
-    queries, candidates = concurrently(
-        spark,
-        partial(_cut_everywhere, unbounded, names, first.route_queries, regions),
-        partial(_cut_everywhere, _contenders(candidates, names, k), names, first.route_candidates, regions),
-    )
-    for cut in further:
-        guides = cut.guides(candidates).select(BLOCK, "point")
-        queries, candidates = concurrently(
-            spark,
-            partial(_cut_each_region, queries, cut, cut.route_queries, guides),
-            partial(_cut_each_region, candidates, cut, cut.route_candidates, guides),
-        )
-    return queries, candidates
+        return _replaced(_subdivided(table.take(rows), leaves), {"bound": bound[rows]})
+
+
+class Regions:
+    """The `candidates`, checkpointed, with their features packed and their region in `BLOCK`, and the cuts made."""
+
+    def __init__(self, candidates: DataFrame, space: Space, k: int, reach: float):
+        """The candidates need a unique `id`, and are read twice."""
+        spark, self._names = candidates.sparkSession, space.scaler.features
+        self._first, *further = _plan_cuts(spark, space, k, reach)
+        # These regions go to every task, so their guides are held to one block.
+        guides = self._first.guides(candidates).select(*self._names).limit(settings.block_rows(spark)).toArrow()
+        self._top = self._first.regions(blocks.from_columns(guides, self._names))
+
+        self._further: list[tuple[_Cut, DataFrame]] = []
+        self.candidates = lean_checkpoint(self.at_home(_contenders(candidates, self._names, k)))
+        for cut in further:
+            guides = checkpoint(cut.guides(self.candidates).select(BLOCK, "point"))
+            self._further.append((cut, guides))
+            self.candidates = _cut_each_region(self.candidates, cut, cut.route_home, guides)
+
+    def at_home(self, points: DataFrame) -> DataFrame:
+        """Each point, with its features packed and its own region in `BLOCK`."""
+        placed = _cut_everywhere(points, self._first.route_home, self._top, self._names)
+        for cut, guides in self._further:
+            placed = _cut_each_region(placed, cut, cut.route_home, guides)
+        return placed
+
+    def abroad(self, queries: DataFrame) -> DataFrame:
+        """Copy queries that are `at_home` to the other regions within their `bound`. Copies name their `home`."""
+        copies = _cut_everywhere(queries.withColumnRenamed(BLOCK, "home"), self._first.route_around, self._top)
+        for cut, guides in self._further:
+            copies = _cut_each_region(copies, cut, cut.route_around, guides)
+        return copies.where(F.col(BLOCK) != F.col("home"))
 
 
 def _plan_cuts(spark: SparkSession, space: Space, k: int, reach: float) -> list[_Cut]:
@@ -123,7 +125,8 @@ def _plan_cuts(spark: SparkSession, space: Space, k: int, reach: float) -> list[
     n_rows, block_rows = space.scaler.n_rows, settings.block_rows(spark)
     region_rows = min(block_rows / 2, max(_MIN_REGION_ROWS, n_rows / spark.sparkContext.defaultParallelism))
     n_regions = max(n_rows / region_rows, 1)
-    per_region = max(min(_GUIDES_PER_REGION, block_rows // 16), 4 * k)
+    enough = _GUIDES_PER_REGION if reach == 1 else _GUIDES_PER_APPROXIMATE_REGION
+    per_region = max(min(enough, block_rows // 16), 4 * k)
     max_fan_out = max(block_rows // (2 * per_region), 2)
     levels = max(math.ceil(math.log(n_regions, max_fan_out)), 1)
     guide_counts = (_REGION_FILL * per_region * n_regions ** (level / levels) for level in range(1, levels + 1))
@@ -136,15 +139,19 @@ def _contenders(candidates: DataFrame, names: Sequence[str], k: int) -> DataFram
     return candidates.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
-def _cut_everywhere(df: DataFrame, names: Sequence[str], route: _Route, regions: KdTree) -> DataFrame:
+def _cut_everywhere(df: DataFrame, route: _Route, regions: KdTree, unpacked: Sequence[str] = ()) -> DataFrame:
+    """Make the first cut. Features that are still `unpacked` become the column `point`."""
+
     def pack_and_route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = blocks.pack(blocks.from_columns(batch, names))
-            table = pa.table(batch).drop_columns(names).append_column("point", points)
+        for table in map(pa.table, batches):
+            if unpacked:
+                points = blocks.pack(blocks.from_columns(table, unpacked))
+                table = table.drop_columns(unpacked).append_column("point", points)
             yield from route(table, regions).to_batches()
 
     uncut = df.withColumn(BLOCK, F.lit(0).cast("bigint"))
-    return checkpoint(uncut.mapInArrow(pack_and_route, f"{uncut.drop(*names).schema.toDDL()}, point binary"))
+    schema = f"{uncut.drop(*unpacked).schema.toDDL()}, point binary" if unpacked else uncut.schema
+    return uncut.mapInArrow(pack_and_route, schema)
 
 
 def _cut_each_region(df: DataFrame, cut: _Cut, route: _Route, guides: DataFrame) -> DataFrame:
@@ -153,7 +160,7 @@ def _cut_each_region(df: DataFrame, cut: _Cut, route: _Route, guides: DataFrame)
     def by_own_guides(rows: pa.Table, own: pa.Table) -> pa.Table:
         return route(rows, cut.regions(cut.space.raw(own)))
 
-    return checkpoint(Blocks(Blocks.left_sizes(df)).cogroup(df, guides, by_own_guides, df.schema))
+    return lean_checkpoint(Blocks(Blocks.left_sizes(df)).cogroup(df, guides, by_own_guides, df.schema))
 
 
 def _subdivided(table: pa.Table, leaves: np.ndarray) -> pa.Table:

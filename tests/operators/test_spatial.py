@@ -1,5 +1,7 @@
 """Neighbour search and density clustering against brute force, on ties, copies and crowds."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -13,11 +15,11 @@ from eigenmill.operators import regions
 from eigenmill.operators.components import connected_components
 from eigenmill.operators.dbscan import dbscan, density_kinds
 from eigenmill.operators.joins import Blocks
-from eigenmill.operators.neighbours import knn_regression
-from eigenmill.operators.radius import choose_radius
+from eigenmill.operators.neighbours import knn_regression, nearest_neighbours
+from eigenmill.operators.radius import choose_radius, k_distances
 from eigenmill.operators.tiles import Tiles
 from eigenmill.plans.wine.quality import NEIGHBOUR_REACH
-from tests.support import assert_close, brute_dbscan, configured, distances, fetch, frame
+from tests.support import assert_close, brute_dbscan, configured, distances, fetch, frame, physical_plan
 
 LATTICE_POINTS = arrays(float, st.tuples(st.integers(0, 60), st.just(4)), elements=st.integers(-6, 6))
 
@@ -166,6 +168,38 @@ def test_the_radius_lies_at_the_knee_of_the_exact_distances(spark):
     assert fetch(choose_radius(frame(spark, points[-9:]), "id", list("abc"), 10)).iloc[:, 1:].isna().all(axis=None)
 
 
+def test_few_rows_and_neighbours_are_shuffled_to_find_all_k_distances(spark, monkeypatch):
+    cogroup, moved = Blocks.cogroup, []
+
+    def counting_cogroup(blocks, left, right, kernel, schema):
+        listed = left.selectExpr("sum(array_size(neighbours))").first()[0] if "neighbours" in left.columns else 0
+        moved.append((left.count(), listed))
+        return cogroup(blocks, left, right, kernel, schema)
+
+    monkeypatch.setattr(Blocks, "cogroup", counting_cogroup)
+    points = np.random.default_rng(0).normal(size=(60_000, 5))
+    with configured(spark, {settings.BLOCK_ROWS: "8000"}):
+        found = k_distances(frame(spark, points), "id", list("abcde"), 10)
+        result = fetch(found)
+    assert_close(result.k_distance[::600], np.partition(distances(points[::600], points), 9)[:, 9])
+    rows, neighbours = np.max(moved, axis=0) / len(points)
+    assert len(result) == len(points) and rows < 2.5 and neighbours < 10 / 2
+    assert "collect_list" not in physical_plan(found)
+
+
+def test_neighbours_are_exact_when_regions_exceed_a_block(spark, monkeypatch):
+    plan_cuts = regions._plan_cuts
+    monkeypatch.setattr(regions, "_plan_cuts", lambda *arguments: [replace(plan_cuts(*arguments)[0], sampled=0.13)])
+    points = np.random.default_rng(0).integers(0, 12, (900, 3))
+    df = frame(spark, points)
+    with configured(spark, {settings.BLOCK_ROWS: "120"}):
+        found = nearest_neighbours(df, df, "id", list("abc"), "a", standardize=False)
+        result = fetch(found)
+    expected = np.argsort(distances(points, points), axis=1, kind="stable")[:, :5]
+    assert [[each["id"] for each in row] for row in result.neighbours] == expected.tolist()
+    assert "collect_list" in physical_plan(found)
+
+
 def test_components_of_chains_and_stars_too_large_for_one_task(spark):
     chain, star = np.split(np.random.default_rng(0).permutation(200) - 50, [120])
     edges = frame(spark, a=[*chain[1:], *star, 999], b=[*chain[:-1], *[star[0]] * 80, 999]).drop("id")
