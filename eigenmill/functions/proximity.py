@@ -7,6 +7,7 @@ import numpy as np
 
 _STRIP_AXES = 2
 _MARGIN = 1e-6
+_PROBES_AT_ONCE = 2**13
 _CANDIDATES_AT_ONCE = 2**16
 
 
@@ -18,29 +19,42 @@ def pairs_within(probes: np.ndarray, points: np.ndarray, radius: float) -> Itera
     """
     if not len(probes) or not len(points):
         return
-    both = np.concatenate([probes, points])[:, : 1 + _STRIP_AXES]
-    units = (both - both.min(axis=0)) / (radius * (1 + _MARGIN)) + 1
-    strips, insets = np.divmod(units[:, 1:], 1)
+    places, insets, strides = _along_strips(probes, points, radius)
+    probe_places, point_places = np.split(places, [len(probes)])
+    point_order = np.argsort(point_places)
+    point_places, point_axes = point_places[point_order], [axis[point_order] for axis in points.T]
+
+    for chosen in np.array_split(np.argsort(probe_places), len(probes) // _PROBES_AT_ONCE + 1):
+        starts, counts = _stretches(probe_places[chosen], insets[chosen].T, strides, point_places)
+        probe_axes, ends = probes[chosen].T.copy(), np.cumsum(counts)
+        for stretches in np.split(np.arange(len(counts)), np.flatnonzero(np.diff(ends // _CANDIDATES_AT_ONCE)) + 1):
+            lengths = counts[stretches]
+            i = np.repeat(stretches % len(chosen), lengths)
+            j = np.arange(len(i)) + np.repeat(starts[stretches] + lengths - np.cumsum(lengths), lengths)
+            squared = sum(np.square(a[i] - b[j]) for a, b in zip(probe_axes, point_axes))
+            within = np.flatnonzero(np.sqrt(squared) <= radius)
+            yield chosen[i[within]], point_order[j[within]]
+
+
+def _along_strips(probes: np.ndarray, points: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
+    """Each row's place on the strips laid end to end, each probe's insets in its strip, and the strips' strides."""
+    units = np.concatenate([probes[:, : 1 + _STRIP_AXES], points[:, : 1 + _STRIP_AXES]], dtype=float)
+    units -= units.min(axis=0)
+    units /= radius * (1 + _MARGIN)
+    units += 1
     strides = (units.max() + 2) ** np.arange(1, units.shape[1])
-    probe_places, point_places = np.split(units[:, 0] + strips @ strides, [len(probes)])
-    probe_order, point_order = np.argsort(probe_places), np.argsort(point_places)
-    insets, point_places = insets[probe_order].T, point_places[point_order]
+    return units[:, 0] + np.floor(units[:, 1:]) @ strides, units[: len(probes), 1:] % 1, strides
+
 
+def _stretches(
+    places: np.ndarray, insets: np.ndarray, strides: np.ndarray, point_places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length among the sorted points of every probe's stretch, for one adjacent strip after another."""
     shifts = np.array(list(product((-1, 0, 1), repeat=len(strides))))
     gaps = np.square(np.where(shifts[..., None] < 0, insets, shifts[..., None] * (1 - insets))).sum(axis=1)
-    reach, middles = np.sqrt(np.maximum(1 - gaps, 0)), probe_places[probe_order] + (shifts @ strides)[:, None]
+    reach, middles = np.sqrt(np.maximum(1 - gaps, 0)), places + (shifts @ strides)[:, None]
     starts = np.searchsorted(point_places, middles - reach)
-    counts = (np.searchsorted(point_places, middles + reach) - starts).ravel()
-    starts, ends = starts.ravel(), np.cumsum(counts)
-
-    probe_axes, point_axes = probes[probe_order].T.copy(), points[point_order].T.copy()
-    for stretches in np.split(np.arange(len(counts)), np.flatnonzero(np.diff(ends // _CANDIDATES_AT_ONCE)) + 1):
-        lengths = counts[stretches]
-        i = np.repeat(stretches % len(probes), lengths)
-        j = np.arange(len(i)) + np.repeat(starts[stretches] + lengths - np.cumsum(lengths), lengths)
-        squared = sum(np.square(a[i] - b[j]) for a, b in zip(probe_axes, point_axes))
-        within = np.flatnonzero(np.sqrt(squared) <= radius)
-        yield probe_order[i[within]], point_order[j[within]]
+    return starts.ravel(), (np.searchsorted(point_places, middles + reach) - starts).ravel()
 
 
 def any_within(a: np.ndarray, b: np.ndarray, radius: float) -> bool:

@@ -1,5 +1,6 @@
 """Neighbour search and density clustering against brute force, on ties, copies and crowds."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -32,6 +33,21 @@ def test_exactly_the_pairs_within_a_radius_are_found(queries, points, width, rad
     assert any_within(queries, points, radius) == bool(found)
 
 
+def test_the_pairs_of_two_full_blocks_need_little_memory_beyond_the_blocks():
+    side = 58
+    points = np.random.default_rng(0).permutation(np.indices([side] * 3, dtype=float).reshape(3, -1).T)
+    counts = np.zeros(len(points), dtype=int)
+    tracemalloc.start()
+    try:
+        for i, _ in pairs_within(points, points, 1.0):
+            np.add.at(counts, i, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (counts == 7 - np.isin(points, [0, side - 1]).sum(axis=1)).all()
+    assert peak < 8 * points.nbytes
+
+
 @given(LATTICE_POINTS, LATTICE_POINTS.filter(len), st.integers(1, 4), st.integers(1, 5))
 def test_the_shortlist_is_the_nearest_points_and_their_ties(queries, points, width, k):
     queries, points = queries[:, :width], points[:, :width]
