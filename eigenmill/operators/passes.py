@@ -26,9 +26,9 @@ def tree_aggregate(
             yield _encode(per_task(chain([first], batches)))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = [pickle.loads(value) for batch in batches for value in batch["result"].to_pylist()]
-        if results:
-            yield _encode(reduce(merge, results))
+        results = (pickle.loads(value.as_buffer()) for batch in batches for value in batch["result"])
+        for first in results:
+            yield _encode(reduce(merge, results, first))
 
     partials = df.coalesce(tasks).mapInArrow(scan, "result binary")
     while tasks > _FAN_IN:

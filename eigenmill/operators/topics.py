@@ -9,9 +9,9 @@ start, which need not be exact, hashes the terms into a fixed number of buckets
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,6 @@ from eigenmill.functions import blocks
 from eigenmill.functions.columns import as_array, column, require_columns
 from eigenmill.functions.text import TOKEN_PATTERN, tokens
 from eigenmill.operators.joins import Lookup
-from eigenmill.operators.passes import tree_aggregate
 from eigenmill.sources.storage import checkpoint
 from eigenmill.sources.tables import local_table
 
@@ -39,6 +38,8 @@ _START_BUCKETS = 2**16
 # The start is good enough once the strengths of the leading directions change by less than this share.
 _START_TOLERANCE = 0.03
 _MIXTURE_STEPS = 6
+# Spark sizes a batch by its texts, but the work needs several arrays with a number per entry and topic.
+_ENTRIES_AT_ONCE = 2**16
 
 
 class _Counts(NamedTuple):
@@ -56,6 +57,13 @@ class _Counts(NamedTuple):
         weights = blocks.from_lists(weights, len(weights[0])).T.copy()
         return cls(len(entries), *map(np.asarray, (entries.value_parent_indices(), term, count)), weights)
 
+    @classmethod
+    def in_slices(cls, columns: Iterable[pa.ListArray]) -> Iterator["_Counts"]:
+        """All texts, whole and in order, in slices that exceed `_ENTRIES_AT_ONCE` by less than their last text."""
+        for entries in columns:
+            firsts = np.unique(np.asarray(entries.offsets)[:-1] // _ENTRIES_AT_ONCE, return_index=True)[1]
+            yield from (cls.of(entries[start:end]) for start, end in pairwise([*firsts, len(entries)]))
+
     @property
     def bucket(self) -> np.ndarray:
         return self.term % _START_BUCKETS
@@ -86,7 +94,7 @@ class TopicModel:
         A text without a term of the model has equal weights. `key` must be unique.
         """
         k, rows = len(self.descriptions), _with_a_token(df, key, text)
-        mixtures = F.arrow_udf(lambda entries: blocks.to_lists(_attribute(_Counts.of(entries))[0].T), "array<double>")
+        mixtures = F.arrow_udf(_mixtures, "array<double>")
         known = _texts(_term_counts(rows, key, text), self.term_weights).select("id", mixtures("entries"))
         mixed = rows.join(known.toDF(key, "topic_weights"), key, "left")
         mixed = mixed.withColumn("topic_weights", F.coalesce("topic_weights", F.lit([1 / k] * k)))
@@ -156,7 +164,7 @@ def _refine(texts: DataFrame, k: int, weigh: Callable[[_Counts], _Counts] = lamb
     names = [f"topic{i}" for i in range(k)]
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in (weigh(_Counts.of(batch["entries"])) for batch in batches):
+        for counts in map(weigh, _Counts.in_slices(batch["entries"] for batch in batches)):
             mixtures, occurrences = _attribute(counts)
             logs = counts.count * np.log((counts.weights * mixtures.take(counts.text, axis=1)).sum(axis=0))
             terms, term_of = np.unique(counts.term, return_inverse=True)
@@ -184,34 +192,45 @@ def _describe(vocabulary: DataFrame, weights: DataFrame, k: int, n_terms: int) -
 
 def _spectral_start(texts: DataFrame, k: int, max_passes: int, seed: int) -> np.ndarray:
     """Each topic's distribution over the buckets, from subspace iteration on the hashed texts."""
-    tasks = settings.shuffle_partitions(texts.sparkSession)
     directions, strengths = np.random.default_rng(seed).standard_normal((2 * k + 4, _START_BUCKETS)), np.zeros(k)
     for _ in range(max_passes):
-        sums = tree_aggregate(texts, tasks, partial(_co_occurrence_times, directions.astype(np.float32)), np.add)
-        if sums is None:
+        used, sums = _co_occurrence_times(texts, directions.astype(np.float32))
+        if not len(used):
             return np.ones((k, _START_BUCKETS))
-        used, previous = np.flatnonzero(sums[0]), strengths
-        _, singular, leading = np.linalg.svd(sums[1:, used], full_matrices=False)
+        previous = strengths
+        _, singular, leading = np.linalg.svd(sums[1:], full_matrices=False)
         directions, strengths = np.zeros_like(directions), np.pad(singular, (0, k))[:k]
         directions[: len(leading), used] = leading
         if np.allclose(strengths, previous, rtol=_START_TOLERANCE, atol=1e-3):
             break
     topics = np.zeros((k, _START_BUCKETS))
-    topics[:, used] = _starting_topics(leading[:k], sums[0, used], k)
+    topics[:, used] = _starting_topics(leading[:k], sums[0], k)
     return topics
 
 
-def _co_occurrence_times(directions: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """The entries per bucket, then each direction times X'X, where X holds the texts as unit-length TF-IDF rows."""
-    sums = np.zeros((1 + len(directions), _START_BUCKETS))
-    for counts in (_Counts.of(batch["entries"]) for batch in batches):
-        bucket, weights = counts.bucket, np.sqrt(counts.count) * counts.weights[0]
-        weights /= np.sqrt(np.bincount(counts.text, weights**2))[counts.text]
-        scores = counts.per_text(direction[bucket] * weights for direction in directions)
-        np.add.at(sums[0], bucket, 1.0)
-        for total, score in zip(sums[1:], scores):
-            np.add.at(total, bucket, score[counts.text] * weights)
-    return sums
+def _co_occurrence_times(texts: DataFrame, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets in use, and for those the number of entries, then each direction times X'X.
+
+    X holds the texts as unit-length TF-IDF rows. Spark adds up the tasks' sums, which are too large to gather.
+    """
+    names = [f"sum{i}" for i in range(1 + len(directions))]
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), _START_BUCKETS))
+        for counts in _Counts.in_slices(batch["entries"] for batch in batches):
+            bucket, weights = counts.bucket, np.sqrt(counts.count) * counts.weights[0]
+            weights /= np.sqrt(np.bincount(counts.text, weights**2))[counts.text]
+            scores = counts.per_text(direction[bucket] * weights for direction in directions)
+            np.add.at(sums[0], bucket, 1.0)
+            for total, score in zip(sums[1:], scores):
+                np.add.at(total, bucket, score[counts.text] * weights)
+        used = np.flatnonzero(sums[0])
+        yield pa.record_batch([used, *(total[used] for total in sums)], names=["bucket", *names])
+
+    schema = f"bucket bigint, {', '.join(f'{x} double' for x in names)}"
+    partial_sums = texts.coalesce(settings.shuffle_partitions(texts.sparkSession)).mapInArrow(multiply, schema)
+    totals = partial_sums.groupBy("bucket").agg(*(F.sum(x).alias(x) for x in names)).toArrow().sort_by("bucket")
+    return np.asarray(totals["bucket"]), blocks.from_columns(totals, names).T
 
 
 def _starting_topics(leading: np.ndarray, spread: np.ndarray, k: int) -> np.ndarray:
@@ -234,6 +253,10 @@ def _varimax(directions: np.ndarray, max_steps: int = 100) -> np.ndarray:
     return rotated
 
 
+def _mixtures(entries: pa.Array) -> pa.Array:
+    return blocks.to_lists(np.concatenate([_attribute(counts)[0].T for counts in _Counts.in_slices([entries])]))
+
+
 def _attribute(counts: _Counts) -> tuple[np.ndarray, np.ndarray]:
     """Each topic's share of each text, and of the occurrences of each entry."""
     mixtures = np.ones((len(counts.weights), counts.n_texts))

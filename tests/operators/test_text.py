@@ -1,13 +1,16 @@
 """Text operators. All texts are made up for the tests."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eigenmill import settings
+from eigenmill.functions.blocks import to_lists
 from eigenmill.functions.text import passages, tokens
+from eigenmill.operators import topics
 from eigenmill.operators.key_terms import key_terms, summarize_texts
 from eigenmill.operators.naive_bayes import fit_text_filter
 from eigenmill.operators.topics import discover_topics
@@ -75,6 +78,39 @@ def test_planted_topics_are_recovered_and_unknown_words_favour_none(spark):
     assert_close(model.transform(frame(spark, body=["unknown"]), "id", "body").first().topic_weights, [1 / 6] * 6)
 
 
+def test_the_memory_for_topic_mixtures_does_not_grow_with_the_batch():
+    random = np.random.default_rng(0)
+    offsets = np.cumsum([0, *random.integers(1, 200, 5000), 70_000, *random.integers(1, 200, 5000)], dtype=np.int32)
+    term, count = random.integers(1, 9, (2, offsets[-1]))
+    fields = pa.array(term), pa.array(count), to_lists(random.random((offsets[-1], 6)))
+    entries = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["term", "count", "weights"]))
+    tracemalloc.start()
+    try:
+        mixtures = topics._mixtures(entries)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(mixtures) == len(entries) and peak < entries.nbytes / 2
+    for text in range(0, len(entries), 500):
+        assert_close(mixtures[text].as_py(), topics._mixtures(entries.take([text]))[0].as_py())
+
+
+def test_no_step_of_a_topic_model_expands_a_batch_of_long_texts_whole(spark, monkeypatch):
+    attribute = topics._attribute
+
+    def bounded(counts):
+        if len(counts.term) > 70_000:
+            raise ValueError("too many entries are worked on at once")
+        return attribute(counts)
+
+    monkeypatch.setattr(topics, "_attribute", bounded)
+    planted = np.random.default_rng(0).choice(list("pqrst"), 600)
+    df = frame(spark, body=[" ".join(f"{topic}{i}" for i in range(250)) for topic in planted])
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        result = fetch(discover_topics(df, "id", "body", 5).transform(df, "id", "body"), "id")
+    assert [{term[0] for term in terms} for terms in result.topic_terms] == [{topic} for topic in planted]
+
+
 def test_a_topic_made_only_of_the_rarest_of_many_terms_is_found(spark):
     random, planted, texts = np.random.default_rng(0), [], []
     for topic, n_terms, texts_per_term in [("p", 10_500, 9), ("q", 10_500, 9), ("r", 3_000, 7)]:
