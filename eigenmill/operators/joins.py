@@ -22,7 +22,7 @@ from eigenmill.sources.tables import local_table
 MAX_HEAVY_KEYS = 500_000
 
 BLOCK = "_block"
-_LEFT_ROW = "_from_left"
+_ROWS = "_rows"
 # Key frequencies are estimated with about this many sampled rows per block.
 _SAMPLED_PER_BLOCK = 100
 
@@ -81,13 +81,21 @@ class Blocks:
     def measure(cls, left: DataFrame, right: DataFrame) -> Self:
         return cls(cls.sizes(left, right))
 
+    @property
+    def any_split(self) -> bool:
+        return self._pieces is not None
+
     @staticmethod
     def sizes(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Count both tables' rows per block."""
-        sides = left.select(BLOCK, F.lit(True).alias(_LEFT_ROW)).union(right.select(BLOCK, F.lit(False)))
-        from_left = F.col(_LEFT_ROW)
-        counts = F.count_if(from_left).alias("left"), F.count_if(~from_left).alias("right")
-        return sides.groupBy(BLOCK).agg(*counts)
+        """Count both tables' rows per block. A right table that was measured before may come as `counted_right`."""
+        rows = _ROWS if _ROWS in right.columns else "1"
+        sides = left.selectExpr(BLOCK, "1 AS left", "0 AS right").union(right.selectExpr(BLOCK, "0", rows))
+        return sides.groupBy(BLOCK).agg(F.sum("left").alias("left"), F.sum("right").alias("right"))
+
+    @staticmethod
+    def counted_right(sizes: DataFrame) -> DataFrame:
+        """What stands in for the right table of these `sizes`, to measure it against another without reading it."""
+        return sizes.select(BLOCK, F.col("right").alias(_ROWS))
 
     @staticmethod
     def left_sizes(left: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ merged with a last search. Most neighbours lie at home, and searching twice keep
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ from eigenmill.operators.regions import Regions, Space
 from eigenmill.sources.storage import cached, checkpoint, lean_checkpoint
 
 _NEIGHBOURS = "array<struct<distance: double, id: bigint, value: double>>"
+_FOUND = f"id bigint, home bigint, neighbours {_NEIGHBOURS}"
 _LEAF_POINTS = 192
 _QUERIES_AT_ONCE = 30_000
 # Any k candidates bound the distance of the k nearest, so the first search need not find the very best.
@@ -47,7 +49,7 @@ def nearest_neighbours(
     Distance is Euclidean; `standardize` divides each feature by its deviation over the training rows. Ties go
     to the smaller `key`, a unique integer. With `reach` 1 the search is exact; a lower one searches only that
     share of the distance to the k-th neighbour, which in many dimensions saves most work and misses few.
-    The queries are read twice.
+    The queries are read twice. The training rows are cached, unless they already are.
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError(f"k must be positive and reach in (0, 1], not {k} and {reach}")
@@ -61,7 +63,8 @@ def nearest_neighbours(
     complete, usable = queries.where(all_finite(features)), train.where(all_finite([*features, target]))
     carried = pick(complete, [key, *keep])
     wanted = complete.selectExpr(identity, *coordinates, f"struct({', '.join(map(quote, carried.columns))}) AS row")
-    with cached(usable.selectExpr(identity, *coordinates, f"double({quote(target)}) AS value")) as offered:
+    offered = usable.selectExpr(identity, *coordinates, f"double({quote(target)}) AS value")
+    with nullcontext() if train.is_cached else cached(offered):
         moments = summarize(offered, names, rough_centre(offered, names))
         if not moments.count:
             return carried.withColumn("neighbours", F.array().cast(_NEIGHBOURS))
@@ -73,9 +76,13 @@ def nearest_neighbours(
     bounded = homes.search(residents, search.bound, f"{residents.schema.toDDL()}, bound double", F.min("bound"))
     residents = lean_checkpoint(bounded)
 
-    sides = regions.abroad(residents.drop("row")), regions.candidates
-    found = Blocks.measure(*sides).cogroup(*sides, search.visit, f"id bigint, home bigint, neighbours {_NEIGHBOURS}")
-    returned = residents.unionByName(lean_checkpoint(found).withColumnRenamed("home", BLOCK), allowMissingColumns=True)
+    visitors = regions.abroad(residents.drop("row"))
+    visits = Blocks.measure(visitors, Blocks.counted_right(homes.sizes))
+    found = visits.cogroup(visitors, regions.candidates, search.visit, _FOUND)
+    # The last two searches share one shuffle of the candidates, unless a region is split for one of them.
+    if visits.any_split or homes.pieces.any_split:
+        found = lean_checkpoint(found)
+    returned = residents.unionByName(found.withColumnRenamed("home", BLOCK), allowMissingColumns=True)
 
     schema = f"{wanted.select('id', 'row').schema.toDDL()}, neighbours {_NEIGHBOURS}"
     merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours")))), 1, k)
@@ -101,10 +108,10 @@ class _Homes:
     """The meeting of queries with the candidates of their own regions, in pairs of bounded pieces."""
 
     def __init__(self, queries: DataFrame, candidates: DataFrame):
-        sizes = checkpoint(Blocks.sizes(queries, candidates))
-        divided = sizes.where(F.col("right") > settings.block_rows(sizes.sparkSession)).select(BLOCK)
-        self._divided = None if divided.isEmpty() else Lookup(divided, [BLOCK])
-        self._candidates, self._pieces = candidates, Blocks(sizes, together=["id"])
+        self.sizes = checkpoint(Blocks.sizes(queries, candidates))
+        self._candidates, self.pieces = candidates, Blocks(self.sizes, together=["id"])
+        divided = self.sizes.where(F.col("right") > settings.block_rows(queries.sparkSession)).select(BLOCK)
+        self._divided = Lookup(divided, [BLOCK]) if self.pieces.any_split and not divided.isEmpty() else None
 
     def search(
         self, rows: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str, merged: Column
@@ -112,9 +119,9 @@ class _Homes:
         """The kernel's row for each query. Where the candidates are divided, its last column is `merged` over them."""
         sides = rows, self._candidates
         if not self._divided:
-            return self._pieces.cogroup(*sides, kernel, schema)
+            return self.pieces.cogroup(*sides, kernel, schema)
         whole, parts = (
-            self._pieces.cogroup(*(self._divided.attach(side, how) for side in sides), kernel, schema)
+            self.pieces.cogroup(*(self._divided.attach(side, how) for side in sides), kernel, schema)
             for how in ("anti", "inner")
         )
         return whole.union(parts.groupBy("id").agg(*map(F.first, parts.columns[1:-1]), merged))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +11,13 @@ from eigenmill.operators.cumulative import running_totals
 from eigenmill.operators.neighbours import nearest_neighbours
 from eigenmill.sources.storage import cached, lean_checkpoint
 
+# Doubles span some 2,100 doublings on either side of zero, which bounds the bins for any number of rows.
+_BINS_PER_DOUBLING = 32
+
 
 def k_distances(df: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
     """Each complete row's `k_distance`: the smallest radius that holds `k` rows, itself included; else null."""
-    with cached(pick(df, [key, *features])) as rows:
-        points = rows.withColumn("_unused", F.lit(0.0))
+    with cached(pick(df, [key, *features]).withColumn("_unused", F.lit(0))) as points:
         found = nearest_neighbours(points, points, key, features, "_unused", k, standardize=False)
     return found.select(column(key), F.get("neighbours.distance", k - 1).alias("k_distance"))
 
@@ -22,15 +25,33 @@ def k_distances(df: DataFrame, key: str, features: Sequence[str], k: int) -> Dat
 def knee(df: DataFrame, value: str) -> float | None:
     """The value at which the share of rows up to it most exceeds its share of the range; ties go to the smallest."""
     values = df.select(column(value).alias("value")).dropna()
-    low, high = values.agg(F.min("value"), F.max("value")).first()
+    bins = _histogram(values)
+    if not bins:
+        return None
+    starts, ends, counts = zip(*bins)
+    low, high, total = starts[0], ends[-1], sum(counts)
     if low == high:
         return low
-    curve = running_totals(values.groupBy("value").count(), F.col("value"), ["count"])
-    shortfall = (F.col("value") - low) / (high - low) - F.col("count_so_far") / F.col("count_total")
-    return curve.orderBy(shortfall, "value").first().value
+
+    def shortfall(x, rows_so_far):
+        return (x - float(low)) / float(high - low) - rows_so_far / total
+
+    # No value does better than its bin's start would with all of the bin's rows, so only a few bins need sorting.
+    at_best, at_end = (shortfall(np.array(edges, dtype=float), np.cumsum(counts)) for edges in (starts, ends))
+    first, last = np.flatnonzero(~(at_best > at_end.min()))[[0, -1]]
+    near = values.where(F.col("value").between(starts[first], ends[last]))
+    curve = running_totals(near.groupBy("value").count(), F.col("value"), ["count"])
+    return curve.orderBy(shortfall(F.col("value"), F.col("count_so_far") + sum(counts[:first])), "value").first().value
 
 
 def choose_radius(df: DataFrame, key: str, features: Sequence[str], min_samples: int) -> DataFrame:
     """`k_distances` for `min_samples`, with their `knee` as `radius` in every row."""
     distances = lean_checkpoint(k_distances(df, key, features, min_samples))
     return distances.withColumn("radius", F.lit(knee(distances, "k_distance")).cast("double"))
+
+
+def _histogram(values: DataFrame) -> list[tuple[float, float, int]]:
+    """Each bin's smallest and largest `value` and its rows, in order. Bins on a log scale need no range beforehand."""
+    position = F.rint(F.log2(F.abs(F.col("value").cast("double"))) * _BINS_PER_DOUBLING)
+    bins = values.groupBy(F.signum("value"), position).agg(F.min("value"), F.max("value"), F.count("*"))
+    return sorted(row[2:] for row in bins.collect())

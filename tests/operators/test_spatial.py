@@ -14,10 +14,11 @@ from eigenmill.functions.kdtree import KdTree
 from eigenmill.functions.proximity import any_within, pairs_within
 from eigenmill.operators import regions
 from eigenmill.operators.components import connected_components
+from eigenmill.operators.cumulative import running_totals
 from eigenmill.operators.dbscan import dbscan, density_kinds
 from eigenmill.operators.joins import Blocks
 from eigenmill.operators.neighbours import knn_regression, nearest_neighbours
-from eigenmill.operators.radius import choose_radius, k_distances
+from eigenmill.operators.radius import choose_radius, k_distances, knee
 from eigenmill.operators.tiles import Tiles
 from eigenmill.plans.wine.quality import NEIGHBOUR_REACH
 from tests.support import assert_close, brute_dbscan, configured, distances, fetch, frame, physical_plan
@@ -184,6 +185,65 @@ def test_the_radius_lies_at_the_knee_of_the_exact_distances(spark):
     assert fetch(choose_radius(frame(spark, points[-9:]), "id", list("abc"), 10)).iloc[:, 1:].isna().all(axis=None)
 
 
+def test_the_radius_skips_incomplete_rows_and_answers_a_repeated_or_null_id_once(spark):
+    df = frame(spark, key=[1, 1, 2, None, 4, 5, 6], x=[0.0, 0.0, 1.0, 3.0, 13.0, None, np.inf])
+    result = choose_radius(df, "key", ["x"], 2).orderBy("key").collect()
+    assert result == [(None, 2, 2), (1, 0, 2), (2, 1, 2), (4, 10, 2)]
+    assert choose_radius(df.where("key > 4"), "key", ["x"], 2).isEmpty()
+
+
+def brute_knee(values):
+    distinct, counts = np.unique(values, return_counts=True)
+    return distinct[np.argmin((distinct - distinct[0]) / np.ptp(distinct) - np.cumsum(counts) / len(values))]
+
+
+@pytest.mark.parametrize(
+    "draw",
+    [
+        lambda random: random.normal(size=2000),
+        lambda random: random.uniform(size=2000),
+        lambda random: 1e6 + random.exponential(size=2000),
+        lambda random: random.exponential(size=2000) * (random.random(2000) < 0.2),
+        lambda random: random.poisson(40, 2000),
+    ],
+    ids=["both signs", "no bend", "one bin", "mostly zero", "integers"],
+)
+def test_the_knee_is_exact_for_any_shape_of_curve(spark, draw):
+    values = draw(np.random.default_rng(0))
+    assert knee(frame(spark, x=values), "x") == brute_knee(values)
+
+
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [([None, np.nan], None), ([3.0, None, 3.0], 3), ([4.0, 2.0, np.nan, 1.0, None, 0.0], 0)],
+    ids=["no values", "one value", "tie"],
+)
+def test_the_knee_of_odd_values(spark, values, expected):
+    assert knee(frame(spark, x=values), "x") == expected
+
+
+def test_only_the_values_around_the_knee_are_sorted(spark, monkeypatch):
+    sorted_rows = []
+
+    def counting_totals(df, *arguments):
+        sorted_rows.append(df.count())
+        return running_totals(df, *arguments)
+
+    monkeypatch.setattr("eigenmill.operators.radius.running_totals", counting_totals)
+    values = np.random.default_rng(0).lognormal(size=20_000)
+    assert knee(frame(spark, x=values), "x") == brute_knee(values)
+    assert 0 < sum(sorted_rows) < len(values) / 10
+
+
+def test_k_distances_cache_the_points_once_and_reuse_their_shuffle(spark, monkeypatch):
+    df, kept = frame(spark, np.random.default_rng(0).normal(size=(500, 3))), []
+    persist = type(df).persist
+    monkeypatch.setattr(type(df), "persist", lambda rows: kept.append(rows) or persist(rows))
+    found = k_distances(df, "id", list("abc"), 10)
+    assert len(found.collect()) == 500
+    assert len(kept) == 1 and "ReusedExchange" in physical_plan(found)
+
+
 def test_few_rows_and_neighbours_are_shuffled_to_find_all_k_distances(spark, monkeypatch):
     cogroup, moved = Blocks.cogroup, []
 
