detect_unusual_access: shuffle the requests once

Symptom: The log was shuffled three times, to drop copies, to count distinct paths and to add up each visitor-day, which moved over three times its own size.
Evidence: the profiler on 1.2M requests (19 MB): shuffles of 29, 24 and 10 MB, 63 MB written and read in all; 46 MB in the largest task, 0.07 GB of disk, 7.8 CPU s, 1,213,500 rows read.
Fix: Shuffle by visitor-day once and do all three steps on one sort. A first pass over two columns finds days too large for one task; these keep the old plan, at the price of one more scan. detect_access_density_outliers shares the step; its cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 254 -> 237 s, shuffle 0.69 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 767 -> 518 s, shuffle 4.22 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 2.82 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 263 -> 228 s, shuffle 0.63 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.28 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -139,6 +139,14 @@ class Blocks:
         )
 
 
+def heavy_blocks(rows: DataFrame) -> DataFrame:
+    """The values of `BLOCK` that, by estimate, have too many rows for one task. It is meant only to steer a plan."""
+    limit = settings.block_rows(rows.sparkSession)
+    share = min(1.0, _SAMPLED_PER_BLOCK / limit)
+    counts = rows.select(BLOCK).sample(share, seed=settings.SEED).groupBy(BLOCK).count()
+    return counts.where(F.col("count") > share * limit).select(BLOCK)
+
+
 def attach_target(scores: DataFrame, source: DataFrame, key: str, target: str) -> DataFrame:
     """Add the `target` column of the source row with the same key, or null. Source keys are unique."""
     require_columns(scores, [key])

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eigenmill.operators import profiling
 from eigenmill.operators.anomalies import far_above_usual, unlike_any_other
+from eigenmill.operators.joins import BLOCK, Lookup, heavy_blocks
 from eigenmill.sources.storage import checkpoint
 from eigenmill.sources.tables import load_table
 
@@ -42,13 +43,42 @@ def detect_access_density_outliers(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _visitor_days(spark: SparkSession, data_dir: str, measures: Sequence[str]) -> DataFrame:
-    """The measures per known visitor and date. Copies of a request count once."""
+    """The measures per known visitor and date. Copies of a request count once.
+
+    Visitor-days that are too large for one task, such as a shared gateway's, are found first and measured apart.
+    """
     read = dict.fromkeys(["request_id", *(MEASURES[name][0] for name in measures)])
-    return checkpoint(
+    requests = (
         load_table(spark, data_dir, TABLE)
         .where("visitor_id IS NOT NULL")
         .selectExpr("visitor_id", "date(requested_at) AS visit_date", *read)
-        .distinct()
-        .groupBy(*VISITOR_DAY)
-        .agg(*(F.expr(f"{MEASURES[name][1]} AS {name}") for name in measures))
     )
+    keyed = requests.withColumn(BLOCK, F.xxhash64(*VISITOR_DAY))
+    heavy = checkpoint(heavy_blocks(keyed))
+    if heavy.isEmpty():
+        return checkpoint(_measure_whole_days(requests, measures))
+    busy_days = Lookup(heavy, [BLOCK])
+    quiet, busy = (busy_days.attach(keyed, how).drop(BLOCK) for how in ("anti", "inner"))
+    return checkpoint(_measure_whole_days(quiet, measures).union(_measure_spread_days(busy, measures)))
+
+
+def _measure_whole_days(requests: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One shuffle brings each visitor-day to one task, and one sort puts equal paths and copies next to each other."""
+    aggregates = {name: MEASURES[name][1] for name in measures}
+    path_first = sorted(requests.drop(*VISITOR_DAY).columns, key=lambda name: name != "url_path")
+    day = Window.partitionBy(*VISITOR_DAY)
+    ordered = day.orderBy(*path_first)
+    marks = {"place": F.row_number().over(ordered), "first_copy": F.rank().over(ordered)}
+    if "paths" in measures:
+        marks["new_path"] = F.nullif("url_path", F.lag("url_path").over(ordered))
+        aggregates["paths"] = "count(new_path)"
+    once = requests.withColumns(marks).where("place = first_copy")
+    # A window adds up the sorted rows, where a groupBy would hold a hash table beside them.
+    totals = once.withColumns({name: F.expr(sql).over(day) for name, sql in aggregates.items()})
+    return totals.where("place = 1").select(*VISITOR_DAY, *measures)
+
+
+def _measure_spread_days(requests: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Shuffles by request, by path and by day, which spread even a single visitor-day over all tasks."""
+    days = requests.distinct().groupBy(*VISITOR_DAY)
+    return days.agg(*(F.expr(f"{MEASURES[name][1]} AS {name}") for name in measures))
