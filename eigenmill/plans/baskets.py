@@ -10,17 +10,18 @@ from eigenmill.sources.tables import load_table
 
 __all__ = ["order_basket_pca"]
 
+# The means share one count and the sums. Each `avg` would shuffle a sum and a count of its own.
 BASKET_MEASURES = {
     "n_lines": "count(*)",
     "quantity_sum": "sum(l_quantity)",
-    "quantity_mean": "avg(l_quantity)",
+    "quantity_mean": "sum(l_quantity) / count(*)",
     "quantity_max": "max(l_quantity)",
     "price_sum": "sum(l_extendedprice)",
-    "price_mean": "avg(l_extendedprice)",
+    "price_mean": "sum(l_extendedprice) / count(*)",
     "price_max": "max(l_extendedprice)",
-    "discount_mean": "avg(l_discount)",
+    "discount_mean": "sum(l_discount) / count(*)",
     "discount_max": "max(l_discount)",
-    "tax_mean": "avg(l_tax)",
+    "tax_mean": "sum(l_tax) / count(*)",
     "return_share": "count_if(l_returnflag = 'R') / count(*)",
 }
 
