@@ -22,7 +22,7 @@ from eigenmill.sources.tables import local_table
 MAX_HEAVY_KEYS = 500_000
 
 BLOCK = "_block"
-_ROWS = "_rows"
+_LEFT_ROW = "_from_left"
 # Key frequencies are estimated with about this many sampled rows per block.
 _SAMPLED_PER_BLOCK = 100
 
@@ -64,7 +64,7 @@ class Blocks:
 
         If columns are named in `together`, the rows of one side that agree in them stay in one piece.
         """
-        self._together = together
+        self._sizes, self._together = sizes, together
         spark = sizes.sparkSession
         limit = settings.block_rows(spark)
         larger = F.greatest("left", "right")
@@ -78,8 +78,12 @@ class Blocks:
         self._pieces = local_table(spark, pieces, schema) if pieces else None
 
     @classmethod
-    def measure(cls, left: DataFrame, right: DataFrame) -> Self:
-        return cls(cls.sizes(left, right))
+    def measure(cls, left: DataFrame, right: DataFrame, earlier: Self | None = None) -> Self:
+        """The pieces also suit an `earlier` meeting with the same right table, which is then not counted again."""
+        if earlier is None:
+            return cls(cls.sizes(left, right))
+        both = cls.left_sizes(left).union(earlier._sizes).groupBy(BLOCK)
+        return cls(both.agg(F.max("left").alias("left"), F.max("right").alias("right")), earlier._together)
 
     @property
     def any_split(self) -> bool:
@@ -87,15 +91,11 @@ class Blocks:
 
     @staticmethod
     def sizes(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Count both tables' rows per block. A right table that was measured before may come as `counted_right`."""
-        rows = _ROWS if _ROWS in right.columns else "1"
-        sides = left.selectExpr(BLOCK, "1 AS left", "0 AS right").union(right.selectExpr(BLOCK, "0", rows))
-        return sides.groupBy(BLOCK).agg(F.sum("left").alias("left"), F.sum("right").alias("right"))
-
-    @staticmethod
-    def counted_right(sizes: DataFrame) -> DataFrame:
-        """What stands in for the right table of these `sizes`, to measure it against another without reading it."""
-        return sizes.select(BLOCK, F.col("right").alias(_ROWS))
+        """Count both tables' rows per block."""
+        sides = left.select(BLOCK, F.lit(True).alias(_LEFT_ROW)).union(right.select(BLOCK, F.lit(False)))
+        from_left = F.col(_LEFT_ROW)
+        counts = F.count_if(from_left).alias("left"), F.count_if(~from_left).alias("right")
+        return sides.groupBy(BLOCK).agg(*counts)
 
     @staticmethod
     def left_sizes(left: DataFrame) -> DataFrame:

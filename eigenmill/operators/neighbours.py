@@ -76,12 +76,7 @@ def nearest_neighbours(
     bounded = homes.search(residents, search.bound, f"{residents.schema.toDDL()}, bound double", F.min("bound"))
     residents = lean_checkpoint(bounded)
 
-    visitors = regions.abroad(residents.drop("row"))
-    visits = Blocks.measure(visitors, Blocks.counted_right(homes.sizes))
-    found = visits.cogroup(visitors, regions.candidates, search.visit, _FOUND)
-    # The last two searches share one shuffle of the candidates, unless a region is split for one of them.
-    if visits.any_split or homes.pieces.any_split:
-        found = lean_checkpoint(found)
+    found = homes.receive(regions.abroad(residents.drop("row")), search.visit, _FOUND)
     returned = residents.unionByName(found.withColumnRenamed("home", BLOCK), allowMissingColumns=True)
 
     schema = f"{wanted.select('id', 'row').schema.toDDL()}, neighbours {_NEIGHBOURS}"
@@ -108,10 +103,15 @@ class _Homes:
     """The meeting of queries with the candidates of their own regions, in pairs of bounded pieces."""
 
     def __init__(self, queries: DataFrame, candidates: DataFrame):
-        self.sizes = checkpoint(Blocks.sizes(queries, candidates))
-        self._candidates, self.pieces = candidates, Blocks(self.sizes, together=["id"])
-        divided = self.sizes.where(F.col("right") > settings.block_rows(queries.sparkSession)).select(BLOCK)
-        self._divided = Lookup(divided, [BLOCK]) if self.pieces.any_split and not divided.isEmpty() else None
+        sizes = checkpoint(Blocks.sizes(queries, candidates))
+        self._candidates, self._pieces = candidates, Blocks(sizes, together=["id"])
+        divided = sizes.where(F.col("right") > settings.block_rows(sizes.sparkSession)).select(BLOCK)
+        self._divided = Lookup(divided, [BLOCK]) if self._pieces.any_split and not divided.isEmpty() else None
+
+    def receive(self, visitors: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The kernel's rows for the visitors. The next `search` shares their pieces, and so the candidates' shuffle."""
+        self._pieces = Blocks.measure(visitors, self._candidates, earlier=self._pieces)
+        return self._pieces.cogroup(visitors, self._candidates, kernel, schema)
 
     def search(
         self, rows: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str, merged: Column
@@ -119,9 +119,9 @@ class _Homes:
         """The kernel's row for each query. Where the candidates are divided, its last column is `merged` over them."""
         sides = rows, self._candidates
         if not self._divided:
-            return self.pieces.cogroup(*sides, kernel, schema)
+            return self._pieces.cogroup(*sides, kernel, schema)
         whole, parts = (
-            self.pieces.cogroup(*(self._divided.attach(side, how) for side in sides), kernel, schema)
+            self._pieces.cogroup(*(self._divided.attach(side, how) for side in sides), kernel, schema)
             for how in ("anti", "inner")
         )
         return whole.union(parts.groupBy("id").agg(*map(F.first, parts.columns[1:-1]), merged))

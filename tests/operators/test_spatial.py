@@ -1,5 +1,6 @@
 """Neighbour search and density clustering against brute force, on ties, copies and crowds."""
 
+import re
 import tracemalloc
 from dataclasses import replace
 
@@ -244,6 +245,16 @@ def test_k_distances_cache_the_points_once_and_reuse_their_shuffle(spark, monkey
     assert len(kept) == 1 and "ReusedExchange" in physical_plan(found)
 
 
+def test_the_shuffle_of_the_candidates_is_also_reused_when_a_crowd_splits_a_region(spark):
+    points = np.random.default_rng(0).normal(size=(6000, 3))
+    points[:3000] = points[0]
+    with configured(spark, {settings.BLOCK_ROWS: "2000"}):
+        found = k_distances(frame(spark, points), "id", list("abc"), 10)
+        result = [row.k_distance for row in sorted(found.collect())]
+    assert_close(result[::10], np.partition(distances(points[::10], points), 9)[:, 9])
+    assert re.search(r"ReusedExchange .*hashpartitioning\(_block#\w+, _left#", physical_plan(found))
+
+
 def test_few_rows_and_neighbours_are_shuffled_to_find_all_k_distances(spark, monkeypatch):
     cogroup, moved = Blocks.cogroup, []
 
