@@ -62,7 +62,8 @@ def nearest_neighbours(
     identity = f"bigint({quote(key)}) AS id"
     complete, usable = queries.where(all_finite(features)), train.where(all_finite([*features, target]))
     carried = pick(complete, [key, *keep])
-    wanted = complete.selectExpr(identity, *coordinates, f"struct({', '.join(map(quote, carried.columns))}) AS row")
+    kept = {f"kept{i}": name for i, name in enumerate(carried.columns)}
+    wanted = complete.selectExpr(identity, *coordinates, *(f"{quote(name)} AS {x}" for x, name in kept.items()))
     offered = usable.selectExpr(identity, *coordinates, f"double({quote(target)}) AS value")
     with nullcontext() if train.is_cached else cached(offered):
         moments = summarize(offered, names, rough_centre(offered, names))
@@ -76,12 +77,14 @@ def nearest_neighbours(
     bounded = homes.search(residents, search.bound, f"{residents.schema.toDDL()}, bound double", F.min("bound"))
     residents = lean_checkpoint(bounded)
 
-    found = homes.receive(regions.abroad(residents.drop("row")), search.visit, _FOUND)
-    returned = residents.unionByName(found.withColumnRenamed("home", BLOCK), allowMissingColumns=True)
+    found = homes.receive(regions.abroad(residents.drop(*kept)), search.visit, _FOUND)
+    # Spark converts a run of null lists to Arrow many times slower than a run of empty ones.
+    asking = residents.withColumn("neighbours", F.array().cast(_NEIGHBOURS))
+    returned = asking.unionByName(found.withColumnRenamed("home", BLOCK), allowMissingColumns=True)
 
-    schema = f"{wanted.select('id', 'row').schema.toDDL()}, neighbours {_NEIGHBOURS}"
+    schema = f"{wanted.select('id', *kept).schema.toDDL()}, neighbours {_NEIGHBOURS}"
     merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours")))), 1, k)
-    return homes.search(returned, search.complete, schema, merged).select("row.*", "neighbours")
+    return homes.search(returned, search.complete, schema, merged).drop("id").toDF(*kept.values(), "neighbours")
 
 
 def knn_regression(
@@ -156,7 +159,7 @@ class _Search:
         at_home = self._nearest(queries, candidates, np.asarray(queries["bound"]), self.reach)
         found = pa.concat_arrays([at_home, *rows["neighbours"].filter(~asking).cast(at_home.type).chunks])
         finder = np.concatenate([owner[asking], owner[~asking]])[np.asarray(found.value_parent_indices())]
-        answers = queries.select(["id", "row"]).take(np.unique(owner[asking], return_index=True)[1])
+        answers = queries.drop_columns([BLOCK, "point", "bound"]).take(np.unique(owner[asking], return_index=True)[1])
         return answers.append_column("neighbours", self._best(finder, found.flatten(), len(answers)))
 
     def _nearest(self, queries: pa.Table, candidates: pa.Table, bound: np.ndarray, reach: float) -> pa.ListArray:

@@ -255,6 +255,26 @@ def test_the_shuffle_of_the_candidates_is_also_reused_when_a_crowd_splits_a_regi
     assert re.search(r"ReusedExchange .*hashpartitioning\(_block#\w+, _left#", physical_plan(found))
 
 
+def test_no_null_lists_are_sent_to_the_last_search(spark, monkeypatch):
+    cogroup, nulls = Blocks.cogroup, []
+
+    def counting_cogroup(blocks, left, *arguments):
+        if "neighbours" in left.columns:
+            nulls.append(left.where("neighbours IS NULL").count())
+        return cogroup(blocks, left, *arguments)
+
+    monkeypatch.setattr(Blocks, "cogroup", counting_cogroup)
+    k_distances(frame(spark, x=[0.0, 1.0, 3.0]), "id", ["x"], 2)
+    assert nulls == [0]
+
+
+def test_kept_columns_come_back_with_their_names_types_and_nulls(spark):
+    kept = {"kept0": ["a", None], "odd.name": [None, [1, None]], "bound": np.array([1, 2], dtype=np.int8)}
+    df = frame(spark, x=[0.0, 1.0], **kept)
+    found = nearest_neighbours(df, df, "id", ["x"], "x", keep=list(kept)).drop("neighbours")
+    assert found.dtypes == df.drop("x").dtypes and sorted(found.collect()) == df.drop("x").collect()
+
+
 def test_few_rows_and_neighbours_are_shuffled_to_find_all_k_distances(spark, monkeypatch):
     cogroup, moved = Blocks.cogroup, []
 
